@@ -5,9 +5,9 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
-_CLOCK = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?"
-_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -21,6 +21,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def assume_utc(time: Column | str) -> Column:
+    """The instant that a timestamp without a zone names in UTC."""
+    since_epoch = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
+    return F.timestamp_micros(since_epoch)
+
+
 def micros(length: timedelta) -> int:
     """A length of time in whole microseconds, to compare with ``unix_micros`` differences."""
     return length // timedelta(microseconds=1)
@@ -31,6 +37,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_quarter(time: Column | str) -> Column:
+    """The first day of the UTC calendar quarter in which ``time`` falls."""
+    return F.trunc(utc_date(time), "quarter")
+
+
 def date_parts(time: Column | str) -> dict[str, Column]:
     """The ``year``, ``month`` and ``day`` columns that name the folders of the bar tables."""
     date = utc_date(time)
@@ -67,5 +78,7 @@ def parse_iso_time(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Read exactly ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as UTC; anything else is null."""
-    plain = F.trim(text).rlike(rf"\A{_DATE}( \d{{2}}:\d{{2}}:\d{{2}})?\z")
-    return F.when(plain, parse_iso_time(text))
+    text = F.trim(text)
+    to_seconds = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(text)
+    is_plain = to_seconds.rlike(rf"\A{_DATE} \d\d:\d\d:\d\d\z")
+    return F.when(is_plain, F.concat(to_seconds, F.lit("Z")).try_cast("timestamp"))

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.functions.times import utc_date
+from barwright.functions.times import utc_quarter
 from barwright.operators.prices import is_above, is_below, strict_mean
 from barwright.operators.signals import BUY, SELL, signal_timeline
 from barwright.operators.timeline import Timeline, highest, latest, product
@@ -40,6 +40,11 @@ def buy_and_hold(price: str, terms: Terms = USUAL_TERMS) -> Column:
     return terms.balance * F.max_by(price, priced_at) / F.min_by(price, priced_at)
 
 
+def holding_results(series: DataFrame, terms: Terms = USUAL_TERMS) -> DataFrame:
+    """Each ticker's ``buy_and_hold`` balance, the yardstick for every rule."""
+    return series.groupBy("ticker").agg(buy_and_hold("price", terms).alias("buy_and_hold"))
+
+
 def _follow(line: Timeline, stance: Column, price_ratio: Column, terms: Terms) -> Timeline:
     """Add ``position``, ``traded``, the held price ``move`` and the balance's ``growth``."""
     was_long, traded = F.coalesce("_held", F.lit(0)), F.col("traded")
@@ -146,7 +151,7 @@ def walk_forward(
     series: DataFrame, windows: Sequence[int] = SWEEP_WINDOWS, terms: Terms = USUAL_TERMS
 ) -> DataFrame:
     """Per ticker and quarter: the window that had done best so far, and how it did next."""
-    quarter = F.trunc(utc_date("timestamp"), "quarter").alias("quarter_start")
+    quarter = utc_quarter("timestamp").alias("quarter_start")
     # One row per quarter, so this window is short however long the series.
     earlier = (
         Window.partitionBy("ticker", "window_size")

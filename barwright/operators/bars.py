@@ -11,6 +11,7 @@ from barwright.functions.times import date_parts, instant, parse_iso_time, utc_d
 from barwright.operators.keyed import best_per_key
 from barwright.operators.timeline import Timeline, total, upcoming
 from barwright.schemas import BAR_KEY, OHLCV, SILVER_BARS
+from barwright.sources.workspace import pinned
 
 # How far back the hourly load looks, and so how late a bar may arrive and still be loaded.
 LOAD_LOOKBACK = timedelta(hours=48)
@@ -77,7 +78,7 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     """Every version that a bar has had, with the span of time in which it was the known one."""
     delivery_key = [*BAR_KEY, "processed_at"]
     distinct = best_per_key(deliveries.dropna(subset=delivery_key), delivery_key, OHLCV)
-    line = Timeline.of(distinct, BAR_KEY, "processed_at", lookback=1)
+    line = Timeline.of(pinned(distinct), BAR_KEY, "processed_at", lookback=1)
     values = F.struct(*OHLCV)
     return (
         line.add(_repeat=values.eqNullSafe(line.lag(values)))

@@ -56,26 +56,39 @@ def is_valid() -> Column:
     return F.expr("(ticker <> '' AND close > 0) IS TRUE")
 
 
+def validate(signals: DataFrame) -> DataFrame:
+    """Add the ``reason`` for which a normalized signal is rejected; null if it is usable."""
+    return signals.withColumn("reason", F.when(~is_valid(), INVALID))
+
+
 def latest_runs(feed: DataFrame) -> DataFrame:
     """The signals of each account's newest run."""
     newest = feed.groupBy("session_id").agg(F.max("run_at").alias("run_at"))
     return lookup(feed, newest, ["session_id", "run_at"], "left_semi")
 
 
-def orders(signals: DataFrame) -> DataFrame:
-    """Per account, ticker and run: the prices to ``buy_at`` and ``sell_at``, and the BUY count."""
-    label, close = F.col("label"), F.col("close")
-    return (
-        signals.where(is_valid() & label.isin(BUY, SELL))
-        .groupBy(*HOLDING_KEY, "run_at")
-        .agg(
-            F.min(F.when(label == BUY, close)).alias("buy_at"),
-            F.min(F.when(label == SELL, close)).alias("sell_at"),
-            F.count_if(label == BUY).alias("buys"),
-        )
+def tally(signals: DataFrame) -> DataFrame:
+    """Per account, ticker and run: the prices to ``buy_at`` and ``sell_at``, and signal counts.
+
+    A run's signals that can never trade are counted together, under a null ticker.
+    """
+    is_buy, is_sell = (is_valid() & (F.col("label") == label) for label in (BUY, SELL))
+    ticker = F.when(is_buy | is_sell, F.col("ticker"))
+    return signals.groupBy("session_id", ticker.alias("ticker"), "run_at").agg(
+        F.min(F.when(is_buy, F.col("close"))).alias("buy_at"),
+        F.min(F.when(is_sell, F.col("close"))).alias("sell_at"),
+        F.count_if(is_buy).alias("buys"),
+        F.count_if(is_sell).alias("sells"),
+        F.count_if(~is_valid()).alias(INVALID),
+        F.count("*").alias("signals"),
     )
 
 
+def orders(tallies: DataFrame) -> DataFrame:
+    """The tallies that ask for a trade."""
+    return tallies.where(F.col("ticker").isNotNull())
+
+
 def decision(label: Column, is_held: Column) -> Column:
     """What a long-only account does with a label, given whether it holds the ticker."""
     return (
@@ -90,7 +103,7 @@ def _turning_points(signals: DataFrame) -> Timeline:
 
     An order leaves the account long exactly when it has no SELL, so one row of lookback is enough.
     """
-    line = Timeline.of(orders(signals), HOLDING_KEY, "run_at", lookback=1)
+    line = Timeline.of(orders(tally(signals)), HOLDING_KEY, "run_at", lookback=1)
     buy, sell, was_long = F.col("buy_at"), F.col("sell_at"), F.col("_was_long")
     return (
         line.add(_was_long=F.coalesce(line.lag(sell.isNull()), F.lit(False)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numbers import rounded
 from barwright.operators.indicators import PRICE_PLACES
 from barwright.operators.timeline import Timeline
-from barwright.schemas import BAR_KEY, doubles, record
+from barwright.schemas import doubles, record
 
 # A weight that is lost in double precision even if prices have since fallen by a factor of 1e14.
 _NEGLIGIBLE = 1e-30
@@ -36,7 +36,9 @@ def exponential_macd(
     """
     if not 1 < fast < slow or smoothing < 2:
         raise ValueError("spans must be at least 2, and fast must be below slow")
-    line = Timeline.of(bars.select(*BAR_KEY, "close"), lookback=_memory(slow) + _memory(smoothing))
+    # Times cross into Python as integers, which no time zone can touch.
+    closes = bars.select("ticker", F.unix_micros("timestamp").alias("timestamp"), "close")
+    line = Timeline.of(closes, lookback=_memory(slow) + _memory(smoothing))
 
     def smooth_stretch(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("timestamp")
@@ -59,5 +61,7 @@ def exponential_macd(
         "macd_hist": gap - F.col("signal"),
     }
     return smoothed.to_frame().select(
-        *BAR_KEY, *(rounded(value, PRICE_PLACES).alias(name) for name, value in outputs.items())
+        "ticker",
+        F.timestamp_micros("timestamp").alias("timestamp"),
+        *(rounded(value, PRICE_PLACES).alias(name) for name, value in outputs.items()),
     )

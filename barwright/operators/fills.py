@@ -96,7 +96,6 @@ def fill_orders(orders: DataFrame, accounts: DataFrame, policy: Policy = USUAL_P
     ``outcome`` is the action or the refusal, and ``signals`` the number of signals it answers.
     A trade's ``seq`` goes on from the account's ``last_seq``. Unknown accounts start afresh.
     """
-    accounts = accounts.join(orders.select("session_id").distinct(), "session_id", "left_semi")
     cash = accounts.selectExpr(
         "session_id", f"{_CASH} AS kind", "last_seq AS count", "exact_cash AS amount"
     )

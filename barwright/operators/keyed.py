@@ -38,9 +38,13 @@ def top_per_key(
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All source rows, and the target rows whose key the source does not have."""
-    untouched = lookup(target, source.select(*keys).distinct(), keys, "left_anti")
-    return source.unionByName(untouched)
+    """All source rows, and the target rows whose unique key the source does not have."""
+    return source.unionByName(target.join(source, list(keys), "left_anti"))
+
+
+def upsert_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``upsert`` for keys that each name any number of rows, which are replaced together."""
+    return source.unionByName(lookup(target, source.select(*keys).distinct(), keys, "left_anti"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -69,7 +73,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         marked = side.join(F.broadcast(frequent), keys, "left")
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # Unlike a random salt this survives a retried task, and unlike a hash it parts exact copies.
+    spread = with_salt(rows, F.pmod(F.spark_partition_id(), salts))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -77,6 +77,12 @@ def price_features(series: DataFrame) -> DataFrame:
     return rows.withColumn("date", F.col("timestamp")).select(PRICE_FEATURES.names)
 
 
+def strict_averages(series: DataFrame, window: int) -> DataFrame:
+    """Each row with ``sma``, its strict mean over ``window`` rows."""
+    line = Timeline.of(series, lookback=window - 1)
+    return line.add(sma=strict_mean(line, window)).to_frame()
+
+
 def daily_returns(series: DataFrame) -> DataFrame:
     """Each row's return over the row before it, as a fraction."""
     line = Timeline.of(series, lookback=1)

@@ -1,6 +1,6 @@
 """Live quotes: read the price out of a spot service's answer and put it to use."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.numbers import parse_number
@@ -14,17 +14,19 @@ WINDOW_CHOICES = range(5, 201)
 QUOTE_WINDOW = 50
 
 
-def quoted_amount(payload: Column) -> Column:
-    """``data.amount`` of a JSON answer, given as a number or as numeric text; else null."""
+def with_amounts(answers: DataFrame) -> DataFrame:
+    """Add ``amount``: the payload's ``data.amount`` if it is a number or numeric text."""
     # Inside brackets, text after the document is a syntax error instead of being ignored.
-    answer = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    return parse_number(F.try_variant_get(answer, "$[0].data.amount", "string"))
+    document = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    text = F.try_variant_get(document, "$[0].data.amount", "string")
+    # Spark would copy a plain column into later filters, and so parse each payload repeatedly.
+    extracted = answers.withColumn("amount", F.explode(F.array(text)))
+    return extracted.withColumn("amount", parse_number(F.col("amount")))
 
 
 def priced_quotes(answers: DataFrame) -> DataFrame:
     """The answers that hold a price above zero. Works on a stream too."""
-    amounts = answers.withColumn("amount", quoted_amount(F.col("payload")))
-    return amounts.where(F.col("amount") > 0).select(*QUOTE_KEY)
+    return with_amounts(answers).where(F.col("amount") > 0).select(*QUOTE_KEY)
 
 
 def newest_quotes(answers: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def newest_quotes(answers: DataFrame) -> DataFrame:
     # Selecting before parsing leaves almost all payloads unparsed.
     return (
         lookup(answers, last, ["ticker", "received_at"], "left_semi")
-        .withColumn("amount", quoted_amount(F.col("payload")))
+        .transform(with_amounts)
         .groupBy("ticker")
         .agg(F.max(F.nullif("amount", F.lit(0.0))).alias("quote"))
     )

@@ -74,13 +74,12 @@ def booked_trades(fills: DataFrame) -> DataFrame:
 
 
 def settle(
-    accounts: DataFrame, signals: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
+    accounts: DataFrame, tallies: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
 ) -> DataFrame:
     """The new state of every account that had signals, whether or not it traded."""
-    runs = signals.groupBy("session_id").agg(
+    runs = tallies.groupBy("session_id").agg(
         F.min("run_at").alias("first_run"), F.max("run_at").alias("last_run")
     )
-    accounts = runs.join(accounts, "session_id", "left")
     opening = accounts.select("session_id", F.inline("positions")).withColumn("is_open", F.lit(True))
     traded = fills.where(_is_trade()).select(
         *HOLDING_KEY,
@@ -106,7 +105,8 @@ def settle(
     cash = F.coalesce("cash_after", "exact_cash", F.lit(str(policy.starting_cash)))
     seq = F.coalesce("seq", "last_seq")
     return (
-        accounts.join(closing, "session_id", "left")
+        runs.join(accounts, "session_id", "left")
+        .join(closing, "session_id", "left")
         .fillna(0, ["total_trades", "last_seq"])
         .select(
             "session_id",
@@ -122,16 +122,7 @@ def settle(
     )
 
 
-def _signal_counts() -> list[Column]:
-    return [
-        F.count("*").alias("signals"),
-        F.count_if(~is_valid()).alias(decisions.INVALID),
-        F.count_if(is_valid() & (F.col("label") == BUY)).alias("buys"),
-        F.count_if(is_valid() & (F.col("label") == SELL)).alias("sells"),
-    ]
-
-
-def outcome_counts(signals: DataFrame, fills: DataFrame, **of_fills: Column) -> DataFrame:
+def outcome_counts(tallies: DataFrame, fills: DataFrame, **of_fills: Column) -> DataFrame:
     """Per account and run: its signals, split into trades and each reason for skipping.
 
     ``of_fills`` adds further aggregates over the run's fills.
@@ -150,8 +141,8 @@ def outcome_counts(signals: DataFrame, fills: DataFrame, **of_fills: Column) ->
         decisions.NO_POSITION: "sells - sold",
     }
     return (
-        signals.groupBy(_RUN_KEY)
-        .agg(*_signal_counts())
+        tallies.groupBy(_RUN_KEY)
+        .agg(*(F.sum(name).alias(name) for name in ("signals", decisions.INVALID, "buys", "sells")))
         .join(filled, _RUN_KEY, "left")
         .fillna(0, ["bought", "sold", short])
         .withColumns({name: F.expr(formula) for name, formula in derived.items()})
@@ -160,13 +151,13 @@ def outcome_counts(signals: DataFrame, fills: DataFrame, **of_fills: Column) ->
 
 
 def run_summaries(
-    accounts: DataFrame, signals: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
+    accounts: DataFrame, tallies: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
 ) -> DataFrame:
     """``outcome_counts`` with each run's trades spelled out and the cash that it left."""
     # A run trades a ticker at most twice, which bounds this list.
     trade = F.when(_is_trade(), F.struct("seq", F.concat_ws(" ", "outcome", "ticker").alias("text")))
     runs = outcome_counts(
-        signals,
+        tallies,
         fills,
         trades=F.array_join(F.sort_array(F.collect_list(trade))["text"], ","),
         cash_after=F.max_by(F.col("cash_after").cast(DOUBLE), "seq"),

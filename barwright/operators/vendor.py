@@ -53,10 +53,10 @@ def file_report(rows: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
 
 
 def cleaned_rows(rows: DataFrame, report: DataFrame) -> DataFrame:
-    """The typed rows of the files that ``report`` saves, each still with its ``file_key``."""
+    """The typed rows of the files that ``report`` saves, with ``file_key`` and ``fetched_at``."""
     key = F.col("file_key")
-    saved = report.where(F.col("status") == SAVED).select(key)
-    return lookup(rows, saved, ["file_key"], "left_semi").select(
+    saved = report.where(F.col("status") == SAVED).select(key, fetch_time(key).alias("fetched_at"))
+    return lookup(rows, saved, ["file_key"], "inner").select(
         F.replace(key, F.lit(RAW_SEGMENT), F.lit(CLEANED_SEGMENT)).alias("cleaned_key"),
         file_ticker(key).alias("ticker"),
         parse_day(F.col("timestamp")).alias("timestamp"),
@@ -66,4 +66,5 @@ def cleaned_rows(rows: DataFrame, report: DataFrame) -> DataFrame:
         "c2_high",
         "c3_low",
         key,
+        "fetched_at",
     )

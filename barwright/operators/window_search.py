@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.operators.backtest import USUAL_TERMS, Terms, buy_and_hold, shortest_best
+from barwright.operators.backtest import USUAL_TERMS, Terms, holding_results, shortest_best
 from barwright.operators.prices import TIE_TOLERANCE
 from barwright.operators.quotes import WINDOW_CHOICES
 from barwright.operators.timeline import Timeline
@@ -122,10 +122,9 @@ def best_windows(
     tried = search_windows(series, windows, terms).withColumn(
         "candidates", F.count("*").over(Window.partitionBy("ticker")).cast("int")
     )
-    held = series.groupBy("ticker").agg(buy_and_hold("price", terms).alias("buy_and_hold"))
     return (
         shortest_best(tried, ["ticker"], "ending_balance")
         .withColumnRenamed("window_size", "best_window")
-        .join(held, "ticker")
+        .join(holding_results(series, terms), "ticker")
         .select("ticker", "candidates", "best_window", "ending_balance", "trades", "buy_and_hold")
     )

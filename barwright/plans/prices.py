@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.errors import JobError
-from barwright.functions.times import instant, utc_date
-from barwright.operators import backtest, prices, vendor
+from barwright.functions.times import assume_utc, instant, utc_date, utc_quarter
+from barwright.operators import backtest, keyed, prices, quotes, vendor
 from barwright.schemas import BAR_KEY, DATE, INT, LONG, TEXT, record
 from barwright.sources.frames import require
 from barwright.sources.staging import Staging
@@ -56,13 +56,15 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.parquet(path)
     if missing := sorted({"timestamp", "price"} - set(rows.columns)):
         raise JobError(f"the prices at {path} lack {missing}; they have {rows.columns}")
-    name = F.col("_metadata.file_name")
-    implied = {
-        "ticker": vendor.file_ticker(name),
+    file_name = F.col("_metadata.file_name")
+    defaults = {
+        "ticker": vendor.file_ticker(file_name),
         "volume": F.lit(None),
-        "fetched_at": vendor.fetch_time(name),
+        "fetched_at": vendor.fetch_time(file_name),
     }
-    rows = rows.withColumns({key: value for key, value in implied.items() if key not in rows.columns})
+    absent = {name: value for name, value in defaults.items() if name not in rows.columns}
+    zoneless = {name: assume_utc(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows = rows.withColumns(absent | zoneless)
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schemas.DAILY_PRICES))
 
 
@@ -72,11 +74,12 @@ def clean_files(rows: DataFrame, cleaned_path: str, report_path: str) -> DataFra
     A broken file writes nothing and stops no other. Every file's outcome goes to the report.
     """
     spark = rows.sparkSession
+    report = pinned(vendor.file_report(rows))
+    cleaned = pinned(vendor.cleaned_rows(rows, report))
     fetch_date = utc_date(vendor.fetch_time(F.col("file_key")))
-    report = pinned(vendor.file_report(rows).withColumn("fetch_date", fetch_date))
-    cleaned = vendor.cleaned_rows(rows, report).withColumn("fetch_date", fetch_date)
-    cleaned_table(spark, cleaned_path).upsert(cleaned)
-    file_report_table(spark, report_path).upsert(report)
+    stored = cleaned.withColumn("fetch_date", utc_date("fetched_at"))
+    cleaned_table(spark, cleaned_path).upsert(stored, keyed.upsert_groups)
+    file_report_table(spark, report_path).upsert(report.withColumn("fetch_date", fetch_date))
     outcomes = dict(report.groupBy("status").count().collect())
     has_failures = outcomes.keys() - {vendor.SAVED, vendor.IGNORED}
     level = logging.WARNING if has_failures else logging.INFO
@@ -86,13 +89,10 @@ def clean_files(rows: DataFrame, cleaned_path: str, report_path: str) -> DataFra
 
 def merge_into_history(fetched: DataFrame, history_path: str) -> None:
     """Merge fetched prices into the history, where a newer fetch wins whenever it arrives."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        kept = prices.newest_fetches(rows, ["volume"])
-        return kept.withColumn("quarter", F.trunc(utc_date("timestamp"), "quarter"))
-
-    history_table(fetched.sparkSession, history_path).upsert(
-        newest(fetched), merge=lambda stored, new: newest(stored.unionByName(new))
+    folder = {"quarter": utc_quarter("timestamp")}
+    history_table(fetched.sparkSession, history_path).absorb(
+        fetched.withColumns(folder),
+        choose=lambda versions: prices.newest_fetches(versions, ["volume"]).withColumns(folder),
     )
 
 
@@ -106,6 +106,14 @@ def build_price_features(spark: SparkSession, prices_path: str, features_path: s
     _store_features(read_prices(spark, prices_path), features_path)
 
 
+def build_quote_averages(
+    spark: SparkSession, prices_path: str, averages_path: str, *, window: int = quotes.QUOTE_WINDOW
+) -> None:
+    """Store each ticker's newest average, against which its live quotes are judged."""
+    averages = quotes.quote_averages(prices.price_series(read_prices(spark, prices_path)), window)
+    Table(spark, averages_path, schemas.QUOTE_AVERAGES, ("ticker",)).overwrite(averages)
+
+
 @dataclass(frozen=True)
 class PriceStore:
     """The folders of the price chain under one root."""
@@ -135,9 +143,7 @@ def run_price_chain(vendor_rows: DataFrame, store: PriceStore) -> DataFrame:
     Every stage can be repeated, so after a stop simply hand in the same files again.
     """
     spark = vendor_rows.sparkSession
-    cleaned = clean_files(vendor_rows, store.cleaned, store.file_report)
-    fetched = cleaned.withColumn("fetched_at", vendor.fetch_time(F.col("file_key")))
-    merge_into_history(fetched, store.history)
+    merge_into_history(clean_files(vendor_rows, store.cleaned, store.file_report), store.history)
     _store_features(history_table(spark, store.history).read(), store.features)
     newest = (
         feature_table(spark, store.features)

@@ -60,18 +60,18 @@ class Book:
         feed = lookup(feed, progress, ["session_id"])
         pending = feed.where(done.isNull() | (F.col("run_at") > done)).drop("last_run_at")
 
-        signals = decisions.normalize(pending)
-        fills = pinned(fill_orders(decisions.orders(signals), accounts, self.policy))
-        totals = [F.sum(name) for name in ("trades_executed", *SKIP_REASONS)]
-        traded, *skipped = trading.outcome_counts(signals, fills).agg(*totals).first()
-        if traded is None:
+        tallies = pinned(decisions.tally(decisions.normalize(pending)))
+        if tallies.isEmpty():
             log.info("no new signals")
             return TradingRun(pending)
 
+        fills = pinned(fill_orders(decisions.orders(tallies), accounts, self.policy))
         self._staging.commit(
             trades=trading.booked_trades(fills).withColumn("trade_date", utc_date("timestamp")),
-            accounts=trading.settle(accounts, signals, fills, self.policy),
+            accounts=trading.settle(accounts, tallies, fills, self.policy),
         )
+        totals = [F.sum(name) for name in ("trades_executed", *SKIP_REASONS)]
+        traded, *skipped = trading.outcome_counts(tallies, fills).agg(*totals).first()
         run = TradingRun(pending, traded, dict(zip(SKIP_REASONS, skipped)))
         log.info("%s", run)
         return run

@@ -40,6 +40,11 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.feature_table(spark, store.features).read()
 
 
+def sma_strict(spark: SparkSession, data_dir: str, window: int = quotes.QUOTE_WINDOW) -> DataFrame:
+    """Every price with the average that quotes are judged against: the two lines of a chart."""
+    return prices.strict_averages(daily_series(spark, data_dir), window)
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's row-to-row return."""
     return prices.daily_returns(daily_series(spark, data_dir))

@@ -98,6 +98,8 @@ QUALIFY {IS_NEWEST}
 
 PRICE_FEATURES = f"SELECT ticker, timestamp, price, volume, timestamp AS date, sma_7 FROM {REGIMES}"
 
+STRICT_AVERAGES = f"SELECT ticker, timestamp, price, {strict_mean(50)} AS sma FROM {SERIES}"
+
 DAILY_RETURNS = f"""
 SELECT ticker, timestamp, price, price / last_price - 1 AS daily_return FROM {REGIMES}
 """

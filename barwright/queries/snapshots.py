@@ -14,7 +14,8 @@ from barwright.sources.snapshot import read_snapshot
 from barwright.sources.workspace import new_folder
 
 
-def _published(spark: SparkSession, data_dir: str) -> str:
+def published_snapshot(spark: SparkSession, data_dir: str) -> str:
+    """Publish the dataset's current signals to a new file."""
     path = f"{new_folder(spark, 'signals')}/snapshot.parquet"
     publish_signals(spark, path_of(data_dir, "stored_bars"), path)
     return path
@@ -22,13 +23,13 @@ def _published(spark: SparkSession, data_dir: str) -> str:
 
 def publish_signal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest signal, as read from the published file."""
-    return read_snapshot(spark, _published(spark, data_dir))
+    return read_snapshot(spark, published_snapshot(spark, data_dir))
 
 
 def export_signals_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot as exported JSON lines, with the values read back from each."""
     path = new_folder(spark, "signals-json")
-    export_signals(spark, _published(spark, data_dir), path)
+    export_signals(spark, published_snapshot(spark, data_dir), path)
     return read_json_lines(spark, path, SNAPSHOT)
 
 
@@ -39,7 +40,7 @@ def signal_screen(
     full: bool = False,
 ) -> DataFrame:
     """The current signals screened by label, with matching and total counts."""
-    snapshot = read_snapshot(spark, _published(spark, data_dir), missing_ok=True)
+    snapshot = read_snapshot(spark, published_snapshot(spark, data_dir), missing_ok=True)
     return views.screen(snapshot, requests, full)
 
 

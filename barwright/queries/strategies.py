@@ -14,6 +14,11 @@ def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_windows(spark, path_of(data_dir, "daily_prices"))
 
 
+def buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each ticker throughout would have made of 10000."""
+    return backtest.holding_results(daily_series(spark, data_dir))
+
+
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position and balance of the 20-row trend rule, day by day."""
     return backtest.equity_curve(daily_series(spark, data_dir))

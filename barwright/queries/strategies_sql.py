@@ -32,10 +32,10 @@ SELECT *, 10000 * product(move * if(traded, 0.999, 1)) OVER ({_RUN}) AS balance
 )"""
 
 
-_BUY_AND_HOLD = f"""(
+BUY_AND_HOLD = f"""
 SELECT ticker, 10000 * arg_max(price, timestamp) / arg_min(price, timestamp) AS buy_and_hold
 FROM {SERIES} GROUP BY ticker
-)"""
+"""
 
 _ALL_ROWS = f"""(
 SELECT * FROM {_series_per_window(_FOUR_WINDOWS)}
@@ -46,7 +46,7 @@ USING (ticker, window_size, timestamp)
 WINDOW_SWEEP = f"""
 SELECT ticker, window_size, coalesce(arg_max(balance, timestamp), 10000) AS ending_balance,
        count(*) FILTER (traded) AS trades, buy_and_hold
-FROM {_ALL_ROWS} JOIN {_BUY_AND_HOLD} USING (ticker)
+FROM {_ALL_ROWS} JOIN ({BUY_AND_HOLD}) USING (ticker)
 GROUP BY ALL
 """
 
@@ -72,7 +72,7 @@ WITH results AS (
     QUALIFY ending_balance >= max(ending_balance) OVER (PARTITION BY ticker) * (1 - 1e-9)
 )
 SELECT ticker, candidates, window_size AS best_window, ending_balance, trades, buy_and_hold
-FROM compared JOIN {_BUY_AND_HOLD} USING (ticker)
+FROM compared JOIN ({BUY_AND_HOLD}) USING (ticker)
 QUALIFY window_size = min(window_size) OVER (PARTITION BY ticker)
 """
 

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.times import parse_iso_time
-from barwright.operators.quotes import quote_averages
 from barwright.operators.vendor import fetch_time
-from barwright.plans.prices import PriceStore, cleaned_table
-from barwright.queries.dataset import NOW, load
-from barwright.queries.prices import daily_series
+from barwright.plans.prices import PriceStore, build_quote_averages, cleaned_table
+from barwright.queries.dataset import NOW, load, path_of
 from barwright.queries.trading import executed_trades, opened_book
 from barwright.schemas import BAR_KEY, BAR_METRICS, CLEANED_QUOTES, OHLCV, REGIME_ALERTS
 from barwright.sources.bars import gold_table, silver_table
-from barwright.sources.workspace import new_folder, pinned
+from barwright.sources.workspace import new_folder
 from barwright.streaming import accounts, alarms, bars, prices, quotes
 from barwright.streaming.runner import replay
 
@@ -77,8 +75,9 @@ def stream_quote_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live quote, labelled on arrival against its ticker's newest 50-row average."""
     folder = new_folder(spark, "quote-stream")
     table = quotes.labelled_quote_table(spark, f"{folder}/labelled")
-    averages = pinned(quote_averages(daily_series(spark, data_dir)))
-    job = partial(quotes.quote_regime_stream, averages=averages, labelled_path=table.path)
+    averages = f"{folder}/averages"
+    build_quote_averages(spark, path_of(data_dir, "daily_prices"), averages)
+    job = partial(quotes.quote_regime_stream, averages_path=averages, labelled_path=table.path)
     replay(load(spark, data_dir, "live_quotes"), F.unix_micros("received_at"), job, folder)
     return table.read().select(quotes.LABELLED_QUOTES.names)
 

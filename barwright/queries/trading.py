@@ -6,8 +6,10 @@ from barwright.functions.tickers import Tickers
 from barwright.operators import decisions, trading
 from barwright.operators.fills import fill_orders
 from barwright.plans import trader
-from barwright.queries.dataset import load, path_of
-from barwright.sources.workspace import new_folder
+from barwright.queries.dataset import NOW, load, path_of
+from barwright.queries.snapshots import published_snapshot
+from barwright.schemas import TRADE_LOG
+from barwright.sources.workspace import new_folder, pinned
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,11 @@ def executed_trades(spark: SparkSession, book_path: str) -> DataFrame:
     )
 
 
+def validate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every signal as the trader reads it, with the reason if it would be rejected."""
+    return decisions.validate(_signals(spark, data_dir))
+
+
 def signal_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a long-only account without a cash limit does with each signal."""
     return decisions.decide(_signals(spark, data_dir))
@@ -73,6 +80,13 @@ def trader_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return executed_trades(spark, book)
 
 
+def trade_signal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows that a new account writes when it trades on the published snapshot."""
+    book = new_folder(spark, "book")
+    trader.trade_snapshot(spark, published_snapshot(spark, data_dir), book, run_time=NOW)
+    return trader.Book(spark, book).trades.read().select(TRADE_LOG.names)
+
+
 def trader_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's state and value after working off all its pending runs."""
     path = opened_book(spark, data_dir)
@@ -85,6 +99,6 @@ def trader_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pending run, the trades it makes and the signals it skips, by reason."""
     accounts = trading.open_accounts(load(spark, data_dir, "portfolios"))
-    signals = _signals(spark, data_dir)
-    fills = fill_orders(decisions.orders(signals), accounts)
-    return trading.run_summaries(accounts, signals, fills)
+    tallies = pinned(decisions.tally(_signals(spark, data_dir)))
+    fills = fill_orders(decisions.orders(tallies), accounts)
+    return trading.run_summaries(accounts, tallies, fills)

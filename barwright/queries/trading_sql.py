@@ -21,6 +21,11 @@ SELECT *, CASE WHEN NOT is_valid THEN 'invalid_price_or_ticker'
 FROM held
 )"""
 
+VALIDATED_SIGNALS = f"""
+SELECT session_id, run_at, ticker, label, close, if(is_valid, NULL, outcome) AS reason
+FROM {_DECISIONS}
+"""
+
 SIGNAL_DECISIONS = f"SELECT session_id, run_at, ticker, label, close, outcome FROM {_DECISIONS}"
 
 _SIZED_ENTRIES = f"""(

@@ -90,6 +90,7 @@ DAILY_PRICES = record(_KEY, price=DOUBLE, volume=TEXT, fetched_at=TIME)
 PRICE_FEATURES = record(_KEY, price=DOUBLE, volume=TEXT, date=TIME, sma_7=DOUBLE)
 REGIME_ALERTS = record(_KEY, price=DOUBLE, sma_7=DOUBLE, from_regime=TEXT, to_regime=TEXT)
 LIVE_QUOTES = record(ticker=TEXT, received_at=TIME, payload=TEXT)
+QUOTE_AVERAGES = record(ticker=TEXT, sma=DOUBLE)
 
 SIGNAL_FEED = record(session_id=TEXT, run_at=TIME, ticker=TEXT, close=DOUBLE, signal_composite=TEXT)
 POSITION = record(ticker=TEXT, qty=AMOUNT, avg_cost=AMOUNT)

@@ -52,14 +52,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     if system.isDirectory(new):
         raise IsADirectoryError(target)
     if system.getUri().getScheme() == "file":
-        # Local checksums are separate files, which could not move in the same step.
-        system = _hadoop(spark, "FileSystem").getLocal(system.getConf()).getRawFileSystem()
-    if not system.rename(old, new):
-        option = _hadoop(spark, "Options$Rename")
-        options = spark.sparkContext._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
-        context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-        context.rename(old, new, options)
+        # Bypass local checksums: they are separate files, which could not move in the same step.
+        local = _hadoop(spark, "FileSystem").getLocal(system.getConf()).getRawFileSystem()
+        if not local.rename(old, new):
+            raise OSError(f"could not rename {source} to {target}")
+        return
+    option = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(old, new, options)
 
 
 @contextmanager

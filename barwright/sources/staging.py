@@ -28,7 +28,8 @@ class Staging:
         with files.own_folder(self.spark, self.path) as stage:
             copies = {}
             for name, rows in frames.items():
-                rows.write.parquet(f"{stage}/{name}")
+                # Dictionaries cost more to build than they save on a copy that is read once.
+                rows.write.option("parquet.enable.dictionary", False).parquet(f"{stage}/{name}")
                 copies[name] = self.spark.read.schema(rows.schema).parquet(f"{stage}/{name}")
             files.touch(self.spark, f"{stage}/{_READY}")
             self._finish(stage, copies)

@@ -5,6 +5,7 @@ it touches, through a staging folder next to the table, so a stopped job loses a
 nothing. A table has one writer at a time.
 """
 
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,8 +20,6 @@ from barwright.sources.staging import Staging
 
 MERGE, OVERWRITE = WRITE_MODES = ("merge", "overwrite")
 
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 _SMALL_FILE_BYTES = 16 * 2**20
 
 
@@ -69,20 +68,28 @@ class Table:
         else:
             self.append(rows)
 
-    def upsert(self, rows: DataFrame, merge: Merge | None = None) -> None:
+    def upsert(self, rows: DataFrame, merge: Callable[..., DataFrame] = keyed.upsert) -> None:
         """Replace the stored rows whose key is in ``rows``, and add the others.
 
-        ``merge(stored, rows)`` can decide otherwise. The touched folders come out compacted.
-        ``rows`` is read several times, so pin it if it is costly.
+        The touched folders come out compacted. ``rows`` is read several times, so pin it if it
+        is costly.
         """
         self.resume()
         rows = rows.select(self.schema.names)
         if not self.exists():
             self.append(rows)
         elif touched := self._folders_of(rows):
-            stored = self._read_folders(touched)
-            merged = merge(stored, rows) if merge else keyed.upsert(stored, rows, self.keys)
-            self._staging.commit(folders=merged.select(self.schema.names))
+            self._staging.commit(folders=merge(self._read_folders(touched), rows, self.keys))
+
+    def absorb(self, versions: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert by contest: ``choose`` reduces the stored and the new versions to one per key."""
+        self.resume()
+        versions = versions.select(self.schema.names)
+        if not self.exists():
+            self.append(choose(versions))
+        elif touched := self._folders_of(versions):
+            winners = choose(self._read_folders(touched).unionByName(versions))
+            self._staging.commit(folders=winners.select(self.schema.names))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that repeating it adds nothing."""
@@ -170,6 +177,8 @@ class Table:
             rows.sortWithinPartitions(*self.folders, *self.keys)
             .write.mode(mode)
             .option("partitionOverwriteMode", scope)
+            # Under the default id, a commit would also adopt the files that a killed job left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(*self.folders)
             .parquet(self.path)
         )

@@ -26,12 +26,8 @@ log = logging.getLogger(__name__)
 
 def _merge_newest(bars: DataFrame, silver_path: str) -> None:
     """Upsert bars, letting the stored version compete: a batch may hold only a stale one."""
-
-    def newest(versions: DataFrame) -> DataFrame:
-        return to_silver(latest_versions(versions, ["silver_loaded_at"]))
-
-    silver_table(bars.sparkSession, silver_path).upsert(
-        newest(bars), merge=lambda stored, new: newest(stored.unionByName(new))
+    silver_table(bars.sparkSession, silver_path).absorb(
+        bars, choose=lambda versions: to_silver(latest_versions(versions, ["silver_loaded_at"]))
     )
 
 
@@ -93,7 +89,7 @@ def gold_stream(
         if batch.isEmpty():
             return
         now = run_time or datetime.now(UTC)
-        _merge_newest(batch, history_path)
+        _merge_newest(to_silver(batch), history_path)
         since = now - timedelta(days=lookback_days)
         history = read_bars(batch.sparkSession, history_path, since=since)
         touched = lookup(history, batch.select("ticker").distinct(), ["ticker"], "left_semi")

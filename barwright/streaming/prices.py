@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.functions.times import utc_date
+from barwright.functions.times import utc_quarter
 from barwright.operators.keyed import lookup, top_per_key
 from barwright.operators.prices import TREND_WINDOW, price_series, regime_alerts
 from barwright.plans.prices import clean_files
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, REGIME_ALERTS, TEXT, TIME, record
 from barwright.sources.tables import Table
+from barwright.sources.vendor_files import VENDOR_FILE, keyed_by_file
 from barwright.sources.workspace import pinned
+from barwright.streaming.runner import watch
 
 _SERIES = record(ticker=TEXT, timestamp=TIME, price=DOUBLE)
 
 
+def watch_vendor_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The text rows of the vendor files that land below ``path``."""
+    return keyed_by_file(watch(spark, path, VENDOR_FILE, max_files), path)
+
+
 def vendor_stream(rows: DataFrame, cleaned_path: str, report_path: str) -> DataStreamWriter:
     """Clean every vendor file that arrives; all rows of one file must come in one batch."""
 
@@ -47,10 +54,9 @@ def regime_flip_stream(prices: DataFrame, alerts_path: str, state_path: str) ->
         )
         news = price_series(arrived).withColumn("is_new", F.lit(True))
         series = pinned(news.unionByName(tails, allowMissingColumns=True))
-        flips = pinned(regime_alerts(series).where("is_new"))
+        flips = regime_alerts(series).where("is_new").withColumn("quarter", utc_quarter("timestamp"))
         # Alerts first: after a stop between the two writes the old state finds them again.
-        quarter = F.trunc(utc_date("timestamp"), "quarter")
-        flip_log(spark, alerts_path).insert_missing(flips.withColumn("quarter", quarter))
+        flip_log(spark, alerts_path).insert_missing(pinned(flips))
         state.overwrite(top_per_key(series, ["ticker"], ["timestamp"], TREND_WINDOW, "_age"))
 
     return prices.writeStream.foreachBatch(alert)

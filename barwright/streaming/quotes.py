@@ -5,7 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import utc_date
 from barwright.operators.quotes import QUOTE_KEY, label_quotes, priced_quotes, quote_bars
-from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, TEXT, TIME, doubles, record
+from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, QUOTE_AVERAGES, TEXT, TIME, doubles, record
+from barwright.sources.frames import read_input
 from barwright.sources.tables import Table
 from barwright.sources.workspace import pinned
 
@@ -44,14 +45,15 @@ def quote_bar_stream(
 
 
 def quote_regime_stream(
-    answers: DataFrame, averages: DataFrame, labelled_path: str
+    answers: DataFrame, averages_path: str, labelled_path: str
 ) -> DataStreamWriter:
-    """Append each quote once, labelled against the fixed ``averages``.
+    """Append each quote once, labelled against its ticker's stored average.
 
     Repeats are recognised in the stored days that a batch touches, so the stream has no state.
     """
 
     def store(batch: DataFrame, _: int) -> None:
+        averages = read_input(batch.sparkSession, averages_path, QUOTE_AVERAGES, "quote averages")
         labelled = label_quotes(priced_quotes(batch).distinct(), averages)
         dated = pinned(labelled.withColumn("date", utc_date("received_at")))
         labelled_quote_table(batch.sparkSession, labelled_path).insert_missing(dated)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from barwright.session import BROADCAST_ROWS, GROUP_ROWS, build_session
+from tests.odd_dataset import write_dataset
 from tests.support import settings
 
 
@@ -30,9 +31,26 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-@pytest.fixture(params=["whole", "split"])
-def any_layout(request, spark):
-    """Run a test normally, and with limits so low that series are sliced and lookups salted."""
-    limits = {GROUP_ROWS: 7, BROADCAST_ROWS: 0} if request.param == "split" else {}
-    with settings(spark, limits):
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture
+def strained(spark):
+    """Limits so low that series are sliced and lookups salted, in an awkward time zone."""
+    changes = {GROUP_ROWS: 7, BROADCAST_ROWS: 0, "spark.sql.session.timeZone": "America/St_Johns"}
+    with settings(spark, changes):
         yield
+
+
+@pytest.fixture(params=["usual", "strained"])
+def any_session(request):
+    """Run a test with the usual settings, and again with strained ones."""
+    if request.param == "strained":
+        request.getfixturevalue("strained")

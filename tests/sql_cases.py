@@ -65,6 +65,7 @@ STATEMENTS = {
     prices.clean_vendor_files: prices_sql.CLEANED_VENDOR_ROWS,
     prices.vendor_files_to_regime: prices_sql.REGIMES_AFTER_VENDOR_FILES,
     prices.price_features: prices_sql.PRICE_FEATURES,
+    prices.sma_strict: prices_sql.STRICT_AVERAGES,
     prices.daily_returns: prices_sql.DAILY_RETURNS,
     prices.trend_regime: prices_sql.CURRENT_REGIMES,
     prices.regime_flips: prices_sql.REGIME_FLIPS,
@@ -72,12 +73,14 @@ STATEMENTS = {
     prices.regime_watchdog: prices_sql.WATCHDOG_ALERTS,
     prices.quote_regime: prices_sql.QUOTE_REGIMES,
     strategies.window_sweep: strategies_sql.WINDOW_SWEEP,
+    strategies.buy_and_hold: strategies_sql.BUY_AND_HOLD,
     strategies.equity_curve: strategies_sql.EQUITY_CURVE,
     strategies.backtest_risk: strategies_sql.BACKTEST_RISK,
     strategies.best_window_search: strategies_sql.BEST_WINDOWS,
     strategies.walk_forward_backtest: strategies_sql.WALK_FORWARD,
     strategies.composite_signal_backtest: strategies_sql.SIGNAL_BACKTEST,
     strategies.signal_forward_returns: strategies_sql.FORWARD_RETURNS,
+    trading.validate_signals: trading_sql.VALIDATED_SIGNALS,
     trading.signal_decisions: trading_sql.SIGNAL_DECISIONS,
     trading.position_sizing: trading_sql.POSITION_SIZES,
     trading.round_trip_pnl: trading_sql.ROUND_TRIPS,

@@ -1,13 +1,19 @@
 """Small tables for tests, and comparing results."""
 
+import io
 import math
 import random
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +48,12 @@ def save(spark, schema, rows, path):
     return str(path)
 
 
+def write_file(path, columns):
+    """Write one Parquet file, as a program without Spark would."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
 def records(rows):
     """A result as dicts, with times in UTC."""
     return rows.toArrow().to_pylist() if isinstance(rows, DataFrame) else list(rows)
@@ -143,6 +155,42 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner, method, call=1, damage=None):
+    """Expect the block to be stopped at some call of a method, after ``damage`` was done."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) < call:
+            return original(*arguments, **options)
+        if damage:
+            damage(original, *arguments, **options)
+        raise Stop("killed on purpose")
+
+    with patch.object(owner, method, stopping), pytest.raises(Exception, match="killed on purpose"):
+        yield
+
+
+def data_files(folder):
+    """The Parquet files below a folder."""
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def table_rows(data_dir, name):
+    return pq.read_table(path_of(data_dir, name)).to_pylist()
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The rows that DuckDB gives for ``sql`` over a dataset."""
     with duckdb.connect() as connection:

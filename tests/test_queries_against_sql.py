@@ -2,18 +2,33 @@
 
 import pytest
 
+from barwright.queries import audits, bars, indicators
+from tests import odd_dataset
 from tests.sql_cases import ROUNDED, ROUNDED_IN, STATEMENTS
-from tests.support import assert_same_rows, run_sql
+from tests.support import ago, assert_same_rows, delivery, run_sql
 
-every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+
+def each_of(queries):
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
 def check(spark, query, data_dir):
     expected = run_sql(STATEMENTS[query], data_dir)
+    assert expected
     assert_same_rows(query(spark, data_dir), expected, ROUNDED_IN.get(query, ROUNDED))
-    return expected
 
 
-@every_query
-def test_on_the_sample_dataset(spark, data_root, query):
-    assert check(spark, query, f"{data_root}/sf0.01")
+@each_of(STATEMENTS)
+def test_on_the_sample_dataset(spark, sample_dir, query):
+    check(spark, query, sample_dir)
+
+
+@each_of(STATEMENTS)
+def test_on_odd_rows_in_a_strained_session(spark, odd_dir, strained, query):
+    check(spark, query, odd_dir)
+
+
+@each_of([bars.silver_refresh, audits.signal_restatements, indicators.bronze_to_signals])
+def test_when_the_hourly_batch_fails_the_gate(spark, tmp_path, query):
+    raw = [*odd_dataset.bronze_bars(), delivery("QORVUX", ago(1), close=0.0)]
+    check(spark, query, odd_dataset.write_dataset(tmp_path, bronze_bars=raw))
