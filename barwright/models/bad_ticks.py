@@ -16,36 +16,42 @@ from barwright.sources.workspace import pinned
 # Measure -> how many spreads above its median it must lie, and the least spread assumed, which
 # keeps an almost flat ticker's first small move from being flagged. All are on a log scale.
 MEASURES = {
-    "price_spike": (12.0, 1e-3),
+    "open_spike": (12.0, 5e-3),
+    "close_spike": (12.0, 1e-3),
     "wide_wick": (12.0, 1e-3),
-    "volume_spike": (4.0, 0.25),
+    "volume_spike": (5.0, 0.25),
 }
-OUTSIDE_RANGE = "outside_range"
 MIN_BARS = 20
 
 
-def _shapes(bars: DataFrame) -> DataFrame:
-    line = signal_timeline(bars, lookahead=1)
-    close, arrival, departure = F.col("close"), F.col("_arrival"), F.col("_departure")
-    top, bottom = F.greatest("open", "close"), F.least("open", "close")
-    # A jump that is taken back at once is an error; one that lasts is news. The newest bar cannot
-    # be confirmed yet, and is judged by its jump alone.
-    spike = (
+def _spike(before: str, price: str, after: str) -> Column:
+    """How far a price jumped only to come straight back; a jump that lasts is news, not an error.
+
+    The newest price cannot be confirmed yet, and is measured by its jump alone.
+    """
+    arrival, departure = F.log(price) - F.log(before), F.log(after) - F.log(price)
+    return (
         F.when(departure.isNull(), F.abs(arrival))
         .when(arrival * departure < 0, F.least(F.abs(arrival), F.abs(departure)))
         .otherwise(0.0)
     )
+
+
+def _shapes(bars: DataFrame) -> DataFrame:
+    line = signal_timeline(bars, lookahead=1)
+    top, bottom = F.greatest("open", "close"), F.least("open", "close")
     lower_wick = F.log(bottom / F.greatest("low", bottom * 1e-6))
     return (
-        line.add(_arrival=F.log(close / line.lag(close)), _departure=F.log(line.lead(close) / close))
+        line.add(_last_close=line.lag("close"), _next_close=line.lead("close"))
         .add(
-            price_spike=spike,
+            open_spike=_spike("_last_close", "open", "close"),
+            close_spike=_spike("_last_close", "close", "_next_close"),
             wide_wick=F.greatest(F.log(F.col("high") / top), lower_wick),
             volume_spike=F.log("volume"),
-            **{OUTSIDE_RANGE: (top > F.col("high")) | (bottom < F.col("low"))},
+            outside_range=(top > F.col("high")) | (bottom < F.col("low")),
         )
         .to_frame()
-        .select(*BAR_KEY, *OHLCV, "vote_sum", "signal_composite", *MEASURES, OUTSIDE_RANGE)
+        .select(*BAR_KEY, *OHLCV, "vote_sum", "signal_composite", *MEASURES, "outside_range")
     )
 
 
@@ -63,7 +69,7 @@ def detect_bad_ticks(bars: DataFrame) -> DataFrame:
     whatever the ticker's habits, and scores at least that.
     """
     shapes = pinned(_shapes(bars))
-    scores = {OUTSIDE_RANGE: F.col(OUTSIDE_RANGE).cast("double")}
+    scores = {"outside_range": F.col("outside_range").cast("double")}
     for name, (limit, least_spread) in MEASURES.items():
         median, high = F.col(f"_{name}")[0], F.col(f"_{name}")[1]
         spread = F.greatest(high - median, F.lit(least_spread))

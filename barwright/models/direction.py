@@ -68,7 +68,9 @@ def train_direction(examples: DataFrame, model_path: str) -> float:
     grid = examples.groupBy(*FEATURES, F.col("went_up").cast("double").alias("label")).count()
     # One neutral example of each outcome keeps the fit defined on empty or one-sided data.
     prior = examples.sparkSession.range(2).selectExpr("double(id) AS label", "1L AS count")
-    points = pinned(grid.unionByName(prior, allowMissingColumns=True).fillna(0.0).repartition(1))
+    points = grid.unionByName(prior, allowMissingColumns=True).fillna(0.0)
+    # The grid has under 30,000 points. In one fixed order they give the same fit on every run.
+    points = pinned(points.repartition(1).sortWithinPartitions(points.columns))
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50),

@@ -42,7 +42,7 @@ def newest_quotes(answers: DataFrame) -> DataFrame:
 
 
 def quote_averages(series: DataFrame, window: int = QUOTE_WINDOW) -> DataFrame:
-    """Each ticker's last ``price`` and the ``sma`` against which its quotes are judged."""
+    """Each ticker's last ``price`` and the ``sma`` with which its quotes are compared."""
     if window not in WINDOW_CHOICES:
         raise ValueError(f"window must be from {WINDOW_CHOICES[0]} to {WINDOW_CHOICES[-1]}")
     return newest_average(series, window).drop("timestamp")
@@ -60,8 +60,8 @@ def quote_regimes(series: DataFrame, answers: DataFrame, window: int = QUOTE_WIN
 
 def label_quotes(quotes: DataFrame, averages: DataFrame) -> DataFrame:
     """Add ``sma`` and ``regime`` to every priced quote."""
-    judged = lookup(quotes, averages.select("ticker", "sma"), ["ticker"])
-    return judged.withColumn("regime", regime("amount", "sma"))
+    matched = lookup(quotes, averages.select("ticker", "sma"), ["ticker"])
+    return matched.withColumn("regime", regime("amount", "sma"))
 
 
 def quote_bars(quotes: DataFrame, length: str = "1 hour") -> DataFrame:

@@ -45,15 +45,17 @@ def slice_series(
     cells = pinned(_measure(rows, cell_key, moment).where(F.col("_rows") > group_rows(spark)))
     if cells.isEmpty():
         return None
-    long_rows, longest = cells.agg(F.sum("_rows"), F.max("_rows")).first()
-    size = max(group_rows(spark), long_rows // _MAX_SLICES + 1)
-    if longest <= size:
+    divisible_rows = F.when(F.col("_from") < F.col("_to"), F.col("_rows")).otherwise(0)
+    long_rows, largest = cells.agg(F.sum("_rows"), F.max(divisible_rows)).first()
+    # A slice can run over its size by one cell, and a cell can be as large as a slice.
+    size = max(group_rows(spark) // 2, long_rows // _MAX_SLICES + 1)
+    if largest <= size:
         return None
 
-    is_crowded = (F.col("_rows") > size) & (F.col("_from") < F.col("_to"))
-    while not cells.where(is_crowded).isEmpty():
-        rows = _divide(rows, cells.where(is_crowded), cell_key, moment, size)
+    while largest > size:
+        rows = _divide(rows, cells.where(divisible_rows > size), cell_key, moment, size)
         cells = pinned(_measure(rows.where(F.col(_CELL) != _WHOLE_SERIES), cell_key, moment))
+        largest = cells.agg(F.max(divisible_rows)).first()[0] or 0
 
     # No cell is large, so beyond the broadcast limit this is a balanced shuffle join.
     routes = pinned(_route(cells, keys, size, lookback, lookahead))

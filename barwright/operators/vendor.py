@@ -1,4 +1,4 @@
-"""Vendor price files: judge each file as a whole, and clean those that pass.
+"""Vendor price files: check each file as a whole, and clean those that pass.
 
 The input holds the text rows of any number of files, told apart by ``file_key``.
 """

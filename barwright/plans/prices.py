@@ -109,7 +109,7 @@ def build_price_features(spark: SparkSession, prices_path: str, features_path: s
 def build_quote_averages(
     spark: SparkSession, prices_path: str, averages_path: str, *, window: int = quotes.QUOTE_WINDOW
 ) -> None:
-    """Store each ticker's newest average, against which its live quotes are judged."""
+    """Store each ticker's newest average, with which its live quotes are compared."""
     averages = quotes.quote_averages(prices.price_series(read_prices(spark, prices_path)), window)
     Table(spark, averages_path, schemas.QUOTE_AVERAGES, ("ticker",)).overwrite(averages)
 

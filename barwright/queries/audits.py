@@ -27,7 +27,7 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's raw history may be loaded, with all its violations."""
-    return silver.judge_history(spark, path_of(data_dir, "bronze_bars")).tickers
+    return silver.check_history(spark, path_of(data_dir, "bronze_bars")).tickers
 
 
 def late_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:

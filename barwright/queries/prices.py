@@ -41,7 +41,7 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sma_strict(spark: SparkSession, data_dir: str, window: int = quotes.QUOTE_WINDOW) -> DataFrame:
-    """Every price with the average that quotes are judged against: the two lines of a chart."""
+    """Every price with the average that quotes are compared with: the two lines of a chart."""
     return prices.strict_averages(daily_series(spark, data_dir), window)
 
 

@@ -5,8 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.times import parse_iso_time
-from barwright.operators.vendor import fetch_time
 from barwright.plans.prices import PriceStore, build_quote_averages, cleaned_table
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.queries.trading import executed_trades, opened_book
@@ -18,14 +16,13 @@ from barwright.streaming.runner import replay
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table that results from streaming all raw bars in order of delivery."""
+    """The clean table that results from streaming all raw bars."""
     folder = new_folder(spark, "silver-stream")
     table = silver_table(spark, f"{folder}/silver")
     job = partial(
         bars.silver_stream, silver_path=table.path, audit_path=f"{folder}/audit", run_time=NOW
     )
-    arrival = F.unix_micros(parse_iso_time(F.col("processed_at")))
-    replay(load(spark, data_dir, "bronze_bars"), arrival, job, folder)
+    replay(load(spark, data_dir, "bronze_bars"), F.col("timestamp"), job, folder)
     return table.read().select(*BAR_KEY, *OHLCV, *BAR_METRICS, "processed_at")
 
 
@@ -40,16 +37,15 @@ def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
         snapshot_path=f"{folder}/snapshot.parquet",
         run_time=NOW,
     )
-    replay(load(spark, data_dir, "stored_bars"), F.unix_micros("silver_loaded_at"), job, folder)
+    replay(load(spark, data_dir, "stored_bars"), F.col("silver_loaded_at"), job, folder)
     return table.read()
 
 
 def stream_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned rows that result from streaming the vendor files in order of fetching."""
+    """The cleaned rows that result from streaming the vendor files in no particular order."""
     store = PriceStore(new_folder(spark, "vendor-stream"))
     job = partial(prices.vendor_stream, cleaned_path=store.cleaned, report_path=store.file_report)
-    arrival = F.unix_micros(fetch_time(F.col("file_key")))
-    replay(load(spark, data_dir, "vendor_quotes"), arrival, job, store.root)
+    replay(load(spark, data_dir, "vendor_quotes"), F.hash("file_key"), job, store.root)
     return cleaned_table(spark, store.cleaned).read().select(CLEANED_QUOTES.names)
 
 
@@ -58,7 +54,7 @@ def stream_regime_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "regime-stream")
     alerts = prices.flip_log(spark, f"{folder}/alerts")
     job = partial(prices.regime_flip_stream, alerts_path=alerts.path, state_path=f"{folder}/state")
-    replay(load(spark, data_dir, "daily_prices"), F.unix_micros("timestamp"), job, folder)
+    replay(load(spark, data_dir, "daily_prices"), F.col("timestamp"), job, folder)
     return alerts.read().select(REGIME_ALERTS.names)
 
 
@@ -67,7 +63,7 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "quote-stream")
     table = quotes.quote_bar_table(spark, f"{folder}/bars")
     job = partial(quotes.quote_bar_stream, bars_path=table.path)
-    replay(load(spark, data_dir, "live_quotes"), F.unix_micros("received_at"), job, folder)
+    replay(load(spark, data_dir, "live_quotes"), F.col("received_at"), job, folder)
     return table.read().select(quotes.QUOTE_BARS.names)
 
 
@@ -78,7 +74,7 @@ def stream_quote_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     averages = f"{folder}/averages"
     build_quote_averages(spark, path_of(data_dir, "daily_prices"), averages)
     job = partial(quotes.quote_regime_stream, averages_path=averages, labelled_path=table.path)
-    replay(load(spark, data_dir, "live_quotes"), F.unix_micros("received_at"), job, folder)
+    replay(load(spark, data_dir, "live_quotes"), F.col("received_at"), job, folder)
     return table.read().select(quotes.LABELLED_QUOTES.names)
 
 
@@ -96,7 +92,7 @@ def stream_trader(spark: SparkSession, data_dir: str) -> DataFrame:
     book = opened_book(spark, data_dir)
     job = partial(accounts.trader_stream, book_path=book)
     feed = load(spark, data_dir, "signal_feed")
-    replay(feed, F.unix_micros("run_at"), job, new_folder(spark, "signal-stream"))
+    replay(feed, F.col("run_at"), job, new_folder(spark, "signal-stream"))
     return executed_trades(spark, book)
 
 
@@ -107,5 +103,5 @@ def stream_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         accounts.account_totals_stream, totals_path=table.path, state_path=f"{folder}/state"
     )
-    replay(load(spark, data_dir, "trade_log"), F.unix_micros("timestamp"), job, folder)
+    replay(load(spark, data_dir, "trade_log"), F.col("timestamp"), job, folder)
     return table.read()

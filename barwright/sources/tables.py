@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.operators import keyed
+from barwright.schemas import DOUBLE
 from barwright.sources import files
 from barwright.sources.frames import empty
 from barwright.sources.staging import Staging
@@ -131,18 +132,14 @@ class Table:
         """
         self.resume()
         stays = ~condition.eqNullSafe(True)
-        affected = (
-            self.read()
-            .groupBy(self._folder().alias("name"))
-            .agg(F.bool_or(stays).alias("survives"), F.bool_and(stays).alias("intact"))
-            .where(~F.col("intact"))
-            .collect()
-        )
-        if not all(folder.survives for folder in affected):
+        affected = self._folders_of(self.read().where(condition))
+        if not affected:
+            return
+        survivors = self._read_folders(affected).where(stays)
+        if len(self._folders_of(survivors)) == len(affected):
+            self._staging.commit(folders=survivors)
+        else:
             self._staging.commit(table=self.read().where(stays))
-        elif affected:
-            names = [folder.name for folder in affected]
-            self._staging.commit(folders=self._read_folders(names).where(stays))
 
     @property
     def _staging(self) -> Staging:
@@ -173,9 +170,16 @@ class Table:
         return rows.select(self.schema.names).hint("rebalance", *self.folders)
 
     def _save(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
+        # Prices and indicators hardly repeat, and trying a dictionary on them slows writing down.
+        plain = {
+            f"parquet.enable.dictionary#{field.name}": False
+            for field in self.schema
+            if field.dataType == DOUBLE
+        }
         (
             rows.sortWithinPartitions(*self.folders, *self.keys)
             .write.mode(mode)
+            .options(**plain)
             .option("partitionOverwriteMode", scope)
             # Under the default id, a commit would also adopt the files that a killed job left.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(31))

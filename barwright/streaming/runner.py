@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
-_EARLIEST = -(2**63)
-
 
 def watch(
     spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
@@ -38,12 +36,11 @@ def deliver(rows: DataFrame, job: Job, folder: str) -> None:
 def replay(rows: DataFrame, arrival: Column, job: Job, folder: str, deliveries: int = 3) -> None:
     """Feed all of ``rows`` through ``job`` in deliveries of similar size, restarting it for each.
 
-    Rows come in the order of the bigint ``arrival``, nulls first; equal values come together.
+    Rows come in the order of ``arrival``, a time or number, nulls last; ties come together.
     """
-    arrival = F.coalesce(arrival, F.lit(_EARLIEST))
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    cuts = sorted(set(ends[:-1]))
-    delivery = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    for number in range(len(cuts) + 1):
-        deliver(rows.where(delivery == number), job, folder)
+    for cut in sorted(set(ends[:-1])):
+        deliver(rows.where(arrival <= cut), job, folder)
+        rows = rows.where(arrival.isNull() | (arrival > cut))
+    deliver(rows, job, folder)

@@ -119,6 +119,8 @@ def daily_prices():
         {**long[-5], "volume": "10"},
         {**long[-1], "timestamp": ago(5)},
         *prices_of("HOLED", holed, -29),
+        *prices_of(STRANGE, [price and price * 3 for price in holed], -29),
+        *prices_of("RECENT", holed[-45:], 46),
         *prices_of("FLAT", [1.1] * 60, 31),
         *prices_of("STEPS", [1.1] * 10 + [2.2] * 25 + [1.1] * 25, -200),
         *prices_of("SHORT", [3.0, 4.0], 89),

@@ -54,7 +54,7 @@ def test_empty_or_missing_input_is_a_failure(spark, paths):
     save(spark, RAW_BARS, [], paths.raw)
     with pytest.raises(QualityGateError, match="no rows"):
         silver.refresh_silver(spark, paths.raw, paths.silver, run_time=NOW)
-    assert silver.judge_history(spark, paths.raw).problems == [quality.EMPTY_INPUT]
+    assert silver.check_history(spark, paths.raw).problems == [quality.EMPTY_INPUT]
     assert not silver_table(spark, paths.silver).exists()
 
 

@@ -81,8 +81,8 @@ def check_pairs(found, vectors):
     return 1 - len(found) / len(wanted)
 
 
-def test_correlated_tickers_against_all_pairs(spark, data_root):
-    data_dir, returns = f"{data_root}/sf0.1", defaultdict(lambda: defaultdict(float))
+def test_correlated_tickers_against_all_pairs(spark, data_dir):
+    returns = defaultdict(lambda: defaultdict(float))
     for row in run_sql(prices_sql.DAILY_RETURNS, data_dir):
         age = (NOW.date() - row["timestamp"].date()).days
         if row["daily_return"] is not None and 1 <= age <= 90:
@@ -194,12 +194,14 @@ def test_planted_bad_ticks_are_found_and_sound_bars_are_not(spark, any_session):
     bars[100] |= {"low": 0.0}
     bars[150] |= {"volume": 150_000.0}
     bars[200] |= {"high": bars[200]["low"]}
+    bars[250] |= {"open": calm[250] / 10, "low": calm[250] / 10}
     flagged = bad_ticks.detect_bad_ticks(frame(spark, STORED_BARS, bars))
     assert values(flagged, "ticker", "timestamp", "reasons") == [
-        ("CALM", hour(50), "price_spike"),
+        ("CALM", hour(50), "close_spike"),
         ("CALM", hour(100), "wide_wick"),
         ("CALM", hour(150), "volume_spike"),
         ("CALM", hour(200), "outside_range"),
+        ("CALM", hour(250), "open_spike"),
     ]
 
 

@@ -64,7 +64,7 @@ def test_no_group_is_large_even_when_a_series_comes_in_one_burst(spark):
     with settings(spark, {GROUP_ROWS: 1000}):
         line = Timeline.of(rows, ["key"], "time", lookback=49)
     sizes = [row["count"] for row in line.rows.groupBy(line.groups).count().collect()]
-    assert max(sizes) <= 2000
+    assert max(sizes) <= 1200
     assert sum(sizes) <= 1.25 * 40_000
 
 
