@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright import schemas
 from barwright.errors import JobError
 from barwright.functions.tickers import Tickers
-from barwright.plans import exports, gold, hourly, maintenance, portfolios, prices, silver, trader
+from barwright.plans import (
+    exports,
+    gold,
+    hourly,
+    maintenance,
+    portfolios,
+    prices,
+    reports,
+    silver,
+    trader,
+    watchdog,
+)
 from barwright.session import build_session
 from barwright.streaming.accounts import account_totals_stream, trader_stream
 from barwright.streaming.alarms import alarm_stream
@@ -36,17 +47,27 @@ JOBS = {
     "load-vendor-files": prices.load_vendor_files,
     "price-features": prices.build_price_features,
     "quote-averages": prices.build_quote_averages,
-    "watch-regimes": prices.watch_regimes,
-    "sweep-windows": prices.sweep_windows,
+    "watch-regimes": watchdog.watch_regimes,
     "open-book": trader.open_book,
     "trade": trader.trade_latest,
     "trade-snapshot": trader.trade_snapshot,
     "catch-up": trader.catch_up,
     "recover-portfolios": portfolios.recover_portfolios,
     "rebuild-portfolios": portfolios.rebuild_portfolios,
-    "trade-history": portfolios.trade_history,
     "export-signals": exports.export_signals,
     "export-portfolios": exports.export_portfolios,
+    "export-trades": exports.export_trades,
+    "bar-history": reports.bar_history,
+    "summarize-tickers": reports.summarize_tickers,
+    "count-signals": reports.count_signals,
+    "screen-signals": reports.screen_signals,
+    "look-up-signals": reports.look_up_signals,
+    "advise-accounts": reports.advise_accounts,
+    "trend-regimes": reports.trend_regimes,
+    "quote-regimes": reports.quote_regimes,
+    "sweep-windows": reports.sweep_windows,
+    "summarize-portfolios": reports.summarize_portfolios,
+    "trade-history": reports.trade_history,
 }
 
 # Streaming job -> its function, and how to read the folder that it watches.
@@ -70,6 +91,7 @@ _OPTION_STYLES = {
     int: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
+    Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"type": int, "nargs": "+"},
     datetime: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},
     datetime | None: {"type": datetime.fromisoformat, "metavar": "ISO_TIME"},

@@ -1,4 +1,4 @@
-"""Alarms from the ingestion logs: count matching lines per period, and join periods to incidents."""
+"""Alarms from the ingestion logs: matching lines per period, and periods joined to incidents."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

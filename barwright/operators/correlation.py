@@ -60,7 +60,7 @@ def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _signature_shape(tickers: int, threshold: float, recall: float) -> tuple[int, int]:
-    """Signatures, and planes in each, for small buckets that find a borderline pair often enough."""
+    """How many signatures, and planes in each, give small buckets and still meet ``recall``."""
     planes = max(_MIN_PLANES, math.ceil(math.log2(max(tickers, 1) / _BUCKET_ROWS)))
     shared = (1 - math.acos(threshold) / math.pi) ** planes
     return math.ceil(math.log1p(-recall) / math.log1p(-shared)), planes

@@ -30,7 +30,7 @@ HOLDING_KEY = ("session_id", "ticker")
 
 @dataclass(frozen=True)
 class Policy:
-    """A new account's cash, the share of cash that an entry spends, and the least worth spending."""
+    """A new account's cash, the share of it that an entry spends, and the least worth spending."""
 
     starting_cash: Decimal = Decimal(100_000)
     stake: Decimal = Decimal("0.1")

@@ -34,6 +34,7 @@ def rolling_mean(line: Timeline, value: Column | str, period: int) -> Column:
 
 
 def _add_rounded(line: Timeline, places: int, **columns: Column) -> Timeline:
+    """Add window expressions and round them in a second step, so that each is computed once."""
     return line.add(**columns).add(**{name: rounded(F.col(name), places) for name in columns})
 
 
@@ -47,9 +48,9 @@ def macd(
     line: Timeline, fast: str = "ema_12", slow: str = "ema_26", smoothing: int = 9
 ) -> Timeline:
     """Add the gap between two moving averages, its own mean, and the difference of the two."""
-    line = _add_rounded(line, PRICE_PLACES, macd_line=F.col(fast) - F.col(slow))
+    line = line.add(macd_line=rounded(F.col(fast) - F.col(slow), PRICE_PLACES))
     line = _add_rounded(line, PRICE_PLACES, macd_signal=rolling_mean(line, "macd_line", smoothing))
-    return _add_rounded(line, PRICE_PLACES, macd_hist=F.col("macd_line") - F.col("macd_signal"))
+    return line.add(macd_hist=rounded(F.col("macd_line") - F.col("macd_signal"), PRICE_PLACES))
 
 
 def rsi(line: Timeline, period: int = 14) -> Timeline:
@@ -61,18 +62,25 @@ def rsi(line: Timeline, period: int = 14) -> Timeline:
         _down=rolling_mean(line, F.greatest(-move, zero), period),
     )
     index = F.coalesce(100 - 100 / (1 + F.try_divide("_up", "_down")), F.lit(100.0))
-    return _add_rounded(line, 4, **{f"rsi_{period}": index}).drop("_move", "_up", "_down")
+    return line.add(**{f"rsi_{period}": rounded(index, 4)}).drop("_move", "_up", "_down")
 
 
 def bollinger_bands(line: Timeline, period: int = 20, deviations: float = 2.0) -> Timeline:
     """Add bands around the column ``sma_<period>``, their width, and the close's place in them."""
     middle, reach = F.col(f"sma_{period}"), F.col("_reach")
-    line = line.add(_reach=deviations * F.stddev_samp("close").over(line.trailing(period)))
-    line = _add_rounded(line, PRICE_PLACES, bb_upper=middle + reach, bb_lower=middle - reach)
     band = F.col("bb_upper") - F.col("bb_lower")
-    line = _add_rounded(line, 6, bb_width=F.try_divide(band, middle))
-    line = _add_rounded(line, 4, bb_pct_b=F.try_divide(F.col("close") - F.col("bb_lower"), band))
-    return line.drop("_reach")
+    return (
+        line.add(_reach=deviations * F.stddev_samp("close").over(line.trailing(period)))
+        .add(
+            bb_upper=rounded(middle + reach, PRICE_PLACES),
+            bb_lower=rounded(middle - reach, PRICE_PLACES),
+        )
+        .add(
+            bb_width=rounded(F.try_divide(band, middle), 6),
+            bb_pct_b=rounded(F.try_divide(F.col("close") - F.col("bb_lower"), band), 4),
+        )
+        .drop("_reach")
+    )
 
 
 def volatility(line: Timeline, period: int = 20) -> Timeline:
@@ -88,8 +96,8 @@ def volume_zscore(line: Timeline, period: int = 20) -> Timeline:
     usual, spread = F.col("_usual"), F.col("_spread")
     line = line.add(_usual=F.avg("volume").over(frame), _spread=F.stddev_samp("volume").over(frame))
     score = F.when(spread > 0, (F.col("volume") - usual) / spread).otherwise(0.0)
-    line = _add_rounded(line, 2, **{f"volume_avg_{period}": usual})
-    return _add_rounded(line, 4, **{f"volume_z_{period}": score}).drop("_usual", "_spread")
+    results = {f"volume_avg_{period}": rounded(usual, 2), f"volume_z_{period}": rounded(score, 4)}
+    return line.add(**results).drop("_usual", "_spread")
 
 
 def vwap(line: Timeline, turnover: Column | None = None, volume: Column | None = None) -> Timeline:
@@ -102,5 +110,5 @@ def vwap(line: Timeline, turnover: Column | None = None, volume: Column | None =
         _paid=total(F.col("close") * F.col("volume") if turnover is None else turnover),
         _traded=total(F.col("volume") if volume is None else volume),
     )
-    line = _add_rounded(line, PRICE_PLACES, vwap=F.try_divide("_paid", "_traded"))
+    line = line.add(vwap=rounded(F.try_divide("_paid", "_traded"), PRICE_PLACES))
     return line.drop("_paid", "_traded")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import period_start
 from barwright.operators.decisions import HOLDING_KEY, USUAL_POLICY, Policy
-from barwright.operators.keyed import best_per_key, lookup, top_per_key
+from barwright.operators.keyed import lookup, top_per_key
 from barwright.operators.signals import BUY, SELL
 from barwright.schemas import AMOUNT, MONEY, MONEY_TOTAL, PORTFOLIOS, TRADE_LOG
 from barwright.sources.frames import empty
@@ -174,7 +174,7 @@ def reconcile(portfolios: DataFrame, trades: DataFrame, policy: Policy = USUAL_P
         )
     )
     cash_diff = F.col("cash") - F.lit(policy.starting_cash).cast(MONEY) - F.col("flow")
-    agrees = "trades_diff = 0 AND positions_differing = 0 AND abs(cash_diff) <= 0.01 * logged_trades"
+    counts_agree = F.expr("trades_diff = 0 AND positions_differing = 0")
     return (
         portfolios.join(by_log, "session_id", "left")
         .fillna(0, ["logged_trades", "flow", "positions_differing"])
@@ -185,7 +185,7 @@ def reconcile(portfolios: DataFrame, trades: DataFrame, policy: Policy = USUAL_P
             cash_diff.cast(AMOUNT).alias("cash_diff"),
             "positions_differing",
         )
-        .withColumn("consistent", F.expr(agrees))
+        .withColumn("consistent", counts_agree & F.expr("abs(cash_diff) <= 0.01 * logged_trades"))
     )
 
 

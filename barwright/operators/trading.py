@@ -53,11 +53,12 @@ def open_accounts(portfolios: DataFrame) -> DataFrame:
 def booked_trades(fills: DataFrame) -> DataFrame:
     """The trades among ``fills`` as log rows, stamped with the time of their run.
 
-    An id is the account and its sequence number: unique, the same on a retry, and in trade order.
+    An id joins account, run and sequence number: unique, the same on a retry, and in trade order.
     """
     quantity, price = F.col("quantity").cast(AMOUNT), F.col("price").cast(AMOUNT)
+    trade_id = F.format_string("%s-%d-%012d", "session_id", F.unix_micros("run_at"), "seq")
     return fills.where(_is_trade()).select(
-        F.format_string("%s-%012d", "session_id", "seq").alias("trade_id"),
+        trade_id.alias("trade_id"),
         *HOLDING_KEY,
         F.col("outcome").alias("action"),
         quantity.alias("quantity"),
@@ -80,7 +81,7 @@ def settle(
     runs = tallies.groupBy("session_id").agg(
         F.min("run_at").alias("first_run"), F.max("run_at").alias("last_run")
     )
-    opening = accounts.select("session_id", F.inline("positions")).withColumn("is_open", F.lit(True))
+    opening = accounts.select("session_id", F.inline("positions"), F.lit(True).alias("is_open"))
     traded = fills.where(_is_trade()).select(
         *HOLDING_KEY,
         F.col("quantity").cast(AMOUNT).alias("qty"),
@@ -154,8 +155,9 @@ def run_summaries(
     accounts: DataFrame, tallies: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
 ) -> DataFrame:
     """``outcome_counts`` with each run's trades spelled out and the cash that it left."""
-    # A run trades a ticker at most twice, which bounds this list.
-    trade = F.when(_is_trade(), F.struct("seq", F.concat_ws(" ", "outcome", "ticker").alias("text")))
+    text = F.concat_ws(" ", "outcome", "ticker").alias("text")
+    trade = F.when(_is_trade(), F.struct("seq", text))
+    # A run trades a ticker at most twice, which bounds the list.
     runs = outcome_counts(
         tallies,
         fills,

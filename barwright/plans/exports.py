@@ -1,9 +1,11 @@
-"""JSON exports of the current signals and the saved portfolios."""
+"""JSON exports of the current signals, the saved portfolios and the recent trades."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from barwright.operators.ledger import HISTORY_LENGTH
+from barwright.plans.reports import trade_history
 from barwright.schemas import AMOUNT, LONG, PORTFOLIOS, TEXT, TIME, record
 from barwright.sources.frames import read_input
 from barwright.sources.json_lines import write_json_lines
@@ -31,3 +33,10 @@ def export_portfolios(spark: SparkSession, portfolios_path: str, export_path: st
     )
     portfolios = read_input(spark, portfolios_path, PORTFOLIOS, "portfolios")
     write_json_lines(portfolios.withColumn("positions", by_ticker), export_path)
+
+
+def export_trades(
+    spark: SparkSession, trades_path: str, export_path: str, *, limit: int = HISTORY_LENGTH
+) -> None:
+    """Write each account's newest trades as one JSON object per trade."""
+    write_json_lines(trade_history(spark, trades_path, limit=limit).drop("trade_rank"), export_path)

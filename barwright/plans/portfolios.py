@@ -1,4 +1,4 @@
-"""Jobs that restore portfolios from the trade log, and read an account's history."""
+"""Jobs that restore portfolios from the trade log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +33,3 @@ def rebuild_portfolios(
     accounts = read_input(spark, accounts_path, PORTFOLIOS, "accounts")
     rebuilt = ledger.rebuild_portfolios(_read_log(spark, trades_path), accounts)
     portfolio_table(spark, portfolios_path).overwrite(rebuilt)
-
-
-def trade_history(
-    spark: SparkSession, trades_path: str, *, limit: int = ledger.HISTORY_LENGTH
-) -> DataFrame:
-    """List each account's newest trades, at most 100."""
-    return ledger.recent_trades(_read_log(spark, trades_path), limit)

@@ -1,20 +1,21 @@
-"""The daily price chain: vendor files, price history, feature series, regimes and alerts."""
+"""The daily price chain: vendor files, price history, feature series and regimes."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright import schemas
-from barwright.errors import JobError
-from barwright.functions.times import assume_utc, instant, utc_date, utc_quarter
-from barwright.operators import backtest, keyed, prices, quotes, vendor
-from barwright.schemas import BAR_KEY, DATE, INT, LONG, TEXT, record
-from barwright.sources.frames import require
-from barwright.sources.staging import Staging
+from barwright.functions.times import utc_date, utc_quarter
+from barwright.operators import keyed, prices, quotes, vendor
+from barwright.schemas import BAR_KEY, QUOTE_AVERAGES
+from barwright.sources.prices import (
+    cleaned_table,
+    feature_table,
+    file_report_table,
+    history_table,
+    read_prices,
+)
 from barwright.sources.tables import Table
 from barwright.sources.vendor_files import read_vendor_files
 from barwright.sources.workspace import pinned
@@ -22,52 +23,6 @@ from barwright.sources.workspace import pinned
 log = logging.getLogger(__name__)
 
 
-def cleaned_table(spark: SparkSession, path: str) -> Table:
-    """Cleaned rows, sorted by their file's key, in a folder for the fetch date in that key."""
-    schema = record(schemas.CLEANED_QUOTES, file_key=TEXT, fetch_date=DATE)
-    return Table(spark, path, schema, ("cleaned_key", "file_key"), ("fetch_date",))
-
-
-def file_report_table(spark: SparkSession, path: str) -> Table:
-    """The outcome of the last attempt to clean each file."""
-    schema = record(
-        record(file_key=TEXT, status=TEXT, total_rows=LONG, bad_timestamps=LONG, bad_prices=LONG),
-        fetch_date=DATE,
-    )
-    return Table(spark, path, schema, ("file_key",), ("fetch_date",))
-
-
-def history_table(spark: SparkSession, path: str) -> Table:
-    """The newest fetched price of each ticker and day."""
-    return Table(spark, path, record(schemas.DAILY_PRICES, quarter=DATE), BAR_KEY, ("quarter",))
-
-
-def feature_table(spark: SparkSession, path: str) -> Table:
-    """The price series with their 7-row averages."""
-    return Table(spark, path, schemas.PRICE_FEATURES, BAR_KEY)
-
-
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """Read cleaned prices with the schema that their files carry.
-
-    Files of a single ticker need no ``ticker`` or ``fetched_at`` column: their names tell both.
-    """
-    require(spark, path, "price table")
-    rows = spark.read.parquet(path)
-    if missing := sorted({"timestamp", "price"} - set(rows.columns)):
-        raise JobError(f"the prices at {path} lack {missing}; they have {rows.columns}")
-    file_name = F.col("_metadata.file_name")
-    defaults = {
-        "ticker": vendor.file_ticker(file_name),
-        "volume": F.lit(None),
-        "fetched_at": vendor.fetch_time(file_name),
-    }
-    absent = {name: value for name, value in defaults.items() if name not in rows.columns}
-    zoneless = {name: assume_utc(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows = rows.withColumns(absent | zoneless)
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schemas.DAILY_PRICES))
-
-
 def clean_files(rows: DataFrame, cleaned_path: str, report_path: str) -> DataFrame:
     """Store and return the cleaned rows of all sound files, replacing their earlier output.
 
@@ -111,7 +66,7 @@ def build_quote_averages(
 ) -> None:
     """Store each ticker's newest average, with which its live quotes are compared."""
     averages = quotes.quote_averages(prices.price_series(read_prices(spark, prices_path)), window)
-    Table(spark, averages_path, schemas.QUOTE_AVERAGES, ("ticker",)).overwrite(averages)
+    Table(spark, averages_path, QUOTE_AVERAGES, ("ticker",)).overwrite(averages)
 
 
 @dataclass(frozen=True)
@@ -162,53 +117,3 @@ def run_price_chain(vendor_rows: DataFrame, store: PriceStore) -> DataFrame:
 def load_vendor_files(spark: SparkSession, landing_path: str, store_path: str) -> DataFrame:
     """Run the price chain on the vendor files below a landing folder."""
     return run_price_chain(read_vendor_files(spark, landing_path), PriceStore(store_path))
-
-
-def sweep_windows(
-    spark: SparkSession,
-    prices_path: str,
-    *,
-    windows: Sequence[int] = backtest.SWEEP_WINDOWS,
-    balance: float = backtest.USUAL_TERMS.balance,
-    fee_rate: float = backtest.USUAL_TERMS.fee_rate,
-) -> DataFrame:
-    """Backtest the trend rule with each window on every ticker, next to buy-and-hold."""
-    series = prices.price_series(read_prices(spark, prices_path))
-    return backtest.window_sweep(series, windows, backtest.Terms(balance, fee_rate))
-
-
-def alert_log(spark: SparkSession, watchdog_path: str) -> Table:
-    """The alerts of all watchdog runs."""
-    schema = record(record(run=INT), schemas.REGIME_ALERTS)
-    return Table(spark, f"{watchdog_path}/alerts", schema, ("run", "ticker"), ("run",))
-
-
-def watch_regimes(
-    spark: SparkSession,
-    prices_path: str,
-    watchdog_path: str,
-    *,
-    run: int,
-    visible_before: datetime | None = None,
-) -> int:
-    """Log an alert for each ticker whose regime changed since the last run; return how many.
-
-    Give each run a new number. ``visible_before`` hides later prices, to repeat a past run.
-    """
-    regimes = Table(spark, f"{watchdog_path}/regimes", record(ticker=TEXT, regime=TEXT), ("ticker",))
-
-    def write(alerts: DataFrame) -> None:
-        alert_log(spark, watchdog_path).insert_missing(alerts)
-        regimes.upsert(alerts.withColumnRenamed("to_regime", "regime"))
-
-    staging = Staging(spark, f"{watchdog_path}/staged", write)
-    staging.resume()
-    fetched = read_prices(spark, prices_path)
-    if visible_before is not None:
-        fetched = fetched.where(F.col("timestamp") < instant(visible_before))
-    current = prices.current_regimes(prices.price_series(fetched))
-    alerts = pinned(prices.regimes_changed(current, regimes.read()).withColumn("run", F.lit(run)))
-    if count := alerts.count():
-        staging.commit(alerts=alerts)
-    log.info("watchdog run %d raised %d alerts", run, count)
-    return count

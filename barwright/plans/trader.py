@@ -44,7 +44,7 @@ class Book:
         self.policy = policy
         self.accounts = Table(spark, f"{path}/accounts", trading.ACCOUNTS, ("session_id",))
         self.trades = Table(spark, f"{path}/trades", log_schema, ("trade_id",), ("trade_date",))
-        self._staging = Staging(spark, f"{path}/staged", self._write)
+        self._staging = Staging(spark, f"{path}/run.staged", self._write)
 
     def open(self, portfolios: DataFrame) -> None:
         """Take over saved portfolios; accounts that the book already has stay as they are."""

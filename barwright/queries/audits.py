@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.errors import QualityGateError
 from barwright.operators import alarms, audits, features, prices, quality
 from barwright.operators.bars import LOAD_LOOKBACK
-from barwright.plans import silver
+from barwright.plans import reports, silver
 from barwright.queries.bars import dedup_latest, deliveries
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.sources.bars import read_raw_bars
@@ -47,7 +47,7 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, span, freshness and averages of each ticker in the clean table."""
-    return audits.ticker_summary(load(spark, data_dir, "stored_bars"), NOW - LOAD_LOOKBACK)
+    return reports.summarize_tickers(spark, path_of(data_dir, "stored_bars"), run_time=NOW)
 
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.errors import QualityGateError
 from barwright.functions.tickers import Tickers
 from barwright.operators import bars
-from barwright.operators.keyed import number_rows
-from barwright.plans import maintenance, silver
+from barwright.plans import maintenance, reports, silver
+from barwright.plans.gold import LOOKBACK_DAYS
 from barwright.queries.dataset import NOW, load, path_of
-from barwright.schemas import BAR_KEY, OHLCV, STORED_BARS
+from barwright.schemas import BAR_KEY, OHLCV, SILVER_BARS, STORED_BARS
 from barwright.sources.bars import land_raw_bars, read_bars, read_raw_bars, silver_table
 from barwright.sources.workspace import new_folder, pinned
 
 log = logging.getLogger(__name__)
 
-PREVIEW_ROWS = 20
-
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's raw bars with parsed delivery times."""
@@ -110,16 +108,17 @@ def expire_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.expire_bars(spark, raw, clean, run_time=NOW)
 
 
+def scan_table(spark: SparkSession, data_dir: str, tickers: Tickers = None) -> DataFrame:
+    """The last 90 days of a stored clean table, read without opening its older folders."""
+    since = NOW - timedelta(days=LOOKBACK_DAYS)
+    return read_bars(spark, stored_silver(spark, data_dir), tickers, since, SILVER_BARS)
+
+
 def ticker_history(
     spark: SparkSession,
     data_dir: str,
     tickers: Tickers = " qorvux,QKELEDU, ,qboseka.b,NOSUCH,QORVUX",
-    days: int = 90,
 ) -> DataFrame:
-    """The recent bars of the listed tickers, numbered in ticker and time order."""
-    recent = read_bars(spark, path_of(data_dir, "stored_bars"), tickers, NOW - timedelta(days=days))
-    history = number_rows(recent.select(*BAR_KEY, *OHLCV), BAR_KEY, "position")
-    if log.isEnabledFor(logging.INFO):
-        preview = "\n".join(map(str, history.take(PREVIEW_ROWS)))
-        log.info("%d bars, beginning with:\n%s", history.count(), preview)
-    return history
+    """The last 90 days of the listed tickers, numbered in ticker and time order."""
+    path = path_of(data_dir, "stored_bars")
+    return reports.bar_history(spark, path, run_time=NOW, tickers=tickers)

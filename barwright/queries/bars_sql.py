@@ -114,6 +114,10 @@ FROM stored_bars ANTI JOIN source USING (ticker, timestamp)
 
 STORED_BARS = "SELECT * FROM stored_bars"
 
+RECENT_CLEAN_BARS = f"""
+SELECT {SILVER_COLUMNS} FROM stored_bars WHERE timestamp >= {NOW} - INTERVAL 90 DAYS
+"""
+
 RETENTION_COUNTS = f"""
 SELECT layer, ticker,
        count(*) FILTER (NOT expired) AS kept_rows,

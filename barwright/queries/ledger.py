@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from barwright.operators import ledger, valuation, views
 from barwright.operators.bars import latest_closes
-from barwright.plans import exports, portfolios
+from barwright.plans import exports, portfolios, reports
 from barwright.queries.dataset import NOW, load, path_of
+from barwright.schemas import TRADE_LOG
 from barwright.sources.json_lines import read_json_lines
 from barwright.sources.workspace import new_folder
 
@@ -78,7 +79,14 @@ def pnl_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest trades of every account."""
-    return portfolios.trade_history(spark, path_of(data_dir, "trade_log"))
+    return reports.trade_history(spark, path_of(data_dir, "trade_log"))
+
+
+def export_trades_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's 50 newest trades as exported JSON lines, with the values read back."""
+    path = new_folder(spark, "trades-json")
+    exports.export_trades(spark, path_of(data_dir, "trade_log"), path)
+    return read_json_lines(spark, path, TRADE_LOG)
 
 
 def format_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +102,8 @@ def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash, value, positions, trades and profit of every saved portfolio."""
-    prices = latest_closes(load(spark, data_dir, "stored_bars"))
-    return valuation.portfolio_summaries(load(spark, data_dir, "portfolios"), prices)
+    paths = path_of(data_dir, "portfolios"), path_of(data_dir, "stored_bars")
+    return reports.summarize_portfolios(spark, *paths)
 
 
 def account_value_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import prices, quotes, vendor
 from barwright.plans import prices as jobs
+from barwright.plans import reports, watchdog
 from barwright.queries.dataset import A_WEEK_AGO, load, path_of
 from barwright.schemas import CLEANED_QUOTES
+from barwright.sources.prices import cleaned_table, feature_table
 from barwright.sources.workspace import new_folder
 
 
@@ -23,7 +25,7 @@ def clean_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, typed rows of all sound vendor files."""
     store = jobs.PriceStore(new_folder(spark, "prices"))
     jobs.clean_files(load(spark, data_dir, "vendor_quotes"), store.cleaned, store.file_report)
-    return jobs.cleaned_table(spark, store.cleaned).read().select(CLEANED_QUOTES.names)
+    return cleaned_table(spark, store.cleaned).read().select(CLEANED_QUOTES.names)
 
 
 def vendor_files_to_regime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored price series with their strict 7-row averages."""
     store = jobs.PriceStore(new_folder(spark, "prices"))
     jobs.build_price_features(spark, path_of(data_dir, "daily_prices"), store.features)
-    return jobs.feature_table(spark, store.features).read()
+    return feature_table(spark, store.features).read()
 
 
 def sma_strict(spark: SparkSession, data_dir: str, window: int = quotes.QUOTE_WINDOW) -> DataFrame:
@@ -52,7 +54,7 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each ticker's newest price is above its 7-row average, and what to do."""
-    return prices.current_regimes(daily_series(spark, data_dir))
+    return reports.trend_regimes(spark, path_of(data_dir, "daily_prices"))
 
 
 def regime_flips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +71,11 @@ def regime_watchdog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of three watchdog runs: a week ago, now, and now again with nothing new."""
     source, folder = path_of(data_dir, "daily_prices"), new_folder(spark, "watchdog")
     for run, visible_before in enumerate((A_WEEK_AGO, None, None), start=1):
-        jobs.watch_regimes(spark, source, folder, run=run, visible_before=visible_before)
-    return jobs.alert_log(spark, folder).read()
+        watchdog.watch_regimes(spark, source, folder, run=run, visible_before=visible_before)
+    return watchdog.alert_log(spark, folder).read()
 
 
-def quote_regime(spark: SparkSession, data_dir: str, window: int = quotes.QUOTE_WINDOW) -> DataFrame:
-    """Each ticker's live quote against its newest average of 5 to 200 rows."""
-    answers = load(spark, data_dir, "live_quotes")
-    return quotes.quote_regimes(daily_series(spark, data_dir), answers, window)
+def quote_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's live quote against its newest 50-row average."""
+    paths = path_of(data_dir, "daily_prices"), path_of(data_dir, "live_quotes")
+    return reports.quote_regimes(spark, *paths)

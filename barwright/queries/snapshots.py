@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import features, valuation, views
+from barwright.operators import features, views
+from barwright.plans import reports
 from barwright.plans.exports import export_signals
 from barwright.plans.gold import publish_signals
 from barwright.queries.dataset import load, path_of
@@ -34,14 +35,10 @@ def export_signals_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_screen(
-    spark: SparkSession,
-    data_dir: str,
-    requests: Sequence[str] = ("buy", "Sell", "any"),
-    full: bool = False,
+    spark: SparkSession, data_dir: str, requests: Sequence[str] = ("buy", "Sell", "any")
 ) -> DataFrame:
     """The current signals screened by label, with matching and total counts."""
-    snapshot = read_snapshot(spark, published_snapshot(spark, data_dir), missing_ok=True)
-    return views.screen(snapshot, requests, full)
+    return reports.screen_signals(spark, published_snapshot(spark, data_dir), requests=requests)
 
 
 def lookup_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +54,5 @@ def indicator_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the current signals mean for the tickers that each account follows."""
-    return valuation.advise_accounts(
-        load(spark, data_dir, "portfolios"),
-        load(spark, data_dir, "signal_feed"),
-        publish_signal_snapshot(spark, data_dir),
-    )
+    accounts = path_of(data_dir, "portfolios"), path_of(data_dir, "signal_feed")
+    return reports.advise_accounts(spark, published_snapshot(spark, data_dir), *accounts)

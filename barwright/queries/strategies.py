@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import backtest
 from barwright.operators.window_search import best_windows
-from barwright.plans.prices import sweep_windows
+from barwright.plans.reports import sweep_windows
 from barwright.queries.dataset import load, path_of
 from barwright.queries.prices import daily_series
 

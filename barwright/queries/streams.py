@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.plans.prices import PriceStore, build_quote_averages, cleaned_table
+from barwright import schemas
+from barwright.plans.prices import PriceStore, build_quote_averages
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.queries.trading import executed_trades, opened_book
-from barwright.schemas import BAR_KEY, BAR_METRICS, CLEANED_QUOTES, OHLCV, REGIME_ALERTS
+from barwright.schemas import BAR_KEY, BAR_METRICS, OHLCV
 from barwright.sources.bars import gold_table, silver_table
+from barwright.sources.prices import cleaned_table
 from barwright.sources.workspace import new_folder
 from barwright.streaming import accounts, alarms, bars, prices, quotes
 from barwright.streaming.runner import replay
@@ -46,7 +48,7 @@ def stream_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = PriceStore(new_folder(spark, "vendor-stream"))
     job = partial(prices.vendor_stream, cleaned_path=store.cleaned, report_path=store.file_report)
     replay(load(spark, data_dir, "vendor_quotes"), F.hash("file_key"), job, store.root)
-    return cleaned_table(spark, store.cleaned).read().select(CLEANED_QUOTES.names)
+    return cleaned_table(spark, store.cleaned).read().select(schemas.CLEANED_QUOTES.names)
 
 
 def stream_regime_flips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def stream_regime_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = prices.flip_log(spark, f"{folder}/alerts")
     job = partial(prices.regime_flip_stream, alerts_path=alerts.path, state_path=f"{folder}/state")
     replay(load(spark, data_dir, "daily_prices"), F.col("timestamp"), job, folder)
-    return alerts.read().select(REGIME_ALERTS.names)
+    return alerts.read().select(schemas.REGIME_ALERTS.names)
 
 
 def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     table = quotes.quote_bar_table(spark, f"{folder}/bars")
     job = partial(quotes.quote_bar_stream, bars_path=table.path)
     replay(load(spark, data_dir, "live_quotes"), F.col("received_at"), job, folder)
-    return table.read().select(quotes.QUOTE_BARS.names)
+    return table.read().select(schemas.QUOTE_BARS.names)
 
 
 def stream_quote_regime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def stream_quote_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     build_quote_averages(spark, path_of(data_dir, "daily_prices"), averages)
     job = partial(quotes.quote_regime_stream, averages_path=averages, labelled_path=table.path)
     replay(load(spark, data_dir, "live_quotes"), F.col("received_at"), job, folder)
-    return table.read().select(quotes.LABELLED_QUOTES.names)
+    return table.read().select(schemas.LABELLED_QUOTES.names)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = alarms.alarm_table(spark, f"{folder}/alarms")
     job = partial(alarms.alarm_stream, alarms_path=table.path)
     replay(load(spark, data_dir, "ingest_logs"), F.col("event_id"), job, folder)
-    return table.read().select(alarms.ALARMS.names)
+    return table.read().select(schemas.ALARMS.names)
 
 
 def stream_trader(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,8 @@ PRICE_FEATURES = record(_KEY, price=DOUBLE, volume=TEXT, date=TIME, sma_7=DOUBLE
 REGIME_ALERTS = record(_KEY, price=DOUBLE, sma_7=DOUBLE, from_regime=TEXT, to_regime=TEXT)
 LIVE_QUOTES = record(ticker=TEXT, received_at=TIME, payload=TEXT)
 QUOTE_AVERAGES = record(ticker=TEXT, sma=DOUBLE)
+QUOTE_BARS = record(_KEY, doubles("open", "high", "low", "close"), quotes=LONG)
+LABELLED_QUOTES = record(ticker=TEXT, received_at=TIME, amount=DOUBLE, sma=DOUBLE, regime=TEXT)
 
 SIGNAL_FEED = record(session_id=TEXT, run_at=TIME, ticker=TEXT, close=DOUBLE, signal_composite=TEXT)
 POSITION = record(ticker=TEXT, qty=AMOUNT, avg_cost=AMOUNT)
@@ -118,3 +120,4 @@ TRADE_LOG = record(
 INGEST_LOGS = record(
     event_id=LONG, timestamp=TIME, function_name=TEXT, log_level=TEXT, message=TEXT
 )
+ALARMS = record(function_name=TEXT, rule=TEXT, period_start=TIME, period_end=TIME, hits=LONG)

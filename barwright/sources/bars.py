@@ -115,4 +115,5 @@ def read_bars(
 ) -> DataFrame:
     """Bars of the listed tickers from ``since`` on, from a clean or feature table or flat files."""
     require(spark, path, "bar table")
-    return _select_bars(spark.read.schema(schema).parquet(path), schema, ticker_list(tickers), since)
+    scan = spark.read.schema(schema).parquet(path)
+    return _select_bars(scan, schema, ticker_list(tickers), since)

@@ -109,7 +109,7 @@ class Table:
         return self._files().count() if self.exists() else 0
 
     def compact(self, concerns: Column) -> None:
-        """Rewrite the folders that have several small files and a row for which ``concerns`` holds."""
+        """Rewrite the folders that have several small files and a row that meets ``concerns``."""
         self.resume()
         if not self.exists():
             return

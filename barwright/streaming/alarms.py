@@ -7,11 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import utc_date
 from barwright.operators.alarms import INGESTION_RULES, AlarmRule, alarm_periods, rule_hits
-from barwright.schemas import DATE, LONG, TEXT, TIME, record
+from barwright.schemas import ALARMS, DATE, record
 from barwright.sources.tables import Table
 from barwright.sources.workspace import pinned
-
-ALARMS = record(function_name=TEXT, rule=TEXT, period_start=TIME, period_end=TIME, hits=LONG)
+from barwright.streaming.copies import thin_copies
 
 
 def alarm_table(spark: SparkSession, path: str) -> Table:
@@ -30,7 +29,7 @@ def alarm_stream(
 
     Give ``lateness``, such as ``"24 hours"``, to drop later lines and so bound the state.
     """
-    hits = rule_hits(lines, rules)
+    hits = thin_copies(rule_hits(lines, rules))
     if lateness:
         hits = hits.withWatermark("timestamp", lateness)
 

@@ -1,0 +1,21 @@
+"""Guard a stream's deduplication against floods of identical rows."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats that lie close together, where the rows are read.
+
+    In a stream, ``distinct`` does not combine before its shuffle, so every copy of a row would
+    otherwise travel to the same task.
+    """
+    return rows.mapInArrow(_distinct_per_batch, rows.schema)

@@ -54,9 +54,9 @@ def regime_flip_stream(prices: DataFrame, alerts_path: str, state_path: str) ->
         )
         news = price_series(arrived).withColumn("is_new", F.lit(True))
         series = pinned(news.unionByName(tails, allowMissingColumns=True))
-        flips = regime_alerts(series).where("is_new").withColumn("quarter", utc_quarter("timestamp"))
+        flips = regime_alerts(series).withColumn("quarter", utc_quarter("timestamp"))
         # Alerts first: after a stop between the two writes the old state finds them again.
-        flip_log(spark, alerts_path).insert_missing(pinned(flips))
+        flip_log(spark, alerts_path).insert_missing(pinned(flips.where("is_new")))
         state.overwrite(top_per_key(series, ["ticker"], ["timestamp"], TREND_WINDOW, "_age"))
 
     return prices.writeStream.foreachBatch(alert)

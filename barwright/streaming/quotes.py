@@ -5,15 +5,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import utc_date
 from barwright.operators.quotes import QUOTE_KEY, label_quotes, priced_quotes, quote_bars
-from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, QUOTE_AVERAGES, TEXT, TIME, doubles, record
+from barwright.schemas import BAR_KEY, DATE, LABELLED_QUOTES, QUOTE_AVERAGES, QUOTE_BARS, record
 from barwright.sources.frames import read_input
 from barwright.sources.tables import Table
 from barwright.sources.workspace import pinned
-
-QUOTE_BARS = record(
-    record(ticker=TEXT, timestamp=TIME), doubles("open", "high", "low", "close"), quotes=LONG
-)
-LABELLED_QUOTES = record(ticker=TEXT, received_at=TIME, amount=DOUBLE, sma=DOUBLE, regime=TEXT)
+from barwright.streaming.copies import thin_copies
 
 
 def quote_bar_table(spark: SparkSession, path: str) -> Table:
@@ -33,7 +29,7 @@ def quote_bar_stream(
 
     Give ``lateness``, such as ``"48 hours"``, to drop later quotes and so bound the state.
     """
-    quotes = priced_quotes(answers)
+    quotes = thin_copies(priced_quotes(answers))
     if lateness:
         quotes = quotes.withWatermark("received_at", lateness)
 

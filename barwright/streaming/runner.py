@@ -27,7 +27,7 @@ def start(writer: DataStreamWriter, progress_path: str, every: str | None = None
 
 
 def deliver(rows: DataFrame, job: Job, folder: str) -> None:
-    """Land ``rows`` in ``folder`` and run ``job`` from its saved progress until it has caught up."""
+    """Land ``rows`` in ``folder`` and run ``job`` from its saved progress until caught up."""
     rows.write.mode("append").parquet(f"{folder}/landing")
     stream = watch(rows.sparkSession, f"{folder}/landing", rows.schema)
     start(job(stream), f"{folder}/progress").awaitTermination()

@@ -87,7 +87,8 @@ def trade_all(feed, portfolios):
             entry["ticker"]: (Fraction(entry["qty"]), Fraction(entry["avg_cost"]))
             for entry in saved["positions"]
         }
-        accounts[saved["session_id"]] = Account(Fraction(saved["cash"]), saved["total_trades"], held)
+        cash = Fraction(saved["cash"])
+        accounts[saved["session_id"]] = Account(cash, saved["total_trades"], held)
 
     def normalized(row):
         label = "HOLD" if row["signal_composite"] is None else row["signal_composite"].upper()

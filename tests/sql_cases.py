@@ -32,6 +32,7 @@ STATEMENTS = {
     bars.upsert_bars: bars_sql.UPSERTED_BARS,
     bars.compact_table: bars_sql.STORED_BARS,
     bars.expire_rows: bars_sql.RETENTION_COUNTS,
+    bars.scan_table: bars_sql.RECENT_CLEAN_BARS,
     bars.ticker_history: bars_sql.TICKER_HISTORY,
     audits.duplicate_count: audits_sql.DUPLICATE_COUNTS,
     audits.dq_report: audits_sql.QUALITY_VIOLATIONS,

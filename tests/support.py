@@ -98,7 +98,7 @@ def bars_of(ticker, closes, start=START):
 
 def delivery(ticker, time, price=10.0, processed_at="2025-04-01T23:00:00Z", **overrides):
     """A raw bar."""
-    return {**bar(ticker, START, price), "timestamp": time, "processed_at": processed_at} | overrides
+    return bar(ticker, START, price, timestamp=time, processed_at=processed_at) | overrides
 
 
 def prices_of(ticker, prices, first_day=0):

@@ -1,14 +1,15 @@
 """The command line."""
 
 import inspect
+from itertools import count
 
 import pytest
 
 from barwright import cli
-from barwright.plans.prices import cleaned_table
 from barwright.queries.dataset import path_of
 from barwright.schemas import RAW_BARS
 from barwright.sources.bars import silver_table
+from barwright.sources.prices import cleaned_table
 from tests.support import ago, delivery, save, values, write_file
 
 
@@ -38,7 +39,35 @@ def test_a_batch_job_and_its_refusal(spark, tmp_path, capsys):
     assert run(command) == 1
     assert "non_positive_price in 1 of 2 rows" in capsys.readouterr().err
     assert run(f"{command} --tickers a,c") == 0
-    assert values(silver_table(spark, silver).read(), "ticker", "silver_loaded_at") == [("A", ago(0))]
+    loaded = silver_table(spark, silver).read()
+    assert values(loaded, "ticker", "silver_loaded_at") == [("A", ago(0))]
+
+
+def test_from_raw_bars_to_a_valued_portfolio(spark, tmp_path):
+    closes = [100.0 - step**2 / 50 for step in range(45)] + [40.0]
+    falling = [delivery("A", ago(46 - place), close) for place, close in enumerate(closes)]
+    save(spark, RAW_BARS, [*falling, delivery("B", ago(1))], tmp_path / "raw")
+    outputs = (f"{tmp_path}/output{number}" for number in count())
+
+    def places(*names):
+        return " ".join(f"--{name}-path {tmp_path}/{name}" for name in names)
+
+    def ask(command, *columns):
+        output = next(outputs)
+        assert run(f"--output {output} {command}") == 0
+        return values(spark.read.parquet(output), *columns)
+
+    snapshot, now = places("snapshot"), "--run-time 2025-04-02"
+    assert ask(f"screen-signals {snapshot}", "ticker") == []
+    assert run(f"trade-snapshot {snapshot} {places('book')} {now}") == 1
+    assert run(f"hourly {places('raw', 'silver', 'gold')} {snapshot} {now}") == 0
+    assert run(f"trade-snapshot {snapshot} {places('book')} {now}") == 0
+
+    assert ask(f"screen-signals {snapshot} --requests buy --full", "ticker", "total") == [("A", 2)]
+    assert ask(f"look-up-signals {snapshot} --tickers b", "signal_composite") == [("HOLD",)]
+    assert ("B", 1) in ask(f"count-signals {places('gold')}", "ticker", "bars")
+    valued = f"--portfolios-path {tmp_path}/book/accounts --bars-path {tmp_path}/snapshot"
+    assert ask(f"summarize-portfolios {valued}", "cash", "total_value") == [(90_000, 100_000)]
 
 
 def test_result_rows_go_to_the_output_folder(spark, tmp_path, odd_dir):

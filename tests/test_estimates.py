@@ -208,5 +208,5 @@ def test_planted_bad_ticks_are_found_and_sound_bars_are_not(spark, any_session):
 def test_bad_ticks_are_rare_and_include_every_close_above_its_high(spark, sample_dir):
     bars = table_rows(sample_dir, "stored_bars")
     flagged = set(values(models.detect_bad_ticks(spark, sample_dir), "ticker", "timestamp"))
-    assert flagged >= set(values([b for b in bars if b["close"] > b["high"]], "ticker", "timestamp"))
+    assert flagged >= {(b["ticker"], b["timestamp"]) for b in bars if b["close"] > b["high"]}
     assert 0 < len(flagged) < len(bars) / 100

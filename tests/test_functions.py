@@ -64,7 +64,10 @@ def test_iso_times_are_utc_unless_they_say_otherwise(spark, any_session):
 
 
 def test_vendor_days_have_exactly_two_forms(spark, any_session):
-    expected = {" 2024-02-29 ": utc(2024, 2, 29), "2025-03-01 23:59:59": utc(2025, 3, 1, 23, 59, 59)}
+    expected = {
+        " 2024-02-29 ": utc(2024, 2, 29),
+        "2025-03-01 23:59:59": utc(2025, 3, 1, 23, 59, 59),
+    }
     expected |= dict.fromkeys(["2025-02-29", "2025-3-1", "2025-03-01T00:00:00", "2025-03-01 10:00"])
     assert apply(spark, times.parse_day, "string", expected) == expected
 
@@ -84,7 +87,8 @@ def test_calendar_arithmetic_is_in_utc(spark, strained):
         (formats.money_text, {"1234.5": "$1,235", "1000": "$1,000", "999.99995": "$1,000.00"}),
         (formats.money_text, {"12.5": "$12.50", "0.12345": "$0.1235", "-1234.5": "-$1,234.50"}),
         (formats.profit_text, {"0": "—", "187.5": "+$187.50", "-0.01": "-$0.01"}),
-        (formats.quantity_text, {"2.5": "2.5", "1200": "1200", "0.00004": "0", "0.00025": "0.0003"}),
+        (formats.quantity_text, {"2.5": "2.5", "1200": "1200"}),
+        (formats.quantity_text, {"0.00004": "0", "0.00025": "0.0003"}),
     ],
 )
 def test_amounts_as_text(spark, function, texts):

@@ -75,7 +75,8 @@ def test_the_shortcuts_for_recent_bars_equal_the_full_calculation(spark):
 
 def recursive_macd(bars):
     for ticker in {row["ticker"] for row in bars}:
-        times, closes = zip(*values([b for b in bars if b["ticker"] == ticker], "timestamp", "close"))
+        series = [row for row in bars if row["ticker"] == ticker]
+        times, closes = zip(*values(series, "timestamp", "close"))
         fast, slow = exponential_average(closes, 12), exponential_average(closes, 26)
         lines = [quick - steady for quick, steady in zip(fast, slow)]
         for time, *numbers in zip(times, fast, slow, lines, exponential_average(lines, 9)):

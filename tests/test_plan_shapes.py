@@ -46,7 +46,9 @@ def test_bar_filters_reach_the_folders_and_the_files(spark, odd_dir, tmp_path):
     import_bars(spark, path_of(odd_dir, "stored_bars"), f"{tmp_path}/silver")
     plan = plan_of(read_bars(spark, f"{tmp_path}/silver", "flat", since=ago(48)))
     assert re.search(r"PartitionFilters: \[[^\]]*make_date", plan)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(timestamp.*EqualTo\(ticker,FLAT\)", plan)
+    pushed = plan.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(timestamp" in pushed
+    assert "EqualTo(ticker,FLAT)" in pushed
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,9 @@ from barwright.errors import JobError, MissingInputError
 from barwright.operators import backtest, prices, quotes
 from barwright.operators.window_search import search_windows
 from barwright.plans import prices as jobs
+from barwright.plans import watchdog
 from barwright.schemas import DAILY_PRICES
+from barwright.sources.prices import cleaned_table, file_report_table, read_prices
 from barwright.sources.tables import Table
 from tests.sequential import trend_backtest
 from tests.support import (
@@ -52,7 +54,8 @@ def test_both_backtest_methods_equal_a_row_by_row_run(spark, any_session):
     holed[20] = holed[27] = holed[-1] = None
     steps = [1.1] * 12 + [2.2] * 30 + [1.1] * 12 + [3.3] * 20
     by_ticker = {"HOLED": holed, "STEPS": steps, "SHORT": [1.0, 2.0, 3.0, 4.0]}
-    series, windows, terms = series_of(spark, **by_ticker), range(1, 12), backtest.Terms(500.0, 0.01)
+    series = series_of(spark, **by_ticker)
+    windows, terms = range(1, 12), backtest.Terms(500.0, 0.01)
     expected = list(sequential_results(by_ticker, windows, terms))
     sweep = backtest.window_sweep(series, windows, terms).drop("buy_and_hold")
     assert_same_rows(sweep, [row for row, _ in expected])
@@ -88,10 +91,10 @@ def test_the_price_chain_on_files_as_the_vendor_names_them(spark, tmp_path):
     assert run() == [("A+B C", 8.0, 5.0, "BUY/HOLD", 8)]
     write_file(sound, {"timestamp": days[:1], "4. close": ["1"]})
     assert run() == [("A+B C", 8.0, 5.0, "BUY/HOLD", 8)]
-    assert values(jobs.cleaned_table(spark, store.cleaned).read(), "cleaned_key", "price") == [
+    assert values(cleaned_table(spark, store.cleaned).read(), "cleaned_key", "price") == [
         ("cleaned/prices/A+B C_20250110_220000.parquet", 1.0)
     ]
-    report = jobs.file_report_table(spark, store.file_report).read()
+    report = file_report_table(spark, store.file_report).read()
     assert values(report, "status", "total_rows") == [("no_price_column", 8), ("saved", 1)]
 
 
@@ -99,22 +102,22 @@ def test_a_single_ticker_file_is_named_for_its_ticker(spark, tmp_path, any_sessi
     naive = [day(0).replace(tzinfo=None)]
     write_file(tmp_path / "good/XYZ_20250102_000000.parquet", {"timestamp": naive, "price": [7]})
     write_file(tmp_path / "bad/XYZ_20250102_000000.parquet", {"timestamp": naive})
-    assert records(jobs.read_prices(spark, f"{tmp_path}/good")) == [
+    assert records(read_prices(spark, f"{tmp_path}/good")) == [
         {"ticker": "XYZ", "timestamp": day(0), "price": 7.0, "volume": None, "fetched_at": day(1)}
     ]
     with pytest.raises(JobError, match="price"):
-        jobs.read_prices(spark, f"{tmp_path}/bad")
+        read_prices(spark, f"{tmp_path}/bad")
 
 
 def test_the_watchdog_alerts_once_per_flip_even_across_a_stop(spark, tmp_path):
     source, folder = f"{tmp_path}/prices", f"{tmp_path}/watchdog"
     with pytest.raises(MissingInputError, match="no price table"):
-        jobs.watch_regimes(spark, source, folder, run=1)
+        watchdog.watch_regimes(spark, source, folder, run=1)
     save(spark, DAILY_PRICES, prices_of("A", [1.0] * 7), source)
     with stopped_at(Table, "upsert"):
-        jobs.watch_regimes(spark, source, folder, run=1)
-    assert jobs.watch_regimes(spark, source, folder, run=2) == 0
+        watchdog.watch_regimes(spark, source, folder, run=1)
+    assert watchdog.watch_regimes(spark, source, folder, run=2) == 0
     save(spark, DAILY_PRICES, prices_of("A", [2.0], first_day=7), source)
-    assert jobs.watch_regimes(spark, source, folder, run=3) == 1
-    alerts = values(jobs.alert_log(spark, folder).read(), "run", "from_regime", "to_regime")
+    assert watchdog.watch_regimes(spark, source, folder, run=3) == 1
+    alerts = values(watchdog.alert_log(spark, folder).read(), "run", "from_regime", "to_regime")
     assert alerts == [(1, "", "BEARISH"), (3, "BEARISH", "BULLISH")]

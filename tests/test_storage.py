@@ -194,7 +194,13 @@ def test_exported_portfolios_hold_every_digit(spark, odd_dir, strained):
         assert list(document) == schemas.PORTFOLIOS.names
         assert document | times | {"positions": held} == wanted
         assert (row["cash"], row["open_positions"]) == (float(wanted["cash"]), len(held))
-        assert row["cost_basis"] == pytest.approx(float(sum(p["qty"] * p["avg_cost"] for p in held)))
+        cost = sum(position["qty"] * position["avg_cost"] for position in held)
+        assert row["cost_basis"] == pytest.approx(float(cost))
+
+
+def test_exported_trades_read_back_exactly(spark, odd_dir, strained):
+    exported = ledger.export_trades_json(spark, odd_dir).drop("json")
+    assert_same_rows(exported, table_rows(odd_dir, "trade_log"))
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):

@@ -6,10 +6,10 @@ from functools import partial
 import pytest
 
 from barwright.operators.features import all_features
-from barwright.plans.prices import cleaned_table, file_report_table
 from barwright.queries.dataset import NOW, TABLES
-from barwright.schemas import QUOTE_AVERAGES, STORED_BARS
+from barwright.schemas import LIVE_QUOTES, QUOTE_AVERAGES, STORED_BARS
 from barwright.sources.bars import gold_table, silver_table
+from barwright.sources.prices import cleaned_table, file_report_table
 from barwright.sources.snapshot import read_snapshot
 from barwright.sources.tables import Table
 from barwright.streaming import accounts, alarms, bars, prices, quotes, runner
@@ -118,6 +118,16 @@ def test_a_late_quote_counts_unless_lateness_is_limited(
     assert stored == [first_bar, (7, 8, 2)]
 
 
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+    save(spark, LIVE_QUOTES, [quote(1, 5)] * 50_000 + [quote(2, 6)], tmp_path / "landing")
+    stream, path = runner.watch(spark, f"{tmp_path}/landing", LIVE_QUOTES), f"{tmp_path}/bars"
+    query = runner.start(quotes.quote_bar_stream(stream, path), f"{tmp_path}/progress")
+    query.awaitTermination()
+    (dedupe,) = [o for o in query.recentProgress[0].stateOperators if o.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert values(quotes.quote_bar_table(spark, path).read(), "quotes") == [(2,)]
+
+
 def test_a_repeated_quote_is_labelled_once(spark, tmp_path, feeder):
     averages, path = save(spark, QUOTE_AVERAGES, [("A", 3.0)], tmp_path / "sma"), f"{tmp_path}/out"
     job = quotes.quote_regime_stream
@@ -132,7 +142,9 @@ def test_a_repeated_quote_is_labelled_once(spark, tmp_path, feeder):
 def test_a_late_line_completes_an_alarm_but_a_repeated_one_does_not(spark, tmp_path, feeder):
     table = alarms.alarm_table(spark, f"{tmp_path}/alarms")
     send = feeder("ingest_logs", alarms.alarm_stream, alarms_path=table.path)
-    first, second, third = [(n, hour(0) + n * MINUTE, "f", "INFO", "[RATE_LIMIT]") for n in range(3)]
+    first, second, third = [
+        (number, hour(0) + number * MINUTE, "f", "INFO", "[RATE_LIMIT]") for number in range(3)
+    ]
     with stopped_after_first_write():
         send(second, third, (9, hour(50), "f", "ERROR", None))
     send(third)

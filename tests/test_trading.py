@@ -118,7 +118,8 @@ def test_a_worked_account_whose_book_reconciles(spark, tmp_path):
     assert run.skipped == dict.fromkeys(SKIP_REASONS, 1) | {"insufficient_cash": 0}
 
     log = read_input(spark, book.trades.path, TRADE_LOG)
-    assert [row[1:] for row in values(log, "trade_id", "action", "quantity", "notional", "pnl")] == [
+    in_id_order = values(log, "trade_id", "action", "quantity", "notional", "pnl")
+    assert [row[1:] for row in in_id_order] == [
         ("BUY", 100, 10_000, 0),
         ("SELL", 100, 11_000, 1000),
         ("BUY", 202, 10_100, 0),
