@@ -3,17 +3,20 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.tickers import Tickers
 from barwright.functions.times import instant
-from barwright.operators import features
+from barwright.operators import features, keyed
+from barwright.schemas import BAR_KEY
+from barwright.sources import files
 from barwright.sources.bars import gold_table, read_bars
-from barwright.sources.snapshot import publish_snapshot
-from barwright.sources.tables import MERGE
-from barwright.sources.workspace import pinned
+from barwright.sources.snapshot import publish_snapshot, read_snapshot
+from barwright.sources.staging import Staging
+from barwright.sources.tables import MERGE, Table, check_mode
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +33,25 @@ class GoldLoad:
     rows_written: int
 
 
+def _write_and_publish(
+    table: Table,
+    snapshot_path: str,
+    changes: DataFrame | None = None,
+    replacement: DataFrame | None = None,
+) -> None:
+    if changes is None:
+        table.overwrite(replacement)
+    else:
+        table.upsert(changes)
+    if changes is not None and files.exists(table.spark, snapshot_path):
+        # The last snapshot stands for all earlier rows, so the table need not be read.
+        previous = read_snapshot(table.spark, snapshot_path)
+        candidates = keyed.upsert(previous, features.snapshot_of_features(changes), BAR_KEY)
+    else:
+        candidates = table.read()
+    publish_snapshot(features.snapshot_of_features(candidates), snapshot_path)
+
+
 def store_fresh_features(
     bars: DataFrame,
     gold_path: str,
@@ -39,10 +61,18 @@ def store_fresh_features(
     mode: str = MERGE,
 ) -> GoldLoad:
     """Write the features of the recent end of ``bars``, then publish the table's newest rows."""
+    check_mode(mode)
     since = run_time - timedelta(hours=fresh_hours)
     table = gold_table(bars.sparkSession, gold_path)
-    table.write(pinned(features.features_since(bars, since, run_time)), mode)
-    publish_snapshot(features.snapshot_of_features(table.read()), snapshot_path)
+    write = partial(_write_and_publish, table, snapshot_path)
+    staging = Staging(table.spark, f"{gold_path.rstrip('/')}.run.staged", write)
+    staging.resume()
+    table.resume()
+    fresh = features.features_since(bars, since, run_time)
+    if mode == MERGE and table.exists():
+        staging.commit(changes=fresh)
+    else:
+        staging.commit(replacement=fresh)
     is_fresh = F.col("timestamp") >= instant(since)
     load = GoldLoad(*bars.agg(F.count("*"), F.count_if(is_fresh)).first())
     log.info("refreshed %s: %s", gold_path, load)

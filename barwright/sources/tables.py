@@ -24,6 +24,12 @@ MERGE, OVERWRITE = WRITE_MODES = ("merge", "overwrite")
 _SMALL_FILE_BYTES = 16 * 2**20
 
 
+def check_mode(mode: str) -> None:
+    """Refuse an unknown write mode."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows at ``path``, in folders by the ``folders`` columns and sorted by ``keys`` in each file.
@@ -57,8 +63,7 @@ class Table:
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Upsert in mode ``merge``, or replace everything in mode ``overwrite``."""
-        if mode not in WRITE_MODES:
-            raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
+        check_mode(mode)
         (self.upsert if mode == MERGE else self.overwrite)(rows)
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -105,6 +105,20 @@ def test_a_feature_refresh_for_some_tickers_keeps_the_others_published(spark, pa
     assert values(read_snapshot(spark, paths.snapshot), "ticker") == [("A",), ("B",)]
 
 
+def test_rows_written_just_before_a_stop_still_reach_the_snapshot(spark, paths):
+    def refresh(run_time, **options):
+        places = paths.flat, paths.gold, paths.snapshot
+        gold.refresh_gold(spark, *places, run_time=run_time, visible_before=run_time, **options)
+        return values(read_snapshot(spark, paths.snapshot), "ticker", "timestamp")
+
+    save(spark, STORED_BARS, [bar("A", ago(201)), bar("A", ago(101)), bar("B", ago(1))], paths.flat)
+    assert refresh(ago(200)) == [("A", ago(201))]
+    with stopped_at(gold, "publish_snapshot"):
+        refresh(ago(100))
+    assert refresh(NOW) == [("A", ago(101)), ("B", ago(1))]
+    assert refresh(NOW, mode="overwrite") == [("B", ago(1))]
+
+
 def test_the_chain_resumes_after_a_stop_between_its_stages(spark, paths):
     save(spark, RAW_BARS, [delivery("A", ago(age), 10.0 + age) for age in range(5)], paths.raw)
     places = paths.raw, paths.silver, paths.gold, paths.snapshot
