@@ -24,13 +24,23 @@ TREND_AVERAGES = CROSS_AVERAGES | LONG_AVERAGE | MACD_AVERAGES
 PRICE_PLACES = 8
 
 
+def _dense(value: Column | str) -> Column:
+    """Tell Spark that a value is never null, which spares a check for each row of each frame."""
+    return F.coalesce(value, F.lit(0.0))
+
+
+def rolling_deviation(line: Timeline, value: Column | str, period: int) -> Column:
+    """The sample deviation of ``value`` over the last ``period`` rows; a null counts as 0."""
+    return F.stddev_samp(_dense(value)).over(line.trailing(period))
+
+
 def rolling_mean(line: Timeline, value: Column | str, period: int) -> Column:
-    """The mean of a never-null ``value`` over the last ``period`` rows.
+    """The mean of ``value`` over the last ``period`` rows; a null counts as 0.
 
     Spark refolds a sliding frame for every row, and folding a sum costs half of an average.
     """
     rows = F.least(F.row_number().over(line.window), F.lit(period))
-    return F.sum(value).over(line.trailing(period)) / rows
+    return F.sum(_dense(value)).over(line.trailing(period)) / rows
 
 
 def _add_rounded(line: Timeline, places: int, **columns: Column) -> Timeline:
@@ -70,7 +80,7 @@ def bollinger_bands(line: Timeline, period: int = 20, deviations: float = 2.0) -
     middle, reach = F.col(f"sma_{period}"), F.col("_reach")
     band = F.col("bb_upper") - F.col("bb_lower")
     return (
-        line.add(_reach=deviations * F.stddev_samp("close").over(line.trailing(period)))
+        line.add(_reach=deviations * rolling_deviation(line, "close", period))
         .add(
             bb_upper=rounded(middle + reach, PRICE_PLACES),
             bb_lower=rounded(middle - reach, PRICE_PLACES),
@@ -85,7 +95,7 @@ def bollinger_bands(line: Timeline, period: int = 20, deviations: float = 2.0) -
 
 def volatility(line: Timeline, period: int = 20) -> Timeline:
     """Add ``close_pct_change`` and ``volatility_<period>``, its deviation; not annualised."""
-    deviation = F.stddev_samp("close_pct_change").over(line.trailing(period))
+    deviation = rolling_deviation(line, "close_pct_change", period)
     line = line.add(close_pct_change=close_pct_change())
     return _add_rounded(line, 6, **{f"volatility_{period}": deviation})
 
