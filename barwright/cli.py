@@ -39,6 +39,7 @@ JOBS = {
     "refresh-silver": silver.refresh_silver,
     "backfill-silver": silver.backfill_silver,
     "import-bars": silver.import_bars,
+    "check-history": silver.check_history,
     "refresh-gold": gold.refresh_gold,
     "backfill-gold": gold.backfill_gold,
     "publish-signals": gold.publish_signals,
@@ -155,6 +156,13 @@ def run(spark: SparkSession, command: str, options: dict) -> object:
     return options["query"](spark, options["data_dir"])
 
 
+def _present(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line. The exit status is 1 if a job refused all or part of its input."""
     options = vars(build_parser().parse_args(arguments))
@@ -167,9 +175,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"{command}: {failure}", file=sys.stderr)
         return 1
     if options.get("dry_run"):
-        result = result.signals
-    if isinstance(result, DataFrame) and output:
-        result.write.parquet(output)
+        _present(result.signals, output)
+    elif isinstance(result, silver.HistoryVerdict):
+        _present(result.tickers, output)
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
-    return 1 if isinstance(result, hourly.HourlyRun) and result.gate_problems else 0
+        _present(result, output)
+    is_gated = isinstance(result, hourly.HourlyRun | silver.HistoryVerdict)
+    return 1 if is_gated and result.problems else 0

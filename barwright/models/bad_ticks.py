@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwright.operators.keyed import lookup
 from barwright.operators.signals import signal_timeline
 from barwright.schemas import BAR_KEY, OHLCV
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 # Measure -> how many spreads above its median it must lie, and the least spread assumed, which
 # keeps an almost flat ticker's first small move from being flagged. All are on a log scale.

@@ -18,7 +18,7 @@ from barwright.models.holdout import Holdout, split_at
 from barwright.operators.indicators import rolling_mean
 from barwright.operators.timeline import Timeline
 from barwright.schemas import BAR_KEY
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.times import instant
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from barwright.functions.times import date_parts, instant, parse_iso_time, utc_d
 from barwright.operators.keyed import best_per_key
 from barwright.operators.timeline import Timeline, total, upcoming
 from barwright.schemas import BAR_KEY, OHLCV, SILVER_BARS
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 # How far back the hourly load looks, and so how late a bar may arrive and still be loaded.
 LOAD_LOOKBACK = timedelta(hours=48)

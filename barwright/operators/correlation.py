@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import utc_date
 from barwright.operators.keyed import lookup
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 _BUCKET_ROWS = 128
 _MIN_PLANES = 4

@@ -11,7 +11,7 @@ from barwright.operators.keyed import top_per_key, upsert
 from barwright.operators.signals import SIGNAL_LOOKBACK, with_signals
 from barwright.operators.timeline import Timeline
 from barwright.schemas import BAR_KEY, GOLD_FEATURES, OHLCV, SNAPSHOT, VOTES
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 FEATURE_LOOKBACK = max(SIGNAL_LOOKBACK, max(indicators.TREND_AVERAGES.values()) - 1)
 

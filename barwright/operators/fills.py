@@ -8,6 +8,7 @@ sorts the orders and streams them through in batches; only open positions are he
 Amounts cross the boundary as decimal text, so no digit is lost between runs.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from decimal import MAX_PREC, ROUND_HALF_UP, Decimal, localcontext
 
@@ -24,52 +25,44 @@ _CASH, _POSITION, _ORDER = range(3)
 _CENT = Decimal("0.01")
 _LOT = Decimal("1e-8")
 
-_FILLS = record(
-    session_id=TEXT,
-    run_at=LONG,
-    ticker=TEXT,
-    price=DOUBLE,
-    outcome=TEXT,
-    signals=LONG,
-    seq=LONG,
-    quantity=TEXT,
-    pnl=TEXT,
-    cash_after=TEXT,
-)
+_TRADE = record(ticker=TEXT, price=DOUBLE, seq=LONG, quantity=TEXT, pnl=TEXT, cash_after=TEXT)
+_NO_TRADE = (None,) * len(_TRADE)
+_FILLS = record(record(session_id=TEXT, run_at=LONG, outcome=TEXT, signals=LONG), _TRADE)
 
 
 class _Account:
-    """Cash and open positions. Each trade returns the tail of a fill row, from ``outcome`` on."""
+    """Cash and open positions. Each trade returns the tail of a fill row, from ``seq`` on."""
 
     def __init__(self, policy: Policy):
         self.policy, self.cash, self.seq = policy, policy.starting_cash, 0
         self.positions: dict[str, tuple[Decimal, Decimal]] = {}
 
-    def buy(self, ticker: str, price: Decimal, attempts: int) -> tuple:
-        spend = self.cash * self.policy.stake
-        if spend < self.policy.min_spend:
-            return INSUFFICIENT_CASH, attempts, None, None, None, None
-        lot_price = price * _LOT
+    def can_buy(self) -> bool:
+        return self.cash * self.policy.stake >= self.policy.min_spend
+
+    def buy(self, ticker: str, price: Decimal) -> tuple:
+        spend, lot_price = self.cash * self.policy.stake, price * _LOT
+        # Whole lots, rounded half up; unlike a division, this never loses a digit.
         quantity = (2 * spend + lot_price) // (2 * lot_price) * _LOT
         self.positions[ticker] = quantity, price
         self.cash = (self.cash - spend).quantize(_CENT, ROUND_HALF_UP)
-        return self._trade(BUY, quantity, Decimal(0))
+        return self._trade(quantity, Decimal(0))
 
     def sell(self, ticker: str, price: Decimal) -> tuple:
         quantity, entry_price = self.positions.pop(ticker)
         self.cash += quantity * price
-        return self._trade(SELL, quantity, quantity * (price - entry_price))
+        return self._trade(quantity, quantity * (price - entry_price))
 
-    def _trade(self, action: str, quantity: Decimal, pnl: Decimal) -> tuple:
+    def _trade(self, quantity: Decimal, pnl: Decimal) -> tuple:
         self.seq += 1
-        return action, 1, self.seq, str(quantity), str(pnl), str(self.cash)
+        return self.seq, str(quantity), str(pnl), str(self.cash)
 
 
 def _fill_batches(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_FILLS)
     owner = account = None
     for batch in batches:
-        fills = []
+        fills, refused = [], Counter()
         steps = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
         with localcontext(prec=MAX_PREC):
             for session, kind, run, ticker, count, buy_at, sell_at, amount, entry_price in steps:
@@ -81,17 +74,21 @@ def _fill_batches(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator
                     account.positions[ticker] = Decimal(amount), Decimal(entry_price)
                 # A missing price arrives as NaN, which is not above zero.
                 if buy_at > 0 and ticker not in account.positions:
-                    result = account.buy(ticker, Decimal(repr(buy_at)), count)
-                    fills.append((session, run, ticker, buy_at, *result))
+                    if account.can_buy():
+                        result = account.buy(ticker, Decimal(repr(buy_at)))
+                        fills.append((session, run, BUY, 1, ticker, buy_at, *result))
+                    else:
+                        refused[session, run] += count
                 if sell_at > 0 and ticker in account.positions:
                     result = account.sell(ticker, Decimal(repr(sell_at)))
-                    fills.append((session, run, ticker, sell_at, *result))
+                    fills.append((session, run, SELL, 1, ticker, sell_at, *result))
+        fills += [(*key, INSUFFICIENT_CASH, count, *_NO_TRADE) for key, count in refused.items()]
         if fills:
             yield pa.record_batch([list(column) for column in zip(*fills)], schema=schema)
 
 
 def fill_orders(orders: DataFrame, accounts: DataFrame, policy: Policy = USUAL_POLICY) -> DataFrame:
-    """One row per trade, and per order refused for lack of cash, taking runs and tickers in order.
+    """Take runs and tickers in order: a row per trade, and rows that count refusals for cash.
 
     ``outcome`` is the action or the refusal, and ``signals`` the number of signals it answers.
     A trade's ``seq`` goes on from the account's ``last_seq``. Unknown accounts start afresh.

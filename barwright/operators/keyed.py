@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.session import broadcast_rows, group_rows
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 # Only the largest keys are salted; each of the others holds under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000

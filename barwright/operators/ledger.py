@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.times import period_start
+from barwright.functions.times import period_start, utc_date
 from barwright.operators.decisions import HOLDING_KEY, USUAL_POLICY, Policy
 from barwright.operators.keyed import lookup, top_per_key
 from barwright.operators.signals import BUY, SELL
@@ -218,6 +218,28 @@ def profit_rollup(trades: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(trades: DataFrame) -> DataFrame:
+    """Per account and UTC ``date``: cash ``flow``, counted ``trades`` and booked ``profit``."""
+    return (
+        counted_trades(trades)
+        .groupBy("session_id", utc_date("timestamp").alias("date"))
+        .agg(
+            money_sum(cash_flow()).alias("flow"),
+            F.count("*").alias("trades"),
+            money_sum(booked_profit()).alias("profit"),
+        )
+    )
+
+
+def account_totals(daily: DataFrame, policy: Policy = USUAL_POLICY) -> DataFrame:
+    """Each account's cash, trade count and booked profit from all its ``daily_totals``."""
+    return daily.groupBy("session_id").agg(
+        (money_sum("flow") + F.lit(policy.starting_cash)).cast(MONEY_TOTAL).alias("cash"),
+        F.sum("trades").alias("total_trades"),
+        money_sum("profit").alias("realized_pnl"),
+    )
+
+
 def recent_trades(trades: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
     """Each account's newest trades, ranked from 1; ``limit`` is capped at 100."""
     if limit < 1:

@@ -102,7 +102,7 @@ def newest_average(series: DataFrame, window: int, name: str = "sma") -> DataFra
     )
 
 
-def with_advice(rows: DataFrame) -> DataFrame:
+def _with_advice(rows: DataFrame) -> DataFrame:
     """Add ``regime`` and ``action`` to rows that have ``price`` and ``sma_7``."""
     advice = F.when(F.col("regime") == BULLISH, ADVICE[BULLISH]).otherwise(ADVICE[BEARISH])
     return rows.withColumn("regime", regime("price", "sma_7")).withColumn("action", advice)
@@ -110,7 +110,17 @@ def with_advice(rows: DataFrame) -> DataFrame:
 
 def current_regimes(series: DataFrame) -> DataFrame:
     """Each ticker's regime on its newest row, and what to do about it."""
-    return with_advice(newest_average(series, TREND_WINDOW, "sma_7"))
+    return _with_advice(newest_average(series, TREND_WINDOW, "sma_7"))
+
+
+def regimes_of_features(features: DataFrame) -> DataFrame:
+    """``current_regimes`` from stored averages, with the length of each series."""
+    newest = features.groupBy("ticker").agg(
+        *(F.max_by(name, "timestamp").alias(name) for name in ("timestamp", "price", "sma_7")),
+        F.count("*").alias("series_rows"),
+    )
+    advised = _with_advice(newest)
+    return advised.select(*BAR_KEY, "price", "sma_7", "regime", "action", "series_rows")
 
 
 def regimes_changed(current: DataFrame, remembered: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from barwright.session import broadcast_rows, group_rows
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 SLICE = "_slice"
 BORROWED = "_borrowed"

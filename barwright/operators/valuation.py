@@ -14,7 +14,7 @@ from barwright.operators.decisions import EXIT, HOLDING_KEY, USUAL_POLICY, Polic
 from barwright.operators.keyed import lookup
 from barwright.operators.ledger import cash_flow, counted_trades, last_trade, money_sum
 from barwright.schemas import DOUBLE, LONG
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 
 def _positions(portfolios: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from barwright.operators.backtest import USUAL_TERMS, Terms, holding_results, sh
 from barwright.operators.prices import TIE_TOLERANCE
 from barwright.operators.quotes import WINDOW_CHOICES
 from barwright.operators.timeline import Timeline
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 # A leg is a run of rows seen through one window. A stance is 1 above the mean, -1 below it, and
 # 0 if the leg never takes one. ``trades`` and ``log_gain`` leave out the leg's first stance,

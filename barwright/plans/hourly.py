@@ -17,10 +17,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HourlyRun:
-    """The outcome of both stages; ``silver`` is None when ``gate_problems`` blocked the load."""
+    """The outcome of both stages; ``silver`` is None when the gate found ``problems``."""
 
     silver: SilverLoad | None
-    gate_problems: list[str]
+    problems: list[str]
     gold: GoldLoad
 
 

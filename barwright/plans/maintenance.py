@@ -12,7 +12,7 @@ from barwright.functions.times import instant, parse_iso_time
 from barwright.sources.bars import gold_table, raw_table, silver_table
 from barwright.sources.frames import require
 from barwright.sources.tables import Table
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.times import utc_date, utc_quarter
 from barwright.operators import keyed, prices, quotes, vendor
-from barwright.schemas import BAR_KEY, QUOTE_AVERAGES
+from barwright.schemas import QUOTE_AVERAGES
 from barwright.sources.prices import (
     cleaned_table,
     feature_table,
@@ -18,7 +18,7 @@ from barwright.sources.prices import (
 )
 from barwright.sources.tables import Table
 from barwright.sources.vendor_files import read_vendor_files
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 
@@ -51,14 +51,10 @@ def merge_into_history(fetched: DataFrame, history_path: str) -> None:
     )
 
 
-def _store_features(fetched: DataFrame, features_path: str) -> None:
-    series = prices.price_series(fetched, ["volume"])
-    feature_table(fetched.sparkSession, features_path).overwrite(prices.price_features(series))
-
-
 def build_price_features(spark: SparkSession, prices_path: str, features_path: str) -> None:
     """Replace the feature series with one built from the given prices."""
-    _store_features(read_prices(spark, prices_path), features_path)
+    series = prices.price_series(read_prices(spark, prices_path), ["volume"])
+    feature_table(spark, features_path).overwrite(prices.price_features(series))
 
 
 def build_quote_averages(
@@ -99,19 +95,10 @@ def run_price_chain(vendor_rows: DataFrame, store: PriceStore) -> DataFrame:
     """
     spark = vendor_rows.sparkSession
     merge_into_history(clean_files(vendor_rows, store.cleaned, store.file_report), store.history)
-    _store_features(history_table(spark, store.history).read(), store.features)
-    newest = (
-        feature_table(spark, store.features)
-        .read()
-        .groupBy("ticker")
-        .agg(
-            *(F.max_by(name, "timestamp").alias(name) for name in ("timestamp", "price", "sma_7")),
-            F.count("*").alias("series_rows"),
-        )
-    )
-    return prices.with_advice(newest).select(
-        *BAR_KEY, "price", "sma_7", "regime", "action", "series_rows"
-    )
+    series = prices.blank_bad_prices(history_table(spark, store.history).read())
+    features = feature_table(spark, store.features)
+    features.overwrite(prices.price_features(series))
+    return prices.regimes_of_features(features.read())
 
 
 def load_vendor_files(spark: SparkSession, landing_path: str, store_path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from barwright.sources.frames import read_input
 from barwright.sources.snapshot import read_snapshot
 from barwright.sources.staging import Staging
 from barwright.sources.tables import Table
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 

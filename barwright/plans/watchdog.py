@@ -12,7 +12,7 @@ from barwright.schemas import INT, REGIME_ALERTS, TEXT, record
 from barwright.sources.prices import read_prices
 from barwright.sources.staging import Staging
 from barwright.sources.tables import Table
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from barwright.plans.gold import LOOKBACK_DAYS
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.schemas import BAR_KEY, OHLCV, SILVER_BARS, STORED_BARS
 from barwright.sources.bars import land_raw_bars, read_bars, read_raw_bars, silver_table
-from barwright.sources.workspace import new_folder, pinned
+from barwright.workspace import new_folder, pinned
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,8 @@ def compact_table(spark: SparkSession, data_dir: str, writers: int = 4) -> DataF
     table = silver_table(spark, f"{new_folder(spark, 'compaction')}/silver")
     loads = bars.to_silver(load(spark, data_dir, "stored_bars"))
     scattered = loads.repartition(writers, "silver_loaded_at", "ticker")
-    scattered.write.partitionBy(*table.folders).parquet(table.path)
+    ordered = scattered.sortWithinPartitions(*table.folders, *BAR_KEY)
+    ordered.write.partitionBy(*table.folders).parquet(table.path)
     maintenance.compact_bars(spark, table.path, layer="silver")
     return table.read().select(STORED_BARS.names)
 

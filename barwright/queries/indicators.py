@@ -16,7 +16,7 @@ from barwright.queries.dataset import NOW, load, path_of
 from barwright.schemas import BAR_KEY, VOTES
 from barwright.sources.bars import gold_table
 from barwright.sources.snapshot import read_snapshot
-from barwright.sources.workspace import new_folder
+from barwright.workspace import new_folder
 
 
 def _per_bar(

@@ -11,7 +11,7 @@ from barwright.plans import exports, portfolios, reports
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.schemas import TRADE_LOG
 from barwright.sources.json_lines import read_json_lines
-from barwright.sources.workspace import new_folder
+from barwright.workspace import new_folder
 
 
 def recover_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from barwright.models import bad_ticks, direction, volatility, vote_weights
 from barwright.operators import correlation
 from barwright.queries.dataset import A_WEEK_AGO, NOW, load
 from barwright.queries.prices import daily_returns
-from barwright.sources.workspace import new_folder
+from barwright.workspace import new_folder
 
 
 def approx_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

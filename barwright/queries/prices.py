@@ -8,7 +8,7 @@ from barwright.plans import reports, watchdog
 from barwright.queries.dataset import A_WEEK_AGO, load, path_of
 from barwright.schemas import CLEANED_QUOTES
 from barwright.sources.prices import cleaned_table, feature_table
-from barwright.sources.workspace import new_folder
+from barwright.workspace import new_folder
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:

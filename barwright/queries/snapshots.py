@@ -12,7 +12,7 @@ from barwright.queries.dataset import load, path_of
 from barwright.schemas import SNAPSHOT
 from barwright.sources.json_lines import read_json_lines
 from barwright.sources.snapshot import read_snapshot
-from barwright.sources.workspace import new_folder
+from barwright.workspace import new_folder
 
 
 def published_snapshot(spark: SparkSession, data_dir: str) -> str:

@@ -12,9 +12,9 @@ from barwright.queries.trading import executed_trades, opened_book
 from barwright.schemas import BAR_KEY, BAR_METRICS, OHLCV
 from barwright.sources.bars import gold_table, silver_table
 from barwright.sources.prices import cleaned_table
-from barwright.sources.workspace import new_folder
 from barwright.streaming import accounts, alarms, bars, prices, quotes
 from barwright.streaming.runner import replay
+from barwright.workspace import new_folder
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from barwright.plans import trader
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.queries.snapshots import published_snapshot
 from barwright.schemas import TRADE_LOG
-from barwright.sources.workspace import new_folder, pinned
+from barwright.workspace import new_folder, pinned
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barwright.errors import JobError
 from barwright.operators import keyed
 from barwright.schemas import DOUBLE
 from barwright.sources import files
@@ -80,33 +81,30 @@ class Table:
         The touched folders come out compacted. ``rows`` is read several times, so pin it if it
         is costly.
         """
-        self.resume()
         rows = rows.select(self.schema.names)
-        if not self.exists():
+        if not self._open():
             self.append(rows)
         elif touched := self._folders_of(rows):
-            self._staging.commit(folders=merge(self._read_folders(touched), rows, self.keys))
+            self._rewrite(folders=merge(self._read_folders(touched), rows, self.keys))
 
     def absorb(self, versions: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert by contest: ``choose`` reduces the stored and the new versions to one per key."""
-        self.resume()
         versions = versions.select(self.schema.names)
-        if not self.exists():
+        if not self._open():
             self.append(choose(versions))
         elif touched := self._folders_of(versions):
             winners = choose(self._read_folders(touched).unionByName(versions))
-            self._staging.commit(folders=winners.select(self.schema.names))
+            self._rewrite(folders=winners.select(self.schema.names))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that repeating it adds nothing."""
-        self.resume()
-        if self.exists():
+        if self._open():
             rows = rows.join(self.read_alongside(rows), list(self.keys), "left_anti")
         self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, without looking at their keys."""
-        self.resume()
+        self._open()
         self._save(self._balanced(rows), "append")
 
     def file_count(self) -> int:
@@ -115,8 +113,7 @@ class Table:
 
     def compact(self, concerns: Column) -> None:
         """Rewrite the folders that have several small files and a row that meets ``concerns``."""
-        self.resume()
-        if not self.exists():
+        if not self._open():
             return
         per_folder = (
             self._files(wanted=F.bool_or(concerns))
@@ -127,7 +124,7 @@ class Table:
             )
         )
         if scattered := [row[0] for row in per_folder.where("small > 1 AND wanted").collect()]:
-            self._staging.commit(clustered=self._read_folders(scattered))
+            self._rewrite(clustered=self._read_folders(scattered))
 
     def remove(self, condition: Column) -> None:
         """Rewrite the table without the rows for which ``condition`` is true.
@@ -135,16 +132,30 @@ class Table:
         Normally only the folders with such rows are rewritten. Spark replaces just the folders
         that it has rows for, though, so if one would be left empty the whole table is rewritten.
         """
-        self.resume()
+        self._open()
         stays = ~condition.eqNullSafe(True)
         affected = self._folders_of(self.read().where(condition))
         if not affected:
             return
         survivors = self._read_folders(affected).where(stays)
         if len(self._folders_of(survivors)) == len(affected):
-            self._staging.commit(folders=survivors)
+            self._rewrite(folders=survivors)
         else:
-            self._staging.commit(table=self.read().where(stays))
+            self._rewrite(table=self.read().where(stays))
+
+    def _open(self) -> bool:
+        """Get ready for a partial change, and tell whether there are stored rows to consider."""
+        self.resume()
+        entry = next(files.children(self.spark, self.path), None)
+        if entry and self.folders and not entry.startswith(f"{self.folders[0]}="):
+            raise JobError(f"{self.path} is not in folders by {', '.join(self.folders)}")
+        return entry is not None
+
+    def _rewrite(self, **scope: DataFrame) -> None:
+        """Write stored rows anew, unless reading them with our schema has dropped columns."""
+        if foreign := set(self.spark.read.parquet(self.path).columns) - set(self.schema.names):
+            raise JobError(f"rewriting {self.path} would lose {', '.join(sorted(foreign))}")
+        self._staging.commit(**scope)
 
     @property
     def _staging(self) -> Staging:
@@ -156,6 +167,7 @@ class Table:
         folders: DataFrame | None = None,
         clustered: DataFrame | None = None,
     ) -> None:
+        """Write staged rows over the whole table, or over just the folders that they are in."""
         if table is not None:
             self._save(self._balanced(table), "overwrite")
         elif folders is not None:
@@ -199,6 +211,7 @@ class Table:
         return F.concat_ws("/", *(F.col(name).cast("string") for name in self.folders))
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
+        """One short name per folder, so the list is bounded by the calendar and not the rows."""
         return [row[0] for row in rows.select(self._folder()).distinct().collect()]
 
     def _read_folders(self, names: list[str]) -> DataFrame:

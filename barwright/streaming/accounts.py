@@ -6,14 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import utc_date
 from barwright.operators.decisions import USUAL_POLICY, Policy
-from barwright.operators.ledger import booked_profit, cash_flow, counted_trades, money_sum
+from barwright.operators.ledger import account_totals, daily_totals
 from barwright.plans.trader import Book
 from barwright.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TRADE_LOG, record
 from barwright.sources.tables import Table
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 _TOTALS = record(session_id=TEXT, cash=MONEY_TOTAL, total_trades=LONG, realized_pnl=MONEY_TOTAL)
-_DAILY = record(session_id=TEXT, flow=MONEY_TOTAL, trades=LONG, profit=MONEY_TOTAL, date=DATE)
+_SEEN = record(TRADE_LOG, date=DATE)
+_DAILY = record(
+    session_id=TEXT, date=DATE, flow=MONEY_TOTAL, trades=LONG, profit=MONEY_TOTAL, month=DATE
+)
 
 
 def trader_stream(
@@ -43,33 +46,14 @@ def account_totals_stream(
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        spark, account = batch.sparkSession, ("session_id",)
-        seen = Table(spark, f"{state_path}/seen", record(TRADE_LOG, date=DATE), account, ("date",))
-        daily = Table(
-            spark, f"{state_path}/daily", record(_DAILY, month=DATE), (*account, "date"), ("month",)
-        )
+        spark = batch.sparkSession
+        seen = Table(spark, f"{state_path}/seen", _SEEN, ("trade_id",), ("date",))
+        daily = Table(spark, f"{state_path}/daily", _DAILY, ("session_id", "date"), ("month",))
         batch = batch.withColumn("date", utc_date("timestamp"))
         seen.append(batch)
-        daily.upsert(
-            counted_trades(seen.read_alongside(batch))
-            .groupBy("session_id", utc_date("timestamp").alias("date"))
-            .agg(
-                money_sum(cash_flow()).alias("flow"),
-                F.count("*").alias("trades"),
-                money_sum(booked_profit()).alias("profit"),
-            )
-            .withColumn("month", F.trunc("date", "month"))
-            .transform(pinned)
-        )
-        totals_table(spark, totals_path).upsert(
-            daily.read()
-            .join(batch.select("session_id").distinct(), "session_id", "left_semi")
-            .groupBy("session_id")
-            .agg(
-                (money_sum("flow") + F.lit(policy.starting_cash)).cast(MONEY_TOTAL).alias("cash"),
-                F.sum("trades").alias("total_trades"),
-                money_sum("profit").alias("realized_pnl"),
-            )
-        )
+        days = daily_totals(seen.read_alongside(batch))
+        daily.upsert(pinned(days.withColumn("month", F.trunc("date", "month"))))
+        touched = daily.read().join(batch.select("session_id").distinct(), "session_id", "semi")
+        totals_table(spark, totals_path).upsert(pinned(account_totals(touched, policy)))
 
     return trades.writeStream.foreachBatch(update)

@@ -9,8 +9,8 @@ from barwright.functions.times import utc_date
 from barwright.operators.alarms import INGESTION_RULES, AlarmRule, alarm_periods, rule_hits
 from barwright.schemas import ALARMS, DATE, record
 from barwright.sources.tables import Table
-from barwright.sources.workspace import pinned
 from barwright.streaming.copies import thin_copies
+from barwright.workspace import pinned
 
 
 def alarm_table(spark: SparkSession, path: str) -> Table:

@@ -19,7 +19,7 @@ from barwright.operators.bars import (
 from barwright.operators.keyed import lookup
 from barwright.plans.gold import LOOKBACK_DAYS, store_fresh_features
 from barwright.sources.bars import read_bars, silver_table
-from barwright.sources.workspace import pinned
+from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 

@@ -11,8 +11,8 @@ from barwright.plans.prices import clean_files
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, REGIME_ALERTS, TEXT, TIME, record
 from barwright.sources.tables import Table
 from barwright.sources.vendor_files import VENDOR_FILE, keyed_by_file
-from barwright.sources.workspace import pinned
 from barwright.streaming.runner import watch
+from barwright.workspace import pinned
 
 _SERIES = record(ticker=TEXT, timestamp=TIME, price=DOUBLE)
 

@@ -8,8 +8,8 @@ from barwright.operators.quotes import QUOTE_KEY, label_quotes, priced_quotes, q
 from barwright.schemas import BAR_KEY, DATE, LABELLED_QUOTES, QUOTE_AVERAGES, QUOTE_BARS, record
 from barwright.sources.frames import read_input
 from barwright.sources.tables import Table
-from barwright.sources.workspace import pinned
 from barwright.streaming.copies import thin_copies
+from barwright.workspace import pinned
 
 
 def quote_bar_table(spark: SparkSession, path: str) -> Table:

@@ -36,6 +36,8 @@ def test_a_batch_job_and_its_refusal(spark, tmp_path, capsys):
     rows = [delivery("A", ago(1)), delivery("B", ago(1), open=0.0)]
     raw, silver = save(spark, RAW_BARS, rows, tmp_path / "raw"), f"{tmp_path}/silver"
     command = f"refresh-silver --raw-path {raw} --silver-path {silver} --run-time 2025-04-02"
+    assert run(f"check-history --raw-path {raw}") == 1
+    assert "non_positive_price=1" in capsys.readouterr().out
     assert run(command) == 1
     assert "non_positive_price in 1 of 2 rows" in capsys.readouterr().err
     assert run(f"{command} --tickers a,c") == 0

@@ -1,6 +1,7 @@
 """Stored tables and files: what a change touches, and what a stop leaves behind."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from barwright import schemas
-from barwright.errors import MissingInputError
+from barwright import schemas, workspace
+from barwright.errors import JobError, MissingInputError
 from barwright.queries import ledger, snapshots
 from barwright.schemas import INT, RAW_BARS, SNAPSHOT, record
-from barwright.sources import files, workspace
+from barwright.sources import files
 from barwright.sources.bars import land_raw_bars, read_raw_bars
 from barwright.sources.snapshot import publish_snapshot, read_snapshot
 from barwright.sources.tables import Table
@@ -88,6 +89,16 @@ def test_overwrite_leaves_nothing_of_the_old_table(spark, table):
         table.write(table.read(), "replace")
 
 
+def test_a_table_of_another_shape_is_not_damaged(spark, table, tmp_path):
+    flat = replace(table, path=save(spark, SCHEMA, ROWS, tmp_path / "flat"))
+    with pytest.raises(JobError, match="not in folders by day"):
+        flat.upsert(table.read())
+    narrower = replace(table, schema=record(key=INT, day=INT))
+    with pytest.raises(JobError, match="would lose value"):
+        narrower.remove(F.col("key") == 10)
+    assert content(flat) == content(table) == ROWS
+
+
 def test_inserting_twice_adds_rows_once(spark, table):
     for _ in range(2):
         table.insert_missing(frame(spark, SCHEMA, [(10, 99, 1), (31, 5, 3)]))
