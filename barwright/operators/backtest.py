@@ -70,7 +70,8 @@ def _trend_rule(series: DataFrame, windows: Sequence[int], terms: Terms) -> Time
     if not windows or windows[0] < 1:
         raise ValueError("give at least one window, each of one row or more")
     line = Timeline.of(series, lookback=windows[-1] - 1)
-    line = line.add(**{f"_mean_{size}": strict_mean(line, size) for size in windows})
+    means = {f"_mean_{size}": strict_mean(line, size) for size in windows}
+    line = line.add(**means).keep("price", *means)
     variants = [
         F.struct(F.lit(size).alias("window_size"), F.col(f"_mean_{size}").alias("sma"))
         for size in windows
@@ -177,7 +178,8 @@ def walk_forward(
 
 def signal_backtest(bars: DataFrame, terms: Terms = USUAL_TERMS) -> DataFrame:
     """Enter on BUY and exit on SELL: the outcome per ticker, next to buy-and-hold."""
-    line, label = signal_timeline(bars), F.col("signal_composite")
+    line = signal_timeline(bars).keep("close", "signal_composite")
+    label = F.col("signal_composite")
     stance = F.when(label == BUY, 1).when(label == SELL, 0)
     return (
         _follow(line, stance, F.col("close") / line.lag("close"), terms)

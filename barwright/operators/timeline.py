@@ -177,6 +177,12 @@ class Timeline:
         """Remove helper columns."""
         return self.with_rows(self.rows.drop(*names))
 
+    def keep(self, *names: str) -> Self:
+        """Keep only some costly columns, and compute them once however often ``carry`` follows."""
+        if not self.sliced:
+            return self.with_rows(self.rows.select(*self.keys, self.time, *names))
+        return self.with_rows(pinned(self.rows.select(*self.groups, self.time, BORROWED, *names)))
+
     def with_rows(self, rows: DataFrame) -> Self:
         """The same series with other columns; the grouping columns must have been kept."""
         return replace(self, rows=rows)

@@ -37,7 +37,7 @@ def build_session(
 
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one key a task should take; larger keys are split."""
-    return int(spark.conf.get(GROUP_ROWS, "50000"))
+    return int(spark.conf.get(GROUP_ROWS, "20000"))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

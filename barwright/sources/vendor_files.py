@@ -1,4 +1,4 @@
-"""Vendor price files as they land: one Parquet file per ticker and fetch, with numbered columns."""
+"""Vendor price files as they land: one Parquet file of text columns per ticker and fetch."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
