@@ -58,6 +58,7 @@ def macd(
     line: Timeline, fast: str = "ema_12", slow: str = "ema_26", smoothing: int = 9
 ) -> Timeline:
     """Add the gap between two moving averages, its own mean, and the difference of the two."""
+    line.require(lookback=TREND_AVERAGES.get(slow, 1) - 1 + smoothing - 1)
     line = line.add(macd_line=rounded(F.col(fast) - F.col(slow), PRICE_PLACES))
     line = _add_rounded(line, PRICE_PLACES, macd_signal=rolling_mean(line, "macd_line", smoothing))
     return line.add(macd_hist=rounded(F.col("macd_line") - F.col("macd_signal"), PRICE_PLACES))

@@ -30,11 +30,13 @@ def _crossing(line: Timeline, fast: str, slow: str) -> Column:
 
 def golden_cross_vote(line: Timeline) -> Timeline:
     """Vote where the 5-bar average crosses the 20-bar average."""
+    line.require(lookback=indicators.CROSS_AVERAGES["sma_20"])
     return line.add(signal_golden_cross=_crossing(line, "sma_5", "sma_20"))
 
 
 def macd_vote(line: Timeline) -> Timeline:
     """Vote where the MACD line crosses its signal line."""
+    line.require(lookback=SIGNAL_LOOKBACK)
     return line.add(signal_macd=_crossing(line, "macd_line", "macd_signal"))
 
 
@@ -60,7 +62,6 @@ def composite(line: Timeline) -> Timeline:
 
 def with_signals(line: Timeline) -> Timeline:
     """Add the label, the four votes and the indicators behind them."""
-    line.require(lookback=SIGNAL_LOOKBACK)
     line = indicators.moving_averages(line, indicators.CROSS_AVERAGES | indicators.MACD_AVERAGES)
     return line.then(
         indicators.macd,

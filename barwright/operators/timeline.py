@@ -143,7 +143,11 @@ class Timeline:
         return Window.partitionBy(*self.groups).orderBy(self.time)
 
     def require(self, lookback: int = 0, lookahead: int = 0) -> None:
-        """Fail on any data, not only once a series grows long, if the overlap is too short."""
+        """Fail on any data, not only once a series grows long, if the overlap is too short.
+
+        Frames, ``lag`` and ``lead`` check their own reach. A step that builds on another step's
+        frames must call this with the sum of the two.
+        """
         if lookback > self.lookback or lookahead > self.lookahead:
             raise ValueError(
                 f"this step reaches {lookback} rows back and {lookahead} ahead, "

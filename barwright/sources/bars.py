@@ -5,9 +5,7 @@ filter skips folders and a ticker filter skips Parquet pages. A folder per ticke
 instead hold 24 rows for most tickers and a third of the day for the busiest.
 """
 
-from datetime import datetime
-from functools import reduce
-from operator import or_
+from datetime import date, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,10 +73,24 @@ def _select_bars(
     if tickers and "ticker_group" in found:
         group = F.col("ticker_group")
         groups = F.substring_index(group, "of", -1).cast("int")
-        scan = scan.where(reduce(or_, (group == _ticker_group(F.lit(t), groups) for t in tickers)))
+        scan = scan.where(group.isin([_ticker_group(F.lit(name), groups) for name in tickers]))
     return scan.where(is_listed(tickers)).select(schema.names)
 
 
+def _matching_folders(
+    spark: SparkSession, path: str, tickers: list[str], since: datetime | None
+) -> list[str] | None:
+    """The top-level folders that can hold wanted rows, or None if their names do not tell."""
+    column, _, _ = next(files.children(spark, path), "").partition("=")
+    named = ((name, unquote(name).partition("=")[2]) for name in files.children(spark, path))
+    if column == "date" and since is not None:
+        first, last = as_utc(since).date().isoformat(), date.max.isoformat()
+        return [name for name, value in named if first <= value <= last]
+    if column == "ticker" and tickers:
+        return [name for name, value in named if value in tickers]
+    return None
+
+
 def read_raw_bars(
     spark: SparkSession, path: str, tickers: Tickers = None, since: datetime | None = None
 ) -> DataFrame:
@@ -89,21 +101,14 @@ def read_raw_bars(
     """
     require(spark, path, "raw bars")
     wanted = ticker_list(tickers)
-
-    def can_match(folder: str) -> bool:
-        column, _, value = unquote(folder).partition("=")
-        if column == "date" and since is not None:
-            return value[:1].isdigit() and value >= as_utc(since).date().isoformat()
-        return column != "ticker" or not wanted or value in wanted
-
-    reader, roots = spark.read.schema(RAW_BARS), [path]
-    first = next(files.children(spark, path), "")
-    if first.startswith("date=") and since is not None or first.startswith("ticker=") and wanted:
-        reader = reader.option("basePath", path)
-        roots = [f"{path}/{name}" for name in files.children(spark, path) if can_match(name)]
-    if not roots:
-        return empty(spark, RAW_BARS)
-    return _select_bars(reader.parquet(*roots), RAW_BARS, wanted, since)
+    reader, folders = spark.read.schema(RAW_BARS), _matching_folders(spark, path, wanted, since)
+    if folders is None:
+        scan = reader.parquet(path)
+    elif folders:
+        scan = reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
+    else:
+        scan = empty(spark, RAW_BARS)
+    return _select_bars(scan, RAW_BARS, wanted, since)
 
 
 def read_bars(

@@ -2,8 +2,9 @@
 
 import pytest
 
-from barwright.operators import features, views
+from barwright.operators import features, indicators, views
 from barwright.operators.exponential import exponential_macd
+from barwright.operators.timeline import Timeline
 from barwright.queries import indicators as queries
 from barwright.queries.dataset import NOW
 from barwright.schemas import GOLD_FEATURES, SNAPSHOT, STORED_BARS
@@ -73,6 +74,12 @@ def test_the_shortcuts_for_recent_bars_equal_the_full_calculation(spark):
     assert_same_rows(features.snapshot_of_bars(given), newest)
 
 
+def test_a_mean_of_means_needs_the_overlap_of_both(spark):
+    line = Timeline.of(frame(spark, STORED_BARS, bars_of("A", [1.0])), lookback=32)
+    with pytest.raises(ValueError, match="33 rows back"):
+        indicators.macd(indicators.moving_averages(line, indicators.MACD_AVERAGES))
+
+
 def recursive_macd(bars):
     for ticker in {row["ticker"] for row in bars}:
         series = [row for row in bars if row["ticker"] == ticker]
