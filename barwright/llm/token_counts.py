@@ -1,7 +1,7 @@
 """Counting byte-level BPE tokens without producing them."""
 
 import json
-from functools import partial
+from functools import cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -10,14 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from barwright.llm.frames import derive, whole_text
 from barwright.llm.memo import Memo
 
 # How byte-level tokenizers cut a text into chunks. No merge crosses a cut.
-CHUNK = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+CHUNK = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The Unicode planes that hold letters and numbers, without the surrogates.
+ASSIGNABLE = (range(0xD800), range(0xE000, 0x40000))
 
 Ranks = dict[tuple[str, str], int]
 
@@ -34,14 +36,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     longest_first = sorted(specials, key=len, reverse=True)
     special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
     counts = Memo(partial(merged_length, ranks))
+    disputed, corrected = _unicode_differences()
+    patterns = regex.compile(CHUNK), regex.compile(corrected, regex.VERSION1)
 
-    def count(content: str) -> int:
-        parts = special.split(content)
-        ordinary = sum(sum(map(counts.__getitem__, CHUNK.findall(part))) for part in parts)
-        return ordinary + len(parts) - 1
+    def count(content: str, is_disputed: bool) -> int:
+        parts, chunks = special.split(content), patterns[is_disputed].findall
+        return sum(sum(map(counts.__getitem__, chunks(part))) for part in parts) + len(parts) - 1
 
     def compute(texts: pa.Array) -> tuple:
-        return pc.binary_length(texts), [count(content) for content in texts.to_pylist()]
+        flags = pc.match_substring_regex(texts, disputed).to_pylist()
+        return pc.binary_length(texts), list(map(count, texts.to_pylist(), flags))
 
     return derive(docs, whole_text(text), "n_bytes long, n_tokens long", compute)
 
@@ -78,6 +82,24 @@ def merged_length(ranks: Ranks, chunk: str) -> int:
     return size - merges
 
 
+@cache
+def _unicode_differences() -> tuple[str, str]:
+    """The characters that ``regex`` and ``tokenizers`` class differently, and a slower ``CHUNK``.
+
+    The two know different Unicode versions. The slower pattern sides with ``tokenizers``.
+    """
+    characters = "".join(chr(code) for block in ASSIGNABLE for code in block)
+    disputed, corrected = "\U0010ffff", CHUNK
+    for kind in r"\p{L}", r"\p{N}":
+        runs = Split(Regex(f"[^{kind}]+"), "removed").pre_tokenize_str(characters)
+        theirs, ours = set("".join(run for run, _ in runs)), set(regex.findall(kind, characters))
+        codes = set(map(ord, theirs ^ ours))
+        firsts, lasts = (sorted(c for c in codes if c + step not in codes) for step in (-1, 1))
+        if spans := "".join(f"{first:c}-{last:c}" for first, last in zip(firsts, lasts)):
+            disputed, corrected = disputed + spans, corrected.replace(kind, f"[{kind}~~[{spans}]]")
+    return f"[{disputed}]", corrected
+
+
 def read_merges(tokenizer_path: str) -> tuple[Ranks, list[str]]:
     """A tokenizer's merge ranks, with bytes spelled in Latin-1, and its special strings."""
     spec = json.loads(Path(tokenizer_path).read_text(encoding="utf-8"))
