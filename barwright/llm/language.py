@@ -32,6 +32,8 @@ LANE_BYTES = 512
 PADDING, PASSAGE_BREAK = 0xFF, b"\xfe"
 # Coding a phrase takes its place in the sample, and these bits for its length or its one new byte.
 LENGTH_BITS = 8
+# What a text is taken to need in an unknown language. This wins only if hardly two bytes match.
+UNKNOWN_PHRASES, UNKNOWN_PHRASES_PER_BYTE = 3, 0.8
 
 
 class Automaton(NamedTuple):
@@ -84,10 +86,13 @@ def identify_languages(
     """Add ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and nothing else.
 
     Phrase counts are weighted by the bits that a phrase costs, so a larger sample gives no edge.
-    The score is the winner's share when each extra phrase halves a language's odds. A tie goes to
-    the first label in order. A text that is null or has no letter, and any text under an empty
-    model, is ``und`` with score 0. Each row stands alone, so repeated rows agree and no rows give
-    no rows. Other columns pass through unless they bear a result's name. Nothing is shuffled.
+    The score is the winner's share when each extra phrase halves a language's odds. An unknown
+    language competes too, so a text in a script that no sample has scores near 0.
+
+    A tie goes to the first label in order. A text that is null or has no letter, and any text
+    under an empty model, is ``und`` with score 0. Each row stands alone, so repeated rows agree
+    and no rows give no rows. Other columns pass through unless they bear a result's name. Nothing
+    is shuffled.
     """
     schema = "lang_pred string, score double"
     return derive(docs, whole_text(text), schema, lambda texts: _predict(model, texts))
@@ -181,8 +186,12 @@ def _predict(model: Mapping[str, Automaton], texts: pa.Array) -> tuple[np.ndarra
     labels = sorted(model)
     automata = [model[label] for label in labels]
     costs = np.array([math.log2(each.sample_bytes) + LENGTH_BITS for each in automata])
-    phrases = phrase_counts(automata, _letters(texts)) * (costs / costs.mean())[:, None]
-    scores = 1 / np.exp2(phrases.min(axis=0) - phrases).sum(axis=0)
+    letters = _letters(texts)
+    known = phrase_counts(automata, letters) * (costs / costs.mean())[:, None]
+    unknown = UNKNOWN_PHRASES + UNKNOWN_PHRASES_PER_BYTE * pc.binary_length(letters).to_numpy()
+    phrases = np.vstack([known, unknown])
+    odds = np.exp2(phrases.min(axis=0) - phrases)
+    scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
     lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
-    winners = np.array(labels)[phrases.argmin(axis=0)]
+    winners = np.array(labels)[known.argmin(axis=0)]
     return np.where(lettered, winners, UNDETERMINED), np.where(lettered, scores, 0.0)
