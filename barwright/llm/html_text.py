@@ -39,6 +39,8 @@ FURNITURE_WORDS = set(
     " navigation newsletter notice pagination popup promo related replies reply share sidebar"
     " social sponsor sponsored subscribe widget".split()
 )
+# Some pages put everything, title included, into a form or a box named after its sidebar.
+WRAPPERS = frozenset({"form", "sidebar", "widget"})
 # A class such as "has-sidebar" or "tag-social" describes the element without being that thing.
 DESCRIBING = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -68,8 +70,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     reader = _LineReader()
-    reader.read(html)
-    lines = reader.lines
+    lines = reader.read(html)
+    if not _prose(lines) and reader.around_title in WRAPPERS:
+        lines = _LineReader(ignored=WRAPPERS).read(html)
     ratios = np.array([line.prose_chars / max(line.tags, 1) for line in lines])
     if not ratios.any():
         return ""
@@ -149,8 +152,9 @@ def _furniture(tag: str, attributes: list[tuple[str, str | None]]) -> str:
 class _LineReader(HTMLParser):
     """Turns parser events into lines, holding only the open elements and building no tree."""
 
-    def __init__(self):
+    def __init__(self, ignored: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
+        self.ignored, self.around_title = ignored, ""
         page = _Element("", 0)
         page.block = page
         self.open = [page]
@@ -160,13 +164,14 @@ class _LineReader(HTMLParser):
         self.tags = self.link_chars = 0
         self.passed_over = False
 
-    def read(self, html: str) -> None:
+    def read(self, html: str) -> list[_Line]:
         # Browsers read "<![" as the start of a comment; some versions of this parser raise on it.
         self.feed(html.replace("<![", "<!_["))
         self.close()
         self._end_line()
         for element in self.open:
             element.end_line = len(self.lines)
+        return self.lines
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -200,11 +205,14 @@ class _LineReader(HTMLParser):
         headline = tag in HEADINGS and inherited == "header" and parent.article
         if headline or tag == "main" or tag == "article" and inherited == "form":
             inherited = ""
+        if tag == "h1":
+            self.around_title = inherited
+        declared = "" if outer.tag == "pre" else _furniture(tag, attributes)
         element = _Element(tag, len(self.lines))
         element.block = element if tag in BLOCKS else outer
         element.holder = outer.holder if outer.tag in LISTING or outer.tag in PAGE else outer
         element.article = element if tag in CONTENT else parent.article
-        element.furniture = inherited or ("" if outer.tag == "pre" else _furniture(tag, attributes))
+        element.furniture = inherited or ("" if declared in self.ignored else declared)
         element.linked = tag == "a" or parent.linked
         self.open.append(element)
         self.open_tags[tag] += 1
