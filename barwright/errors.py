@@ -9,6 +9,10 @@ class MissingInputError(JobError):
     """A table or file that the job needs does not exist."""
 
 
+class UnfinishedWriteError(JobError):
+    """A table is being changed, or its writer was stopped, so some of its rows may be missing."""
+
+
 class QualityGateError(JobError):
     """A batch of bars broke the quality rules; ``problems`` lists every finding."""
 

@@ -69,7 +69,7 @@ def _trend_rule(series: DataFrame, windows: Sequence[int], terms: Terms) -> Time
     windows = sorted(set(windows))
     if not windows or windows[0] < 1:
         raise ValueError("give at least one window, each of one row or more")
-    line = Timeline.of(series, lookback=windows[-1] - 1)
+    line = Timeline.of(series, lookback=windows[-1] - 1, costly=True)
     means = {f"_mean_{size}": strict_mean(line, size) for size in windows}
     line = line.add(**means).keep("price", *means)
     variants = [

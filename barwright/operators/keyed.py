@@ -4,9 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from barwright.session import broadcast_rows, group_rows
-from barwright.workspace import pinned
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructType,
+)
+
+from barwright.session import broadcast_bytes, broadcast_rows, group_rows
+from barwright.workspace import measured, pinned
 
 # Only the largest keys are salted; each of the others holds under a ten-thousandth of the rows.
 _MAX_SALTED_KEYS = 10_000
@@ -37,26 +46,56 @@ def top_per_key(
     return rows.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= count)
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All source rows, and the target rows whose unique key the source does not have."""
-    return source.unionByName(target.join(source, list(keys), "left_anti"))
+def upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+) -> DataFrame:
+    """All source rows, and the target rows whose unique key the source does not have.
 
+    ``outline`` has the same keys as a costly source, and spares computing that a second time.
+    """
+    replaced = source if outline is None else outline
+    return source.unionByName(target.join(replaced, list(keys), "left_anti"))
 
-def upsert_groups(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def upsert_groups(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], outline: DataFrame | None = None
+) -> DataFrame:
     """``upsert`` for keys that each name any number of rows, which are replaced together."""
-    return source.unionByName(lookup(target, source.select(*keys).distinct(), keys, "left_anti"))
+    replaced = (source if outline is None else outline).select(*keys).distinct()
+    return source.unionByName(lookup(target, replaced, keys, "left_anti"))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[member.name], member.dataType) for member in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda n, one: n + _bytes_of(one, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType | MapType):
+        content = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(24 if isinstance(kind, DecimalType) else 8)
+    return 8 + F.coalesce(content, F.lit(0))
+
+
+def sized_for_broadcast(table: DataFrame) -> tuple[DataFrame, bool]:
+    """``table`` pinned, and whether it is within the broadcast limits in both rows and bytes."""
+    spark = table.sparkSession
+    width = sum(_bytes_of(table[place], field.dataType) for place, field in enumerate(table.schema))
+    table, size = measured(table, rows=F.count("*"), bytes=F.coalesce(F.sum(width), F.lit(0)))
+    return table, size["rows"] <= broadcast_rows(spark) and size["bytes"] <= broadcast_bytes(spark)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be very frequent, to a narrow table of unique keys.
+    """Join ``rows``, in which a key may be very frequent, to a table of unique keys.
 
-    The table is counted first. A small one is broadcast. Against a large one the frequent keys
+    The table is measured first. A small one is broadcast. Against a large one the frequent keys
     are salted: their rows spread over many tasks, and only their table rows are repeated.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     spark, keys = rows.sparkSession, list(keys)
-    table = pinned(table)
-    if table.count() <= broadcast_rows(spark):
+    table, is_small = sized_for_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), keys, how)
 
     frequent = pinned(

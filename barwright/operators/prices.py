@@ -63,7 +63,7 @@ def regime(price: str, mean: str) -> Column:
 
 
 def _regime_timeline(series: DataFrame, lookahead: int = 0) -> Timeline:
-    line = Timeline.of(series, lookback=TREND_WINDOW, lookahead=lookahead)
+    line = Timeline.of(series, lookback=TREND_WINDOW, lookahead=lookahead, costly=True)
     return (
         line.add(sma_7=strict_mean(line, TREND_WINDOW), last_price=line.lag("price"))
         .add(to_regime=regime("price", "sma_7"))
@@ -79,13 +79,13 @@ def price_features(series: DataFrame) -> DataFrame:
 
 def strict_averages(series: DataFrame, window: int) -> DataFrame:
     """Each row with ``sma``, its strict mean over ``window`` rows."""
-    line = Timeline.of(series, lookback=window - 1)
+    line = Timeline.of(series, lookback=window - 1, costly=True)
     return line.add(sma=strict_mean(line, window)).to_frame()
 
 
 def daily_returns(series: DataFrame) -> DataFrame:
     """Each row's return over the row before it, as a fraction."""
-    line = Timeline.of(series, lookback=1)
+    line = Timeline.of(series, lookback=1, costly=True)
     return line.add(daily_return=F.col("price") / line.lag("price") - 1).to_frame()
 
 

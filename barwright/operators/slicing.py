@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from barwright.session import broadcast_rows, group_rows
-from barwright.workspace import pinned
+from barwright.operators.keyed import sized_for_broadcast
+from barwright.session import group_rows
+from barwright.workspace import measured, pinned
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -28,40 +29,41 @@ _WHOLE_SERIES = -(2**63)
 
 
 def slice_series(
-    rows: DataFrame, keys: Sequence[str], time: str, lookback: int, lookahead: int
+    rows: DataFrame, keys: Sequence[str], time: str, lookback: int, lookahead: int, costly: bool
 ) -> DataFrame | None:
     """Add the columns ``SLICE`` and ``BORROWED``, or return None if no series needs cutting.
 
     Every row appears once in the slice that owns it, which is null for a short series. It also
     appears, marked as borrowed, in each slice that needs it among the ``lookback`` rows before
-    or the ``lookahead`` rows after its own.
+    or the ``lookahead`` rows after its own. Rows that are ``costly`` to compute are pinned before
+    they are cut, which takes several passes.
     """
     spark = rows.sparkSession
     is_timestamp = isinstance(rows.schema[time].dataType, TimestampType)
     moment = F.unix_micros(time) if is_timestamp else F.col(time)
     cell_key = [*keys, _CELL]
 
-    rows = rows.withColumn(_CELL, F.lit(_WHOLE_SERIES))
-    cells = pinned(_measure(rows, cell_key, moment).where(F.col("_rows") > group_rows(spark)))
-    if cells.isEmpty():
-        return None
     divisible_rows = F.when(F.col("_from") < F.col("_to"), F.col("_rows")).otherwise(0)
-    long_rows, largest = cells.agg(F.sum("_rows"), F.max(divisible_rows)).first()
+    sizes = {"all": F.sum("_rows"), "largest": F.coalesce(F.max(divisible_rows), F.lit(0))}
+
+    rows = rows.withColumn(_CELL, F.lit(_WHOLE_SERIES))
+    long_series = _measure(rows, cell_key, moment).where(F.col("_rows") > group_rows(spark))
+    cells, found = measured(long_series, **sizes)
     # A slice can run over its size by one cell, and a cell can be as large as a slice.
-    size = max(group_rows(spark) // 2, long_rows // _MAX_SLICES + 1)
-    if largest <= size:
+    size = max(group_rows(spark) // 2, (found["all"] or 0) // _MAX_SLICES + 1)
+    if found["largest"] <= size:
         return None
 
-    while largest > size:
+    rows = pinned(rows) if costly else rows
+    while found["largest"] > size:
         rows = _divide(rows, cells.where(divisible_rows > size), cell_key, moment, size)
-        cells = pinned(_measure(rows.where(F.col(_CELL) != _WHOLE_SERIES), cell_key, moment))
-        largest = cells.agg(F.max(divisible_rows)).first()[0] or 0
+        divided = rows.where(F.col(_CELL) != _WHOLE_SERIES)
+        cells, found = measured(_measure(divided, cell_key, moment), **sizes)
 
     # No cell is large, so beyond the broadcast limit this is a balanced shuffle join.
-    routes = pinned(_route(cells, keys, size, lookback, lookahead))
-    if routes.count() <= broadcast_rows(spark):
-        routes = F.broadcast(routes)
-    return rows.join(routes, cell_key, "left").drop(_CELL).fillna({BORROWED: False})
+    routes, is_small = sized_for_broadcast(_route(cells, keys, size, lookback, lookahead))
+    routed = rows.join(F.broadcast(routes) if is_small else routes, cell_key, "left")
+    return routed.drop(_CELL).fillna({BORROWED: False})
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

@@ -107,6 +107,7 @@ class Timeline:
     sliced: bool = False
     lookback: float = math.inf
     lookahead: float = math.inf
+    is_pinned: bool = False
 
     @classmethod
     def of(
@@ -117,13 +118,15 @@ class Timeline:
         *,
         lookback: int = 0,
         lookahead: int = 0,
+        costly: bool = False,
     ) -> Self:
         """Measure the series, which runs a small job, and slice the long ones.
 
         ``lookback`` and ``lookahead`` are how many rows all later ``add`` steps reach together.
-        ``time`` is a timestamp or a bigint column.
+        ``time`` is a timestamp or a bigint column. Say that rows are ``costly`` if they come from
+        a shuffle rather than straight from files.
         """
-        slices = slice_series(rows, keys, time, lookback, lookahead)
+        slices = slice_series(rows, keys, time, lookback, lookahead, costly)
         sliced = slices is not None
         return cls(slices if sliced else rows, tuple(keys), time, sliced, lookback, lookahead)
 
@@ -185,7 +188,8 @@ class Timeline:
         """Keep only some costly columns, and compute them once however often ``carry`` follows."""
         if not self.sliced:
             return self.with_rows(self.rows.select(*self.keys, self.time, *names))
-        return self.with_rows(pinned(self.rows.select(*self.groups, self.time, BORROWED, *names)))
+        kept = pinned(self.rows.select(*self.groups, self.time, BORROWED, *names))
+        return replace(self, rows=kept, is_pinned=True)
 
     def with_rows(self, rows: DataFrame) -> Self:
         """The same series with other columns; the grouping columns must have been kept."""
@@ -216,12 +220,14 @@ class Timeline:
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         summaries = [run.summary(F.col(self.time)).alias(name) for name, run in values.items()]
         others = [run.across(F.col(name), slices).alias(rest[name]) for name, run in values.items()]
-        carried = pinned(
+        carried = (
             own.where(F.col(SLICE).isNotNull())
             .groupBy(self.groups)
             .agg(*summaries)
             .select(*self.groups, *others)
         )
+        # Over pinned rows a chain of summaries stays one query, which computes each of them once.
+        carried = carried if self.is_pinned else pinned(carried)
         # One row per slice, and slicing bounds their number. The join leaves the rows in place.
         rows = rows.join(F.broadcast(carried), self.groups, "left").withColumns(
             {name: run.merge(F.col(name), F.col(rest[name])) for name, run in values.items()}

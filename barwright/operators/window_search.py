@@ -80,7 +80,7 @@ def search_windows(
 ) -> DataFrame:
     """Ending balance and trades for every ticker and window that has at least two means."""
     sizes = np.array(sorted(windows), dtype=np.int64)
-    line = Timeline.of(series, lookback=int(sizes[-1]) - 1)
+    line = Timeline.of(series, lookback=int(sizes[-1]) - 1, costly=True)
     legs = (
         line.rows.select(
             *line.groups,

@@ -1,11 +1,14 @@
 """Session defaults, and the session settings that the library itself reads."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.barwright.groupRows"
 BROADCAST_ROWS = "spark.barwright.broadcastRows"
+BROADCAST_BYTES = "spark.barwright.broadcastBytes"
+TABLE_BUCKETS = "spark.barwright.tableBuckets"
 
 # Results depend on none of these; they only make the jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -35,6 +38,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def group_rows(spark: SparkSession) -> int:
     """How many rows of one key a task should take; larger keys are split."""
     return int(spark.conf.get(GROUP_ROWS, "20000"))
@@ -43,3 +62,13 @@ def group_rows(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a narrow lookup table may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes that a lookup table may have and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """How many folders a new table gets that is split by a hash of its accounts or tickers."""
+    return int(spark.conf.get(TABLE_BUCKETS, "8"))

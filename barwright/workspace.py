@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,3 +31,10 @@ def pinned(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a reliable checkpoint, for results that are read repeatedly."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """``pinned``, with some aggregates over all rows that are taken in the same pass."""
+    observation = Observation()
+    watched = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    return pinned(watched), observation.get

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barwright.queries.dataset import NOW, TABLES, path_of
+from barwright.session import changed_settings
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -139,20 +140,7 @@ def trade(trade_id, account, ticker, action, quantity, price, time, pnl=0):
     }
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+settings = changed_settings
 
 
 class Stop(Exception):
@@ -180,6 +168,13 @@ def data_files(folder):
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def spoil(paths):
+    """Fill files with made-up garbage, so that any job that opens one of them fails."""
+    assert paths
+    for path in paths:
+        path.write_bytes(b"not a Parquet file")
+
+
 def table_rows(data_dir, name):
     return pq.read_table(path_of(data_dir, name)).to_pylist()
 

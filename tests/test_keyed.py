@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.operators import keyed
 from barwright.operators.asof import as_of_join
-from barwright.session import BROADCAST_ROWS, GROUP_ROWS
+from barwright.session import BROADCAST_BYTES, BROADCAST_ROWS, GROUP_ROWS
 from tests.support import assert_same_rows, frame, hour, plan_of, records, settings, values
 
 NO_SHORTCUTS = {
@@ -40,6 +40,14 @@ def test_lookup_broadcasts_only_a_small_table_and_otherwise_spreads_the_hot_key(
         assert largest_partition(joined) < 2500
 
 
+@pytest.mark.parametrize("wide", ["repeat('x', 3000)", "array_repeat(struct(key, 'x'), 200)"])
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, wide):
+    table = spark.range(10).toDF("key")
+    with settings(spark, {BROADCAST_BYTES: 20_000}):
+        assert keyed.sized_for_broadcast(table)[1]
+        assert not keyed.sized_for_broadcast(table.withColumn("value", F.expr(wide)))[1]
+
+
 def test_upsert_replaces_whole_rows_and_can_be_repeated(spark):
     target = frame(spark, "key string, value int", [("k1", 1), ("k2", 2)])
     source = frame(spark, "key string, value int", [("k2", None), ("k3", 3)])
