@@ -1,57 +1,95 @@
-"""True exponential averages, whose recursion no built-in window function can express."""
+"""True exponential averages, whose recursion no built-in window function can express.
 
-import math
+The state is the fast average, the slow one and the signal line. A long series is smoothed in
+slices, side by side. The recursion is linear, so one summary of each slice is enough to work out
+the exact state in which the next one opens.
+"""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from barwright.functions.numbers import rounded
 from barwright.operators.indicators import PRICE_PLACES
+from barwright.operators.slicing import SLICE
 from barwright.operators.timeline import Timeline
-from barwright.schemas import doubles, record
+from barwright.schemas import DOUBLE, LONG, TEXT, doubles, record
 
-# A weight that is lost in double precision even if prices have since fallen by a factor of 1e14.
-_NEGLIGIBLE = 1e-30
+Spans = tuple[int, int, int]
 
+_STATE = ArrayType(DOUBLE)
+_SLICE_KEY = record(ticker=TEXT, **{SLICE: LONG})
 
-def _memory(span: int) -> int:
-    """After how many rows an exponential average has forgotten where it started."""
-    return math.ceil(math.log(_NEGLIGIBLE) / math.log((span - 1) / (span + 1)))
 
+def _smooth(opening: float, values: np.ndarray, span: int) -> np.ndarray:
+    return pd.Series(np.append(opening, values)).ewm(span=span, adjust=False).mean().to_numpy()[1:]
 
-def _smooth(values: np.ndarray, span: int) -> np.ndarray:
-    return pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
+
+def _states(spans: Spans, closes: np.ndarray, opening: list[float] | None) -> list[np.ndarray]:
+    """The state after each close. Without an opening state the series starts here."""
+    fast, slow, signal = opening or (closes[0], closes[0], 0.0)
+    fast, slow = _smooth(fast, closes, spans[0]), _smooth(slow, closes, spans[1])
+    return [fast, slow, _smooth(signal, fast - slow, spans[2])]
+
+
+def _summarize(spans: Spans, stretch: pa.Table) -> pa.Table:
+    """How a slice would open and end if its series started with it."""
+    closes = stretch.sort_by("timestamp")["close"].to_numpy()
+    ending = [values[-1] for values in _states(spans, closes, None)]
+    summary = {"rows": [len(closes)], "assumed": [[closes[0], closes[0], 0.0]], "ending": [ending]}
+    return pa.table({name: stretch[name][:1] for name in _SLICE_KEY.names} | summary)
+
+
+def _chain(spans: Spans, summaries: pa.Table) -> pa.Table:
+    """Each slice's true opening state. An error in the assumed one fades by a matrix each bar."""
+    fast, slow, signal = ((span - 1) / (span + 1) for span in spans)
+    fading = np.diag([fast, slow, signal])
+    fading[2, :2] = (1 - signal) * fast, (signal - 1) * slow
+    summaries, openings = summaries.sort_by(SLICE), [None]
+    for part in summaries.to_pylist():
+        error = np.subtract(openings[-1] or part["assumed"], part["assumed"])
+        left = np.linalg.matrix_power(fading, part["rows"]) @ error
+        openings.append((left + part["ending"]).tolist())
+    column = pa.array(openings[:-1], pa.list_(pa.float64()))
+    return summaries.select(_SLICE_KEY.names).append_column("opening", column)
+
+
+def _with_openings(line: Timeline, spans: Spans) -> DataFrame:
+    if not line.sliced:
+        return line.rows.withColumn("opening", F.lit(None).cast(_STATE))
+    summary = record(_SLICE_KEY, rows=LONG, assumed=_STATE, ending=_STATE)
+    openings = (
+        line.rows.where(F.col(SLICE).isNotNull())
+        .groupBy(line.groups)
+        .applyInArrow(lambda stretch: _summarize(spans, stretch), summary)
+        .groupBy("ticker")
+        .applyInArrow(lambda parts: _chain(spans, parts), record(_SLICE_KEY, opening=_STATE))
+    )
+    # One row per slice, and slicing bounds their number.
+    return line.rows.join(F.broadcast(openings), line.groups, "left")
 
 
 def exponential_macd(
     bars: DataFrame, fast: int = 12, slow: int = 26, smoothing: int = 9
 ) -> DataFrame:
-    """Recursive averages of the close from each ticker's first bar on, and their MACD.
-
-    A slice of a long series warms up on enough borrowed bars that its starting point no longer
-    shows in a double, so all slices run side by side.
-    """
+    """Recursive averages of the close from each ticker's first bar on, and their MACD."""
     if not 1 < fast < slow or smoothing < 2:
         raise ValueError("spans must be at least 2, and fast must be below slow")
+    spans = fast, slow, smoothing
     # Times cross into Python as integers, which no time zone can touch.
     closes = bars.select("ticker", F.unix_micros("timestamp").alias("timestamp"), "close")
-    line = Timeline.of(closes, lookback=_memory(slow) + _memory(smoothing))
+    line = Timeline.of(closes)
+    schema = record(record(ticker=TEXT, timestamp=LONG), doubles("fast", "slow", "signal"))
 
     def smooth_stretch(stretch: pa.Table) -> pa.Table:
         stretch = stretch.sort_by("timestamp")
-        close = stretch["close"].to_numpy()
-        quick, steady = _smooth(close, fast), _smooth(close, slow)
-        return (
-            stretch.append_column("fast", [quick])
-            .append_column("slow", [steady])
-            .append_column("signal", [_smooth(quick - steady, smoothing)])
-        )
-
-    schema = record(line.rows.schema, doubles("fast", "slow", "signal"))
-    smoothed = line.with_rows(line.rows.groupBy(line.groups).applyInArrow(smooth_stretch, schema))
+        states = _states(spans, stretch["close"].to_numpy(), stretch["opening"][0].as_py())
+        return pa.table([stretch["ticker"], stretch["timestamp"], *states], schema.names)
+
+    smoothed = _with_openings(line, spans).groupBy(line.groups).applyInArrow(smooth_stretch, schema)
     gap = F.col("fast") - F.col("slow")
     outputs = {
         f"ema_{fast}": F.col("fast"),
@@ -60,7 +98,7 @@ def exponential_macd(
         "macd_signal": F.col("signal"),
         "macd_hist": gap - F.col("signal"),
     }
-    return smoothed.to_frame().select(
+    return smoothed.select(
         "ticker",
         F.timestamp_micros("timestamp").alias("timestamp"),
         *(rounded(value, PRICE_PLACES).alias(name) for name, value in outputs.items()),

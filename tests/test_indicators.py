@@ -100,8 +100,9 @@ def test_exponential_averages_follow_their_recursion(spark, request, dataset):
     assert_same_rows(queries.recursive_ema_macd(spark, data_dir), expected, ROUNDED)
 
 
-def test_slices_of_an_exponential_average_forget_even_a_crash(spark):
-    bars = bars_of("A", [1e9] * 100 + random_walk(3000, 6))
+@pytest.mark.parametrize("start", [[1e9] * 100, [1e60]])
+def test_slices_of_an_exponential_average_remember_even_an_extreme_start(spark, start):
+    bars = bars_of("A", start + random_walk(3000, 6))
     with settings(spark, {GROUP_ROWS: 300, "spark.sql.session.timeZone": "Europe/Berlin"}):
         result = exponential_macd(frame(spark, STORED_BARS, bars)).where("ema_26 < 1e5")
         expected = [row for row in recursive_macd(bars) if row["ema_26"] < 1e5]
