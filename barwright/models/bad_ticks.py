@@ -2,9 +2,13 @@
 
 Each bar is described by a few measures of shape. A ticker's norm for each is its median and the
 distance from there to its 90th percentile: bad ticks cannot distort these, and both come from
-sketches that are merged before the shuffle.
+sketches that are merged before the shuffle. The fewer bars a ticker has, the more its norm leans
+on that of the whole market, so even a new ticker is checked.
 """
 
+import math
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,17 +25,22 @@ MEASURES = {
     "wide_wick": (12.0, 1e-3),
     "volume_spike": (5.0, 0.25),
 }
-MIN_BARS = 20
+# A norm from this many bars counts as much as the wider norm that it is blended with.
+PRIOR_BARS = 20
+# The norm of a market without history: a median of 0, and this many times the least spread.
+PRIOR_SPREADS = 3.0
 
 
 def _spike(before: str, price: str, after: str) -> Column:
     """How far a price jumped only to come straight back; a jump that lasts is news, not an error.
 
-    The newest price cannot be confirmed yet, and is measured by its jump alone.
+    The newest price cannot be confirmed yet. It is measured against the nearer of the last two
+    closes, so that coming back from a bad tick is no second one.
     """
     arrival, departure = F.log(price) - F.log(before), F.log(after) - F.log(price)
+    from_earlier = F.log(price) - F.log("_earlier_close")
     return (
-        F.when(departure.isNull(), F.abs(arrival))
+        F.when(departure.isNull(), F.least(F.abs(arrival), F.abs(from_earlier)))
         .when(arrival * departure < 0, F.least(F.abs(arrival), F.abs(departure)))
         .otherwise(0.0)
     )
@@ -39,6 +48,7 @@ def _spike(before: str, price: str, after: str) -> Column:
 
 def _shapes(bars: DataFrame) -> DataFrame:
     line = signal_timeline(bars, lookahead=1)
+    line = line.add(_earlier_close=line.lag("close", 2))
     top, bottom = F.greatest("open", "close"), F.least("open", "close")
     lower_wick = F.log(bottom / F.greatest("low", bottom * 1e-6))
     return (
@@ -55,11 +65,43 @@ def _shapes(bars: DataFrame) -> DataFrame:
     )
 
 
+def _blend(count: Column, own: Column, wider: Column) -> Column:
+    weight = count / (count + PRIOR_BARS)
+    return F.coalesce(weight * own + (1 - weight) * wider, wider)
+
+
 def _norms(shapes: DataFrame) -> DataFrame:
-    def norm(name: str) -> Column:
-        return F.when(F.count(name) >= MIN_BARS, F.percentile_approx(name, [0.5, 0.9], 1000))
+    """Each ticker's ``median`` and ``spread`` of each measure, in a struct ``_<measure>``.
+
+    Spreads blend on a log scale, where one bad tick among few bars cannot dominate.
+    """
+
+    def own_norm(name: str, least_spread: float) -> Column:
+        quantiles = F.percentile_approx(name, [0.5, 0.9], 1000)
+        log_spread = F.log(F.greatest(quantiles[1] - quantiles[0], F.lit(least_spread)))
+        parts = {"count": F.count(name), "median": quantiles[0], "log_spread": log_spread}
+        return F.struct(*(value.alias(part) for part, value in parts.items())).alias(name)
+
+    def market_norm(name: str, least_spread: float) -> Column:
+        count, priors = F.col(name)["count"], (0.0, math.log(PRIOR_SPREADS * least_spread))
+        means = (
+            F.try_divide(F.sum(count * F.col(name)[part]), F.sum(count))
+            for part in ("median", "log_spread")
+        )
+        return F.array(*(_blend(F.sum(count), m, F.lit(p)) for m, p in zip(means, priors)))
+
+    def blended(name: str, market_median: float, market_log_spread: float) -> Column:
+        count, median, log_spread = (F.col(name)[p] for p in ("count", "median", "log_spread"))
+        # Tickers trade at volumes of any magnitude, so the market's median says nothing of one.
+        if name != "volume_spike":
+            median = _blend(count, median, F.lit(market_median))
+        spread = F.exp(_blend(count, log_spread, F.lit(market_log_spread)))
+        return F.struct(median.alias("median"), spread.alias("spread")).alias(f"_{name}")
 
-    return shapes.groupBy("ticker").agg(*(norm(name).alias(f"_{name}") for name in MEASURES))
+    floors = [(name, least_spread) for name, (_, least_spread) in MEASURES.items()]
+    own = pinned(shapes.groupBy("ticker").agg(*starmap(own_norm, floors)))
+    market = own.agg(*starmap(market_norm, floors)).first()
+    return own.select("ticker", *(blended(name, *norm) for name, norm in zip(MEASURES, market)))
 
 
 def detect_bad_ticks(bars: DataFrame) -> DataFrame:
@@ -70,10 +112,9 @@ def detect_bad_ticks(bars: DataFrame) -> DataFrame:
     """
     shapes = pinned(_shapes(bars))
     scores = {"outside_range": F.col("outside_range").cast("double")}
-    for name, (limit, least_spread) in MEASURES.items():
-        median, high = F.col(f"_{name}")[0], F.col(f"_{name}")[1]
-        spread = F.greatest(high - median, F.lit(least_spread))
-        scores[name] = (F.col(name) - median) / spread / limit
+    for name, (limit, _) in MEASURES.items():
+        norm = F.col(f"_{name}")
+        scores[name] = (F.col(name) - norm["median"]) / norm["spread"] / limit
     reasons = F.concat_ws(",", *(F.when(score >= 1, name) for name, score in scores.items()))
     return (
         lookup(shapes, _norms(shapes), ["ticker"])

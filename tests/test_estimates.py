@@ -202,9 +202,19 @@ def test_planted_bad_ticks_are_found_and_sound_bars_are_not(spark, any_session):
         ("CALM", hour(150), "volume_spike"),
         ("CALM", hour(200), "outside_range"),
         ("CALM", hour(250), "open_spike"),
+        ("NEW", hour(1), "close_spike"),
     ]
 
 
+@pytest.mark.parametrize("length", [5, 9, 19, 20])
+def test_a_spike_is_found_however_short_its_series_and_its_market(spark, length):
+    bars = bars_of("A", random_walk(length, 1))
+    # An error made up for the test.
+    bars[2] |= {"close": bars[2]["close"] * 100, "high": bars[2]["close"] * 100}
+    flagged = bad_ticks.detect_bad_ticks(frame(spark, STORED_BARS, bars))
+    assert values(flagged, "timestamp", "reasons") == [(hour(2), "close_spike")]
+
+
 def test_bad_ticks_are_rare_and_include_every_close_above_its_high(spark, sample_dir):
     bars = table_rows(sample_dir, "stored_bars")
     flagged = set(values(models.detect_bad_ticks(spark, sample_dir), "ticker", "timestamp"))
