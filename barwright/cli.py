@@ -22,15 +22,17 @@ from barwright.plans import (
     portfolios,
     prices,
     reports,
+    restatement,
     silver,
     trader,
     watchdog,
 )
 from barwright.session import build_session
+from barwright.sources.loose_files import watch_files
 from barwright.streaming.accounts import account_totals_stream, trader_stream
 from barwright.streaming.alarms import alarm_stream
 from barwright.streaming.bars import gold_stream, silver_stream
-from barwright.streaming.prices import regime_flip_stream, vendor_stream, watch_vendor_files
+from barwright.streaming.prices import regime_flip_stream, vendor_file_stream
 from barwright.streaming.quotes import quote_bar_stream, quote_regime_stream
 from barwright.streaming.runner import start, watch
 
@@ -43,8 +45,12 @@ JOBS = {
     "refresh-gold": gold.refresh_gold,
     "backfill-gold": gold.backfill_gold,
     "publish-signals": gold.publish_signals,
+    "republish-snapshot": gold.republish_snapshot,
+    "restate-history": restatement.restate_history,
+    "finish-write": maintenance.finish_write,
     "compact": maintenance.compact_bars,
     "expire": maintenance.expire_bars,
+    "ingest-vendor-files": prices.ingest_vendor_files,
     "load-vendor-files": prices.load_vendor_files,
     "price-features": prices.build_price_features,
     "quote-averages": prices.build_quote_averages,
@@ -59,6 +65,11 @@ JOBS = {
     "export-portfolios": exports.export_portfolios,
     "export-trades": exports.export_trades,
     "bar-history": reports.bar_history,
+    "load-history": reports.load_history,
+    "indicator-zones": reports.indicator_zones,
+    "audit-tables": reports.audit_tables,
+    "past-signals": reports.past_signals,
+    "bad-ticks": reports.bad_ticks,
     "summarize-tickers": reports.summarize_tickers,
     "count-signals": reports.count_signals,
     "screen-signals": reports.screen_signals,
@@ -68,6 +79,7 @@ JOBS = {
     "quote-regimes": reports.quote_regimes,
     "sweep-windows": reports.sweep_windows,
     "summarize-portfolios": reports.summarize_portfolios,
+    "portfolio-risk": reports.portfolio_risk,
     "trade-history": reports.trade_history,
 }
 
@@ -75,7 +87,7 @@ JOBS = {
 STREAMS = {
     "stream-silver": (silver_stream, partial(watch, schema=schemas.RAW_BARS)),
     "stream-gold": (gold_stream, partial(watch, schema=schemas.STORED_BARS)),
-    "stream-vendor-files": (vendor_stream, watch_vendor_files),
+    "stream-vendor-files": (vendor_file_stream, watch_files),
     "stream-regime-flips": (regime_flip_stream, partial(watch, schema=schemas.DAILY_PRICES)),
     "stream-quote-bars": (quote_bar_stream, partial(watch, schema=schemas.LIVE_QUOTES)),
     "stream-quote-regimes": (quote_regime_stream, partial(watch, schema=schemas.LIVE_QUOTES)),
@@ -90,6 +102,7 @@ _OPTION_STYLES = {
     str | None: {},
     Tickers: {"metavar": "A,B,C"},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
@@ -163,6 +176,28 @@ def _present(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
+def _report(result: object, output: str | None) -> None:
+    """Write a result's main rows to ``output`` or show them, and show the rest of it."""
+    match result:
+        case DataFrame():
+            _present(result, output)
+        case trader.TradingRun(skipped_signals=None):
+            _present(result.signals, output)
+        case trader.TradingRun():
+            _present(result.skipped_signals, output)
+        case silver.HistoryVerdict():
+            _present(result.tickers, output)
+        case reports.TableAudit():
+            _present(result.tickers, output)
+            result.loads.show(truncate=False)
+            result.zones.show(truncate=False)
+        case reports.BarHistory():
+            print(f"{result.total_rows} bars")
+            if output:
+                _present(result.rows, output)
+            result.rows.show(len(result.preview), truncate=False)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command line. The exit status is 1 if a job refused all or part of its input."""
     options = vars(build_parser().parse_args(arguments))
@@ -174,11 +209,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except JobError as failure:
         print(f"{command}: {failure}", file=sys.stderr)
         return 1
-    if options.get("dry_run"):
-        _present(result.signals, output)
-    elif isinstance(result, silver.HistoryVerdict):
-        _present(result.tickers, output)
-    elif isinstance(result, DataFrame):
-        _present(result, output)
+    _report(result, output)
     is_gated = isinstance(result, hourly.HourlyRun | silver.HistoryVerdict)
     return 1 if is_gated and result.problems else 0

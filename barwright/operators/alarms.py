@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ INGESTION_RULES = (
     AlarmRule("rate_limit", "contains(message, '[RATE_LIMIT]')", 3),
     AlarmRule("errors", "log_level = 'ERROR'", 1),
 )
-PERIOD = "5 minutes"
+PERIOD = timedelta(minutes=5)
 
 
 def rule_hits(lines: DataFrame, rules: Sequence[AlarmRule] = INGESTION_RULES) -> DataFrame:
@@ -36,14 +37,15 @@ def rule_hits(lines: DataFrame, rules: Sequence[AlarmRule] = INGESTION_RULES) ->
     return hits.where(F.col("rule").isNotNull())
 
 
-def alarm_periods(hits: DataFrame, period: str = PERIOD) -> DataFrame:
+def alarm_periods(hits: DataFrame, period: timedelta = PERIOD) -> DataFrame:
     """The periods in which a function reached a rule's threshold. Works on a stream too.
 
     A line that was delivered twice counts once.
     """
+    length = f"{period.total_seconds():.0f} seconds"
     return (
         hits.distinct()
-        .groupBy("function_name", "rule", "threshold", F.window("timestamp", period))
+        .groupBy("function_name", "rule", "threshold", F.window("timestamp", length))
         .agg(F.count("*").alias("hits"))
         .where(F.col("hits") >= F.col("threshold"))
         .selectExpr(

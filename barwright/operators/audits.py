@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barwright.functions.numbers import percent_change, rounded
 from barwright.functions.times import instant, micros, utc_date
 from barwright.operators.bars import LOAD_LOOKBACK, delivery_delay
+from barwright.operators.keyed import lookup, number_rows
 from barwright.operators.timeline import Timeline
 from barwright.schemas import BAR_KEY, OHLCV
 
@@ -118,6 +119,31 @@ def load_history(bars: DataFrame, loads: int = 5) -> DataFrame:
     )
 
 
+def feature_lag(bars: DataFrame, features: DataFrame) -> DataFrame:
+    """Per ticker of ``bars``: its last load, and the bars whose feature row is missing or stale.
+
+    ``load_rank`` is that load's place among all loads of the table, from the newest.
+    """
+    age = (-F.unix_micros("silver_loaded_at")).alias("_age")
+    loads = bars.select(F.col("silver_loaded_at").alias("last_loaded_at"), age).distinct()
+    ranks = number_rows(loads, ["_age"], "load_rank").drop("_age")
+    is_missing, is_stale = F.isnull("_used"), F.col("_used") != F.struct(*OHLCV)
+    lags = (
+        bars.join(features.select(*BAR_KEY, F.struct(*OHLCV).alias("_used")), list(BAR_KEY), "left")
+        .groupBy("ticker")
+        .agg(
+            F.max("silver_loaded_at").alias("last_loaded_at"),
+            F.count("*").alias("clean_rows"),
+            F.count_if(is_missing).alias("missing_rows"),
+            F.count_if(is_stale).alias("stale_rows"),
+            F.min(F.when(is_missing | is_stale, F.col("timestamp"))).alias("rebuild_from"),
+        )
+    )
+    return lookup(lags, ranks, ["last_loaded_at"]).select(
+        *lags.columns[:2], F.col("load_rank").cast("int"), *lags.columns[2:]
+    )
+
+
 def approx_coverage(raw: DataFrame) -> DataFrame:
     """Estimated distinct tickers and bars per date, and for all dates in a row with a null date.
 

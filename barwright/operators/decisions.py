@@ -24,6 +24,8 @@ ALREADY_HOLDING = "already_holding"
 INSUFFICIENT_CASH = "insufficient_cash"
 NO_POSITION = "no_position_to_sell"
 SKIP_REASONS = (INVALID, IS_HOLD, ALREADY_HOLDING, INSUFFICIENT_CASH, NO_POSITION)
+# A book also skips a trade whose figures its log cannot hold, and a run overtaken by a newer one.
+UNSTORABLE, SUPERSEDED = "amount_out_of_range", "superseded"
 
 HOLDING_KEY = ("session_id", "ticker")
 
@@ -67,14 +69,13 @@ def latest_runs(feed: DataFrame) -> DataFrame:
     return lookup(feed, newest, ["session_id", "run_at"], "left_semi")
 
 
-def tally(signals: DataFrame) -> DataFrame:
+def tally(signals: DataFrame, *carried: str) -> DataFrame:
     """Per account, ticker and run: the prices to ``buy_at`` and ``sell_at``, and signal counts.
 
-    A run's signals that can never trade are counted together, under a null ticker.
+    ``carried`` names further columns that are equal within each of these groups.
     """
     is_buy, is_sell = (is_valid() & (F.col("label") == label) for label in (BUY, SELL))
-    ticker = F.when(is_buy | is_sell, F.col("ticker"))
-    return signals.groupBy("session_id", ticker.alias("ticker"), "run_at").agg(
+    return signals.groupBy(*HOLDING_KEY, "run_at", *carried).agg(
         F.min(F.when(is_buy, F.col("close"))).alias("buy_at"),
         F.min(F.when(is_sell, F.col("close"))).alias("sell_at"),
         F.count_if(is_buy).alias("buys"),
@@ -84,11 +85,6 @@ def tally(signals: DataFrame) -> DataFrame:
     )
 
 
-def orders(tallies: DataFrame) -> DataFrame:
-    """The tallies that ask for a trade."""
-    return tallies.where(F.col("ticker").isNotNull())
-
-
 def decision(label: Column, is_held: Column) -> Column:
     """What a long-only account does with a label, given whether it holds the ticker."""
     return (
@@ -103,7 +99,8 @@ def _turning_points(signals: DataFrame) -> Timeline:
 
     An order leaves the account long exactly when it has no SELL, so one row of lookback is enough.
     """
-    line = Timeline.of(orders(tally(signals)), HOLDING_KEY, "run_at", lookback=1)
+    orders = tally(signals.where(is_valid() & F.col("label").isin(BUY, SELL)))
+    line = Timeline.of(orders, HOLDING_KEY, "run_at", lookback=1, costly=True)
     buy, sell, was_long = F.col("buy_at"), F.col("sell_at"), F.col("_was_long")
     return (
         line.add(_was_long=F.coalesce(line.lag(sell.isNull()), F.lit(False)))

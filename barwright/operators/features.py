@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.functions.times import date_parts, instant
@@ -10,7 +10,7 @@ from barwright.operators import indicators
 from barwright.operators.keyed import top_per_key, upsert
 from barwright.operators.signals import SIGNAL_LOOKBACK, with_signals
 from barwright.operators.timeline import Timeline
-from barwright.schemas import BAR_KEY, GOLD_FEATURES, OHLCV, SNAPSHOT, VOTES
+from barwright.schemas import BAR_KEY, BAR_SUMS, GOLD_FEATURES, OHLCV, SNAPSHOT, VOTES
 from barwright.workspace import pinned
 
 FEATURE_LOOKBACK = max(SIGNAL_LOOKBACK, max(indicators.TREND_AVERAGES.values()) - 1)
@@ -36,26 +36,43 @@ def all_features(bars: DataFrame, loaded_at: datetime) -> DataFrame:
     return _to_gold(indicators.vwap(_framed_features(bars)), loaded_at)
 
 
-def features_since(bars: DataFrame, since: datetime, loaded_at: datetime) -> DataFrame:
-    """The rows of ``all_features`` from ``since`` on, without shuffling the history before it.
+def bar_sums(bars: DataFrame, *groups: Column) -> DataFrame:
+    """The ``BAR_SUMS`` of each ticker, or of each of its further ``groups``."""
+    return bars.groupBy("ticker", *groups).agg(*(F.sum(v).alias(n) for n, v in _own_sums().items()))
+
+
+def _own_sums() -> dict[str, Column]:
+    return dict(zip(BAR_SUMS.names, (F.col("close") * F.col("volume"), F.col("volume"), F.lit(1))))
+
+
+def recent_bars(bars: DataFrame, since: datetime, sums: DataFrame | None = None) -> DataFrame:
+    """The bars from ``since`` on, and all that their features need of the history before.
 
-    Older bars matter only through the last few, which fill the frames, and through the two sums
-    behind the VWAP. Both are reduced where the bars are read.
+    Older bars matter only through the last few, which fill the frames, and through each ticker's
+    ``sums``, which ride on the newest of those. Both are reduced where the bars are read. If the
+    sums are given, ``bars`` need not hold the rest of the history.
     """
     bars = bars.select(*BAR_KEY, *OHLCV, "silver_loaded_at")
     is_fresh = F.col("timestamp") >= instant(since)
-    turnover = F.col("close") * F.col("volume")
     history = bars.where(~is_fresh)
-    sums = history.groupBy("ticker").agg(
-        F.sum(turnover).alias("_turnover"), F.sum("volume").alias("_volume")
+    on_newest = {name: F.when(F.col("_age") == 1, F.col(name)) for name in BAR_SUMS.names}
+    warm_up = (
+        _newest(history, FEATURE_LOOKBACK)
+        .join(bar_sums(history) if sums is None else sums, "ticker")
+        .withColumns(on_newest)
     )
-    on_newest = {name: F.when(F.col("_age") == 1, F.col(name)) for name in ("_turnover", "_volume")}
-    warm_up = _newest(history, FEATURE_LOOKBACK).join(sums, "ticker").withColumns(on_newest)
-    fresh = bars.where(is_fresh).withColumns({"_turnover": turnover, "_volume": F.col("volume")})
+    return bars.where(is_fresh).withColumns(_own_sums()).unionByName(warm_up.drop("_age"))
 
-    line = _framed_features(fresh.unionByName(pinned(warm_up.drop("_age"))))
-    line = indicators.vwap(line, F.col("_turnover"), F.col("_volume"))
-    return _to_gold(line.where(is_fresh), loaded_at)
+
+def recent_features(recent: DataFrame, since: datetime, loaded_at: datetime) -> DataFrame:
+    """The features from ``since`` on, from pinned ``recent_bars``."""
+    line = indicators.vwap(_framed_features(recent), F.col("turnover_sum"), F.col("volume_sum"))
+    return _to_gold(line.where(F.col("timestamp") >= instant(since)), loaded_at)
+
+
+def features_since(bars: DataFrame, since: datetime, loaded_at: datetime) -> DataFrame:
+    """The rows of ``all_features`` from ``since`` on, without shuffling the history before it."""
+    return recent_features(pinned(recent_bars(bars, since)), since, loaded_at)
 
 
 def current_indicators(bars: DataFrame) -> DataFrame:
@@ -69,9 +86,9 @@ def snapshot_of_bars(bars: DataFrame) -> DataFrame:
     return current_indicators(bars).select(SNAPSHOT.names)
 
 
-def snapshot_of_features(features: DataFrame) -> DataFrame:
-    """Each ticker's current signal, from stored feature rows."""
-    return _newest(features, 1).select(SNAPSHOT.names)
+def newest_features(features: DataFrame) -> DataFrame:
+    """Each ticker's newest row among stored feature rows."""
+    return _newest(features, 1).drop("_age")
 
 
 def restatements(stored: DataFrame, batch: DataFrame, since: datetime) -> DataFrame:

@@ -1,119 +1,115 @@
-"""Fill orders against each account's single cash balance.
+"""The cash recurrence: the one part of trading that must be taken in sequence.
 
-Every purchase spends a share of what all earlier trades left, rounded to cents, so this step has
-no closed form and one account's orders must be taken in sequence. The sequence is kept as short
-as it can be: it sees at most one order per ticker and run, however many signals there were. Spark
-sorts the orders and streams them through in batches; only open positions are held in memory.
-
-Amounts cross the boundary as decimal text, so no digit is lost between runs.
+Every purchase spends a share of what all earlier trades left, rounded to cents, so there is no
+closed form. Only the orders that can move cash get here, at most a purchase and a sale for each
+ticker and run, each with the position that it starts from. Spark sorts them and streams them
+through in batches. Amounts cross the boundary as decimal text, so no digit is lost between runs.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from decimal import MAX_PREC, ROUND_HALF_UP, Decimal, localcontext
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from barwright.operators.decisions import INSUFFICIENT_CASH, USUAL_POLICY, Policy
+from barwright.operators.decisions import (
+    HOLDING_KEY,
+    INSUFFICIENT_CASH,
+    UNSTORABLE,
+    USUAL_POLICY,
+    Policy,
+)
 from barwright.operators.signals import BUY, SELL
-from barwright.schemas import DOUBLE, LONG, TEXT, record
-
-_CASH, _POSITION, _ORDER = range(3)
-_CENT = Decimal("0.01")
-_LOT = Decimal("1e-8")
-
-_TRADE = record(ticker=TEXT, price=DOUBLE, seq=LONG, quantity=TEXT, pnl=TEXT, cash_after=TEXT)
-_NO_TRADE = (None,) * len(_TRADE)
-_FILLS = record(record(session_id=TEXT, run_at=LONG, outcome=TEXT, signals=LONG), _TRADE)
-
-
-class _Account:
-    """Cash and open positions. Each trade returns the tail of a fill row, from ``seq`` on."""
+from barwright.schemas import DOUBLE, LONG, MONEY, TEXT, record
 
-    def __init__(self, policy: Policy):
-        self.policy, self.cash, self.seq = policy, policy.starting_cash, 0
-        self.positions: dict[str, tuple[Decimal, Decimal]] = {}
+_CENT, _LOT = Decimal("0.01"), Decimal("1e-8")
+# The narrowest column of the log holds amounts below this.
+_STORABLE = Decimal(10) ** (MONEY.precision - MONEY.scale) - 1
 
-    def can_buy(self) -> bool:
-        return self.cash * self.policy.stake >= self.policy.min_spend
+_ORDER = record(session_id=TEXT, run_at=LONG, ticker=TEXT, action=TEXT, price=DOUBLE, signals=LONG)
+_RESULT = record(outcome=TEXT, seq=TEXT, quantity=TEXT, notional=TEXT, pnl=TEXT, cash_after=TEXT)
 
-    def buy(self, ticker: str, price: Decimal) -> tuple:
-        spend, lot_price = self.cash * self.policy.stake, price * _LOT
-        # Whole lots, rounded half up; unlike a division, this never loses a digit.
-        quantity = (2 * spend + lot_price) // (2 * lot_price) * _LOT
-        self.positions[ticker] = quantity, price
-        self.cash = (self.cash - spend).quantize(_CENT, ROUND_HALF_UP)
-        return self._trade(quantity, Decimal(0))
 
-    def sell(self, ticker: str, price: Decimal) -> tuple:
-        quantity, entry_price = self.positions.pop(ticker)
-        self.cash += quantity * price
-        return self._trade(quantity, quantity * (price - entry_price))
+def live_orders(requests: DataFrame) -> DataFrame:
+    """The purchases and sales among ``requests`` that can take effect, one row for each.
 
-    def _trade(self, quantity: Decimal, pnl: Decimal) -> tuple:
-        self.seq += 1
-        return self.seq, str(quantity), str(pnl), str(self.cash)
-
-
-def _fill_batches(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    schema = to_arrow_schema(_FILLS)
-    owner = account = None
-    for batch in batches:
-        fills, refused = [], Counter()
-        steps = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-        with localcontext(prec=MAX_PREC):
-            for session, kind, run, ticker, count, buy_at, sell_at, amount, entry_price in steps:
-                if session != owner:
-                    owner, account = session, _Account(policy)
-                if kind == _CASH:
-                    account.cash, account.seq = Decimal(amount), count
-                elif kind == _POSITION:
-                    account.positions[ticker] = Decimal(amount), Decimal(entry_price)
-                # A missing price arrives as NaN, which is not above zero.
-                if buy_at > 0 and ticker not in account.positions:
-                    if account.can_buy():
-                        result = account.buy(ticker, Decimal(repr(buy_at)))
-                        fills.append((session, run, BUY, 1, ticker, buy_at, *result))
-                    else:
-                        refused[session, run] += count
-                if sell_at > 0 and ticker in account.positions:
-                    result = account.sell(ticker, Decimal(repr(sell_at)))
-                    fills.append((session, run, SELL, 1, ticker, sell_at, *result))
-        fills += [(*key, INSUFFICIENT_CASH, count, *_NO_TRADE) for key, count in refused.items()]
-        if fills:
-            yield pa.record_batch([list(column) for column in zip(*fills)], schema=schema)
+    A ticker held from the start cannot be bought before its first sale, and one that is not held
+    cannot be sold before its first purchase.
+    """
+    holding, run, is_held = Window.partitionBy(*HOLDING_KEY), F.col("run_at"), F.isnotnull("qty")
+    first_buy = F.min(F.when(F.col("buys") > 0, run)).over(holding)
+    first_sell = F.min(F.when(F.col("sells") > 0, run)).over(holding)
+    sides = [
+        F.when(
+            possible & (F.col(count) > 0),
+            F.struct(
+                F.lit(action).alias("action"),
+                F.col(price).alias("price"),
+                F.col(count).alias("signals"),
+            ),
+        )
+        for action, price, count, possible in (
+            (BUY, "buy_at", "buys", ~is_held | (run > F.col("_first_sell"))),
+            (SELL, "sell_at", "sells", is_held | (run >= F.col("_first_buy"))),
+        )
+    ]
+    opening = "exact_cash", "last_seq", F.col("qty").cast(TEXT), "exact_cost"
+    return (
+        requests.where("buys + sells > 0")
+        .withColumns({"_first_buy": first_buy, "_first_sell": first_sell})
+        .select(*HOLDING_KEY, "run_at", *opening, F.inline(F.array(*sides)))
+        .where(F.col("action").isNotNull())
+    )
 
 
-def fill_orders(orders: DataFrame, accounts: DataFrame, policy: Policy = USUAL_POLICY) -> DataFrame:
-    """Take runs and tickers in order: a row per trade, and rows that count refusals for cash.
+def fill_orders(requests: DataFrame, policy: Policy = USUAL_POLICY) -> DataFrame:
+    """Take each account's runs and tickers in order: a row for each trade and each refusal.
 
-    ``outcome`` is the action or the refusal, and ``signals`` the number of signals it answers.
-    A trade's ``seq`` goes on from the account's ``last_seq``. Unknown accounts start afresh.
+    ``outcome`` is the action, or the reason for which all ``signals`` behind the order are refused:
+    too little cash, or a figure too large for the log. A trade's ``seq`` goes on from the
+    account's ``last_seq``.
     """
-    cash = accounts.selectExpr(
-        "session_id", f"{_CASH} AS kind", "last_seq AS count", "exact_cash AS amount"
-    )
-    positions = accounts.select("session_id", F.inline("positions")).selectExpr(
-        "session_id", f"{_POSITION} AS kind", "ticker", "string(qty) AS amount", "exact_cost"
-    )
-    requests = orders.selectExpr(
-        "session_id",
-        f"{_ORDER} AS kind",
-        "unix_micros(run_at) AS run",
-        "ticker",
-        "buys AS count",
-        "buy_at",
-        "sell_at",
-    )
     return (
-        requests.unionByName(cash, allowMissingColumns=True)
-        .unionByName(positions, allowMissingColumns=True)
-        .fillna(0, ["run", "count"])
+        live_orders(requests)
+        .withColumn("run_at", F.unix_micros("run_at"))
         .repartition("session_id")
-        .sortWithinPartitions("session_id", "kind", "run", "ticker")
-        .mapInArrow(lambda batches: _fill_batches(batches, policy), _FILLS)
-        .withColumn("run_at", F.timestamp_micros("run_at"))
+        .sortWithinPartitions("session_id", "run_at", "ticker", "action")
+        .mapInArrow(lambda batches: _follow_cash(batches, policy), record(_ORDER, _RESULT))
+        .withColumns({"run_at": F.timestamp_micros("run_at"), "seq": F.col("seq").cast(LONG)})
     )
+
+
+def _follow_cash(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
+    inputs = "session_id exact_cash last_seq ticker qty exact_cost action price".split()
+    owner = None
+    for batch in batches:
+        results = {}
+        orders = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs))
+        with localcontext(prec=MAX_PREC):
+            for row, order in enumerate(orders):
+                account, opening, done, ticker, qty, cost, action, close = order
+                if account != owner:
+                    owner, cash, seq, held = account, Decimal(opening), done, {}
+                position = held.get(ticker, qty and (Decimal(qty), Decimal(cost)))
+                price, spend = Decimal(repr(close)), cash * policy.stake
+                if action == BUY and not position:
+                    # Whole lots, rounded half up; unlike a division, this never loses a digit.
+                    quantity, entry = (2 * spend + price * _LOT) // (2 * price * _LOT) * _LOT, price
+                    left = (cash - spend).quantize(_CENT, ROUND_HALF_UP)
+                elif action == SELL and position:
+                    (quantity, entry), left = position, cash + position[0] * price
+                else:
+                    continue
+                figures = quantity, quantity * price, quantity * (price - entry), left
+                if action == BUY and spend < policy.min_spend:
+                    results[row] = INSUFFICIENT_CASH, *[None] * 5
+                elif max(price, *map(abs, figures)) > _STORABLE:
+                    results[row] = UNSTORABLE, *[None] * 5
+                else:
+                    cash, seq, held[ticker] = left, seq + 1, action == BUY and (quantity, entry)
+                    results[row] = action, *map(str, (seq, *figures))
+        if results:
+            columns = [pa.array(column, batch["ticker"].type) for column in zip(*results.values())]
+            filled = batch.select(_ORDER.names).take(list(results))
+            yield pa.record_batch(filled.columns + columns, _ORDER.names + _RESULT.names)

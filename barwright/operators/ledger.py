@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.times import period_start, utc_date
+from barwright.functions.times import period_start
 from barwright.operators.decisions import HOLDING_KEY, USUAL_POLICY, Policy
 from barwright.operators.keyed import lookup, top_per_key
 from barwright.operators.signals import BUY, SELL
@@ -218,32 +218,45 @@ def profit_rollup(trades: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(trades: DataFrame) -> DataFrame:
-    """Per account and UTC ``date``: cash ``flow``, counted ``trades`` and booked ``profit``."""
-    return (
-        counted_trades(trades)
-        .groupBy("session_id", utc_date("timestamp").alias("date"))
-        .agg(
-            money_sum(cash_flow()).alias("flow"),
-            F.count("*").alias("trades"),
-            money_sum(booked_profit()).alias("profit"),
-        )
-    )
+def updated_totals(
+    totals: DataFrame, known: DataFrame, arrived: DataFrame, policy: Policy = USUAL_POLICY
+) -> DataFrame:
+    """The new ``totals`` of the accounts whose trades have ``arrived``.
 
+    ``known`` must hold the trades already counted in the same hours. A late original can displace
+    a retry among them, so they are taken out of the totals and counted again with the new ones.
+    """
 
-def account_totals(daily: DataFrame, policy: Policy = USUAL_POLICY) -> DataFrame:
-    """Each account's cash, trade count and booked profit from all its ``daily_totals``."""
-    return daily.groupBy("session_id").agg(
-        (money_sum("flow") + F.lit(policy.starting_cash)).cast(MONEY_TOTAL).alias("cash"),
-        F.sum("trades").alias("total_trades"),
-        money_sum("profit").alias("realized_pnl"),
+    def effects(trades: DataFrame, sign: int) -> DataFrame:
+        return counted_trades(trades).select(
+            "session_id",
+            (sign * cash_flow()).cast(MONEY_TOTAL).alias("cash"),
+            F.lit(sign).cast("long").alias("total_trades"),
+            (sign * booked_profit()).cast(MONEY_TOTAL).alias("realized_pnl"),
+        )
+
+    start = F.lit(policy.starting_cash).cast(MONEY_TOTAL)
+    entries = (
+        totals.withColumn("cash", (F.col("cash") - start).cast(MONEY_TOTAL))
+        .unionByName(effects(known, -1))
+        .unionByName(effects(known.unionByName(arrived), 1))
+    )
+    summed = entries.groupBy("session_id").agg(
+        (money_sum("cash") + start).cast(MONEY_TOTAL).alias("cash"),
+        F.sum("total_trades").alias("total_trades"),
+        money_sum("realized_pnl").alias("realized_pnl"),
     )
+    return summed.join(arrived.select("session_id").distinct(), "session_id", "left_semi")
 
 
-def recent_trades(trades: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
-    """Each account's newest trades, ranked from 1; ``limit`` is capped at 100."""
+def newest_trades(trades: DataFrame, limit: int) -> DataFrame:
+    """Each account's ``limit`` newest trades, ranked from 1."""
     if limit < 1:
         raise ValueError("limit must be at least 1")
-    count = min(limit, MAX_HISTORY_LENGTH)
-    newest = top_per_key(trades, ["session_id"], ["timestamp", "trade_id"], count, "trade_rank")
+    newest = top_per_key(trades, ["session_id"], ["timestamp", "trade_id"], limit, "trade_rank")
     return newest.select("trade_id", "session_id", "trade_rank", *TRADE_LOG.names[2:])
+
+
+def recent_trades(trades: DataFrame, limit: int = HISTORY_LENGTH) -> DataFrame:
+    """The page of ``newest_trades`` that a reader is shown, which holds at most 100."""
+    return newest_trades(trades, min(limit, MAX_HISTORY_LENGTH))

@@ -16,11 +16,15 @@ QUOTE_WINDOW = 50
 
 def with_amounts(answers: DataFrame) -> DataFrame:
     """Add ``amount``: the payload's ``data.amount`` if it is a number or numeric text."""
-    # Inside brackets, text after the document is a syntax error instead of being ignored.
-    document = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    text = F.try_variant_get(document, "$[0].data.amount", "string")
-    # Spark would copy a plain column into later filters, and so parse each payload repeatedly.
-    extracted = answers.withColumn("amount", F.explode(F.array(text)))
+    # The parser ignores whatever follows a document. So the payload goes into a list, and is whole
+    # only if its own hash, which it cannot hold itself, is the very next element.
+    seal = F.xxhash64("payload")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get("_sealed", "$[1]", "long") == seal
+    text = F.when(is_whole, F.try_variant_get("_sealed", "$[0].data.amount", "string"))
+    # Spark would copy plain columns into later filters, and so parse each payload repeatedly.
+    parsed = answers.withColumn("_sealed", F.explode(F.array(sealed)))
+    extracted = parsed.withColumn("amount", F.explode(F.array(text))).drop("_sealed")
     return extracted.withColumn("amount", parse_number(F.col("amount")))
 
 

@@ -1,15 +1,27 @@
-"""What follows from filled orders: trade log rows, new account states and run summaries."""
+"""Around the cash recurrence: what accounts are asked to do, and what follows from their fills."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from barwright.operators import decisions
-from barwright.operators.decisions import HOLDING_KEY, SKIP_REASONS, USUAL_POLICY, Policy, is_valid
+from barwright.operators.decisions import (
+    HOLDING_KEY,
+    INSUFFICIENT_CASH,
+    INVALID,
+    SUPERSEDED,
+    UNSTORABLE,
+    USUAL_POLICY,
+    Policy,
+    is_valid,
+)
 from barwright.operators.keyed import best_per_key, lookup
 from barwright.operators.signals import BUY, SELL
 from barwright.operators.timeline import Timeline, latest
 from barwright.schemas import AMOUNT, DOUBLE, LONG, MONEY, POSITION, TEXT, TIME, TRADE_LOG, record
+from barwright.workspace import pinned
 
 # A portfolio, plus what resuming needs: unrounded amounts and how far the account has got.
 ACCOUNTS = record(
@@ -22,6 +34,7 @@ ACCOUNTS = record(
     exact_cash=TEXT,
     last_seq=LONG,
     last_run_at=TIME,
+    last_run_tickers=ArrayType(TEXT),
 )
 
 # A trade log row, plus its place in the account's sequence and its unrounded figures.
@@ -36,6 +49,12 @@ def _is_trade() -> Column:
     return F.col("seq").isNotNull()
 
 
+def _by_ticker(entries: str) -> Column:
+    """A list of structs as a map from their tickers; a null list is an empty one."""
+    entries = F.coalesce(entries, F.array())
+    return F.map_from_arrays(entries["ticker"], entries)
+
+
 def open_accounts(portfolios: DataFrame) -> DataFrame:
     """Saved portfolios as accounts that have executed no run yet."""
     return portfolios.withColumns(
@@ -46,24 +65,69 @@ def open_accounts(portfolios: DataFrame) -> DataFrame:
             "exact_cash": F.col("cash").cast(TEXT),
             "last_seq": F.lit(0).cast(LONG),
             "last_run_at": F.lit(None).cast(TIME),
+            "last_run_tickers": F.array().cast(ArrayType(TEXT)),
         }
     )
 
 
+def new_requests(
+    feed: DataFrame,
+    accounts: DataFrame,
+    policy: Policy = USUAL_POLICY,
+    of_newest_run: Column | None = None,
+) -> DataFrame:
+    """The tallies of the signals that accounts have not taken yet, with the state they start from.
+
+    With ``of_newest_run``, only the signals of an account's newest run that meet this condition
+    are to be executed. If there are any, those of its older runs count as ``SUPERSEDED``.
+    """
+    run, newest, last = F.col("run_at"), F.col("newest_run"), F.col("last_run_at")
+    is_wanted = F.lit(True) if of_newest_run is None else of_newest_run
+    is_overtaken = F.lit(False) if of_newest_run is None else run < newest
+    signals = decisions.normalize(feed)
+    standing = (
+        signals.groupBy("session_id")
+        .agg(F.max(run).alias("newest_run"), F.max(F.when(is_wanted, run)).alias("wanted_run"))
+        .where(F.col("wanted_run") == newest)
+        .join(accounts, "session_id", "left")
+        .select("session_id", newest, last, "exact_cash", "last_seq")
+        .fillna({"exact_cash": str(policy.starting_cash), "last_seq": 0})
+    )
+    candidates = lookup(signals, standing, ["session_id"], "inner").where(
+        (last.isNull() | (run >= last)) & (is_wanted | is_overtaken)
+    )
+    known = F.map_zip_with(
+        _by_ticker("positions"),
+        F.map_from_arrays("last_run_tickers", "last_run_tickers"),
+        lambda _, held, taken: F.struct(held.alias("held"), taken.isNotNull().alias("taken")),
+    )
+    holdings = accounts.select("session_id", F.explode(known).alias("ticker", "known")).select(
+        *HOLDING_KEY, "known.held.qty", "known.held.exact_cost", "known.taken"
+    )
+    counts = {n: F.when(is_overtaken, 0).otherwise(F.col(n)) for n in ("buys", "sells", INVALID)}
+    return (
+        decisions.tally(candidates, *standing.columns[1:])
+        .join(holdings, list(HOLDING_KEY), "left")
+        .where(~(F.col("taken") & (run == last)).eqNullSafe(True))
+        .withColumns(counts | {SUPERSEDED: F.when(is_overtaken, F.col("signals")).otherwise(0)})
+        .drop("taken", "last_run_at")
+    )
+
+
 def booked_trades(fills: DataFrame) -> DataFrame:
     """The trades among ``fills`` as log rows, stamped with the time of their run.
 
     An id joins account, run and sequence number: unique, the same on a retry, and in trade order.
+    Each figure is rounded once, from its exact value.
     """
-    quantity, price = F.col("quantity").cast(AMOUNT), F.col("price").cast(AMOUNT)
     trade_id = F.format_string("%s-%d-%012d", "session_id", F.unix_micros("run_at"), "seq")
     return fills.where(_is_trade()).select(
         trade_id.alias("trade_id"),
         *HOLDING_KEY,
         F.col("outcome").alias("action"),
-        quantity.alias("quantity"),
-        price.alias("price"),
-        (quantity * price).cast(MONEY).alias("notional"),
+        F.col("quantity").cast(AMOUNT),
+        F.col("price").cast(AMOUNT),
+        F.col("notional").cast(MONEY),
         F.col("outcome").alias("signal"),
         F.col("pnl").cast(MONEY),
         F.col("run_at").alias("timestamp"),
@@ -75,96 +139,140 @@ def booked_trades(fills: DataFrame) -> DataFrame:
 
 
 def settle(
-    accounts: DataFrame, tallies: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
+    accounts: DataFrame, requests: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
 ) -> DataFrame:
-    """The new state of every account that had signals, whether or not it traded."""
-    runs = tallies.groupBy("session_id").agg(
-        F.min("run_at").alias("first_run"), F.max("run_at").alias("last_run")
-    )
-    opening = accounts.select("session_id", F.inline("positions"), F.lit(True).alias("is_open"))
-    traded = fills.where(_is_trade()).select(
-        *HOLDING_KEY,
+    """All ``accounts``, and the new ones that had requests, as they are after the fills."""
+    bought = F.struct(
+        "ticker",
         F.col("quantity").cast(AMOUNT).alias("qty"),
         F.col("price").cast(AMOUNT).alias("avg_cost"),
         F.col("price").cast(TEXT).alias("exact_cost"),
-        (F.col("outcome") == BUY).alias("is_open"),
-        "seq",
-        "cash_after",
     )
-    holding = ("qty", "avg_cost", "exact_cost")
-    # Opening positions have no ``seq``, so any trade in their ticker supersedes them.
-    changes = opening.unionByName(traded, allowMissingColumns=True)
-    closing = (
-        best_per_key(changes, HOLDING_KEY, ("seq", "is_open", "cash_after", *holding))
+    change = F.struct("ticker", F.when(F.col("outcome") == BUY, bought).alias("position"))
+    trades = fills.where(_is_trade()).withColumn("change", change)
+    last_trades = best_per_key(trades, HOLDING_KEY, ("seq", "cash_after", "change"))
+    taken = requests.where(F.col(SUPERSEDED) == 0).select(*HOLDING_KEY, "run_at", "newest_run")
+    in_last_run = F.when(F.col("run_at") == F.col("newest_run"), F.col("ticker"))
+    news = (
+        taken.unionByName(last_trades, allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
-            F.collect_list(F.when(F.col("is_open"), F.struct("ticker", *holding))).alias("held"),
+            F.min("run_at").alias("first_run"),
+            F.max("run_at").alias("last_run"),
+            F.collect_list(in_last_run).alias("tickers"),
+            F.collect_list("change").alias("changes"),
             F.max("seq").alias("seq"),
             F.max_by("cash_after", "seq").alias("cash_after"),
         )
     )
+    positions = F.map_zip_with(
+        _by_ticker("positions"),
+        _by_ticker("changes"),
+        lambda _, held, changed: F.when(changed.isNull(), held).otherwise(changed["position"]),
+    )
+    tickers = F.when(
+        F.col("last_run") == F.col("last_run_at"), F.concat("last_run_tickers", "tickers")
+    ).otherwise(F.coalesce("tickers", "last_run_tickers"))
     cash = F.coalesce("cash_after", "exact_cash", F.lit(str(policy.starting_cash)))
     seq = F.coalesce("seq", "last_seq")
     return (
-        runs.join(accounts, "session_id", "left")
-        .join(closing, "session_id", "left")
+        accounts.join(news, "session_id", "full")
         .fillna(0, ["total_trades", "last_seq"])
         .select(
             "session_id",
             cash.cast(AMOUNT).alias("cash"),
-            F.sort_array(F.coalesce("held", F.array())).alias("positions"),
+            F.sort_array(F.array_compact(F.map_values(positions))).alias("positions"),
             (F.col("total_trades") + seq - F.col("last_seq")).alias("total_trades"),
             F.coalesce("created_at", "first_run").alias("created_at"),
             F.greatest("updated_at", "last_run").alias("updated_at"),
             cash.alias("exact_cash"),
             seq.alias("last_seq"),
-            F.col("last_run").alias("last_run_at"),
+            F.coalesce("last_run", "last_run_at").alias("last_run_at"),
+            F.sort_array(tickers).alias("last_run_tickers"),
         )
     )
 
 
-def outcome_counts(tallies: DataFrame, fills: DataFrame, **of_fills: Column) -> DataFrame:
-    """Per account and run: its signals, split into trades and each reason for skipping.
+def request_totals() -> dict[str, Column]:
+    """The aggregates over requests that ``outcomes`` needs."""
+    names = "signals", "buys", "sells", INVALID, SUPERSEDED
+    return {name: F.coalesce(F.sum(name), F.lit(0)) for name in names}
 
-    ``of_fills`` adds further aggregates over the run's fills.
-    """
-    outcome, short = F.col("outcome"), decisions.INSUFFICIENT_CASH
-    filled = fills.groupBy(_RUN_KEY).agg(
-        F.count_if(outcome == BUY).alias("bought"),
-        F.count_if(outcome == SELL).alias("sold"),
-        F.sum(F.when(outcome == short, F.col("signals"))).alias(short),
-        *(value.alias(name) for name, value in of_fills.items()),
-    )
-    derived = {
-        "trades_executed": "bought + sold",
-        decisions.IS_HOLD: f"signals - {decisions.INVALID} - buys - sells",
-        decisions.ALREADY_HOLDING: f"buys - bought - {short}",
-        decisions.NO_POSITION: "sells - sold",
+
+def fill_totals() -> dict[str, Column]:
+    """The aggregates over fills that ``outcomes`` needs."""
+    outcome = F.col("outcome")
+
+    def refused(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("signals"))), F.lit(0))
+
+    return {
+        "bought": F.count_if(outcome == BUY),
+        "sold": F.count_if(outcome == SELL),
+        INSUFFICIENT_CASH: refused(outcome == INSUFFICIENT_CASH),
+        "unstorable_buys": refused((outcome == UNSTORABLE) & (F.col("action") == BUY)),
+        "unstorable_sells": refused((outcome == UNSTORABLE) & (F.col("action") == SELL)),
     }
-    return (
-        tallies.groupBy(_RUN_KEY)
-        .agg(*(F.sum(name).alias(name) for name in ("signals", decisions.INVALID, "buys", "sells")))
-        .join(filled, _RUN_KEY, "left")
-        .fillna(0, ["bought", "sold", short])
-        .withColumns({name: F.expr(formula) for name, formula in derived.items()})
-        .select(*_RUN_KEY, "signals", "trades_executed", *SKIP_REASONS, *of_fills)
+
+
+def outcomes[Count: (int, Column)](n: Mapping[str, Count]) -> dict[str, Count]:
+    """How many signals were traded, and how many skipped for each reason, given those totals."""
+    refused_buys = n[INSUFFICIENT_CASH] + n["unstorable_buys"]
+    return {
+        "trades_executed": n["bought"] + n["sold"],
+        INVALID: n[INVALID],
+        decisions.IS_HOLD: n["signals"] - n[SUPERSEDED] - n[INVALID] - n["buys"] - n["sells"],
+        decisions.ALREADY_HOLDING: n["buys"] - n["bought"] - refused_buys,
+        INSUFFICIENT_CASH: n[INSUFFICIENT_CASH],
+        decisions.NO_POSITION: n["sells"] - n["sold"] - n["unstorable_sells"],
+        UNSTORABLE: n["unstorable_buys"] + n["unstorable_sells"],
+        SUPERSEDED: n[SUPERSEDED],
+    }
+
+
+def _outcomes_by(
+    keys: list[str], requests: DataFrame, fills: DataFrame, **of_fills: Column
+) -> DataFrame:
+    """The ``signals`` and ``outcomes`` of each key, with further aggregates over its fills."""
+
+    def totals(rows: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
+        return rows.groupBy(keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+
+    both = totals(requests, request_totals()).join(
+        totals(fills, fill_totals() | of_fills), keys, "left"
+    )
+    counts = outcomes({name: F.col(name) for name in both.columns})
+    return both.fillna(0, list(fill_totals())).select(
+        *keys, "signals", *(count.alias(name) for name, count in counts.items()), *of_fills
     )
 
 
+def skipped_signals(requests: DataFrame, fills: DataFrame) -> DataFrame:
+    """How many ``signals`` were skipped, by account, run, ticker and ``reason``."""
+    keys = [*_RUN_KEY, "ticker"]
+    reasons = _outcomes_by(keys, requests, fills).drop("signals", "trades_executed")
+    return reasons.unpivot(keys, None, "reason", "signals").where("signals > 0")
+
+
 def run_summaries(
-    accounts: DataFrame, tallies: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
+    accounts: DataFrame, requests: DataFrame, fills: DataFrame, policy: Policy = USUAL_POLICY
 ) -> DataFrame:
-    """``outcome_counts`` with each run's trades spelled out and the cash that it left."""
+    """Per account and run: its ``outcomes``, its trades spelled out, and the cash that it left.
+
+    A trade that the log cannot hold counts as one with an invalid price.
+    """
     text = F.concat_ws(" ", "outcome", "ticker").alias("text")
     trade = F.when(_is_trade(), F.struct("seq", text))
     # A run trades a ticker at most twice, which bounds the list.
-    runs = outcome_counts(
-        tallies,
+    runs = _outcomes_by(
+        _RUN_KEY,
+        requests,
         fills,
         trades=F.array_join(F.sort_array(F.collect_list(trade))["text"], ","),
         cash_after=F.max_by(F.col("cash_after").cast(DOUBLE), "seq"),
     )
-    carried = Timeline.of(runs, ["session_id"], "run_at").carry(
+    runs = runs.withColumn(INVALID, F.col(INVALID) + F.col(UNSTORABLE)).drop(UNSTORABLE, SUPERSEDED)
+    carried = Timeline.of(pinned(runs), ["session_id"], "run_at").carry(
         cash_after=latest(F.col("cash_after"))
     )
     opening = accounts.select("session_id", F.col("exact_cash").cast(DOUBLE).alias("_opening"))

@@ -1,8 +1,11 @@
 """Vendor price files: check each file as a whole, and clean those that pass.
 
-The input holds the text rows of any number of files, told apart by ``file_key``.
+The input holds the text rows of any number of files, told apart by ``file_key``. Where a file has
+typed its times, they come in a further column ``day``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,13 @@ def file_ticker(key: Column) -> Column:
     return F.substring_index(F.substring_index(key, "/", -1), "_", 1)
 
 
-def file_report(rows: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
-    """One row per file: whether it is saved or why not, and how many values are unreadable."""
+def file_report(
+    rows: DataFrame, rejected: DataFrame | None = None, prefix: str = RAW_PREFIX
+) -> DataFrame:
+    """One row per file: whether it is saved or why not, and how many values are unreadable.
+
+    ``rejected`` has the ``file_key`` and ``status`` of files that could not be read whole.
+    """
     day, close = F.col("timestamp"), F.col("c4_close")
     has_day, has_close = F.trim(day) != "", F.trim(close) != ""
     counts = rows.groupBy("file_key").agg(
@@ -40,9 +48,12 @@ def file_report(rows: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
         F.count_if(has_day & parse_day(day).isNull()).alias("bad_timestamps"),
         F.count_if(has_close & parse_number(close).isNull()).alias("bad_prices"),
     )
+    status = F.when(~F.col("file_key").startswith(prefix), IGNORED)
+    if rejected is not None:
+        counts = counts.join(rejected, "file_key", "full").fillna(0)
+        status = status.when(F.col("status").isNotNull(), F.col("status"))
     status = (
-        F.when(~F.col("file_key").startswith(prefix), IGNORED)
-        .when(F.col("prices") == 0, "no_price_column")
+        status.when(F.col("prices") == 0, "no_price_column")
         .when(F.col("bad_timestamps") > 0, "bad_timestamp")
         .when(F.col("bad_prices") > 0, "bad_price")
         .otherwise(SAVED)
@@ -52,19 +63,21 @@ def file_report(rows: DataFrame, prefix: str = RAW_PREFIX) -> DataFrame:
     )
 
 
-def cleaned_rows(rows: DataFrame, report: DataFrame) -> DataFrame:
+def cleaned_rows(
+    rows: DataFrame, report: DataFrame, carried: Sequence[str] = ("c1_open", "c2_high", "c3_low")
+) -> DataFrame:
     """The typed rows of the files that ``report`` saves, with ``file_key`` and ``fetched_at``."""
-    key = F.col("file_key")
+    key, day = F.col("file_key"), parse_day(F.col("timestamp"))
+    if "day" in rows.columns:
+        day = F.coalesce("day", day)
     saved = report.where(F.col("status") == SAVED).select(key, fetch_time(key).alias("fetched_at"))
     return lookup(rows, saved, ["file_key"], "inner").select(
         F.replace(key, F.lit(RAW_SEGMENT), F.lit(CLEANED_SEGMENT)).alias("cleaned_key"),
         file_ticker(key).alias("ticker"),
-        parse_day(F.col("timestamp")).alias("timestamp"),
+        day.alias("timestamp"),
         parse_number(F.col("c4_close")).alias("price"),
         F.col("c5_volume").alias("volume"),
-        "c1_open",
-        "c2_high",
-        "c3_low",
+        *carried,
         key,
         "fetched_at",
     )

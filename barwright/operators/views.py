@@ -62,7 +62,7 @@ def look_up(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def indicator_zones(rows: DataFrame) -> DataFrame:
+def indicator_zones(rows: DataFrame, *carried: str) -> DataFrame:
     """Translate indicator rows into the zones, directions and texts of a signal report."""
     place, rsi = F.col("bb_pct_b"), F.col("rsi_14")
     whole_percent = F.round(place.cast("decimal(5,4)") * 100).cast("int")
@@ -87,6 +87,7 @@ def indicator_zones(rows: DataFrame) -> DataFrame:
         formats.percent_text(F.col("close_pct_change")).alias("change_text"),
         formats.number_text(F.col("macd_line")).alias("macd_text"),
         formats.number_text(F.col("volatility_20")).alias("volatility_text"),
+        *carried,
     )
 
 

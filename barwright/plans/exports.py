@@ -1,12 +1,11 @@
-"""JSON exports of the current signals, the saved portfolios and the recent trades."""
+"""JSON exports of the current signals, the saved portfolios and the trade log."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from barwright.operators.ledger import HISTORY_LENGTH
-from barwright.plans.reports import trade_history
-from barwright.schemas import AMOUNT, LONG, PORTFOLIOS, TEXT, TIME, record
+from barwright.operators.ledger import newest_trades
+from barwright.schemas import AMOUNT, LONG, PORTFOLIOS, TEXT, TIME, TRADE_LOG, record
 from barwright.sources.frames import read_input
 from barwright.sources.json_lines import write_json_lines
 from barwright.sources.snapshot import read_snapshot
@@ -36,7 +35,10 @@ def export_portfolios(spark: SparkSession, portfolios_path: str, export_path: st
 
 
 def export_trades(
-    spark: SparkSession, trades_path: str, export_path: str, *, limit: int = HISTORY_LENGTH
+    spark: SparkSession, trades_path: str, export_path: str, *, limit: int | None = None
 ) -> None:
-    """Write each account's newest trades as one JSON object per trade."""
-    write_json_lines(trade_history(spark, trades_path, limit=limit).drop("trade_rank"), export_path)
+    """Write one JSON object per trade: the whole log, or each account's ``limit`` newest."""
+    trades = read_input(spark, trades_path, TRADE_LOG, "trade log")
+    if limit is not None:
+        trades = newest_trades(trades, limit).drop("trade_rank")
+    write_json_lines(trades, export_path)

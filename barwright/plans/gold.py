@@ -3,20 +3,19 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.tickers import Tickers
-from barwright.functions.times import instant
-from barwright.operators import features, keyed
-from barwright.schemas import BAR_KEY
-from barwright.sources import files
+from barwright.functions.times import date_parts, instant, utc_date
+from barwright.operators import features
+from barwright.schemas import GOLD_FEATURES
 from barwright.sources.bars import gold_table, read_bars
-from barwright.sources.snapshot import publish_snapshot, read_snapshot
-from barwright.sources.staging import Staging
-from barwright.sources.tables import MERGE, Table, check_mode
+from barwright.sources.frames import require_complete
+from barwright.sources.snapshot import publish_snapshot
+from barwright.sources.tables import MERGE, check_mode
+from barwright.workspace import measured
 
 log = logging.getLogger(__name__)
 
@@ -33,48 +32,42 @@ class GoldLoad:
     rows_written: int
 
 
-def _write_and_publish(
-    table: Table,
-    snapshot_path: str,
-    changes: DataFrame | None = None,
-    replacement: DataFrame | None = None,
-) -> None:
-    if changes is None:
-        table.overwrite(replacement)
-    else:
-        table.upsert(changes)
-    if changes is not None and files.exists(table.spark, snapshot_path):
-        # The last snapshot stands for all earlier rows, so the table need not be read.
-        previous = read_snapshot(table.spark, snapshot_path)
-        candidates = keyed.upsert(previous, features.snapshot_of_features(changes), BAR_KEY)
-    else:
-        candidates = table.read()
-    publish_snapshot(features.snapshot_of_features(candidates), snapshot_path)
+def newest_stored_features(spark: SparkSession, gold_path: str) -> DataFrame:
+    """Each ticker's newest row of the feature table, however old.
+
+    Only the keys of the whole table are read. They tell the few days whose other columns matter.
+    """
+    require_complete(spark, gold_path, "feature table")
+    newest = read_bars(spark, gold_path).groupBy("ticker").agg(F.max("timestamp").alias("time"))
+    days = [day for (day,) in newest.select(utc_date("time")).distinct().collect()]
+    rows = read_bars(spark, gold_path, schema=GOLD_FEATURES, on_days=lambda day: day.isin(days))
+    return features.newest_features(rows)
+
+
+def republish_snapshot(spark: SparkSession, gold_path: str, snapshot_path: str) -> None:
+    """Publish each ticker's newest stored signal, whatever became of the last snapshot."""
+    publish_snapshot(newest_stored_features(spark, gold_path), snapshot_path)
+    log.info("published %s", snapshot_path)
 
 
 def store_fresh_features(
-    bars: DataFrame,
-    gold_path: str,
-    snapshot_path: str,
-    run_time: datetime,
-    fresh_hours: int = FRESH_HOURS,
-    mode: str = MERGE,
+    recent: DataFrame, gold_path: str, since: datetime, run_time: datetime, mode: str = MERGE
 ) -> GoldLoad:
-    """Write the features of the recent end of ``bars``, then publish the table's newest rows."""
+    """Write the features from ``since`` on, given the ``features.recent_bars``."""
     check_mode(mode)
-    since = run_time - timedelta(hours=fresh_hours)
-    table = gold_table(bars.sparkSession, gold_path)
-    write = partial(_write_and_publish, table, snapshot_path)
-    staging = Staging(table.spark, f"{gold_path.rstrip('/')}.run.staged", write)
-    staging.resume()
-    table.resume()
-    fresh = features.features_since(bars, since, run_time)
-    if mode == MERGE and table.exists():
-        staging.commit(changes=fresh)
-    else:
-        staging.commit(replacement=fresh)
     is_fresh = F.col("timestamp") >= instant(since)
-    load = GoldLoad(*bars.agg(F.count("*"), F.count_if(is_fresh)).first())
+    recent, counts = measured(
+        recent,
+        rows_computed=F.coalesce(F.sum("bar_count"), F.lit(0)),
+        rows_written=F.count_if(is_fresh),
+    )
+    table = gold_table(recent.sparkSession, gold_path)
+    fresh = features.recent_features(recent, since, run_time)
+    if mode == MERGE:
+        table.upsert(fresh, outline=recent.where(is_fresh).withColumns(date_parts("timestamp")))
+    else:
+        table.overwrite(fresh)
+    load = GoldLoad(**counts)
     log.info("refreshed %s: %s", gold_path, load)
     return load
 
@@ -100,16 +93,30 @@ def refresh_gold(
     bars = read_bars(spark, silver_path, tickers, run_time - timedelta(days=lookback_days))
     if visible_before is not None:
         bars = bars.where(F.col("timestamp") < instant(visible_before))
-    return store_fresh_features(bars, gold_path, snapshot_path, run_time, fresh_hours, mode)
+    since = run_time - timedelta(hours=fresh_hours)
+    load = store_fresh_features(features.recent_bars(bars, since), gold_path, since, run_time, mode)
+    republish_snapshot(spark, gold_path, snapshot_path)
+    return load
 
 
 def backfill_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, *, run_time: datetime
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    *,
+    run_time: datetime,
+    snapshot_path: str | None = None,
+    layout: str | None = None,
 ) -> None:
-    """Rebuild the feature table for the whole history of every ticker."""
+    """Rebuild the feature table for the whole history of every ticker, and publish it if asked.
+
+    ``layout`` is ``day`` or ``ticker``; by default the table keeps the one that it has.
+    """
     rows = features.all_features(read_bars(spark, silver_path), run_time)
-    gold_table(spark, gold_path).overwrite(rows)
+    gold_table(spark, gold_path, layout).overwrite(rows)
     log.info("rebuilt %s", gold_path)
+    if snapshot_path is not None:
+        republish_snapshot(spark, gold_path, snapshot_path)
 
 
 def publish_signals(spark: SparkSession, silver_path: str, snapshot_path: str) -> None:

@@ -11,7 +11,7 @@ from barwright.functions.tickers import Tickers, is_listed
 from barwright.functions.times import instant, parse_iso_time
 from barwright.sources.bars import gold_table, raw_table, silver_table
 from barwright.sources.frames import require
-from barwright.sources.tables import Table
+from barwright.sources.tables import FILE_BYTES, Table
 from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
@@ -28,17 +28,28 @@ class Compaction:
     files_after: int
 
 
-def compact_bars(
-    spark: SparkSession, table_path: str, *, layer: str, tickers: Tickers = None
-) -> Compaction:
-    """Merge small files into few, ordered by ticker and time, wherever the tickers have rows."""
+def finish_write(spark: SparkSession, table_path: str, *, layer: str) -> Table:
+    """Complete a write that was stopped, so that the table can be read again."""
     if layer not in LAYERS:
         raise ValueError(f"layer must be one of {', '.join(LAYERS)}")
     table = LAYERS[layer](spark, table_path)
     table.resume()
     require(spark, table_path, f"{layer} table")
+    return table
+
+
+def compact_bars(
+    spark: SparkSession,
+    table_path: str,
+    *,
+    layer: str,
+    tickers: Tickers = None,
+    file_bytes: int = FILE_BYTES,
+) -> Compaction:
+    """Leave few files, ordered by ticker and time, in the folders where the tickers have rows."""
+    table = finish_write(spark, table_path, layer=layer)
     before = table.file_count()
-    table.compact(is_listed(tickers))
+    table.compact(is_listed(tickers), file_bytes)
     result = Compaction(before, table.file_count())
     log.info("compacted %s: %s", table_path, result)
     return result

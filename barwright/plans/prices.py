@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.functions.times import utc_date, utc_quarter
+from barwright.functions.times import utc_date
 from barwright.operators import keyed, prices, quotes, vendor
 from barwright.schemas import QUOTE_AVERAGES
+from barwright.sources.loose_files import list_files, read_files
 from barwright.sources.prices import (
     cleaned_table,
     feature_table,
@@ -17,37 +18,59 @@ from barwright.sources.prices import (
     read_prices,
 )
 from barwright.sources.tables import Table
-from barwright.sources.vendor_files import read_vendor_files
+from barwright.sources.vendor_files import vendor_rows, with_vendor_columns, write_cleaned_copies
 from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
 
 
-def clean_files(rows: DataFrame, cleaned_path: str, report_path: str) -> DataFrame:
-    """Store and return the cleaned rows of all sound files, replacing their earlier output.
-
-    A broken file writes nothing and stops no other. Every file's outcome goes to the report.
-    """
-    spark = rows.sparkSession
-    report = pinned(vendor.file_report(rows))
-    cleaned = pinned(vendor.cleaned_rows(rows, report))
+def _store_report(report: DataFrame, report_path: str) -> None:
     fetch_date = utc_date(vendor.fetch_time(F.col("file_key")))
-    stored = cleaned.withColumn("fetch_date", utc_date("fetched_at"))
-    cleaned_table(spark, cleaned_path).upsert(stored, keyed.upsert_groups)
-    file_report_table(spark, report_path).upsert(report.withColumn("fetch_date", fetch_date))
+    table = file_report_table(report.sparkSession, report_path)
+    table.upsert(report.withColumn("fetch_date", fetch_date))
     outcomes = dict(report.groupBy("status").count().collect())
     has_failures = outcomes.keys() - {vendor.SAVED, vendor.IGNORED}
     level = logging.WARNING if has_failures else logging.INFO
     log.log(level, "vendor files by outcome: %s; details in %s", outcomes, report_path)
+
+
+def clean_files(
+    rows: DataFrame, cleaned_path: str, report_path: str, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Store and return the cleaned rows of all sound files, replacing their earlier output.
+
+    A broken file writes nothing and stops no other. Every file's outcome goes to the report, also
+    that of the files ``rejected`` on reading.
+    """
+    report = pinned(vendor.file_report(rows, rejected))
+    cleaned = pinned(vendor.cleaned_rows(rows, report))
+    stored = cleaned.withColumn("fetch_date", utc_date("fetched_at"))
+    cleaned_table(rows.sparkSession, cleaned_path).upsert(stored, keyed.upsert_groups)
+    _store_report(report, report_path)
     return cleaned
 
 
+def ingest_vendor_files(
+    spark: SparkSession, landing_path: str, cleaned_path: str, report_path: str
+) -> DataFrame:
+    """Write a cleaned copy of each sound vendor file, with all its other columns, and report.
+
+    Files may differ in their columns and types, so each gets a folder of its own, which handling
+    the file again replaces. After a stop, simply run the job again.
+    """
+    landed = read_files(list_files(spark, landing_path))
+    report = pinned(vendor.file_report(vendor_rows(landed), landed.rejected))
+    for group in landed.groups:
+        cleaned = vendor.cleaned_rows(with_vendor_columns(group), report, ["row"])
+        write_cleaned_copies(cleaned, cleaned_path)
+    _store_report(report, report_path)
+    return report
+
+
 def merge_into_history(fetched: DataFrame, history_path: str) -> None:
     """Merge fetched prices into the history, where a newer fetch wins whenever it arrives."""
-    folder = {"quarter": utc_quarter("timestamp")}
     history_table(fetched.sparkSession, history_path).absorb(
-        fetched.withColumns(folder),
-        choose=lambda versions: prices.newest_fetches(versions, ["volume"]).withColumns(folder),
+        fetched, choose=lambda versions: prices.newest_fetches(versions, ["volume"])
     )
 
 
@@ -88,19 +111,29 @@ class PriceStore:
         return f"{self.root}/features"
 
 
-def run_price_chain(vendor_rows: DataFrame, store: PriceStore) -> DataFrame:
-    """Clean, merge and rebuild the features; return each ticker's regime and series length.
+def run_price_chain(
+    rows: DataFrame, store: PriceStore, rejected: DataFrame | None = None
+) -> DataFrame:
+    """Clean, merge and update the features; return each ticker's regime and series length.
 
-    Every stage can be repeated, so after a stop simply hand in the same files again.
+    The first run builds the features of the whole history, and later ones only those of the tickers
+    in the files. Every stage can be repeated, so after a stop simply hand in the same files again.
     """
-    spark = vendor_rows.sparkSession
-    merge_into_history(clean_files(vendor_rows, store.cleaned, store.file_report), store.history)
-    series = prices.blank_bad_prices(history_table(spark, store.history).read())
-    features = feature_table(spark, store.features)
-    features.overwrite(prices.price_features(series))
+    spark = rows.sparkSession
+    cleaned = clean_files(rows, store.cleaned, store.file_report, rejected)
+    merge_into_history(cleaned, store.history)
+    history, features = history_table(spark, store.history), feature_table(spark, store.features)
+    features.resume()
+    if features.exists():
+        tickers = cleaned.select("ticker").distinct()
+        changed = keyed.lookup(history.read_alongside(cleaned), tickers, ["ticker"], "left_semi")
+    else:
+        changed = history.read()
+    features.upsert(prices.price_features(prices.blank_bad_prices(changed)), outline=changed)
     return prices.regimes_of_features(features.read())
 
 
 def load_vendor_files(spark: SparkSession, landing_path: str, store_path: str) -> DataFrame:
     """Run the price chain on the vendor files below a landing folder."""
-    return run_price_chain(read_vendor_files(spark, landing_path), PriceStore(store_path))
+    landed = read_files(list_files(spark, landing_path))
+    return run_price_chain(vendor_rows(landed), PriceStore(store_path), landed.rejected)

@@ -1,35 +1,62 @@
 """Questions asked of the stored tables. They return rows and change nothing."""
 
-import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from barwright.functions.tickers import Tickers, is_listed_in_any_case
+from barwright.models.bad_ticks import detect_bad_ticks
 from barwright.operators import audits, backtest, ledger, prices, quotes, signals, valuation, views
-from barwright.operators.bars import LOAD_LOOKBACK, latest_closes
+from barwright.operators.bars import (
+    LOAD_LOOKBACK,
+    latest_closes,
+    parse_deliveries,
+    revisions,
+    with_bar_metrics,
+)
 from barwright.operators.keyed import number_rows
-from barwright.plans.gold import LOOKBACK_DAYS
+from barwright.operators.point_in_time import point_in_time_signals
+from barwright.operators.risk import value_at_risk
+from barwright.plans.gold import LOOKBACK_DAYS, newest_stored_features
 from barwright.schemas import (
     BAR_KEY,
     LIVE_QUOTES,
     OHLCV,
+    PLAIN_BARS,
     PORTFOLIOS,
     SIGNAL_FEED,
     SNAPSHOT,
     TRADE_LOG,
 )
-from barwright.sources.bars import read_bars
+from barwright.sources.bars import read_bars, read_raw_bars
 from barwright.sources.frames import read_input
 from barwright.sources.prices import read_prices
 from barwright.sources.snapshot import read_snapshot
-
-log = logging.getLogger(__name__)
+from barwright.workspace import pinned
 
 PREVIEW_ROWS = 20
 
 
+@dataclass(frozen=True)
+class BarHistory:
+    """All ``rows`` asked for, their number, and the first twenty of them."""
+
+    rows: DataFrame
+    total_rows: int
+    preview: list[Row]
+
+
+@dataclass(frozen=True)
+class TableAudit:
+    """The findings on all ``tickers``, the newest ``loads``, and the signal report's ``zones``."""
+
+    tickers: DataFrame
+    loads: DataFrame
+    zones: DataFrame
+
+
 def bar_history(
     spark: SparkSession,
     bars_path: str,
@@ -37,14 +64,43 @@ def bar_history(
     run_time: datetime,
     tickers: Tickers = None,
     lookback_days: int = LOOKBACK_DAYS,
-) -> DataFrame:
+) -> BarHistory:
     """List the recent bars of some tickers, numbered in ticker and time order."""
     recent = read_bars(spark, bars_path, tickers, run_time - timedelta(days=lookback_days))
     history = number_rows(recent.select(*BAR_KEY, *OHLCV), BAR_KEY, "position")
-    if log.isEnabledFor(logging.INFO):
-        preview = "\n".join(map(str, history.take(PREVIEW_ROWS)))
-        log.info("%d bars, beginning with:\n%s", history.count(), preview)
-    return history
+    return BarHistory(history, history.count(), history.take(PREVIEW_ROWS))
+
+
+def load_history(spark: SparkSession, silver_path: str, *, loads: int = 5) -> DataFrame:
+    """List the newest loads of the clean table, with the rows that each still owns."""
+    return audits.load_history(read_bars(spark, silver_path), loads)
+
+
+def indicator_zones(spark: SparkSession, gold_path: str) -> DataFrame:
+    """Translate each ticker's newest stored indicators into zones, directions and texts."""
+    newest = with_bar_metrics(newest_stored_features(spark, gold_path))
+    return views.indicator_zones(newest, "signal_composite")
+
+
+def audit_tables(spark: SparkSession, silver_path: str, gold_path: str) -> TableAudit:
+    """Tell each ticker's last load and signal, and how far its features lag behind its bars."""
+    zones = pinned(indicator_zones(spark, gold_path))
+    signal = zones.selectExpr(
+        "ticker", "timestamp AS signal_at", "signal_composite", "bb_zone", "rsi_zone"
+    )
+    lags = audits.feature_lag(read_bars(spark, silver_path), read_bars(spark, gold_path))
+    return TableAudit(lags.join(signal, "ticker", "left"), load_history(spark, silver_path), zones)
+
+
+def past_signals(spark: SparkSession, raw_path: str, *, tickers: Tickers = None) -> DataFrame:
+    """Rebuild each ticker's signal hour by hour from only the raw bars delivered by then."""
+    deliveries = parse_deliveries(read_raw_bars(spark, raw_path, tickers))
+    return point_in_time_signals(revisions(deliveries))
+
+
+def bad_ticks(spark: SparkSession, bars_path: str) -> DataFrame:
+    """List the bars whose price or volume is implausible for their ticker."""
+    return detect_bad_ticks(read_bars(spark, bars_path, schema=PLAIN_BARS))
 
 
 def summarize_tickers(spark: SparkSession, bars_path: str, *, run_time: datetime) -> DataFrame:
@@ -118,6 +174,16 @@ def summarize_portfolios(spark: SparkSession, portfolios_path: str, bars_path: s
     return valuation.portfolio_summaries(portfolios, latest_closes(read_bars(spark, bars_path)))
 
 
+def portfolio_risk(
+    spark: SparkSession, portfolios_path: str, bars_path: str, prices_path: str
+) -> DataFrame:
+    """Measure what each account's open positions could lose in a day, from all past days."""
+    portfolios = read_input(spark, portfolios_path, PORTFOLIOS, "portfolios")
+    positions = valuation.mark_to_market(portfolios, latest_closes(read_bars(spark, bars_path)))
+    returns = prices.daily_returns(prices.price_series(read_prices(spark, prices_path)))
+    return value_at_risk(portfolios, positions, returns)
+
+
 def trade_history(
     spark: SparkSession, trades_path: str, *, limit: int = ledger.HISTORY_LENGTH
 ) -> DataFrame:

@@ -4,81 +4,92 @@ import logging
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.tickers import Tickers, is_listed_in_any_case
 from barwright.functions.times import instant, utc_date
 from barwright.operators import decisions, trading
-from barwright.operators.decisions import SKIP_REASONS, USUAL_POLICY, Policy
+from barwright.operators.decisions import USUAL_POLICY, Policy
 from barwright.operators.fills import fill_orders
-from barwright.operators.keyed import lookup
+from barwright.operators.valuation import advise_accounts
 from barwright.schemas import DATE, PORTFOLIOS, SIGNAL_FEED, record
 from barwright.sources.frames import read_input
 from barwright.sources.snapshot import read_snapshot
-from barwright.sources.staging import Staging
-from barwright.sources.tables import Table
-from barwright.workspace import pinned
+from barwright.sources.staging import RUN_STAGE, Staging
+from barwright.sources.tables import Table, bucketed_table
+from barwright.workspace import measured, pinned
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TradingRun:
-    """The ``signals`` that a run took up, and how many were traded or skipped for each reason."""
+    """The ``signals`` that a run was given, and what became of those that were new.
+
+    ``skipped`` counts signals by reason, and ``skipped_signals`` by account, run, ticker and
+    reason. A dry run has only the signals.
+    """
 
     signals: DataFrame = field(repr=False)
     trades_executed: int = 0
     skipped: dict[str, int] = field(default_factory=dict)
+    skipped_signals: DataFrame | None = field(default=None, repr=False)
 
 
 class Book:
     """The trader's storage: a table of ``accounts`` and the log of their ``trades``.
 
     Both change together or, after a stop, are completed by the next run. An account remembers its
-    last run, so signals that are handed in again are ignored.
+    last run and the tickers that it has taken from it, so signals handed in again are ignored and
+    a run may be executed a few tickers at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: Policy = USUAL_POLICY):
         log_schema = record(trading.BOOKED_TRADES, trade_date=DATE)
         self.policy = policy
-        self.accounts = Table(spark, f"{path}/accounts", trading.ACCOUNTS, ("session_id",))
+        self.accounts = bucketed_table(spark, f"{path}/accounts", trading.ACCOUNTS, ("session_id",))
         self.trades = Table(spark, f"{path}/trades", log_schema, ("trade_id",), ("trade_date",))
-        self._staging = Staging(spark, f"{path}/run.staged", self._write)
+        self._staging = Staging(spark, f"{path}/{RUN_STAGE}", self._write)
+
+    def current_accounts(self) -> DataFrame:
+        """The accounts, after completing a run that was stopped."""
+        self._staging.resume()
+        self.accounts.resume()
+        return self.accounts.read()
 
     def open(self, portfolios: DataFrame) -> None:
         """Take over saved portfolios; accounts that the book already has stay as they are."""
         self._staging.resume()
         self.accounts.insert_missing(trading.open_accounts(portfolios))
 
-    def execute(self, feed: DataFrame) -> TradingRun:
-        """Execute, in order, the runs in ``feed`` that are newer than their account's last."""
-        self._staging.resume()
-        accounts = self.accounts.read()
-        done = F.col("last_run_at")
-        progress = accounts.select("session_id", done).where(done.isNotNull())
-        feed = lookup(feed, progress, ["session_id"])
-        pending = feed.where(done.isNull() | (F.col("run_at") > done)).drop("last_run_at")
-
-        tallies = pinned(decisions.tally(decisions.normalize(pending)))
-        if tallies.isEmpty():
-            log.info("no new signals")
-            return TradingRun(pending)
-
-        fills = pinned(fill_orders(decisions.orders(tallies), accounts, self.policy))
-        self._staging.commit(
-            trades=trading.booked_trades(fills).withColumn("trade_date", utc_date("timestamp")),
-            accounts=trading.settle(accounts, tallies, fills, self.policy),
+    def execute(self, feed: DataFrame, of_newest_run: Column | None = None) -> TradingRun:
+        """Execute, in order, the signals in ``feed`` that their account has not taken yet.
+
+        With ``of_newest_run``, execute only the signals of each account's newest run that meet
+        that condition, and report what is left of its older runs as superseded.
+        """
+        requests, asked = measured(
+            trading.new_requests(feed, self.current_accounts(), self.policy, of_newest_run),
+            folders=F.collect_set(self.accounts.folder_name()),
+            **trading.request_totals(),
         )
-        totals = [F.sum(name) for name in ("trades_executed", *SKIP_REASONS)]
-        traded, *skipped = trading.outcome_counts(tallies, fills).agg(*totals).first()
-        run = TradingRun(pending, traded, dict(zip(SKIP_REASONS, skipped)))
+        fills, filled = measured(fill_orders(requests, self.policy), **trading.fill_totals())
+        if asked["folders"]:
+            neighbours = self.accounts.read_folders(asked["folders"])
+            self._staging.commit(
+                trades=trading.booked_trades(fills).withColumn("trade_date", utc_date("timestamp")),
+                accounts=trading.settle(neighbours, requests, fills, self.policy),
+            )
+        skipped = trading.outcomes(asked | filled)
+        traded = skipped.pop("trades_executed")
+        run = TradingRun(feed, traded, skipped, trading.skipped_signals(requests, fills))
         log.info("%s", run)
         return run
 
     def _write(self, trades: DataFrame, accounts: DataFrame) -> None:
         self.trades.insert_missing(trades)
-        self.accounts.upsert(accounts)
+        self.accounts.replace_folders(accounts)
 
 
 def open_book(spark: SparkSession, portfolios_path: str, book_path: str) -> None:
@@ -86,11 +97,6 @@ def open_book(spark: SparkSession, portfolios_path: str, book_path: str) -> None
     Book(spark, book_path).open(read_input(spark, portfolios_path, PORTFOLIOS, "portfolios"))
 
 
-def _trade(feed: DataFrame, book_path: str, tickers: Tickers, dry_run: bool) -> TradingRun:
-    chosen = feed.where(is_listed_in_any_case(tickers))
-    return TradingRun(chosen) if dry_run else Book(feed.sparkSession, book_path).execute(chosen)
-
-
 def trade_latest(
     spark: SparkSession,
     signals_path: str,
@@ -101,7 +107,9 @@ def trade_latest(
 ) -> TradingRun:
     """Execute each account's newest run. A dry run only lists the signals and writes nothing."""
     feed = read_input(spark, signals_path, SIGNAL_FEED, "signal feed")
-    return _trade(decisions.latest_runs(feed), book_path, tickers, dry_run)
+    if dry_run:
+        return TradingRun(decisions.latest_runs(feed).where(is_listed_in_any_case(tickers)))
+    return Book(spark, book_path).execute(feed, is_listed_in_any_case(tickers))
 
 
 def catch_up(spark: SparkSession, signals_path: str, book_path: str) -> TradingRun:
@@ -116,12 +124,24 @@ def trade_snapshot(
     book_path: str,
     *,
     run_time: datetime,
+    watchlist_path: str | None = None,
     account: str = "default",
     tickers: Tickers = None,
     dry_run: bool = False,
 ) -> TradingRun:
-    """Execute the published snapshot as one run of one account."""
-    run = {"session_id": F.lit(account), "run_at": instant(run_time)}
-    feed = read_snapshot(spark, snapshot_path).withColumns(run).select(SIGNAL_FEED.names)
+    """Execute the published snapshot as one run.
+
+    With a watchlist, a table of ``session_id`` and ``ticker``, every account trades the tickers
+    that it watches or holds. Without one, ``account`` alone trades all of them.
+    """
+    book, snapshot = Book(spark, book_path), read_snapshot(spark, snapshot_path)
+    if watchlist_path is None:
+        signals = snapshot.withColumn("session_id", F.lit(account))
+    else:
+        watchlist = read_input(spark, watchlist_path, SIGNAL_FEED, "watchlist")
+        accounts = book.accounts.read() if dry_run else book.current_accounts()
+        signals = advise_accounts(accounts, watchlist, snapshot).dropna(subset="signal_composite")
+    feed = signals.withColumn("run_at", instant(run_time)).select(SIGNAL_FEED.names)
     # Pinned so that a snapshot published meanwhile cannot show in part of the run.
-    return _trade(pinned(feed), book_path, tickers, dry_run)
+    feed = pinned(feed.where(is_listed_in_any_case(tickers)))
+    return TradingRun(feed) if dry_run else book.execute(feed)

@@ -8,8 +8,9 @@ from barwright.errors import QualityGateError
 from barwright.operators import alarms, audits, features, prices, quality
 from barwright.operators.bars import LOAD_LOOKBACK
 from barwright.plans import reports, silver
-from barwright.queries.bars import dedup_latest, deliveries
+from barwright.queries.bars import dedup_latest, deliveries, refreshed_silver
 from barwright.queries.dataset import NOW, load, path_of
+from barwright.queries.indicators import backfilled_gold
 from barwright.sources.bars import read_raw_bars
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,13 @@ def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest loads of the clean table, by the rows each still owns."""
-    return audits.load_history(load(spark, data_dir, "stored_bars"))
+    return reports.load_history(spark, path_of(data_dir, "stored_bars"))
+
+
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a feature table built before the hourly load lags behind the clean table after it."""
+    tables = refreshed_silver(spark, data_dir), backfilled_gold(spark, data_dir)
+    return reports.audit_tables(spark, *tables).tickers
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:

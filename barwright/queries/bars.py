@@ -23,16 +23,26 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.parse_deliveries(load(spark, data_dir, "bronze_bars"))
 
 
-def stored_silver(spark: SparkSession, data_dir: str) -> str:
+def stored_silver(spark: SparkSession, data_dir: str, layout: str | None = None) -> str:
     """Copy the dataset's stored bars into a new clean table that jobs may change."""
     path = f"{new_folder(spark, 'bars')}/silver"
-    silver.import_bars(spark, path_of(data_dir, "stored_bars"), path)
+    silver.import_bars(spark, path_of(data_dir, "stored_bars"), path, layout=layout)
     return path
 
 
-def _landed_bronze(spark: SparkSession, data_dir: str) -> str:
+def refreshed_silver(spark: SparkSession, data_dir: str) -> str:
+    """``stored_silver`` after the hourly load; unchanged if the batch fails the quality gate."""
+    path = stored_silver(spark, data_dir)
+    try:
+        silver.refresh_silver(spark, path_of(data_dir, "bronze_bars"), path, run_time=NOW)
+    except QualityGateError as failure:
+        log.error("nothing was merged: %s", failure)
+    return path
+
+
+def _landed_bronze(spark: SparkSession, data_dir: str, groups: int | None = None) -> str:
     path = f"{new_folder(spark, 'bars')}/bronze"
-    land_raw_bars(load(spark, data_dir, "bronze_bars"), path)
+    land_raw_bars(load(spark, data_dir, "bronze_bars"), path, groups)
     return path
 
 
@@ -63,12 +73,7 @@ def resample_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the hourly load; unchanged if the batch fails the quality gate."""
-    path = stored_silver(spark, data_dir)
-    try:
-        silver.refresh_silver(spark, path_of(data_dir, "bronze_bars"), path, run_time=NOW)
-    except QualityGateError as failure:
-        log.error("nothing was merged: %s", failure)
-    return silver_table(spark, path).read()
+    return silver_table(spark, refreshed_silver(spark, data_dir)).read()
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +110,7 @@ def compact_table(spark: SparkSession, data_dir: str, writers: int = 4) -> DataF
 
 def expire_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the 90-day retention keeps and removes in stored copies of both layers."""
-    raw, clean = _landed_bronze(spark, data_dir), stored_silver(spark, data_dir)
+    raw, clean = _landed_bronze(spark, data_dir, groups=4), stored_silver(spark, data_dir)
     return maintenance.expire_bars(spark, raw, clean, run_time=NOW)
 
 
@@ -122,4 +127,6 @@ def ticker_history(
 ) -> DataFrame:
     """The last 90 days of the listed tickers, numbered in ticker and time order."""
     path = path_of(data_dir, "stored_bars")
-    return reports.bar_history(spark, path, run_time=NOW, tickers=tickers)
+    history = reports.bar_history(spark, path, run_time=NOW, tickers=tickers)
+    log.info("%d bars, beginning with %s", history.total_rows, history.preview)
+    return history.rows

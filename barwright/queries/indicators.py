@@ -9,12 +9,12 @@ from barwright.operators import indicators, signals
 from barwright.operators.exponential import exponential_macd
 from barwright.operators.features import FEATURE_LOOKBACK
 from barwright.operators.timeline import Timeline
-from barwright.plans import gold
+from barwright.plans import gold, reports, restatement
 from barwright.plans.hourly import run_hourly
 from barwright.queries.bars import stored_silver
 from barwright.queries.dataset import NOW, load, path_of
 from barwright.schemas import BAR_KEY, VOTES
-from barwright.sources.bars import gold_table
+from barwright.sources.bars import BY_TICKER, gold_table
 from barwright.sources.snapshot import read_snapshot
 from barwright.workspace import new_folder
 
@@ -90,20 +90,50 @@ def recursive_ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     return exponential_macd(load(spark, data_dir, "stored_bars"))
 
 
+def point_in_time_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's signal hour by hour, from only the raw bars delivered by then."""
+    return reports.past_signals(spark, path_of(data_dir, "bronze_bars"))
+
+
+def backfilled_gold(spark: SparkSession, data_dir: str, layout: str | None = None) -> str:
+    """Build a new feature table from the dataset's stored bars."""
+    path = f"{new_folder(spark, 'features')}/gold"
+    gold.backfill_gold(spark, path_of(data_dir, "stored_bars"), path, run_time=NOW, layout=layout)
+    return path
+
+
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built for the whole history of every ticker."""
-    path = f"{new_folder(spark, 'features')}/gold"
-    gold.backfill_gold(spark, path_of(data_dir, "stored_bars"), path, run_time=NOW)
-    return gold_table(spark, path).read()
+    return gold_table(spark, backfilled_gold(spark, data_dir)).read()
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after yesterday's refresh has created it and today's has merged into it."""
+def _twice_refreshed_gold(spark: SparkSession, data_dir: str) -> str:
     folder, yesterday = new_folder(spark, "features"), NOW - timedelta(days=1)
     paths = path_of(data_dir, "stored_bars"), f"{folder}/gold", f"{folder}/snapshot.parquet"
     gold.refresh_gold(spark, *paths, run_time=yesterday, visible_before=yesterday)
     gold.refresh_gold(spark, *paths, run_time=NOW)
-    return gold_table(spark, f"{folder}/gold").read()
+    return f"{folder}/gold"
+
+
+def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after yesterday's refresh has created it and today's has merged into it."""
+    return gold_table(spark, _twice_refreshed_gold(spark, data_dir)).read()
+
+
+def republish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot published anew from nothing but the refreshed feature table."""
+    path = f"{new_folder(spark, 'signals')}/snapshot.parquet"
+    gold.republish_snapshot(spark, _twice_refreshed_gold(spark, data_dir), path)
+    return read_snapshot(spark, path)
+
+
+def restate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after late and corrected old bars have been loaded, an hour from now."""
+    tables = stored_silver(spark, data_dir, BY_TICKER), backfilled_gold(spark, data_dir, BY_TICKER)
+    folder, raw = new_folder(spark, "restatement"), path_of(data_dir, "bronze_bars")
+    outputs = f"{folder}/snapshot.parquet", f"{folder}/quarantine"
+    restatement.restate_history(spark, raw, *tables, *outputs, run_time=NOW + timedelta(hours=1))
+    return gold_table(spark, tables[1]).read()
 
 
 def bronze_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:

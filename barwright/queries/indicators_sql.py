@@ -1,6 +1,14 @@
 """The results of the indicator queries, stated in DuckDB's SQL for a session in UTC."""
 
-from barwright.queries.bars_sql import DATE_PARTS, NOW, PRICES, REFRESHED_SILVER
+from barwright.queries.bars_sql import (
+    BACKFILLED_SILVER,
+    BAR_REVISIONS,
+    DATE_PARTS,
+    IS_BAD,
+    NOW,
+    PRICES,
+    REFRESHED_SILVER,
+)
 
 VOTES = "signal_golden_cross, signal_macd, signal_rsi, signal_bb"
 SNAPSHOT_COLUMNS = f"""
@@ -133,3 +141,51 @@ QUALIFY gold_loaded_at = max(gold_loaded_at) OVER (PARTITION BY ticker, timestam
 SIGNALS_AFTER_HOURLY_CHAIN = f"""
 SELECT {SNAPSHOT_COLUMNS} FROM ({_fresh_gold(f"({REFRESHED_SILVER})", NOW)}) QUALIFY {IS_NEWEST}
 """
+
+NEWEST_REFRESHED_SIGNALS = f"""
+SELECT {SNAPSHOT_COLUMNS} FROM ({FEATURES_AFTER_TWO_REFRESHES}) QUALIFY {IS_NEWEST}
+"""
+
+_IN_AN_HOUR = f"({NOW} + INTERVAL 1 HOUR)"
+
+RESTATED_FEATURES = f"""
+WITH changes AS (
+    SELECT *, {_IN_AN_HOUR} AS silver_loaded_at FROM (
+        SELECT ticker, timestamp, {PRICES} FROM ({BACKFILLED_SILVER})
+        WHERE timestamp < {_IN_AN_HOUR} - INTERVAL 48 HOURS
+        EXCEPT SELECT ticker, timestamp, {PRICES} FROM stored_bars
+    )
+), restated AS (
+    SELECT * FROM changes
+    UNION ALL BY NAME
+    SELECT * FROM stored_bars ANTI JOIN changes USING (ticker, timestamp)
+)
+{_gold("restated", f"if(ticker IN (SELECT ticker FROM changes), {_IN_AN_HOUR}, {NOW})")}
+"""
+
+
+def _next_whole_hour(time: str) -> str:
+    return f"date_trunc('hour', {time} - INTERVAL 1 MICROSECOND) + INTERVAL 1 HOUR"
+
+
+# Each ticker and hour becomes a series of its own, of the 50 bars that any indicator can reach.
+POINT_IN_TIME_SIGNALS = f"""
+WITH versions AS (
+    SELECT *, {_next_whole_hour("valid_from")} AS known_at,
+           {_next_whole_hour("valid_to")} AS gone_at
+    FROM ({BAR_REVISIONS})
+), runs AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS run
+    FROM (SELECT DISTINCT ticker, known_at AS run_at FROM versions)
+), histories AS MATERIALIZED (
+    SELECT run AS ticker, timestamp, {PRICES}, NULL AS silver_loaded_at,
+           count(*) OVER (PARTITION BY run) AS bars
+    FROM runs JOIN versions USING (ticker)
+    WHERE known_at <= run_at AND (gone_at IS NULL OR gone_at > run_at) AND NOT {IS_BAD}
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY timestamp DESC) <= 50
+)
+SELECT runs.ticker, run_at, bars, timestamp, s.close, rsi_14, vote_sum, signal_composite
+FROM (SELECT * FROM {indicators_of("histories")} QUALIFY {IS_NEWEST}) s
+JOIN histories USING (ticker, timestamp)
+JOIN runs ON run = s.ticker
+"""

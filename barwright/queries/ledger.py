@@ -83,7 +83,7 @@ def recent_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_trades_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's 50 newest trades as exported JSON lines, with the values read back."""
+    """The whole trade log as exported JSON lines, with the values read back."""
     path = new_folder(spark, "trades-json")
     exports.export_trades(spark, path_of(data_dir, "trade_log"), path)
     return read_json_lines(spark, path, TRADE_LOG)
@@ -106,6 +106,12 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.summarize_portfolios(spark, *paths)
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's open positions could lose in a day, by the returns of all past days."""
+    paths = (path_of(data_dir, name) for name in ("portfolios", "stored_bars", "daily_prices"))
+    return reports.portfolio_risk(spark, *paths)
+
+
 def account_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's value at the end of each day through yesterday."""
     trades, bars = load(spark, data_dir, "trade_log"), load(spark, data_dir, "stored_bars")

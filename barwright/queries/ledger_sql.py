@@ -1,5 +1,7 @@
 """The results of the ledger queries, stated in DuckDB's SQL for a session in UTC."""
 
+from barwright.queries.prices_sql import DAILY_RETURNS
+
 POSITIONS = "(SELECT session_id, unnest(positions, recursive := true) FROM portfolios)"
 CASH_FLOW = "if(action = 'SELL', notional, -notional)"
 
@@ -167,3 +169,26 @@ SELECT trade_id, t.ticker, b.timestamp AS bar_timestamp, close AS bar_close,
 FROM trade_log t
 ASOF LEFT JOIN stored_bars b ON t.ticker = b.ticker AND t.timestamp - INTERVAL 1 HOUR >= b.timestamp
 """
+
+VALUE_AT_RISK = f"""
+WITH held AS ({MARKED_POSITIONS}), changes AS (
+    SELECT ticker, timestamp::DATE AS day, product(1 + daily_return) - 1 AS change
+    FROM ({DAILY_RETURNS}) WHERE daily_return IS NOT NULL GROUP BY ALL
+), losses AS (
+    SELECT session_id, list(loss ORDER BY loss DESC) AS worst_first FROM (
+        SELECT session_id, day, -sum(market_value * change) AS loss
+        FROM held JOIN changes USING (ticker) GROUP BY ALL
+    ) GROUP BY ALL
+), exposures AS (
+    SELECT session_id, sum(market_value) AS exposed,
+           count(*) FILTER (ticker NOT IN (SELECT ticker FROM changes)) AS uncovered
+    FROM held GROUP BY session_id
+)
+SELECT session_id, coalesce(exposed, 0) AS exposure, coalesce(uncovered, 0) AS uncovered_positions,
+       coalesce(len(worst_first), 0) AS scenarios, tail[-1] AS var_95,
+       list_avg(tail) AS expected_shortfall, tail[1] AS worst_loss
+FROM portfolios
+LEFT JOIN exposures USING (session_id)
+LEFT JOIN (SELECT *, worst_first[:(len(worst_first) + 19) // 20] AS tail FROM losses)
+USING (session_id)
+"""

@@ -4,9 +4,10 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.models import bad_ticks, direction, volatility, vote_weights
+from barwright.models import direction, volatility, vote_weights
 from barwright.operators import correlation
-from barwright.queries.dataset import A_WEEK_AGO, NOW, load
+from barwright.plans import reports
+from barwright.queries.dataset import A_WEEK_AGO, NOW, load, path_of
 from barwright.queries.prices import daily_returns
 from barwright.workspace import new_folder
 
@@ -37,4 +38,9 @@ def forecast_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_bad_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bars whose price or volume is implausible for their ticker."""
-    return bad_ticks.detect_bad_ticks(load(spark, data_dir, "stored_bars"))
+    return reports.bad_ticks(spark, path_of(data_dir, "stored_bars"))
+
+
+def screen_second_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The implausible bars of the unchecked second feed, judged by that feed alone."""
+    return reports.bad_ticks(spark, path_of(data_dir, "unscreened_bars"))

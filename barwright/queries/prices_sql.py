@@ -50,7 +50,7 @@ def _regimes(prices: str) -> str:
 SERIES = _series("daily_prices")
 REGIMES = _regimes("daily_prices")
 
-_PARSED_VENDOR_ROWS = rf"""(
+PARSED_VENDOR_ROWS = rf"""(
 SELECT *, {_number("c4_close")} AS price,
        CASE WHEN regexp_full_match(trim(timestamp), '\d{{4}}-\d\d-\d\d( \d\d:\d\d:\d\d)?')
             THEN try_cast(timestamp AS TIMESTAMPTZ) END AS parsed_day
@@ -68,7 +68,7 @@ FROM (
     SELECT file_key, count(*) AS total_rows, count(*) FILTER (trim(c4_close) <> '') AS prices,
            count(*) FILTER (trim(timestamp) <> '' AND parsed_day IS NULL) AS bad_timestamps,
            count(*) FILTER (trim(c4_close) <> '' AND price IS NULL) AS bad_prices
-    FROM {_PARSED_VENDOR_ROWS}
+    FROM {PARSED_VENDOR_ROWS}
     GROUP BY file_key
 )
 """
@@ -77,7 +77,7 @@ CLEANED_VENDOR_ROWS = f"""
 SELECT replace(file_key, 'raw/', 'cleaned/') AS cleaned_key,
        split_part(split_part(file_key, '/', -1), '_', 1) AS ticker,
        parsed_day AS timestamp, price, c5_volume AS volume, c1_open, c2_high, c3_low
-FROM {_PARSED_VENDOR_ROWS}
+FROM {PARSED_VENDOR_ROWS}
 WHERE file_key IN (SELECT file_key FROM ({VENDOR_FILE_REPORT}) WHERE status = 'saved')
 """
 

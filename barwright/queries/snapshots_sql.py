@@ -1,5 +1,6 @@
 """The results of the snapshot queries, stated in DuckDB's SQL for a session in UTC."""
 
+from barwright.queries.bars_sql import PRICES, REFRESHED_SILVER
 from barwright.queries.indicators_sql import INDICATORS, IS_NEWEST, SNAPSHOT_COLUMNS, VOTES
 from barwright.queries.ledger_sql import POSITIONS
 
@@ -45,6 +46,27 @@ FROM {INDICATORS}
 QUALIFY {IS_NEWEST}
 """
 
+FEATURE_LAGS_AND_ZONES = f"""
+WITH compared AS (
+    SELECT ticker, timestamp, silver_loaded_at, used IS NULL AS missing,
+           used IS NOT NULL AND used IS DISTINCT FROM [{PRICES}] AS stale,
+           dense_rank() OVER (ORDER BY silver_loaded_at DESC) AS place
+    FROM ({REFRESHED_SILVER})
+    LEFT JOIN (SELECT ticker, timestamp, [{PRICES}] AS used FROM stored_bars)
+    USING (ticker, timestamp)
+), lags AS (
+    SELECT ticker, max(silver_loaded_at) AS last_loaded_at, min(place)::INT AS load_rank,
+           count(*) AS clean_rows, count(*) FILTER (missing) AS missing_rows,
+           count(*) FILTER (stale) AS stale_rows,
+           min(timestamp) FILTER (missing OR stale) AS rebuild_from
+    FROM compared GROUP BY ticker
+)
+SELECT lags.*, s.timestamp AS signal_at, signal_composite, bb_zone, rsi_zone
+FROM lags
+LEFT JOIN ({SIGNAL_SNAPSHOT}) s USING (ticker)
+LEFT JOIN ({INDICATOR_ZONES}) USING (ticker)
+"""
+
 ACCOUNT_ADVICE = f"""
 WITH followed AS (
     SELECT session_id, ticker FROM {POSITIONS}

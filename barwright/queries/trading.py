@@ -81,9 +81,10 @@ def trader_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trade_signal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log rows that a new account writes when it trades on the published snapshot."""
-    book = new_folder(spark, "book")
-    trader.trade_snapshot(spark, published_snapshot(spark, data_dir), book, run_time=NOW)
+    """The log rows written when all accounts trade their tickers on the published snapshot."""
+    snapshot, book = published_snapshot(spark, data_dir), opened_book(spark, data_dir)
+    watchlist = path_of(data_dir, "signal_feed")
+    trader.trade_snapshot(spark, snapshot, book, run_time=NOW, watchlist_path=watchlist)
     return trader.Book(spark, book).trades.read().select(TRADE_LOG.names)
 
 
@@ -99,6 +100,5 @@ def trader_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def execution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pending run, the trades it makes and the signals it skips, by reason."""
     accounts = trading.open_accounts(load(spark, data_dir, "portfolios"))
-    tallies = pinned(decisions.tally(_signals(spark, data_dir)))
-    fills = fill_orders(decisions.orders(tallies), accounts)
-    return trading.run_summaries(accounts, tallies, fills)
+    requests = pinned(trading.new_requests(load(spark, data_dir, "signal_feed"), accounts))
+    return trading.run_summaries(accounts, requests, fill_orders(requests))

@@ -50,8 +50,11 @@ _LOAD_TIMES = record(processed_at=TIME, silver_loaded_at=TIME)
 DATE_PARTS = record(year=ShortType(), month=BYTE, day=BYTE)
 
 RAW_BARS = record(record(timestamp=TIME), doubles(*OHLCV), ticker=TEXT, processed_at=TEXT)
-STORED_BARS = record(_KEY, doubles(*OHLCV), _LOAD_TIMES)
+PLAIN_BARS = record(_KEY, doubles(*OHLCV))
+STORED_BARS = record(PLAIN_BARS, _LOAD_TIMES)
 SILVER_BARS = record(_KEY, doubles(*OHLCV, *BAR_METRICS), _LOAD_TIMES, DATE_PARTS)
+# What stands for any number of bars in the VWAP.
+BAR_SUMS = record(turnover_sum=DOUBLE, volume_sum=DOUBLE, bar_count=LONG)
 GOLD_FEATURES = record(
     _KEY,
     doubles(*OHLCV),

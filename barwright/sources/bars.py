@@ -1,10 +1,14 @@
 """Where bars are kept: the raw (bronze), clean (silver) and feature (gold) layers.
 
-The clean and feature tables have a folder per day, and files sorted by ticker and time. A date
-filter skips folders and a ticker filter skips Parquet pages. A folder per ticker and day would
-instead hold 24 rows for most tickers and a third of the day for the busiest.
+The clean and feature tables come in two layouts, and every job works on the one that it finds:
+
+* ``day``, the default, has a folder per day. An hourly load rewrites only its own days, and a
+  ticker filter skips Parquet pages, since files are sorted by ticker and time.
+* ``ticker`` has a folder per ticker and month. Reading or restating a ticker opens no other
+  ticker's files, but an hourly load rewrites every ticker's current month.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 from urllib.parse import unquote
 
@@ -13,49 +17,82 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright import schemas
+from barwright.errors import JobError
 from barwright.functions.tickers import Tickers, is_listed, ticker_list
 from barwright.functions.times import as_utc, instant, utc_date
+from barwright.operators.keyed import lookup
 from barwright.schemas import BAR_KEY, DATE, DATE_PARTS, RAW_BARS, STORED_BARS, TEXT, record
 from barwright.sources import files
 from barwright.sources.frames import empty, require
-from barwright.sources.tables import Table
+from barwright.sources.tables import Table, hash_group
 
-TICKER_GROUPS = 4
+BY_DAY, BY_TICKER = LAYOUTS = ("day", "ticker")
 
 _DAY_FOLDERS = tuple(DATE_PARTS.names)
-_RAW_FOLDERS = record(date=DATE, ticker_group=TEXT)
+_SYMBOL, _GROUP = "symbol", "ticker_group"
+_PLAIN_TICKER = r"\A[A-Z][A-Z0-9]{0,15}([.-][A-Z0-9]{1,15})?\z"
+
+
+def _symbol(ticker: Column) -> Column:
+    """A ticker's folder value: itself, or a hash if it is null, empty or unsafe in any file system.
+
+    The ticker also stays in the files, so any text comes back unchanged.
+    """
+    digest = F.sha2(F.concat_ws("", F.isnull(ticker).cast(TEXT), ticker), 256)
+    hashed = F.concat(F.lit("x"), F.substring(digest, 1, 16))
+    return F.when(ticker.rlike(_PLAIN_TICKER), ticker).otherwise(hashed)
 
 
-def raw_table(spark: SparkSession, path: str) -> Table:
-    """Raw deliveries, in folders such as ``date=2025-03-31/ticker_group=2of4``."""
-    return Table(spark, path, record(RAW_BARS, _RAW_FOLDERS), BAR_KEY, tuple(_RAW_FOLDERS.names))
+def _folder_column(spark: SparkSession, path: str) -> str:
+    """The column that the folders directly below ``path`` are named for."""
+    return next(files.children(spark, path), "").partition("=")[0]
+
+
+def raw_table(spark: SparkSession, path: str, grouped: bool = False) -> Table:
+    """Raw deliveries, in folders such as ``date=2025-03-31/symbol=ABC`` or ``ticker_group=2of4``.
+
+    ``grouped`` matters only while nothing is stored.
+    """
+    first_day = next(files.children(spark, path), None)
+    if first_day:
+        grouped = _folder_column(spark, f"{path}/{first_day}") == _GROUP
+    folders = record(date=DATE, **{_GROUP if grouped else _SYMBOL: TEXT})
+    return Table(spark, path, record(RAW_BARS, folders), BAR_KEY, tuple(folders.names))
 
 
-def silver_table(spark: SparkSession, path: str) -> Table:
-    """Clean bars, one per ticker and time."""
-    return Table(spark, path, schemas.SILVER_BARS, BAR_KEY, _DAY_FOLDERS)
+def _bar_table(spark: SparkSession, path: str, schema: StructType, layout: str | None) -> Table:
+    if layout not in (None, *LAYOUTS):
+        raise ValueError(f"layout must be one of {', '.join(LAYOUTS)}")
+    if layout == BY_TICKER or layout is None and _folder_column(spark, path) == _SYMBOL:
+        derived = {_SYMBOL: _symbol(F.col("ticker"))}
+        return Table(spark, path, schema, BAR_KEY, (_SYMBOL, "year", "month"), derived)
+    return Table(spark, path, schema, BAR_KEY, _DAY_FOLDERS)
 
 
-def gold_table(spark: SparkSession, path: str) -> Table:
-    """Bars with their indicators and signals."""
-    return Table(spark, path, schemas.GOLD_FEATURES, BAR_KEY, _DAY_FOLDERS)
+def silver_table(spark: SparkSession, path: str, layout: str | None = None) -> Table:
+    """Clean bars, one per ticker and time; by default in the layout that is stored."""
+    return _bar_table(spark, path, schemas.SILVER_BARS, layout)
 
 
-def _ticker_group(ticker: Column, groups: Column) -> Column:
-    return F.concat_ws("of", F.pmod(F.xxhash64(ticker), groups) + 1, groups)
+def gold_table(spark: SparkSession, path: str, layout: str | None = None) -> Table:
+    """Bars with their indicators and signals; by default in the layout that is stored."""
+    return _bar_table(spark, path, schemas.GOLD_FEATURES, layout)
 
 
-def land_raw_bars(bars: DataFrame, path: str, groups: int = TICKER_GROUPS) -> None:
-    """Add deliveries to the raw layer, in folders by date and by a hash group of the ticker.
+def land_raw_bars(bars: DataFrame, path: str, groups: int | None = None) -> None:
+    """Add deliveries to the raw layer, in a folder for each date and ticker.
 
-    Groups keep the number of folders independent of the number of tickers, and leave the ticker
-    itself in the files, where any text is safe. Their number may change between deliveries.
+    Where most tickers have few bars a day, give ``groups`` to have that many hash groups of tickers
+    for each date instead. Their number may change between deliveries.
     """
-    folders = {
-        "date": utc_date("timestamp"),
-        "ticker_group": _ticker_group(F.col("ticker"), F.lit(groups)),
-    }
-    raw_table(bars.sparkSession, path).append(bars.withColumns(folders))
+    table, ticker = raw_table(bars.sparkSession, path, groups is not None), F.col("ticker")
+    if groups is None:
+        folders = {"date": utc_date("timestamp"), _SYMBOL: _symbol(ticker)}
+    else:
+        folders = {"date": utc_date("timestamp"), _GROUP: hash_group(ticker, F.lit(groups))}
+    if tuple(folders) != table.folders:
+        raise JobError(f"{path} is in folders by {', '.join(table.folders)}")
+    table.append(bars.withColumns(folders))
 
 
 def _select_bars(
@@ -66,14 +103,17 @@ def _select_bars(
     if since is not None:
         first_day = F.lit(as_utc(since).date())
         scan = scan.where(F.col("timestamp") >= instant(since))
-        if found.issuperset(_DAY_FOLDERS):
+        if found.issuperset((_SYMBOL, "year", "month")):
+            scan = scan.where(F.last_day(F.make_date("year", "month", F.lit(1))) >= first_day)
+        elif found.issuperset(_DAY_FOLDERS):
             scan = scan.where(F.make_date(*_DAY_FOLDERS) >= first_day)
-        if found.issuperset(_RAW_FOLDERS.names):
+        elif "date" in found and found & {_SYMBOL, _GROUP}:
             scan = scan.where(F.col("date") >= first_day)
-    if tickers and "ticker_group" in found:
-        group = F.col("ticker_group")
-        groups = F.substring_index(group, "of", -1).cast("int")
-        scan = scan.where(group.isin([_ticker_group(F.lit(name), groups) for name in tickers]))
+    if tickers and _SYMBOL in found:
+        scan = scan.where(F.col(_SYMBOL).isin([_symbol(F.lit(name)) for name in tickers]))
+    if tickers and _GROUP in found:
+        groups = F.substring_index(_GROUP, "of", -1).cast("int")
+        scan = scan.where(F.col(_GROUP).isin([hash_group(F.lit(name), groups) for name in tickers]))
     return scan.where(is_listed(tickers)).select(schema.names)
 
 
@@ -81,7 +121,7 @@ def _matching_folders(
     spark: SparkSession, path: str, tickers: list[str], since: datetime | None
 ) -> list[str] | None:
     """The top-level folders that can hold wanted rows, or None if their names do not tell."""
-    column, _, _ = next(files.children(spark, path), "").partition("=")
+    column = _folder_column(spark, path)
     named = ((name, unquote(name).partition("=")[2]) for name in files.children(spark, path))
     if column == "date" and since is not None:
         first, last = as_utc(since).date().isoformat(), date.max.isoformat()
@@ -111,14 +151,36 @@ def read_raw_bars(
     return _select_bars(scan, RAW_BARS, wanted, since)
 
 
+def _scan_bars(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    require(spark, path, "bar table")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_bars(
     spark: SparkSession,
     path: str,
     tickers: Tickers = None,
     since: datetime | None = None,
     schema: StructType = STORED_BARS,
+    on_days: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Bars of the listed tickers from ``since`` on, from a clean or feature table or flat files."""
-    require(spark, path, "bar table")
-    scan = spark.read.schema(schema).parquet(path)
+    """Bars of the listed tickers from ``since`` on, from a clean or feature table or flat files.
+
+    ``on_days`` is a further condition on the bars' UTC date, which skips day folders too.
+    """
+    scan = _scan_bars(spark, path, schema)
+    if on_days is not None:
+        in_folders = set(scan.columns).issuperset(_DAY_FOLDERS)
+        day = F.make_date(*_DAY_FOLDERS) if in_folders else utc_date("timestamp")
+        scan = scan.where(on_days(day))
     return _select_bars(scan, schema, ticker_list(tickers), since)
+
+
+def read_histories(rows: DataFrame, path: str) -> DataFrame:
+    """All clean bars of exactly the tickers that occur in ``rows``, however many they are."""
+    scan, tickers = _scan_bars(rows.sparkSession, path, STORED_BARS), rows.select("ticker")
+    if _SYMBOL in scan.columns:
+        # One name for each ticker folder, which Spark has had to list in any case.
+        folders = tickers.select(_symbol(F.col("ticker"))).distinct().collect()
+        scan = scan.where(F.col(_SYMBOL).isin([name for (name,) in folders]))
+    return lookup(scan.select(STORED_BARS.names), tickers.distinct(), ["ticker"], "left_semi")

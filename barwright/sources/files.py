@@ -39,6 +39,17 @@ def children(spark: SparkSession, path: str) -> Iterator[str]:
             yield name
 
 
+def tail(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last ``size`` bytes of a file, or all of a shorter one."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(max(system.getFileStatus(location).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)
@@ -46,7 +57,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file the name ``target`` in one step, taking the place of a file of that name."""
+    """Give a file or folder the name ``target`` in one step, in place of any file of that name."""
     system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if system.isDirectory(new):

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwright.errors import MissingInputError
+from barwright.errors import MissingInputError, UnfinishedWriteError
 from barwright.sources import files
+from barwright.sources.staging import require_finished
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -15,11 +16,21 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def require(spark: SparkSession, path: str, what: str) -> None:
-    """Stop with a message that names the missing input."""
+    """Stop with a message that names the input if it is half-written or missing."""
+    require_finished(spark, path)
     if not files.exists(spark, path):
         raise MissingInputError(f"no {what} at {path}; run the job that writes it first")
 
 
+def require_complete(spark: SparkSession, path: str, what: str) -> None:
+    """``require``, and also refuse a folder that some other Spark job has only begun to fill."""
+    require(spark, path, what)
+    if not files.exists(spark, f"{path}/_SUCCESS") and (
+        files.exists(spark, f"{path}/_temporary") or not any(files.children(spark, path))
+    ):
+        raise UnfinishedWriteError(f"the {what} at {path} has never been written in full")
+
+
 def read_input(
     spark: SparkSession, path: str, schema: StructType, what: str = "input"
 ) -> DataFrame:

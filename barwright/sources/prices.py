@@ -7,14 +7,14 @@ from barwright import schemas
 from barwright.errors import JobError
 from barwright.functions.times import assume_utc
 from barwright.operators import vendor
-from barwright.schemas import BAR_KEY, DATE, LONG, TEXT, record
+from barwright.schemas import BAR_KEY, DATE, LONG, TEXT, TIME, record
 from barwright.sources.frames import require
-from barwright.sources.tables import Table
+from barwright.sources.tables import Table, bucketed_table
 
 
 def cleaned_table(spark: SparkSession, path: str) -> Table:
     """Cleaned rows, sorted by their file's key, in a folder for the fetch date in that key."""
-    schema = record(schemas.CLEANED_QUOTES, file_key=TEXT, fetch_date=DATE)
+    schema = record(schemas.CLEANED_QUOTES, file_key=TEXT, fetched_at=TIME, fetch_date=DATE)
     return Table(spark, path, schema, ("cleaned_key", "file_key"), ("fetch_date",))
 
 
@@ -28,13 +28,13 @@ def file_report_table(spark: SparkSession, path: str) -> Table:
 
 
 def history_table(spark: SparkSession, path: str) -> Table:
-    """The newest fetched price of each ticker and day."""
-    return Table(spark, path, record(schemas.DAILY_PRICES, quarter=DATE), BAR_KEY, ("quarter",))
+    """The newest fetched price of each ticker and day, in buckets of tickers."""
+    return bucketed_table(spark, path, schemas.DAILY_PRICES, BAR_KEY)
 
 
 def feature_table(spark: SparkSession, path: str) -> Table:
-    """The price series with their 7-row averages."""
-    return Table(spark, path, schemas.PRICE_FEATURES, BAR_KEY)
+    """The price series with their 7-row averages, in buckets of tickers."""
+    return bucketed_table(spark, path, schemas.PRICE_FEATURES, BAR_KEY)
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:

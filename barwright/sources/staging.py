@@ -3,16 +3,41 @@
 Overwriting Parquet folders is not atomic, and neither is writing to two tables. So the new rows
 are first staged in full and marked ready, and only then written to their place. If the job stops
 in between, the next run finds the ready rows and writes them again before it does anything else.
+Until then, readers refuse the table.
 """
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barwright.errors import UnfinishedWriteError
 from barwright.sources import files
 
 _READY, _WRITTEN = "_READY", "_WRITTEN"
+# The staging folder of a run that changes several tables, which lie beside it.
+RUN_STAGE = "run.staged"
+
+
+def stage_of(path: str) -> str:
+    """The staging folder of the table or file at ``path``."""
+    return f"{path.rstrip('/')}.staged"
+
+
+def _ready_stages(spark: SparkSession, folder: str) -> list[str]:
+    stages = (f"{folder}/{entry}" for entry in sorted(files.children(spark, folder)))
+    return [stage for stage in stages if files.exists(spark, f"{stage}/{_READY}")]
+
+
+def require_finished(spark: SparkSession, path: str) -> None:
+    """Refuse a table for which staged rows have not been written in full."""
+    for folder in stage_of(path), posixpath.join(posixpath.dirname(path.rstrip("/")), RUN_STAGE):
+        if _ready_stages(spark, folder):
+            raise UnfinishedWriteError(
+                f"a write to {path} is unfinished, and its rows wait in {folder}; "
+                "let the job that writes the table end, or run it again"
+            )
 
 
 @dataclass(frozen=True)
@@ -36,11 +61,9 @@ class Staging:
 
     def resume(self) -> None:
         """Complete a commit that an earlier run staged but did not finish."""
-        for entry in sorted(files.children(self.spark, self.path)):
-            stage = f"{self.path}/{entry}"
-            if files.exists(self.spark, f"{stage}/{_READY}"):
-                names = files.children(self.spark, stage)
-                self._finish(stage, {n: self.spark.read.parquet(f"{stage}/{n}") for n in names})
+        for stage in _ready_stages(self.spark, self.path):
+            names = files.children(self.spark, stage)
+            self._finish(stage, {n: self.spark.read.parquet(f"{stage}/{n}") for n in names})
 
     def _finish(self, stage: str, frames: dict[str, DataFrame]) -> None:
         self.write(**frames)

@@ -1,28 +1,33 @@
 """Keyed Parquet tables: overwrite, upsert, append, compact and expire with Spark's own writer.
 
-A table is plain partitioned Parquet that any reader can open. A change rewrites only the folders
-it touches, through a staging folder next to the table, so a stopped job loses and doubles
+A table is plain partitioned Parquet that any reader can open. A change lists and rewrites only the
+folders it touches, through a staging folder next to the table, so a stopped job loses and doubles
 nothing. A table has one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.errors import JobError
 from barwright.operators import keyed
-from barwright.schemas import DOUBLE
+from barwright.schemas import DOUBLE, LONG, TEXT, record
+from barwright.session import table_buckets
 from barwright.sources import files
 from barwright.sources.frames import empty
-from barwright.sources.staging import Staging
+from barwright.sources.staging import Staging, require_finished, stage_of
 
 MERGE, OVERWRITE = WRITE_MODES = ("merge", "overwrite")
 
-_SMALL_FILE_BYTES = 16 * 2**20
+FILE_BYTES = 128 * 2**20
+_PARALLEL_WRITES = 8
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def check_mode(mode: str) -> None:
@@ -31,11 +36,17 @@ def check_mode(mode: str) -> None:
         raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
 
 
+def hash_group(key: Column, groups: Column) -> Column:
+    """A folder value such as ``2of4``, which also tells how many groups there are."""
+    return F.concat_ws("of", F.pmod(F.xxhash64(key), groups) + 1, groups)
+
+
 @dataclass(frozen=True)
 class Table:
     """Rows at ``path``, in folders by the ``folders`` columns and sorted by ``keys`` in each file.
 
-    A row's folder must follow from its key. Folder values are few, such as calendar days.
+    A row's folder must follow from its key, and folder values must be safe in a path. A folder
+    column that is not in ``schema`` is text, ``derived`` on writing and hidden from readers.
     """
 
     spark: SparkSession
@@ -43,20 +54,34 @@ class Table:
     schema: StructType
     keys: tuple[str, ...]
     folders: tuple[str, ...] = ()
+    derived: Mapping[str, Column] = field(default_factory=dict, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
         return any(files.children(self.spark, self.path))
 
     def read(self) -> DataFrame:
-        """All rows, with the declared columns and types; none if nothing has been stored."""
+        """All rows, with the declared columns and types; none if nothing has been stored.
+
+        Fails while a write is unfinished, since some rows may then be in neither folder.
+        """
+        require_finished(self.spark, self.path)
         if not self.exists():
             return empty(self.spark, self.schema)
         return self._scan().select(self.schema.names)
 
+    def folder_name(self) -> Column:
+        """The folder, relative to the table, that a row belongs in."""
+        return self._folder(self.derived)
+
+    def read_folders(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some folders, for the table's writer."""
+        self._open()
+        return self._read(self._stored(names))
+
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just the folders that ``rows`` belong in."""
-        return self._read_folders(self._folders_of(rows))
+        """The stored rows of just the folders that ``rows`` belong in, for the table's writer."""
+        return self.read_folders(self._folders_of(rows))
 
     def resume(self) -> None:
         """Finish a write that was stopped. Every change starts with this."""
@@ -73,28 +98,36 @@ class Table:
         if self.exists():
             self._staging.commit(table=rows.select(self.schema.names))
         else:
-            self.append(rows)
+            self._create(rows)
 
-    def upsert(self, rows: DataFrame, merge: Callable[..., DataFrame] = keyed.upsert) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        merge: Callable[..., DataFrame] = keyed.upsert,
+        outline: DataFrame | None = None,
+    ) -> None:
         """Replace the stored rows whose key is in ``rows``, and add the others.
 
-        The touched folders come out compacted. ``rows`` is read several times, so pin it if it
-        is costly.
+        The touched folders come out compacted. ``rows`` is read several times. If it is costly,
+        pin it, or give a cheap ``outline`` with the same keys and folder columns.
         """
         rows = rows.select(self.schema.names)
+        outline = rows if outline is None else outline
         if not self._open():
-            self.append(rows)
-        elif touched := self._folders_of(rows):
-            self._rewrite(folders=merge(self._read_folders(touched), rows, self.keys))
+            self._create(rows)
+        elif touched := self._folders_of(outline):
+            stored = self._stored(touched)
+            self._rewrite(stored, folders=merge(self._read(stored), rows, self.keys, outline))
 
     def absorb(self, versions: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert by contest: ``choose`` reduces the stored and the new versions to one per key."""
         versions = versions.select(self.schema.names)
         if not self._open():
-            self.append(choose(versions))
+            self._create(choose(versions))
         elif touched := self._folders_of(versions):
-            winners = choose(self._read_folders(touched).unionByName(versions))
-            self._rewrite(folders=winners.select(self.schema.names))
+            stored = self._stored(touched)
+            winners = choose(self._read(stored).unionByName(versions))
+            self._rewrite(stored, folders=winners.select(self.schema.names))
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, so that repeating it adds nothing."""
@@ -104,44 +137,62 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, without looking at their keys."""
-        self._open()
-        self._save(self._balanced(rows), "append")
+        if self._open():
+            self._save(self._balanced(rows), "append")
+        else:
+            self._create(rows)
+
+    def replace_folders(self, rows: DataFrame) -> None:
+        """Write ``rows`` over the folders that they belong in. The caller has staged them."""
+        self._save(self._balanced(rows), "overwrite", "dynamic")
 
     def file_count(self) -> int:
-        """The number of data files."""
-        return self._files().count() if self.exists() else 0
+        """The number of files that hold rows."""
+        return self._files(self._scan()).count() if self.exists() else 0
 
-    def compact(self, concerns: Column) -> None:
-        """Rewrite the folders that have several small files and a row that meets ``concerns``."""
+    def compact(self, concerns: Column, file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite untidy folders into files of up to about ``file_bytes`` with disjoint key ranges.
+
+        A folder is untidy if it has more files than its bytes need, or files whose key ranges
+        overlap. Only folders with a row that meets ``concerns`` are considered.
+        """
         if not self._open():
             return
-        per_folder = (
-            self._files(wanted=F.bool_or(concerns))
-            .groupBy("_folder")
+        folders = (
+            self._files(self._scan(), wanted=F.bool_or(concerns))
+            .groupBy("folder")
             .agg(
-                F.count_if(F.col("file_size") < _SMALL_FILE_BYTES).alias("small"),
+                F.count("*").alias("files"),
+                F.ceil(F.sum("file_size") / file_bytes).alias("needed"),
                 F.bool_or("wanted").alias("wanted"),
             )
+            .where("wanted AND files > 1")
+            .collect()
         )
-        if scattered := [row[0] for row in per_folder.where("small > 1 AND wanted").collect()]:
-            self._rewrite(clustered=self._read_folders(scattered))
+        full = [row.folder for row in folders if row.files <= row.needed]
+        tidy = set(full) - self._overlapping(full)
+        if untidy := {row.folder: row.needed for row in folders if row.folder not in tidy}:
+            rows = self._read(list(untidy))
+            self._rewrite(list(untidy), clustered=rows, file_counts=self._file_counts(untidy))
 
     def remove(self, condition: Column) -> None:
-        """Rewrite the table without the rows for which ``condition`` is true.
-
-        Normally only the folders with such rows are rewritten. Spark replaces just the folders
-        that it has rows for, though, so if one would be left empty the whole table is rewritten.
-        """
-        self._open()
-        stays = ~condition.eqNullSafe(True)
-        affected = self._folders_of(self.read().where(condition))
-        if not affected:
+        """Take out the rows for which ``condition`` is true, rewriting only their folders."""
+        if not self._open():
             return
-        survivors = self._read_folders(affected).where(stays)
-        if len(self._folders_of(survivors)) == len(affected):
-            self._rewrite(folders=survivors)
-        else:
-            self._rewrite(table=self.read().where(stays))
+        goes = condition.eqNullSafe(True)
+        affected = (
+            self._scan()
+            .groupBy(self._folder().alias("folder"))
+            .agg(F.bool_or(goes).alias("some"), F.bool_and(goes).alias("all"))
+            .where(F.col("some"))
+            .collect()
+        )
+        if affected:
+            self._rewrite(
+                [row.folder for row in affected],
+                folders=self._read([row.folder for row in affected if not row.all]).where(~goes),
+                file_counts=self._file_counts({row.folder: 0 for row in affected if row.all}),
+            )
 
     def _open(self) -> bool:
         """Get ready for a partial change, and tell whether there are stored rows to consider."""
@@ -151,47 +202,80 @@ class Table:
             raise JobError(f"{self.path} is not in folders by {', '.join(self.folders)}")
         return entry is not None
 
-    def _rewrite(self, **scope: DataFrame) -> None:
-        """Write stored rows anew, unless reading them with our schema has dropped columns."""
-        if foreign := set(self.spark.read.parquet(self.path).columns) - set(self.schema.names):
+    def _create(self, rows: DataFrame) -> None:
+        """Write the first rows so that the table appears whole or not at all."""
+        if files.exists(self.spark, self.path):
+            self._staging.commit(folders=rows.select(self.schema.names))
+            files.touch(self.spark, f"{self.path}/_SUCCESS")
+            return
+        with files.own_folder(self.spark, stage_of(self.path)) as stage:
+            replace(self, path=f"{stage}/rows")._save(self._balanced(rows), "append")
+            files.rename(self.spark, f"{stage}/rows", self.path)
+
+    def _rewrite(self, stored: list[str], **frames: DataFrame) -> None:
+        """Write folders anew, unless reading them with our schema has dropped columns."""
+        found = self.spark.read.parquet(f"{self.path}/{stored[0]}").columns if stored else ()
+        if foreign := set(found) - set(self.schema.names):
             raise JobError(f"rewriting {self.path} would lose {', '.join(sorted(foreign))}")
-        self._staging.commit(**scope)
+        self._staging.commit(**frames)
 
     @property
     def _staging(self) -> Staging:
-        return Staging(self.spark, f"{self.path.rstrip('/')}.staged", self._publish)
+        return Staging(self.spark, stage_of(self.path), self._publish)
 
     def _publish(
         self,
         table: DataFrame | None = None,
         folders: DataFrame | None = None,
         clustered: DataFrame | None = None,
+        file_counts: DataFrame | None = None,
     ) -> None:
         """Write staged rows over the whole table, or over just the folders that they are in."""
+        counts = {} if file_counts is None else dict(file_counts.collect())
         if table is not None:
             self._save(self._balanced(table), "overwrite")
         elif folders is not None:
-            self._save(self._balanced(folders), "overwrite", "dynamic")
+            self.replace_folders(folders)
         else:
-            self._save(self._ranged(clustered), "overwrite", "dynamic")
-
-    def _ranged(self, rows: DataFrame) -> DataFrame:
-        """Tasks with disjoint key ranges: the best layout, at the price of a sampling pass."""
-        return rows.select(self.schema.names).repartitionByRange(*self.folders, *self.keys)
+            self._save(self._clustered(clustered, counts), "overwrite", "dynamic")
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            list(pool.map(self._write_no_rows, [name for name, n in counts.items() if not n]))
+
+    def _write_no_rows(self, folder: str) -> None:
+        """A partitioned write skips a folder that has no rows, so it is written at its own path."""
+        no_rows = empty(self.spark, self.schema).drop(*self.folders)
+        no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _file_counts(self, counts: Mapping[str, int]) -> DataFrame:
+        columns = [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())]
+        schema = record(folder=TEXT, files=LONG)
+        return self.spark.createDataFrame(pa.table(columns, schema.names), schema).coalesce(1)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names, *(v.alias(name) for name, v in self.derived.items()))
+
+    def _clustered(self, rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
+        """One task for each file wanted, with disjoint key ranges where a folder needs several."""
+        rows, folder = self._placed(rows), self._folder()
+        large = {name: count for name, count in file_counts.items() if count > 1}
+        tasks = rows.where(~folder.isin(list(large))).repartition(folder)
+        for name, count in large.items():
+            tasks = tasks.union(rows.where(folder == name).repartitionByRange(count, *self.keys))
+        return tasks
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """One task per folder, except that Spark splits large folders and joins small ones."""
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
-            # Rebalancing needs adaptive execution, which stateful streams turn off.
-            return self._ranged(rows)
-        return rows.select(self.schema.names).hint("rebalance", *self.folders)
+            # Rebalancing needs adaptive execution.
+            return self._placed(rows).repartitionByRange(*self.folders, *self.keys)
+        return self._placed(rows).hint("rebalance", *self.folders)
 
     def _save(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
         # Prices and indicators hardly repeat, and trying a dictionary on them slows writing down.
         plain = {
-            f"parquet.enable.dictionary#{field.name}": False
-            for field in self.schema
-            if field.dataType == DOUBLE
+            f"parquet.enable.dictionary#{column.name}": False
+            for column in self.schema
+            if column.dataType == DOUBLE
         }
         (
             rows.sortWithinPartitions(*self.folders, *self.keys)
@@ -204,22 +288,51 @@ class Table:
             .parquet(self.path)
         )
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _scan(self, folders: Sequence[str] = ("",)) -> DataFrame:
+        reader = self.spark.read.schema(record(self.schema, **dict.fromkeys(self.derived, TEXT)))
+        return reader.option("basePath", self.path).parquet(*(f"{self.path}/{f}" for f in folders))
+
+    def _read(self, stored: Sequence[str]) -> DataFrame:
+        rows = self._scan(stored) if stored else empty(self.spark, self.schema)
+        return rows.select(self.schema.names)
 
-    def _folder(self) -> Column:
-        return F.concat_ws("/", *(F.col(name).cast("string") for name in self.folders))
+    def _folder(self, values: Mapping[str, Column] | None = None) -> Column:
+        def level(name: str) -> Column:
+            value = (values or {}).get(name, F.col(name)).cast(TEXT)
+            return F.concat(F.lit(f"{name}="), F.coalesce(value, F.lit(_NULL_FOLDER)))
+
+        return F.concat_ws("/", *map(level, self.folders))
 
     def _folders_of(self, rows: DataFrame) -> list[str]:
-        """One short name per folder, so the list is bounded by the calendar and not the rows."""
-        return [row[0] for row in rows.select(self._folder()).distinct().collect()]
+        """One short name per folder, so the list is no longer than the table's own listing."""
+        if not self.folders:
+            return [] if rows.isEmpty() else [""]
+        return [row[0] for row in rows.select(self.folder_name()).distinct().collect()]
 
-    def _read_folders(self, names: list[str]) -> DataFrame:
-        return self.read().where(self._folder().isin(names))
+    def _stored(self, names: Sequence[str]) -> list[str]:
+        return [name for name in names if files.exists(self.spark, f"{self.path}/{name}")]
 
-    def _files(self, **totals: Column) -> DataFrame:
-        return (
-            self._scan()
-            .groupBy(self._folder().alias("_folder"), "_metadata.file_path", "_metadata.file_size")
-            .agg(F.count("*"), *(total.alias(name) for name, total in totals.items()))
-        )
+    def _files(self, scan: DataFrame, **totals: Column) -> DataFrame:
+        file = self._folder().alias("folder"), "_metadata.file_path", "_metadata.file_size"
+        return scan.groupBy(*file).agg(F.count("*"), *(v.alias(name) for name, v in totals.items()))
+
+    def _overlapping(self, folders: list[str]) -> set[str]:
+        if not folders:
+            return set()
+        key, in_order = F.struct(*self.keys), Window.partitionBy("folder").orderBy("low", "high")
+        ranges = self._files(self._scan(folders), low=F.min(key), high=F.max(key))
+        clashes = ranges.withColumn("clash", F.lag("high").over(in_order) > F.col("low"))
+        return {row.folder for row in clashes.where("clash").select("folder").distinct().collect()}
+
+
+def bucketed_table(
+    spark: SparkSession, path: str, schema: StructType, keys: tuple[str, ...]
+) -> Table:
+    """A table in folders by a hash of its first key, so that a few keys touch a few folders.
+
+    It keeps the number of buckets that it was created with.
+    """
+    first = next(files.children(spark, path), "")
+    count = int(first.rpartition("of")[2]) if first.startswith("bucket=") else table_buckets(spark)
+    bucket = hash_group(F.col(keys[0]), F.lit(count))
+    return Table(spark, path, schema, keys, ("bucket",), {"bucket": bucket})

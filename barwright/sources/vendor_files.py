@@ -1,37 +1,90 @@
-"""Vendor price files as they land: one Parquet file of text columns per ticker and fetch."""
+"""Vendor price files as they land, one for each ticker and fetch, and their cleaned copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.schemas import TEXT, record
-from barwright.sources import files
-from barwright.sources.frames import require
+from barwright.functions.times import assume_utc
+from barwright.schemas import TEXT, TIME, VENDOR_QUOTES, record
+from barwright.sources.frames import empty
+from barwright.sources.loose_files import LooseFiles
 
-# The vendor's column names, and ours.
+# Our columns, and the names under which a file may have them; the first that it has counts.
 VENDOR_COLUMNS = {
-    "timestamp": "timestamp",
-    "1. open": "c1_open",
-    "2. high": "c2_high",
-    "3. low": "c3_low",
-    "4. close": "c4_close",
-    "5. volume": "c5_volume",
+    "timestamp": ["timestamp"],
+    "c1_open": ["1. open"],
+    "c2_high": ["2. high"],
+    "c3_low": ["3. low"],
+    "c4_close": ["4. close", "price"],
+    "c5_volume": ["5. volume", "volume"],
 }
-VENDOR_FILE = record(**dict.fromkeys(VENDOR_COLUMNS, TEXT))
+# What a cleaned copy holds before the file's remaining columns.
+CLEANED_COLUMNS = "file_key cleaned_key ticker fetched_at timestamp price volume".split()
+
+_FOLDER = "file"
+_VENDOR_ROWS = record(VENDOR_QUOTES, day=TIME)
+
+
+def _source_names(group: DataFrame) -> dict[str, str | None]:
+    present = group.schema["row"].dataType.names
+    return {
+        ours: next((name for name in theirs if name in present), None)
+        for ours, theirs in VENDOR_COLUMNS.items()
+    }
+
+
+def with_vendor_columns(group: DataFrame) -> DataFrame:
+    """Add our columns, as text, to the rows of files with one schema. An absent one is null.
+
+    A date or time that the file has typed goes to ``day`` instead, as UTC if it has no zone.
+    """
+    kinds = {column.name: column.dataType.typeName() for column in group.schema["row"].dataType}
+
+    def text(name: str | None) -> Column:
+        value = F.lit(None) if name is None else F.col("row")[name]
+        is_float = kinds.get(name) in ("float", "double")
+        return (F.when(~F.isnan(value), value) if is_float else value).cast(TEXT)
+
+    columns = {ours: text(theirs) for ours, theirs in _source_names(group).items()}
+    day = F.lit(None).cast(TIME)
+    if kinds.get("timestamp") in ("date", "timestamp", "timestamp_ntz"):
+        day, columns["timestamp"] = F.col("row")["timestamp"], text(None)
+        if kinds["timestamp"] != "timestamp":
+            day = assume_utc(day.cast("timestamp_ntz"))
+    return group.withColumns(columns | {"day": day})
+
+
+def vendor_rows(landed: LooseFiles) -> DataFrame:
+    """The rows of all files in our columns, whatever their own schemas."""
+    parts = (with_vendor_columns(group).select(_VENDOR_ROWS.names) for group in landed.groups)
+    return reduce(DataFrame.union, parts, empty(landed.rejected.sparkSession, _VENDOR_ROWS))
+
 
+def write_cleaned_copies(cleaned: DataFrame, path: str) -> None:
+    """Write the cleaned rows of files with one schema, each file over a folder of its own.
 
-def keyed_by_file(scan: DataFrame, root: str) -> DataFrame:
-    """Rename the columns of a batch or streaming scan, and add each file's path below ``root``."""
-    location = files.qualified(scan.sparkSession, root)
-    # The path is a URI, in which a plus sign is itself and not a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    depth = len([part for part in location.split("/") if part])
-    key = F.regexp_replace(path, rf"\A([^/]+/+){{{depth}}}", "")
-    columns = [F.col(f"`{theirs}`").alias(ours) for theirs, ours in VENDOR_COLUMNS.items()]
-    return scan.select(key.alias("file_key"), *columns)
+    The rest of ``row`` keeps its names and types. A name that is one of ours gets ``vendor_``
+    before it.
+    """
+    sources = _source_names(cleaned)
+    used = [sources[name] for name in ("timestamp", "c4_close", "c5_volume")]
+    rest = [name for name in cleaned.schema["row"].dataType.names if name not in used]
 
+    def free(name: str) -> str:
+        taken = {*CLEANED_COLUMNS, _FOLDER, *(other.lower() for other in rest if other != name)}
+        while name.lower() in taken:
+            name = f"vendor_{name}"
+        return name
 
-def read_vendor_files(spark: SparkSession, root: str) -> DataFrame:
-    """The text rows of all files below ``root``. A column that a file lacks is null."""
-    require(spark, root, "vendor files")
-    scan = spark.read.schema(VENDOR_FILE).option("recursiveFileLookup", True).parquet(root)
-    return keyed_by_file(scan, root)
+    legible = F.regexp_replace(F.right("cleaned_key", F.lit(80)), r"[^\w-]", "_")
+    folder = F.concat_ws("-", legible, F.substring(F.sha2("file_key", 256), 1, 16))
+    passed = [F.col("row")[name].alias(free(name)) for name in rest]
+    (
+        cleaned.select(*CLEANED_COLUMNS, *passed, folder.alias(_FOLDER))
+        .hint("rebalance", _FOLDER)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(_FOLDER)
+        .parquet(path)
+    )

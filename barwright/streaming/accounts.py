@@ -1,22 +1,18 @@
 """Trade on signals as they arrive, and keep account totals current from arriving trades."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import utc_date
 from barwright.operators.decisions import USUAL_POLICY, Policy
-from barwright.operators.ledger import account_totals, daily_totals
+from barwright.operators.ledger import updated_totals
 from barwright.plans.trader import Book
 from barwright.schemas import DATE, LONG, MONEY_TOTAL, TEXT, TRADE_LOG, record
-from barwright.sources.tables import Table
-from barwright.workspace import pinned
+from barwright.sources.staging import RUN_STAGE, Staging
+from barwright.sources.tables import Table, bucketed_table
 
 _TOTALS = record(session_id=TEXT, cash=MONEY_TOTAL, total_trades=LONG, realized_pnl=MONEY_TOTAL)
 _SEEN = record(TRADE_LOG, date=DATE)
-_DAILY = record(
-    session_id=TEXT, date=DATE, flow=MONEY_TOTAL, trades=LONG, profit=MONEY_TOTAL, month=DATE
-)
 
 
 def trader_stream(
@@ -32,7 +28,7 @@ def trader_stream(
 
 def totals_table(spark: SparkSession, path: str) -> Table:
     """Each account's current cash, trade count and booked profit."""
-    return Table(spark, path, _TOTALS, ("session_id",))
+    return bucketed_table(spark, path, _TOTALS, ("session_id",))
 
 
 def account_totals_stream(
@@ -40,20 +36,24 @@ def account_totals_stream(
 ) -> DataStreamWriter:
     """Keep one row per account current, however late a trade or its retry arrives.
 
-    A late original can displace a retry that was already counted, so totals cannot just be added
-    to. Instead the days that a batch touches are summed again from the trades seen so far. A
-    repeated batch is harmless: its trades look like retries of themselves.
+    A batch reads only the days of trades that it touches, and rewrites only its accounts' buckets.
+    Its trades and totals are stored together. A repeated batch is harmless: its trades look like
+    retries of themselves.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         seen = Table(spark, f"{state_path}/seen", _SEEN, ("trade_id",), ("date",))
-        daily = Table(spark, f"{state_path}/daily", _DAILY, ("session_id", "date"), ("month",))
+        table = totals_table(spark, totals_path)
+
+        def write(trades: DataFrame, totals: DataFrame) -> None:
+            seen.insert_missing(trades)
+            table.upsert(totals)
+
+        staging = Staging(spark, f"{state_path}/{RUN_STAGE}", write)
+        staging.resume()
         batch = batch.withColumn("date", utc_date("timestamp"))
-        seen.append(batch)
-        days = daily_totals(seen.read_alongside(batch))
-        daily.upsert(pinned(days.withColumn("month", F.trunc("date", "month"))))
-        touched = daily.read().join(batch.select("session_id").distinct(), "session_id", "semi")
-        totals_table(spark, totals_path).upsert(pinned(account_totals(touched, policy)))
+        before, known = table.read_alongside(batch), seen.read_alongside(batch)
+        staging.commit(trades=batch, totals=updated_totals(before, known, batch, policy))
 
     return trades.writeStream.foreachBatch(update)

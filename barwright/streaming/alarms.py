@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from barwright.functions.times import utc_date
-from barwright.operators.alarms import INGESTION_RULES, AlarmRule, alarm_periods, rule_hits
+from barwright.operators.alarms import INGESTION_RULES, PERIOD, AlarmRule, alarm_periods, rule_hits
 from barwright.schemas import ALARMS, DATE, record
 from barwright.sources.tables import Table
-from barwright.streaming.copies import thin_copies
+from barwright.streaming.seen import complete_periods
 from barwright.workspace import pinned
 
 
@@ -20,21 +20,16 @@ def alarm_table(spark: SparkSession, path: str) -> Table:
 
 
 def alarm_stream(
-    lines: DataFrame,
-    alarms_path: str,
-    rules: Sequence[AlarmRule] = INGESTION_RULES,
-    lateness: str | None = None,
+    lines: DataFrame, alarms_path: str, rules: Sequence[AlarmRule] = INGESTION_RULES
 ) -> DataStreamWriter:
     """Store an alarm as soon as its period reaches the threshold, and keep its count current.
 
-    Give ``lateness``, such as ``"24 hours"``, to drop later lines and so bound the state.
+    The ids of matching lines are kept in ``<alarms_path>.seen``, so the stream has no state.
     """
-    hits = thin_copies(rule_hits(lines, rules))
-    if lateness:
-        hits = hits.withWatermark("timestamp", lateness)
 
-    def store(changed: DataFrame, _: int) -> None:
-        alarms = pinned(changed.withColumn("date", utc_date("period_start")))
-        alarm_table(changed.sparkSession, alarms_path).upsert(alarms)
+    def store(batch: DataFrame, _: int) -> None:
+        hits = complete_periods(batch, "timestamp", PERIOD, f"{alarms_path.rstrip('/')}.seen")
+        alarms = pinned(alarm_periods(hits).withColumn("date", utc_date("period_start")))
+        alarm_table(batch.sparkSession, alarms_path).upsert(alarms)
 
-    return alarm_periods(hits).writeStream.outputMode("update").foreachBatch(store)
+    return rule_hits(lines, rules).writeStream.foreachBatch(store)

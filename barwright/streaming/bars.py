@@ -3,12 +3,12 @@
 import logging
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from barwright.functions.times import micros
-from barwright.operators import quality
+from barwright.functions.times import as_utc, instant, micros, utc_date
+from barwright.operators import features, quality
 from barwright.operators.bars import (
     LOAD_LOOKBACK,
     delivery_delay,
@@ -17,8 +17,16 @@ from barwright.operators.bars import (
     to_silver,
 )
 from barwright.operators.keyed import lookup
-from barwright.plans.gold import LOOKBACK_DAYS, store_fresh_features
+from barwright.plans.gold import (
+    FRESH_HOURS,
+    LOOKBACK_DAYS,
+    republish_snapshot,
+    store_fresh_features,
+)
+from barwright.schemas import BAR_SUMS, DATE, SNAPSHOT, TEXT, record
 from barwright.sources.bars import read_bars, silver_table
+from barwright.sources.snapshot import publish_snapshot, read_snapshot
+from barwright.sources.tables import Table
 from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
@@ -71,6 +79,59 @@ def silver_stream(
     return raw.writeStream.foreachBatch(load)
 
 
+def _update_daily_sums(batch: DataFrame, history_path: str) -> DataFrame:
+    """Keep the VWAP sums of each ticker and day beside the history, and return them."""
+    spark = batch.sparkSession
+    history = silver_table(spark, history_path)
+    schema = record(record(ticker=TEXT, date=DATE), BAR_SUMS, month=DATE)
+    daily = Table(spark, f"{history_path.rstrip('/')}.sums", schema, ("ticker", "date"), ("month",))
+    daily.resume()
+    changed = history.read_alongside(batch) if daily.exists() else history.read()
+    sums = features.bar_sums(changed, utc_date("timestamp").alias("date"))
+    daily.upsert(pinned(sums.withColumn("month", F.trunc("date", "month"))))
+    return daily.read()
+
+
+def _recent_bars(
+    tickers: DataFrame, daily: DataFrame, history_path: str, start: datetime, since: datetime
+) -> DataFrame:
+    """The ``features.recent_bars`` of some tickers, from as few day folders as possible.
+
+    Daily sums stand in for the whole days between ``start`` and ``since``. Of those days, only the
+    last few are opened: the ones with the bars that fill the frames.
+    """
+    first_day, last_day = as_utc(start).date(), as_utc(since).date()
+    between = (F.col("date") > first_day) & (F.col("date") < last_day)
+    daily = daily.where(between & (F.last_day("month") > first_day))
+    whole_days = pinned(daily.join(tickers, "ticker", "left_semi"))
+    later_bars = F.sum("bar_count").over(Window.partitionBy("ticker").orderBy(F.desc("date")))
+    filling = whole_days.withColumn("later", later_bars - F.col("bar_count")).where(
+        F.col("later") < features.FEATURE_LOOKBACK
+    )
+    days = [first_day, *(day for (day,) in filling.select("date").distinct().collect())]
+    bars = read_bars(
+        tickers.sparkSession,
+        history_path,
+        since=start,
+        on_days=lambda day: day.isin(days) | (day >= last_day),
+    )
+    bars = lookup(bars, tickers, ["ticker"], "left_semi")
+    older = bars.where(F.col("timestamp") < instant(since))
+    part_days = older.withColumn("date", utc_date("timestamp")).where(~between)
+    parts = whole_days.select("ticker", *BAR_SUMS.names).union(features.bar_sums(part_days))
+    sums = parts.groupBy("ticker").agg(*(F.sum(name).alias(name) for name in BAR_SUMS.names))
+    return features.recent_bars(bars, since, sums)
+
+
+def _update_snapshot(
+    spark: SparkSession, gold_path: str, snapshot_path: str, since: datetime
+) -> None:
+    """Publish again, given that the snapshot is right for all features before ``since``."""
+    older = read_snapshot(spark, snapshot_path).where(F.col("timestamp") < instant(since))
+    fresh = read_bars(spark, gold_path, since=since, schema=SNAPSHOT)
+    publish_snapshot(features.newest_features(older.union(fresh)), snapshot_path)
+
+
 def gold_stream(
     bars: DataFrame,
     history_path: str,
@@ -82,17 +143,26 @@ def gold_stream(
     """Recompute the fresh features of each ticker that gets a clean bar, and republish.
 
     Arrived bars are kept in the clean table ``history_path``, so a late one corrects all features
-    after it. Lookbacks count from ``run_time``, or else from the time of each batch.
+    after it. The stream must be that table's only writer, since it keeps daily sums beside it to
+    spare reading the whole lookback. Lookbacks count from ``run_time``, or else from the time of
+    each batch. The first batch after a start publishes from the whole feature table.
     """
+    has_published = False
 
     def refresh(batch: DataFrame, _: int) -> None:
+        nonlocal has_published
         if batch.isEmpty():
             return
-        now = run_time or datetime.now(UTC)
-        _merge_newest(to_silver(batch), history_path)
-        since = now - timedelta(days=lookback_days)
-        history = read_bars(batch.sparkSession, history_path, since=since)
-        touched = lookup(history, batch.select("ticker").distinct(), ["ticker"], "left_semi")
-        store_fresh_features(touched, gold_path, snapshot_path, now)
+        spark, now, batch = batch.sparkSession, run_time or datetime.now(UTC), to_silver(batch)
+        start, since = now - timedelta(days=lookback_days), now - timedelta(hours=FRESH_HOURS)
+        _merge_newest(batch, history_path)
+        daily = _update_daily_sums(batch, history_path)
+        recent = _recent_bars(batch.select("ticker").distinct(), daily, history_path, start, since)
+        store_fresh_features(recent, gold_path, since, now)
+        if has_published:
+            _update_snapshot(spark, gold_path, snapshot_path, since)
+        else:
+            republish_snapshot(spark, gold_path, snapshot_path)
+        has_published = True
 
     return bars.writeStream.foreachBatch(refresh)

@@ -9,21 +9,26 @@ from barwright.operators.keyed import lookup, top_per_key
 from barwright.operators.prices import TREND_WINDOW, price_series, regime_alerts
 from barwright.plans.prices import clean_files
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, REGIME_ALERTS, TEXT, TIME, record
+from barwright.sources.loose_files import read_files
 from barwright.sources.tables import Table
-from barwright.sources.vendor_files import VENDOR_FILE, keyed_by_file
-from barwright.streaming.runner import watch
+from barwright.sources.vendor_files import vendor_rows
 from barwright.workspace import pinned
 
 _SERIES = record(ticker=TEXT, timestamp=TIME, price=DOUBLE)
 
 
-def watch_vendor_files(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """The text rows of the vendor files that land below ``path``."""
-    return keyed_by_file(watch(spark, path, VENDOR_FILE, max_files), path)
+def vendor_file_stream(listing: DataFrame, cleaned_path: str, report_path: str) -> DataStreamWriter:
+    """Clean every vendor file that lands, whatever its column types, and report broken ones."""
+
+    def clean(batch: DataFrame, _: int) -> None:
+        landed = read_files(batch)
+        clean_files(vendor_rows(landed), cleaned_path, report_path, landed.rejected)
+
+    return listing.writeStream.foreachBatch(clean)
 
 
 def vendor_stream(rows: DataFrame, cleaned_path: str, report_path: str) -> DataStreamWriter:
-    """Clean every vendor file that arrives; all rows of one file must come in one batch."""
+    """Clean vendor files that arrive as text rows; all rows of a file must come in one batch."""
 
     def clean(batch: DataFrame, _: int) -> None:
         clean_files(batch, cleaned_path, report_path)

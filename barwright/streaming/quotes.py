@@ -1,5 +1,7 @@
 """Build bars from live quotes, and label each quote against its ticker's average."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,7 +10,7 @@ from barwright.operators.quotes import QUOTE_KEY, label_quotes, priced_quotes, q
 from barwright.schemas import BAR_KEY, DATE, LABELLED_QUOTES, QUOTE_AVERAGES, QUOTE_BARS, record
 from barwright.sources.frames import read_input
 from barwright.sources.tables import Table
-from barwright.streaming.copies import thin_copies
+from barwright.streaming.seen import complete_periods
 from barwright.workspace import pinned
 
 
@@ -22,22 +24,19 @@ def labelled_quote_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, record(LABELLED_QUOTES, date=DATE), QUOTE_KEY, ("date",))
 
 
-def quote_bar_stream(
-    answers: DataFrame, bars_path: str, lateness: str | None = None
-) -> DataStreamWriter:
+def quote_bar_stream(answers: DataFrame, bars_path: str) -> DataStreamWriter:
     """Keep a table of hourly bars current; a late quote corrects its bar and a repeat is ignored.
 
-    Give ``lateness``, such as ``"48 hours"``, to drop later quotes and so bound the state.
+    The quotes seen are kept in ``<bars_path>.seen``, so the stream has no state.
     """
-    quotes = thin_copies(priced_quotes(answers))
-    if lateness:
-        quotes = quotes.withWatermark("received_at", lateness)
 
-    def store(changed: DataFrame, _: int) -> None:
-        bars = pinned(changed.withColumn("date", utc_date("timestamp")))
-        quote_bar_table(changed.sparkSession, bars_path).upsert(bars)
+    def store(batch: DataFrame, _: int) -> None:
+        seen_path = f"{bars_path.rstrip('/')}.seen"
+        quotes = complete_periods(batch, "received_at", timedelta(hours=1), seen_path)
+        bars = pinned(quote_bars(quotes).withColumn("date", utc_date("timestamp")))
+        quote_bar_table(batch.sparkSession, bars_path).upsert(bars)
 
-    return quote_bars(quotes.distinct()).writeStream.outputMode("update").foreachBatch(store)
+    return priced_quotes(answers).writeStream.foreachBatch(store)
 
 
 def quote_regime_stream(

@@ -39,6 +39,7 @@ STATEMENTS = {
     audits.dq_gate: audits_sql.QUALITY_VERDICTS,
     audits.late_bar_report: audits_sql.LATE_BARS,
     audits.load_history: audits_sql.NEWEST_LOADS,
+    audits.audit_stored_tables: snapshots_sql.FEATURE_LAGS_AND_ZONES,
     audits.ticker_summary: audits_sql.TICKER_SUMMARY,
     audits.bar_gaps: audits_sql.BAR_GAPS,
     audits.signal_restatements: audits_sql.SIGNAL_RESTATEMENTS,
@@ -54,8 +55,11 @@ STATEMENTS = {
     indicators.golden_cross: indicators_sql.GOLDEN_CROSS,
     indicators.composite_signals: indicators_sql.COMPOSITE_SIGNALS,
     indicators.signal_distribution: indicators_sql.SIGNAL_DISTRIBUTION,
+    indicators.point_in_time_signals: indicators_sql.POINT_IN_TIME_SIGNALS,
     indicators.gold_backfill: indicators_sql.ALL_FEATURES,
     indicators.gold_refresh: indicators_sql.FEATURES_AFTER_TWO_REFRESHES,
+    indicators.republish_snapshot: indicators_sql.NEWEST_REFRESHED_SIGNALS,
+    indicators.restate_history: indicators_sql.RESTATED_FEATURES,
     indicators.bronze_to_signals: indicators_sql.SIGNALS_AFTER_HOURLY_CHAIN,
     snapshots.publish_signal_snapshot: snapshots_sql.SIGNAL_SNAPSHOT,
     snapshots.signal_screen: snapshots_sql.SCREENED_SIGNALS,
@@ -95,6 +99,7 @@ STATEMENTS = {
     ledger.format_report: ledger_sql.STATEMENT_LINES,
     ledger.mark_to_market: ledger_sql.MARKED_POSITIONS,
     ledger.portfolio_summary: ledger_sql.PORTFOLIO_SUMMARIES,
+    ledger.portfolio_value_at_risk: ledger_sql.VALUE_AT_RISK,
     ledger.account_value_history: ledger_sql.ACCOUNT_VALUES,
     ledger.trade_price_check: ledger_sql.TRADE_PRICE_DEVIATIONS,
     streams.stream_silver: streams_sql.TIMELY_CLEAN_BARS,

@@ -1,26 +1,30 @@
 """The jobs on the raw, clean and feature tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from barwright.errors import MissingInputError, QualityGateError
-from barwright.operators import quality
-from barwright.plans import gold, hourly, maintenance, silver
+from barwright.errors import MissingInputError, QualityGateError, UnfinishedWriteError
+from barwright.operators import features, quality
+from barwright.plans import gold, hourly, maintenance, reports, restatement, silver
 from barwright.queries.dataset import NOW
 from barwright.schemas import RAW_BARS, STORED_BARS
-from barwright.sources.bars import gold_table, land_raw_bars, silver_table
+from barwright.sources.bars import gold_table, land_raw_bars, read_bars, silver_table
 from barwright.sources.snapshot import read_snapshot
+from barwright.sources.tables import Table
 from tests.support import (
     ago,
     assert_same_rows,
     bar,
     bars_of,
+    data_files,
     delivery,
     frame,
     random_walk,
     records,
     save,
+    spoil,
     stopped_at,
     values,
 )
@@ -153,3 +157,86 @@ def test_retention_counts_from_the_writing_and_can_be_turned_off(spark, paths):
 
     assert expire(0) == [("bronze", 1, 0), ("silver", 1, 0)]
     assert expire(7) == [("bronze", 0, 1), ("silver", 1, 0)]
+
+
+def test_retention_of_a_whole_day_leaves_every_other_file_in_place(spark, paths):
+    raw = [delivery(name, ago(age), 1.0, ago(age).isoformat()) for name in "AB" for age in (1, 500)]
+    land_raw_bars(frame(spark, RAW_BARS, [*raw, delivery("C", ago(500))]), paths.raw)
+    clean = save(spark, STORED_BARS, [bar("A", ago(age)) for age in (1, 30, 500)], paths.flat)
+    silver.import_bars(spark, clean, paths.silver)
+    before = data_files(paths.raw), data_files(paths.silver)
+    report = maintenance.expire_bars(spark, paths.raw, paths.silver, run_time=NOW, days=7)
+    assert values(report, "layer", "ticker", "kept_rows", "expired_rows") == [
+        ("bronze", "A", 1, 1),
+        ("bronze", "B", 1, 1),
+        ("bronze", "C", 1, 0),
+        ("silver", "A", 2, 1),
+    ]
+    assert [sum(path.exists() for path in layer) for layer in before] == [3, 2]
+
+
+def published(spark, paths):
+    return values(read_snapshot(spark, paths.snapshot), "ticker", "timestamp")
+
+
+def test_the_snapshot_follows_the_table_through_backfills_and_refreshes(spark, paths):
+    save(spark, STORED_BARS, [bar("A", ago(1)), bar("B", ago(500))], paths.flat)
+    places, both = (paths.flat, paths.gold, paths.snapshot), [("A", ago(1)), ("B", ago(500))]
+    gold.refresh_gold(spark, *places, run_time=NOW)
+    gold.backfill_gold(spark, paths.flat, paths.gold, run_time=NOW, layout="ticker")
+    gold.refresh_gold(spark, *places, run_time=NOW)
+    assert published(spark, paths) == both
+    spoil([Path(paths.snapshot)])
+    gold.republish_snapshot(spark, paths.gold, paths.snapshot)
+    assert published(spark, paths) == both
+
+
+def test_nothing_is_published_from_a_missing_or_half_written_table(spark, paths):
+    with pytest.raises(MissingInputError, match="feature table"):
+        gold.republish_snapshot(spark, paths.gold, paths.snapshot)
+    Path(paths.gold, "_temporary").mkdir(parents=True)
+    with pytest.raises(UnfinishedWriteError):
+        gold.republish_snapshot(spark, paths.gold, paths.snapshot)
+
+    save(spark, STORED_BARS, [bar("A", ago(1)), bar("B", ago(1))], paths.flat)
+    silver.import_bars(spark, paths.flat, paths.silver)
+    with stopped_at(Table, "_save"):
+        silver.import_bars(spark, paths.flat, paths.silver)
+    with pytest.raises(UnfinishedWriteError):
+        gold.refresh_gold(spark, paths.silver, paths.gold, paths.snapshot, run_time=NOW)
+    assert not Path(paths.snapshot).exists()
+    maintenance.finish_write(spark, paths.silver, layer="silver")
+    gold.refresh_gold(spark, paths.silver, paths.gold, paths.snapshot, run_time=NOW)
+    assert published(spark, paths) == [("A", ago(1)), ("B", ago(1))]
+
+
+def test_a_restatement_opens_only_its_tickers_and_survives_a_stop(spark, paths, monkeypatch):
+    history = [row for name in "AB" for row in bars_of(name, random_walk(30, 1), ago(70))]
+    save(spark, STORED_BARS, history, paths.flat)
+    silver.import_bars(spark, paths.flat, paths.silver, layout="ticker")
+    gold.backfill_gold(spark, paths.silver, paths.gold, run_time=ago(1), layout="ticker")
+    news = [delivery("A", ago(65), 50.0), delivery("A", ago(64), -1.0), delivery("A", ago(48))]
+    save(spark, RAW_BARS, [*news, delivery("B", ago(65))], paths.raw)
+    spoil(data_files(f"{paths.silver}/symbol=B") | data_files(f"{paths.gold}/symbol=B"))
+    # Publishing is the one step that needs every ticker.
+    monkeypatch.setattr(restatement, "republish_snapshot", lambda *_: None)
+
+    def restate():
+        places = paths.raw, paths.silver, paths.gold, paths.snapshot, paths.quarantine
+        return restatement.restate_history(spark, *places, run_time=NOW, tickers="a")
+
+    with stopped_at(features, "all_features"):
+        restate()
+    assert restate() == restatement.Restatement(bars_changed=0, bars_rejected=1)
+    history[5] = bar("A", ago(65), 50.0, silver_loaded_at=NOW)
+    expected = features.all_features(frame(spark, STORED_BARS, history[:30]), NOW)
+    assert_same_rows(read_bars(spark, paths.gold, "a", ago(100), expected.schema), expected)
+    rejected = silver.quarantine_table(spark, paths.quarantine).read()
+    assert values(rejected, "timestamp") == [(ago(64),)]
+
+
+def test_a_history_comes_with_its_size_and_its_first_rows(spark, paths):
+    save(spark, STORED_BARS, bars_of("A", random_walk(30, 1), ago(70)), paths.flat)
+    history = reports.bar_history(spark, paths.flat, run_time=NOW)
+    assert history.total_rows == 30
+    assert [row.position for row in history.preview] == list(range(1, 21))

@@ -68,6 +68,10 @@ def test_from_raw_bars_to_a_valued_portfolio(spark, tmp_path):
     assert ask(f"screen-signals {snapshot} --requests buy --full", "ticker", "total") == [("A", 2)]
     assert ask(f"look-up-signals {snapshot} --tickers b", "signal_composite") == [("HOLD",)]
     assert ("B", 1) in ask(f"count-signals {places('gold')}", "ticker", "bars")
+    assert ask(f"load-history {places('silver')}", "load_rank", "total_rows") == [(1, 47)]
+    zones = ask(f"indicator-zones {places('gold')}", "ticker", "rsi_zone")
+    assert zones == [("A", "oversold"), ("B", "overbought")]
+    assert ask(f"audit-tables {places('silver', 'gold')}", "missing_rows") == [(0,), (0,)]
     valued = f"--portfolios-path {tmp_path}/book/accounts --bars-path {tmp_path}/snapshot"
     assert ask(f"summarize-portfolios {valued}", "cash", "total_value") == [(90_000, 100_000)]
 

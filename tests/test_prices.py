@@ -1,18 +1,24 @@
 """Vendor files, regimes and backtests."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from barwright.errors import JobError, MissingInputError
 from barwright.operators import backtest, prices, quotes
 from barwright.operators.window_search import search_windows
 from barwright.plans import prices as jobs
-from barwright.plans import watchdog
-from barwright.schemas import DAILY_PRICES
-from barwright.sources.prices import cleaned_table, file_report_table, read_prices
+from barwright.plans import reports, watchdog
+from barwright.schemas import DAILY_PRICES, LIVE_QUOTES
+from barwright.sources import loose_files
+from barwright.sources.prices import cleaned_table, feature_table, file_report_table, read_prices
 from barwright.sources.tables import Table
+from barwright.streaming import runner
+from barwright.streaming.prices import vendor_file_stream
 from tests.sequential import trend_backtest
 from tests.support import (
     assert_same_rows,
+    data_files,
     day,
     frame,
     prices_of,
@@ -98,6 +104,118 @@ def test_the_price_chain_on_files_as_the_vendor_names_them(spark, tmp_path):
     assert values(report, "status", "total_rows") == [("no_price_column", 8), ("saved", 1)]
 
 
+def test_a_later_lower_price_wins_from_cleaning_to_the_regime(spark, tmp_path):
+    landing, store = tmp_path / "landing", jobs.PriceStore(f"{tmp_path}/store")
+    for stamp, close in (("20250102_000000", "100"), ("20250103_000000", "90")):
+        columns = {"timestamp": ["2025-01-01"], "4. close": [close]}
+        write_file(landing / f"raw/prices/A_{stamp}.parquet", columns)
+    assert values(jobs.load_vendor_files(spark, str(landing), store.root), "price") == [(90,)]
+    jobs.build_price_features(spark, store.cleaned, f"{tmp_path}/features")
+    assert values(feature_table(spark, f"{tmp_path}/features").read(), "price") == [(90,)]
+    assert values(reports.trend_regimes(spark, store.cleaned), "price") == [(90,)]
+
+
+def test_a_new_file_rebuilds_only_its_own_ticker(spark, tmp_path):
+    store, tickers = jobs.PriceStore(f"{tmp_path}/store"), [f"T{number}" for number in range(10)]
+
+    def load(folder, names, date):
+        for name in names:
+            columns = {"timestamp": [date], "4. close": ["1"]}
+            write_file(tmp_path / folder / f"raw/prices/{name}_{folder}.parquet", columns)
+        return jobs.load_vendor_files(spark, str(tmp_path / folder), store.root)
+
+    load("first", tickers, "2025-01-01")
+    before = data_files(store.history) | data_files(store.features)
+    regimes = values(load("second", ["T0"], "2025-01-02"), "ticker", "series_rows")
+    assert regimes == [(name, 1 + (name == "T0")) for name in tickers]
+    assert len(before - data_files(store.root)) == 2 < len(before)
+
+
+STATUS_OF = dict.fromkeys(["TEXT", "TYPED", "DATED", "NANOS[1]"], "saved") | {
+    "EMPTY": "empty",
+    "JUNK": "unreadable",
+    "TORN": "unreadable",
+    "TWICE": "unreadable",
+    "ENDLESS": "bad_price",
+}
+
+
+@pytest.fixture
+def mixed_landing(tmp_path):
+    """A file for each entry of ``STATUS_OF``. The damage in them is made up for the test."""
+    text = {"timestamp": ["2025-01-01"], "4. close": ["2.5"]}
+    naive = pa.array([day(0).replace(tzinfo=None)], pa.timestamp("ns"))
+    contents = {
+        "TEXT": text | {"note": ["x"]},
+        "TYPED": {"timestamp": [day(0)], "4. close": [2.5], "note": [7], "1. open": [2.0]},
+        "DATED": {"timestamp": [day(0).date()], "price": [2.5], "Ticker": ["theirs"]},
+        "NANOS[1]": {"timestamp": naive, "4. close": [2.5], "5. volume": [10]},
+        "EMPTY": {"4. close": pa.array([], pa.string())},
+        "TWICE": text | {"note": [1], "NOTE": [2]},
+        "ENDLESS": text | {"4. close": [float("inf")]},
+    }
+    paths = {name: tmp_path / f"landing/raw/prices/{name}_1.parquet" for name in STATUS_OF}
+    for name, path in paths.items():
+        write_file(path, contents.get(name, contents["TEXT"]))
+    paths["JUNK"].write_bytes(b"junk")
+    paths["TORN"].write_bytes(b"PAR1" + b"\xff" * 40 + paths["TORN"].read_bytes()[44:])
+    return tmp_path / "landing"
+
+
+def statuses(report):
+    return {key[11:-10]: status for key, status in values(report, "file_key", "status")}
+
+
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_broken_files_are_reported_and_stop_no_other(spark, tmp_path, mixed_landing, as_stream):
+    store = jobs.PriceStore(f"{tmp_path}/store")
+    if as_stream:
+        listing = loose_files.watch_files(spark, str(mixed_landing))
+        job = vendor_file_stream(listing, store.cleaned, store.file_report)
+        runner.start(job, f"{tmp_path}/progress").awaitTermination()
+    else:
+        jobs.load_vendor_files(spark, str(mixed_landing), store.root)
+    assert statuses(file_report_table(spark, store.file_report).read()) == STATUS_OF
+    cleaned = values(cleaned_table(spark, store.cleaned).read(), "ticker", "timestamp", "price")
+    assert cleaned == [(name, day(0), 2.5) for name in ("DATED", "NANOS[1]", "TEXT", "TYPED")]
+
+
+def test_large_files_are_checked_alike(spark, mixed_landing, monkeypatch):
+    monkeypatch.setattr(loose_files, "_LOADABLE_BYTES", 0)
+    landed = loose_files.read_files(loose_files.list_files(spark, str(mixed_landing)))
+    unread = {name: how for name, how in STATUS_OF.items() if how in ("empty", "unreadable")}
+    assert statuses(landed.rejected) == unread
+
+
+def test_cleaned_copies_keep_unknown_columns_and_are_replaced_whole(
+    spark, tmp_path, mixed_landing, strained
+):
+    def ingest(landing):
+        cleaned = f"{tmp_path}/cleaned"
+        report = jobs.ingest_vendor_files(spark, str(landing), cleaned, f"{tmp_path}/report")
+        rows = [pq.ParquetFile(path).read().to_pylist()[0] for path in data_files(cleaned)]
+        assert values(read_prices(spark, cleaned), "timestamp", "price") == [(day(0), 2.5)] * 4
+        return statuses(report), {row["ticker"]: dict(list(row.items())[7:]) for row in rows}
+
+    extras = {
+        "TEXT": {"note": "x"},
+        "TYPED": {"note": 7, "1. open": 2.0},
+        "DATED": {"vendor_Ticker": "theirs"},
+        "NANOS[1]": {},
+    }
+    assert ingest(mixed_landing) == (STATUS_OF, extras)
+    again = {"timestamp": ["2025-01-01"], "price": ["2.5"], "tags": [["a"]]}
+    write_file(tmp_path / "later/raw/prices/TEXT_1.parquet", again)
+    assert ingest(tmp_path / "later") == ({"TEXT": "saved"}, extras | {"TEXT": {"tags": ["a"]}})
+
+
+def test_a_quote_must_be_one_whole_document(spark):
+    endings = ["", " \n", ',{"x":1}', "] junk", "]", ",1]", " junk", "}"]
+    answers = [("A", day(n), '{"data":{"amount":5}}' + end) for n, end in enumerate(endings)]
+    parsed = quotes.with_amounts(frame(spark, LIVE_QUOTES, answers))
+    assert [amount for _, amount in values(parsed, "received_at", "amount")] == [5, 5, *[None] * 6]
+
+
 def test_a_single_ticker_file_is_named_for_its_ticker(spark, tmp_path, any_session):
     naive = [day(0).replace(tzinfo=None)]
     write_file(tmp_path / "good/XYZ_20250102_000000.parquet", {"timestamp": naive, "price": [7]})

@@ -10,23 +10,30 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright import schemas, workspace
-from barwright.errors import JobError, MissingInputError
+from barwright.errors import JobError, MissingInputError, UnfinishedWriteError
+from barwright.plans.exports import export_trades
 from barwright.queries import ledger, snapshots
 from barwright.schemas import INT, RAW_BARS, SNAPSHOT, record
+from barwright.session import TABLE_BUCKETS
 from barwright.sources import files
 from barwright.sources.bars import land_raw_bars, read_raw_bars
+from barwright.sources.frames import read_input
 from barwright.sources.snapshot import publish_snapshot, read_snapshot
-from barwright.sources.tables import Table
+from barwright.sources.tables import Table, bucketed_table
 from tests.support import (
     ago,
     assert_same_rows,
     data_files,
     delivery,
     frame,
+    hour,
     records,
     save,
+    settings,
+    spoil,
     stopped_at,
     table_rows,
+    trade,
     values,
 )
 
@@ -67,13 +74,35 @@ def test_upsert_rewrites_only_the_folders_it_touches(spark, table):
 def test_a_merge_that_was_stopped_halfway_is_completed_once(spark, table):
     with stopped_at(Table, "_save", damage=write_only_part):
         table.upsert(frame(spark, SCHEMA, [(12, 7, 1)]))
-    assert (11, 2, 1) not in content(table)
+    with pytest.raises(UnfinishedWriteError):
+        table.read()
+    with pytest.raises(UnfinishedWriteError):
+        read_input(spark, table.path, SCHEMA)
 
     table.upsert(frame(spark, SCHEMA, [(10, 8, 1)]))
     table.resume()
     assert content(table) == [(10, 8, 1), (11, 2, 1), (12, 7, 1), (20, 3, 2), (30, 4, 3)]
 
 
+def test_a_new_table_appears_whole_or_not_at_all(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/new", SCHEMA, ("key",), ("day",))
+    with stopped_at(Table, "_save", damage=write_only_part):
+        table.overwrite(frame(spark, SCHEMA, ROWS))
+    assert not table.exists()
+
+
+def test_a_bucketed_table_keeps_its_buckets_and_spares_the_untouched_ones(spark, tmp_path):
+    def opened():
+        return bucketed_table(spark, f"{tmp_path}/table", SCHEMA, ("key",))
+
+    with settings(spark, {TABLE_BUCKETS: 3}):
+        opened().upsert(frame(spark, SCHEMA, [(key, 0, 0) for key in range(30)]))
+    before = data_files(opened().path)
+    opened().upsert(frame(spark, SCHEMA, [(7, 1, 0)]))
+    assert content(opened()) == [(key, int(key == 7), 0) for key in range(30)]
+    assert (len(before), len(before & data_files(opened().path))) == (3, 2)
+
+
 def test_rows_that_fail_to_compute_leave_the_table_as_it_was(spark, table):
     failing = frame(spark, SCHEMA, ROWS).repartition(2).withColumn("value", F.expr("key div 0"))
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
@@ -124,6 +153,30 @@ def test_compaction_merges_only_the_folders_concerned_and_survives_a_stop(spark,
     assert content(table) == before
 
 
+def test_full_files_are_compacted_if_their_keys_overlap(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/table", SCHEMA, ("key",), ("day",))
+    for parity in (0, 1):
+        table.append(frame(spark, SCHEMA, [(key, key, 1) for key in range(parity, 2000, 2)]))
+    before = content(table)
+    file_bytes = max(path.stat().st_size for path in data_files(table.path)) + 500
+    table.compact(F.lit(True), file_bytes)
+    compacted = data_files(table.path)
+    low, high = sorted(pq.ParquetFile(path).read()["key"].to_pylist() for path in compacted)
+    assert low + high == list(range(2000))
+    assert content(table) == before
+    table.compact(F.lit(True), file_bytes)
+    assert data_files(table.path) == compacted
+
+
+def test_emptying_a_folder_leaves_the_others_alone_and_survives_a_stop(table):
+    untouched = data_files(f"{table.path}/day=3")
+    with stopped_at(Table, "_write_no_rows"):
+        table.remove(F.col("key").isin(10, 20))
+    table.resume()
+    assert content(table) == [(11, 2, 1), (30, 4, 3)]
+    assert untouched < data_files(table.path)
+
+
 @pytest.mark.parametrize("gone", [[], [10], [10, 20], [10, 11, 20, 30]])
 def test_removed_rows_are_in_no_file(table, tmp_path, gone):
     table.remove(F.col("key").isin(gone))
@@ -132,15 +185,28 @@ def test_removed_rows_are_in_no_file(table, tmp_path, gone):
     assert content(table) == [row for row in ROWS if row[0] not in gone]
 
 
+def bars_in(path):
+    return set(values(pq.ParquetFile(path).read().to_pylist(), "ticker", "timestamp"))
+
+
+def test_each_ticker_has_raw_folders_of_its_own_and_keeps_its_spelling(spark, tmp_path):
+    tickers = [None, "", " ", "007", "A", "A.B", "A/B=%", "X" * 300, "a", "true", "É"]
+    rows = frame(spark, RAW_BARS, [delivery(t, ago(age)) for t in tickers for age in (1, 100)])
+    path = f"{tmp_path}/raw"
+    land_raw_bars(rows, path)
+    assert_same_rows(read_raw_bars(spark, path), rows)
+    spoil([file for file in data_files(path) if bars_in(file) != {("A", ago(1))}])
+    found = read_raw_bars(spark, path, "a,nofiles", since=ago(48))
+    assert values(found, "ticker", "timestamp") == [("A", ago(1))]
+    with pytest.raises(JobError, match="in folders by date, symbol"):
+        land_raw_bars(rows, path, groups=2)
+
+
 def test_raw_folders_outside_the_request_are_never_opened(spark, tmp_path):
     rows = [delivery(ticker, ago(age)) for ticker in "ABCDEFGH" for age in (1, 100)]
     for groups in (4, 3):
         land_raw_bars(frame(spark, RAW_BARS, rows), str(tmp_path), groups)
-    for path in data_files(tmp_path):
-        held = pq.ParquetFile(path).read().to_pylist()
-        if not any(row["ticker"] == "A" and row["timestamp"] == ago(1) for row in held):
-            # Made-up garbage, which would fail the read if the file were opened.
-            path.write_bytes(b"not a Parquet file")
+    spoil([path for path in data_files(tmp_path) if ("A", ago(1)) not in bars_in(path)])
     found = read_raw_bars(spark, str(tmp_path), "a", since=ago(48))
     assert values(found, "ticker", "timestamp") == [("A", ago(1))] * 2
     assert read_raw_bars(spark, str(tmp_path), since=ago(-48)).count() == 0
@@ -214,6 +280,16 @@ def test_exported_trades_read_back_exactly(spark, odd_dir, strained):
     assert_same_rows(exported, table_rows(odd_dir, "trade_log"))
 
 
+@pytest.mark.parametrize(("limit", "exported"), [(None, 500), (300, 300)])
+def test_a_trade_export_holds_the_whole_log_or_the_number_asked_for(
+    spark, tmp_path, limit, exported
+):
+    rows = [trade(f"t{number}", "a", "X", "BUY", 1, 1, hour(number)) for number in range(500)]
+    log = save(spark, schemas.TRADE_LOG, rows, tmp_path / "log")
+    export_trades(spark, log, f"{tmp_path}/json", limit=limit)
+    assert spark.read.text(f"{tmp_path}/json").count() == exported
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     root = workspace.shared_root(spark)
     assert root == spark.conf.get("spark.checkpoint.dir", root)

@@ -5,9 +5,9 @@ from functools import partial
 
 import pytest
 
-from barwright.operators.features import all_features
+from barwright.operators.features import all_features, newest_features
 from barwright.queries.dataset import NOW, TABLES
-from barwright.schemas import LIVE_QUOTES, QUOTE_AVERAGES, STORED_BARS
+from barwright.schemas import LIVE_QUOTES, QUOTE_AVERAGES, SNAPSHOT, STORED_BARS
 from barwright.sources.bars import gold_table, silver_table
 from barwright.sources.prices import cleaned_table, file_report_table
 from barwright.sources.snapshot import read_snapshot
@@ -17,6 +17,7 @@ from tests.support import (
     ago,
     assert_same_rows,
     bars_of,
+    data_files,
     day,
     delivery,
     frame,
@@ -24,6 +25,7 @@ from tests.support import (
     prices_of,
     random_walk,
     save,
+    spoil,
     stopped_at,
     trade,
     values,
@@ -81,6 +83,29 @@ def test_a_late_bar_corrects_the_features_after_it(spark, tmp_path, feeder):
     assert values(read_snapshot(spark, places["snapshot_path"]), "ticker") == [("A",), ("B",)]
 
 
+def test_a_running_feature_stream_reads_only_the_ends_of_its_history(spark, tmp_path):
+    places = {f"{name}_path": f"{tmp_path}/{name}" for name in ("history", "gold", "snapshot")}
+    now, landing = ago(7), tmp_path / "landing"
+    *history, newest = bars_of("B", [5.0], ago(9)) + bars_of("A", random_walk(290, 1), ago(300))
+    stream = runner.watch(spark, save(spark, STORED_BARS, history, landing), STORED_BARS)
+    job = bars.gold_stream(stream, **places, run_time=now, lookback_days=11)
+    query = runner.start(job, f"{tmp_path}/progress", every="0 seconds")
+    try:
+        query.processAllAvailable()
+        for number in range(22, 27):
+            spoil(data_files(f"{places['history_path']}/year=2025/month=3/day={number}"))
+        save(spark, STORED_BARS, [newest], landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counted = [row for row in [*history, newest] if row["timestamp"] >= now - timedelta(days=11)]
+    everything = all_features(frame(spark, STORED_BARS, counted), now)
+    fresh = everything.where(everything.timestamp >= now - timedelta(hours=48))
+    assert_same_rows(gold_table(spark, places["gold_path"]).read(), fresh)
+    published = read_snapshot(spark, places["snapshot_path"])
+    assert_same_rows(published, newest_features(fresh).select(SNAPSHOT.names))
+
+
 def test_a_vendor_file_is_stored_once_across_a_stop(spark, tmp_path, feeder):
     cleaned, report = f"{tmp_path}/cleaned", f"{tmp_path}/report"
     send = feeder("vendor_quotes", prices.vendor_stream, cleaned_path=cleaned, report_path=report)
@@ -106,25 +131,25 @@ def test_flips_are_logged_once_across_a_stop(spark, tmp_path, feeder):
     ]
 
 
-@pytest.mark.parametrize(("lateness", "first_bar"), [(None, (1, 5, 2)), ("1 hour", (5, 5, 1))])
-def test_a_late_quote_counts_unless_lateness_is_limited(
-    spark, tmp_path, feeder, lateness, first_bar
-):
+def test_a_late_quote_counts_and_a_batch_opens_only_its_own_days(spark, tmp_path, feeder):
     path = f"{tmp_path}/bars"
-    send = feeder("live_quotes", quotes.quote_bar_stream, bars_path=path, lateness=lateness)
-    send(quote(30, 5), quote(600, 7))
+    send = feeder("live_quotes", quotes.quote_bar_stream, bars_path=path)
+    with stopped_after_first_write():
+        send(quote(30, 5), quote(600, 7), quote(5000, 9))
+    send()
+    spoil(data_files(f"{path}.seen/date=2025-01-04"))
     send(quote(10, 1), quote(600, 7), quote(601, 8))
     stored = values(quotes.quote_bar_table(spark, path).read(), "open", "close", "quotes")
-    assert stored == [first_bar, (7, 8, 2)]
+    assert stored == [(1, 5, 2), (7, 8, 2), (9, 9, 1)]
 
 
-def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+def test_a_flood_of_copies_leaves_no_state_and_is_stored_once(spark, tmp_path):
     save(spark, LIVE_QUOTES, [quote(1, 5)] * 50_000 + [quote(2, 6)], tmp_path / "landing")
     stream, path = runner.watch(spark, f"{tmp_path}/landing", LIVE_QUOTES), f"{tmp_path}/bars"
     query = runner.start(quotes.quote_bar_stream(stream, path), f"{tmp_path}/progress")
     query.awaitTermination()
-    (dedupe,) = [o for o in query.recentProgress[0].stateOperators if o.operatorName == "dedupe"]
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert query.recentProgress[0].stateOperators == []
+    assert spark.read.parquet(f"{path}.seen").count() == 2
     assert values(quotes.quote_bar_table(spark, path).read(), "quotes") == [(2,)]
 
 
@@ -162,6 +187,8 @@ def test_a_late_original_displaces_its_retry(spark, tmp_path, feeder):
             trade("later", "a", "X", "BUY", 1, 3, day(40)),
             trade("other", "b", "X", "BUY", 1, 5, hour(1)),
         )
+    send()
+    spoil(data_files(f"{state}/seen/date={day(40).date()}"))
     send(trade("original", "a", "X", "SELL", 1, 10, hour(0), pnl=2))
     stored = accounts.totals_table(spark, totals).read()
     assert values(stored, *stored.columns) == [("a", 100_007, 2, 2), ("b", 99_995, 1, 0)]

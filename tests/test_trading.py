@@ -4,9 +4,11 @@ from decimal import Decimal
 
 import pytest
 
-from barwright.errors import MissingInputError
+from barwright.errors import MissingInputError, UnfinishedWriteError
 from barwright.operators import ledger, valuation
-from barwright.operators.decisions import SKIP_REASONS
+from barwright.operators.decisions import SKIP_REASONS, SUPERSEDED, UNSTORABLE
+from barwright.operators.fills import live_orders
+from barwright.operators.trading import new_requests, open_accounts
 from barwright.plans import trader
 from barwright.queries import snapshots, streams, trading
 from barwright.queries.dataset import NOW, load
@@ -102,20 +104,95 @@ def test_the_summary_of_every_run(spark, data_dir):
     assert_same_rows(trading.execution_summary(spark, data_dir), expected)
 
 
-def test_a_new_account_trading_the_snapshot(spark, data_dir):
-    published = records(snapshots.publish_signal_snapshot(spark, data_dir))
-    feed = [{**row, "session_id": "default", "run_at": NOW} for row in published]
-    expected = values(trades_of(trade_all(feed, [])), "ticker", "action", "quantity")
-    logged = values(trading.trade_signal_snapshot(spark, data_dir), "ticker", "action", "quantity")
+def test_all_accounts_trading_the_snapshot(spark, data_dir):
+    snapshot = records(snapshots.publish_signal_snapshot(spark, data_dir))
+    published = {row["ticker"]: row for row in snapshot}
+    saved = table_rows(data_dir, "portfolios")
+    watched = values(table_rows(data_dir, "signal_feed"), "session_id", "ticker")
+    followed = {(account, (ticker or "").upper()) for account, ticker in watched}
+    followed |= {(row["session_id"], held["ticker"]) for row in saved for held in row["positions"]}
+    feed = [
+        {**published[ticker], "session_id": account, "run_at": NOW}
+        for account, ticker in followed
+        if ticker in published
+    ]
+    columns = "session_id", "ticker", "action", "quantity", "price", "pnl"
+    expected = values(trades_of(trade_all(feed, saved)), *columns)
+    logged = values(trading.trade_signal_snapshot(spark, data_dir), *columns, "notional")
     assert expected
-    assert [(ticker, action, float(qty)) for ticker, action, qty in logged] == expected
+    for got, (*names, quantity, price, profit) in zip(logged, expected, strict=True):
+        assert [*got[:3], float(got[3])] == [*names, quantity]
+        assert float(got[4]) == pytest.approx(price, abs=1e-8)
+        assert list(map(float, got[5:])) == pytest.approx([profit, quantity * price], abs=0.00501)
+
+
+def test_the_snapshot_sells_what_an_account_holds_and_buys_what_it_watches(spark, tmp_path):
+    labels = {"HELD": "SELL", "WATCHED": "BUY", "OTHER": "BUY"}
+    signals = [{"ticker": t, "close": 12.5, "signal_composite": labels[t]} for t in labels]
+    snapshot, path = save(spark, SNAPSHOT, signals, tmp_path / "snapshot"), f"{tmp_path}/book"
+    watchlist = save(spark, SIGNAL_FEED, [("a", None, "watched")], tmp_path / "watchlist")
+    book = trader.Book(spark, path)
+    book.open(frame(spark, PORTFOLIOS, [portfolio("a", 950, [("HELD", 4, 10)])]))
+    trader.trade_snapshot(spark, snapshot, path, run_time=NOW, watchlist_path=watchlist)
+    logged = values(book.trades.read(), "ticker", "action", "quantity", "price", "notional", "pnl")
+    assert logged == [("HELD", "SELL", 4, 12.5, 50, 10), ("WATCHED", "BUY", 8, 12.5, 100, 0)]
+
+
+def test_a_run_can_be_traded_a_ticker_at_a_time_and_reports_what_it_passes_over(spark, tmp_path):
+    signals = [("a", hour(0), "OLD", 1.0, "BUY"), ("a", hour(1), "X", 9.0, "SELL")]
+    signals += [("a", hour(1), ticker, 5.0, "BUY") for ticker in "XYZ"]
+    feed, path = save(spark, SIGNAL_FEED, signals, tmp_path / "feed"), f"{tmp_path}/book"
+    first = trader.trade_latest(spark, feed, path, tickers="x")
+    second = trader.trade_latest(spark, feed, path, tickers="x,y")
+    rest = trader.catch_up(spark, feed, path)
+    assert [run.trades_executed for run in (first, second, rest)] == [2, 1, 1]
+    assert values(first.skipped_signals, "ticker", "reason") == [("OLD", SUPERSEDED)]
+    assert records(second.skipped_signals) == []
+    logged = values(trader.Book(spark, path).trades.read(), "seq", "ticker")
+    assert logged == list(enumerate("XXYZ", 1))
+
+
+def test_the_log_explains_the_cash_at_tiny_prices_and_refuses_what_it_cannot_hold(spark, tmp_path):
+    book = trader.Book(spark, str(tmp_path))
+    closes = {"A": 1.2345678e-5, "B": 4e-9, "C": 1e-17, "D": 1e25}
+    buys = [("a", hour(0), ticker, close, "BUY") for ticker, close in closes.items()]
+    run = book.execute(frame(spark, SIGNAL_FEED, [*buys, ("a", hour(1), "B", 1e9, "SELL")]))
+    assert values(book.trades.read(), "ticker", "notional") == [("A", 10_000), ("B", 9_000)]
+    assert values(book.accounts.read(), "cash") == [(81_000,)]
+    assert values(run.skipped_signals, "ticker", "reason") == [(t, UNSTORABLE) for t in "BCD"]
+
+
+def test_only_orders_that_can_take_effect_are_put_in_sequence(spark):
+    saved = portfolio("a", 50, [("H", 1, 1), ("IDLE", 1, 1)])
+    accounts = open_accounts(frame(spark, PORTFOLIOS, [saved]))
+    steps = {"H": ["BUY", "HOLD", "SELL", "BUY"], "F": ["SELL", "SELL", "BUY", "SELL"]}
+    feed = [("a", hour(n), t, 1.0, label) for t in steps for n, label in enumerate(steps[t])]
+    orders = live_orders(new_requests(frame(spark, SIGNAL_FEED, feed), accounts))
+    assert values(orders, "ticker", "run_at") == [(t, hour(n)) for t in "FH" for n in (2, 3)]
+
+
+def test_a_run_rewrites_only_the_buckets_of_its_accounts(spark, tmp_path):
+    book, saved = trader.Book(spark, str(tmp_path)), [portfolio(f"a{n}", 100) for n in range(40)]
+    book.open(frame(spark, PORTFOLIOS, saved))
+    before = data_files(book.accounts.path)
+    book.execute(frame(spark, SIGNAL_FEED, [("a0", hour(0), "X", 5.0, "BUY")]))
+    assert len(before - data_files(book.accounts.path)) == 1 < len(before)
+    after = [portfolio("a0", 90, [("X", 2, 5)], trades=1), *saved[1:]]
+    assert_same_rows(read_input(spark, book.accounts.path, PORTFOLIOS), after)
 
 
 def test_a_worked_account_whose_book_reconciles(spark, tmp_path):
     book = trader.Book(spark, str(tmp_path))
     run = book.execute(frame(spark, SIGNAL_FEED, STORY))
     assert run.trades_executed == 3
-    assert run.skipped == dict.fromkeys(SKIP_REASONS, 1) | {"insufficient_cash": 0}
+    unused = dict.fromkeys(["insufficient_cash", UNSTORABLE, SUPERSEDED], 0)
+    assert run.skipped == dict.fromkeys(SKIP_REASONS, 1) | unused
+    assert values(run.skipped_signals, "run_at", "session_id", "ticker", "reason", "signals") == [
+        (hour(0), "a", "X", "no_position_to_sell", 1),
+        (hour(2), "a", "X", "already_holding", 1),
+        (hour(3), "a", "X", "signal_is_hold", 1),
+        (hour(5), "a", "X", "invalid_price_or_ticker", 1),
+    ]
 
     log = read_input(spark, book.trades.path, TRADE_LOG)
     in_id_order = values(log, "trade_id", "action", "quantity", "notional", "pnl")
@@ -142,8 +219,10 @@ def test_a_spend_of_exactly_one_is_the_least_that_trades(spark, tmp_path):
 
 def test_a_stop_between_the_log_and_the_state_doubles_no_trade(spark, tmp_path):
     feed, path = save(spark, SIGNAL_FEED, STORY[:3], tmp_path / "feed"), f"{tmp_path}/book"
-    with stopped_at(Table, "upsert"):
+    with stopped_at(Table, "replace_folders"):
         trader.catch_up(spark, feed, path)
+    with pytest.raises(UnfinishedWriteError):
+        trader.Book(spark, path).trades.read()
     save(spark, SIGNAL_FEED, STORY[3:], feed)
     assert trader.catch_up(spark, feed, path).trades_executed == 2
 
