@@ -9,6 +9,7 @@ placed alone, so the rare words that end alike are clustered together, as one un
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.exchange import exchange_classes
-from barwright.llm.frames import derive, lists, named, slices, stored, whole_text
+from barwright.llm.frames import derive, lists, named, stored, summarize, whole_text
 from barwright.llm.words import bounds_of, scrambled, split_words, utf8
 
 END = ""
@@ -27,6 +28,8 @@ ENDING_BYTES, ENDING_UNITS = 3, 1024
 LEXICON_WORD_BYTES = 64
 # Taken from each word's count and given to its class's unknown word.
 DISCOUNT = 0.75
+# A task counts the bigrams of this many slices together before Spark takes over.
+SLICES_PER_COUNT = 16
 
 
 class Lexicon(NamedTuple):
@@ -64,9 +67,9 @@ def fit_class_model(
     """
     if n_classes < 2 or lexicon_words < single_words:
         raise ValueError("give at least 2 classes, and a lexicon that holds the single words")
-    texts = docs.select(whole_text("text").alias("text"))
+    text = whole_text("text")
     word_counts = stored(
-        texts.mapInArrow(_count_words, "word string, ending int, n long")
+        summarize(docs, text, "word string, ending int, n long", _count_words)
         .groupBy("word", "ending")
         .agg(F.sum("n").alias("n")),
         "word-counts",
@@ -80,7 +83,7 @@ def fit_class_model(
     )
     lexicon = _lexicon(word_counts.where(listed).select("word", "n", single.alias("single")))
     bigrams = (
-        texts.mapInArrow(partial(_count_bigrams, lexicon), "left int, right int, n long")
+        summarize(docs, text, "left int, right int, n long", partial(_count_bigrams, lexicon))
         .groupBy("left", "right")
         .agg(F.sum("n").alias("n"))
     )
@@ -177,15 +180,14 @@ def look_up(lexicon: Lexicon, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndar
     return places, np.where(single, places, lexicon.n_single + _endings(vocabulary))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch["text"]):
-            vocabulary, codes, _ = _tokens(texts)
-            columns = [vocabulary.cast(texts.type), _endings(vocabulary), np.bincount(codes)]
-            yield pa.record_batch(columns, ["word", "ending", "n"])
+def _count_words(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+    for texts in slices:
+        vocabulary, codes, _ = _tokens(texts)
+        columns = [vocabulary.cast(texts.type), _endings(vocabulary), np.bincount(codes)]
+        yield pa.record_batch(columns, ["word", "ending", "n"])
 
 
-def _count_bigrams(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bigrams(lexicon: Lexicon, slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
     """Pairs of neighbouring units. A text's first token follows an end token."""
     n_units = lexicon.n_single + ENDING_UNITS
 
@@ -194,9 +196,8 @@ def _count_bigrams(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Itera
         units = look_up(lexicon, vocabulary)[1].astype(np.min_scalar_type(n_units**2))[codes]
         return np.roll(units, 1) * n_units + units
 
-    for batch in filter(len, batches):
-        pairs = np.concatenate([pairs_in(texts) for texts in slices(batch["text"])])
-        pairs, counts = np.unique(pairs, return_counts=True)
+    for parts in batched(map(pairs_in, slices), SLICES_PER_COUNT):
+        pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
         left, right = (side.astype(np.int32) for side in np.divmod(pairs, n_units))
         yield pa.record_batch({"left": left, "right": right, "n": counts})
 

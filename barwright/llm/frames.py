@@ -16,6 +16,8 @@ from barwright.workspace import new_folder
 # Tasks work on about this much text at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 256
+# Spark's default of 64 MB is held several times over, outside the heap, on its way to Python.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def named(name: str) -> Column:
@@ -65,6 +67,32 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
             yield values[start:end]
 
 
+def _limit_batches(rows: DataFrame) -> None:
+    """Lower the session's Arrow batch size, unless its owner has chosen one."""
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def _all_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        yield from slices(batch)
+    # Workers outlive their tasks, and idle ones would keep the pool at its peak.
+    pa.default_memory_pool().release_unused()
+
+
+def summarize(
+    rows: DataFrame,
+    source: Column,
+    schema: str,
+    compute: Callable[[Iterator[pa.Array]], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """The rows of ``schema`` that ``compute`` makes of each task's slices of ``source``."""
+    _limit_batches(rows)
+    return rows.select(source).mapInArrow(
+        lambda batches: compute(_all_slices(batch[0] for batch in batches)), schema
+    )
+
+
 def derive(
     rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Sequence]
 ) -> DataFrame:
@@ -77,13 +105,13 @@ def derive(
 
     @F.arrow_udf(record)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for values in slices(batch):
-                columns = zip(compute(values), members, strict=True)
-                yield pa.StructArray.from_arrays(
-                    [_as_arrow(column, member.type) for column, member in columns], fields=members
-                )
+        for values in _all_slices(batches):
+            columns = zip(compute(values), members, strict=True)
+            yield pa.StructArray.from_arrays(
+                [_as_arrow(column, member.type) for column, member in columns], fields=members
+            )
 
+    _limit_batches(rows)
     return rows.select(*others(rows, record.names), fields(computed(source)))
 
 
