@@ -112,8 +112,9 @@ def _person(chance: random.Random) -> list[Fragment]:
     )
     full = " ".join(names)
     forms = (full, full, names[0], names[-1], names[-1], names[-1].upper())
+    leads = ("", "", f"{_word(chance)}. ", "\n")
     repeats = [
-        [(chance.choice(("", "", f"{_word(chance)}. ", "\n")), None), (chance.choice(forms), "name")]
+        [(chance.choice(leads), None), (chance.choice(forms), "name")]
         for _ in range(chance.choice((0, 1, 2, 5)))
     ]
     return [[(chance.choice(CUES[kind]) + chance.choice(joints), None), (full, "name")], *repeats]
@@ -128,6 +129,7 @@ def _secret(chance: random.Random) -> list[Fragment]:
     values = (
         _characters(chance, string.hexdigits.lower(), 32, 40),
         _characters(chance, string.ascii_letters + string.digits * 2, 24, 48) + "7",
+        _characters(chance, string.ascii_uppercase + string.digits, 15, 39) + "7",
         _word(chance) + _characters(chance, string.digits, 1, 4),
     )
     return _announced(chance, "secret", chance.choice(values))
