@@ -112,7 +112,8 @@ def score_texts(docs: DataFrame, model: ClassModel, keys: Sequence[str] = ("doc_
            rare array<struct<word: string, if_unknown: double>>""",
         partial(_score_listed, model.lexicon, model.classes, model.class_pairs, model.class_types),
     )
-    partly = stored(partly.drop("text").withColumn("row", F.monotonically_increasing_id()), "scores")
+    numbered = partly.drop("text").withColumn("row", F.monotonically_increasing_id())
+    partly = stored(numbered, "scores")
     rare = (
         partly.select("row", F.inline("rare"))
         .join(model.word_counts, "word", "left")
@@ -207,8 +208,8 @@ def _score_listed(
 ) -> tuple:
     """Each text's sums, but for the terms that need the count of a word outside the lexicon.
 
-    Transitions are smoothed towards the class frequencies. Within a class of N tokens and T
-    words, a word has (count - DISCOUNT) / (N + 1) and the unknown word (DISCOUNT * T + 1) / (N + 1).
+    Transitions are smoothed towards the class frequencies. In a class of N tokens and T words, a
+    word has (count - DISCOUNT) / (N + 1) and the unknown word (DISCOUNT * T + 1) / (N + 1).
     """
     sizes = pairs.sum(axis=0)
     smoothed = pairs + len(pairs) * (sizes + 1) / (sizes + 1).sum()

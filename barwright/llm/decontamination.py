@@ -91,7 +91,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
     name = spare_name(docs, "document")
     identity = F.struct(named("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
-    found = find_contamination(docs.withColumn(name, identity), benchmark, window_words, keys=[name])
+    keyed = docs.withColumn(name, identity)
+    found = find_contamination(keyed, benchmark, window_words, keys=[name])
     leaked = stored(found.where(F.col("n_hit") > 0).select(name), "contaminated")
     return docs.join(leaked, identity == leaked[name], "left_anti")
 

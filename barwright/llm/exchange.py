@@ -28,13 +28,10 @@ def exchange_classes(
     each other, so a sweep is kept only if the likelihood does rise; else a smaller part of its
     moves is tried. What is collected is bounded by the numbers of units and classes.
     """
-    sides = F.array(
-        F.struct(F.col("left").alias("unit"), F.col("right").alias("other"), F.lit(0).alias("side")),
-        F.struct(F.col("right").alias("unit"), F.col("left").alias("other"), F.lit(1).alias("side")),
-    )
+    sides = F.expr("stack(2, left, right, 0, right, left, 1) AS (unit, other, side)")
     # However frequent a unit is, it has at most two entries for each unit.
     neighbours = stored(
-        bigrams.select(F.inline(sides), "n")
+        bigrams.select(sides, "n")
         .repartition("unit")
         .groupBy("unit")
         .agg(F.collect_list(F.struct("other", "side", "n")).alias("entries")),

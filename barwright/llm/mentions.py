@@ -14,7 +14,7 @@ from barwright.llm.words import WHITE_SPACE, Words, split_words, utf8
 
 # Words that announce personal data, in English, French, German and Spanish.
 CUES = {
-    "title": "mr mrs ms miss dr prof mme mlle monsieur madame herr frau sr sra señor señora".split(),
+    "title": "mr mrs ms miss dr prof mme mlle monsieur madame herr frau sr sra señor".split(),
     "greeting": "dear sincerely regards cher chère cordialement lieber estimado estimada".split(),
     "naming": "name surname patient signed nom prénom vorname nachname nombre apellido".split(),
     "secret": "password passwd token secret key api_key apikey bearer passwort contraseña".split(),

@@ -100,8 +100,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a digest of the items that it quotes."""
-    found = find_contamination(*(load(spark, data_dir, name) for name in ("documents", "benchmark")))
-    return found.select(
+    docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
         "n_hit",

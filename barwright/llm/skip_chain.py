@@ -12,7 +12,7 @@ TRAINING_STEPS, STEP_SIZE, PENALTY = 60, 1.0, 0.05
 
 
 class Graph(NamedTuple):
-    """The nodes' feature numbers, a row for each template, and the two ends of each kind of edge."""
+    """The nodes' feature numbers, a row for each template, and the ends of each kind of edge."""
 
     features: np.ndarray
     edges: list[tuple[np.ndarray, np.ndarray]]

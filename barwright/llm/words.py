@@ -15,7 +15,7 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Words(NamedTuple):
-    """The words of some texts, end to end. Text i has those from ``bounds[i]`` to the next bound."""
+    """The words of some texts, end to end. Those of text i begin at ``bounds[i]``."""
 
     vocabulary: pa.Array
     codes: np.ndarray

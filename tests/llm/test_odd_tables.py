@@ -42,7 +42,8 @@ def dataset(spark, folder, rows):
     extra = "".join(f", `{name}` string" for name in CLASHING)
     pages = [(key, source, text and f"<p>{text}", *CLASHING) for key, text, _, source, _ in rows]
     items = [(1, None, *CLASHING), (None, "nowhere", *CLASHING)][: len(rows)]
-    save(spark, DOCUMENTS + extra, [(*row, *CLASHING) for row in rows], folder / "documents.parquet")
+    docs = [(*row, *CLASHING) for row in rows]
+    save(spark, DOCUMENTS + extra, docs, folder / "documents.parquet")
     save(spark, f"item_id long, text string{extra}", items, folder / "benchmark.parquet")
     page_schema = f"page_id long, url string, html string{extra}, text int, n_chars string"
     save(spark, page_schema, pages, folder / "pages.parquet")
