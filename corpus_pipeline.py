@@ -31,14 +31,12 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that loses no line stays as it is, even if it is null or empty.
     """
-    packed = docs.select("doc_id", "text", F.struct(*others(docs, [])).alias("row"))
-    whole = F.col("n_removed_lines") == 0
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        size = F.when(whole, F.col("row.n_chars")).otherwise(F.length("text"))
-        row = row.withField("n_chars", size)
-    kept = dedup_lines(packed).where(whole | F.col("text").rlike(r"\S"))
-    return kept.select(row.alias("row")).select("row.*")
+    rest = F.struct(*others(docs, ["text"])).alias("rest")
+    is_whole, text = F.col("n_removed_lines") == 0, F.col("text")
+    kept = dedup_lines(docs.select("doc_id", text, rest)).where(is_whole | text.rlike(r"\S"))
+    size = F.when(is_whole, F.col("rest.n_chars")).otherwise(F.length(text))
+    changed = {"text": text, "n_chars": size}
+    return kept.select([changed.get(name, kept.rest[name]).alias(name) for name in docs.columns])
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +45,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row, or a whole short item, with the benchmark."""
+    """Drop documents that share ten words in a row, or a whole short item, with the benchmark."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
