@@ -7,7 +7,10 @@ MAX_KEY_LENGTH = 64
 
 
 class Memo(dict):
-    """``memo[key]`` is ``compute(key)``. Long keys are not kept, and a full memo starts afresh."""
+    """``memo[key]`` is ``compute(key)``. Long keys are not kept.
+
+    A full memo forgets its newer half, since frequent keys tend to be among the first seen.
+    """
 
     def __init__(self, compute: Callable):
         super().__init__()
@@ -17,6 +20,7 @@ class Memo(dict):
         value = self.compute(key)
         if len(key) <= MAX_KEY_LENGTH:
             if len(self) >= MAX_ENTRIES:
-                self.clear()
+                for _ in range(MAX_ENTRIES // 2):
+                    self.popitem()
             self[key] = value
         return value

@@ -1,6 +1,7 @@
 """Streaming Viterbi segmentation of characters into the pieces of a vocabulary."""
 
 import math
+import sys
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -10,6 +11,9 @@ from barwright.llm.memo import Memo
 # SentencePiece scores an unknown character this far below its least likely piece.
 UNKNOWN_PENALTY = 10.0
 
+# Pieces that end at one place, with their lengths, from the longest down to the last character.
+Endings = list[tuple[str, int]]
+
 
 class Lattice:
     """Finds the best path through the pieces that a text can be cut into.
@@ -25,8 +29,9 @@ class Lattice:
         self.scores = scores
         self.merging = merging
         self.longest = max(map(len, scores))
-        self.prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        self.windows = Memo(partial(_trimmed, scores, prefixes))
         self.may_follow = Memo(partial(_stay_apart, scores))
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
@@ -36,22 +41,18 @@ class Lattice:
         longer than the longest piece. Only paths that end inside it survive. What lies before the
         boundary where their backpointers meet is committed and forgotten.
         """
-        scores, prefixes, may_follow = self.scores, self.prefixes, self.may_follow
+        windows, may_follow = self.windows, self.may_follow
         merging, patience, window = self.merging, self.longest, ""
         last = [""]  # For each boundary, the piece that ends there; its length is the backpointer.
         totals = [0.0]
         for character in characters:
-            window += character
-            while window not in prefixes and len(window) > 1:
-                window = window[1:]
+            window, endings = windows[window + character]
             if merging:
-                piece = window
-                while (size := len(piece)) > 1 and not (
-                    piece in scores and may_follow[last[-size], piece]
-                ):
-                    piece = piece[1:]
+                for piece, size in endings:
+                    if size == 1 or may_follow[last[-size], piece]:
+                        break
             else:
-                piece = self._likeliest(window, totals)
+                piece = self._likeliest(endings, totals)
             last.append(piece)
             if len(last) > patience:
                 meeting = _meeting_point(last, len(window))
@@ -61,16 +62,20 @@ class Lattice:
                 patience = max(self.longest, 2 * len(last))
         yield from _path(last, len(last) - 1)
 
-    def _likeliest(self, window: str, totals: list[float]) -> str:
-        """The last piece of the likeliest path to the window's end, whose score joins ``totals``."""
-        best, best_total = "", -math.inf
-        for size in range(len(window), 0, -1):
-            score = self.scores.get(window[-size:], self.unknown_score if size == 1 else -math.inf)
-            if totals[-size] + score > best_total:
-                best, best_total = window[-size:], totals[-size] + score
-        totals.append(best_total)
+    def _likeliest(self, endings: Endings, totals: list[float]) -> str:
+        """The ending of the likeliest path, whose score joins ``totals``."""
+        sums = [totals[-size] + self.scores.get(end, self.unknown_score) for end, size in endings]
+        totals.append(max(sums))
         del totals[: -self.longest]
-        return best
+        return endings[sums.index(totals[-1])][0]
+
+
+def _trimmed(scores: Mapping[str, float], prefixes: set[str], window: str) -> tuple[str, Endings]:
+    """The end of ``window`` that can still grow into a piece, and the pieces that it ends with."""
+    while window not in prefixes and len(window) > 1:
+        window = window[1:]
+    sizes = (size for size in range(len(window), 0, -1) if size == 1 or window[-size:] in scores)
+    return window, [(sys.intern(window[-size:]), size) for size in sizes]
 
 
 def _meeting_point(last: list[str], reach: int) -> int:
@@ -93,11 +98,15 @@ def _path(last: list[str], boundary: int) -> list[str]:
 
 def _stay_apart(scores: Mapping[str, float], pair: tuple[str, str]) -> bool:
     """Whether merging the characters of two pieces, best score first, ends in those pieces."""
+    score, never = scores.get, -math.inf
     symbols = list("".join(pair))
-    while len(symbols) > 1:
-        gains = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-        if (gain := max(gains)) == -math.inf:
-            break
+    gains = [score(left + right, never) for left, right in pairwise(symbols)]
+    while gains and (gain := max(gains)) > never:
         at = gains.index(gain)
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        merged = symbols[at] = symbols[at] + symbols.pop(at + 1)
+        del gains[at]
+        if at:
+            gains[at - 1] = score(symbols[at - 1] + merged, never)
+        if at < len(gains):
+            gains[at] = score(merged + symbols[at + 1], never)
     return symbols == [piece for piece in pair if piece]
