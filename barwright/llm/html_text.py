@@ -23,14 +23,14 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | {"p", "pre", "blockquote"}
 LISTING = set("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
 PAGE = {"", "html", "body"}
-CONTENT = {"article", "main"}
 FURNITURE = set("aside dialog footer form header menu nav".split())
 UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
-BLOCKS = (PROSE | LISTING | PAGE | CONTENT | FURNITURE) | set(
-    "address caption center details div fieldset figcaption hr section summary td th".split()
+BLOCKS = (PROSE | LISTING | PAGE | FURNITURE) | set(
+    "address article caption center details div fieldset figcaption hr main section summary td"
+    " th".split()
 )
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = set(
@@ -49,6 +49,8 @@ SIGMA_LINES, RADIUS_LINES = 1.0, 3
 KERNEL = np.exp(-0.5 * (np.arange(-RADIUS_LINES, RADIUS_LINES + 1) / SIGMA_LINES) ** 2)
 # A line that is no paragraph or heading is a menu entry if more of it than this is link text.
 MENU_LINK_SHARE = 0.8
+# How many times its prose a region counts if it is marked as an article, and if it has the title.
+MARKED_FAVOUR, TITLED_FAVOUR = 10, 5
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -77,22 +79,14 @@ def main_text(html: str) -> str:
     if not ratios.any():
         return ""
     dense = [line for line, chosen in zip(lines, dense_lines(ratios), strict=True) if chosen]
-    # Where the page marks its article, that holds unless nearly all dense text lies elsewhere.
-    marked = [line for line in lines if line.block.article and line.prose_chars]
-    if 10 * _prose(marked) >= _prose(dense):
-        regions = {line.block.article for line in dense if line.block.article}
-        regions = regions or {line.block.article for line in marked}
-    else:
-        regions = {line.block.holder or line.block for line in dense}
-        if any(line.block.holder is None for line in dense):
-            loose = (line.block for line in lines if line.block.holder is None)
-            regions |= {block for block in loose if block.tag in PROSE | LISTING}
-    depth = np.zeros(len(lines) + 1, np.int64)
-    for region in regions:
-        depth[region.first_line] += 1
-        depth[region.end_line] -= 1
-    inside = np.cumsum(depth[:-1]) > 0
-    return "\n".join(line.text for line, kept in zip(lines, inside) if kept and line.text)
+    kept = np.zeros(len(lines), np.bool_)
+    for region in _content_regions(lines, dense):
+        kept[region.first_line : region.end_line] = True
+    blocks = [line for line, inside in zip(lines, kept, strict=True) if inside and line.text]
+    if not any(map(_is_title, blocks)):
+        first = kept.argmax()
+        blocks[:0] = list(filter(_is_title, lines[max(first - RADIUS_LINES, 0) : first]))[-1:]
+    return "\n".join(line.text for line in blocks)
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
@@ -111,15 +105,16 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
 class _Element:
     """An element, the lines that it spans, and what it inherits from those around it.
 
-    ``holder`` is the nearest element around it that is neither the page nor part of a list.
+    ``region`` is the article around it, or else the nearest box that is neither the page nor part
+    of a list. Elements of one ``kind`` have the same parent, tag and class.
     """
 
     tag: str
     first_line: int
     end_line: int = 0
     block: "_Element | None" = None
-    holder: "_Element | None" = None
-    article: "_Element | None" = None
+    region: "_Element | None" = None
+    kind: tuple = ()
     furniture: str = ""
     linked: bool = False
 
@@ -135,6 +130,33 @@ def _prose(lines: list[_Line]) -> int:
     return sum(line.prose_chars for line in lines)
 
 
+def _is_title(line: _Line) -> bool:
+    return line.block.tag == "h1" and line.prose_chars > 0
+
+
+def _content_regions(lines: list[_Line], dense: list[_Line]) -> list[_Element]:
+    """The element with the most prose among those that hold dense lines, and its like beside it.
+
+    Taking whole elements keeps the short lines at an article's edges, which smoothing thins out.
+    A marked article competes even if it is too short to be dense.
+    """
+    holding = {line.block.region for line in dense}
+    titled = {line.block.region for line in lines if _is_title(line)}
+    weights = Counter()
+    for line in lines:
+        region = line.block.region
+        is_marked = region is not None and region.tag == "article"
+        if region in holding or is_marked:
+            favour = MARKED_FAVOUR**is_marked * TITLED_FAVOUR ** (region in titled)
+            weights[region] += line.prose_chars * favour
+    best = max(weights, key=weights.get)
+    if best is not None:
+        return [region for region in holding | {best} if region and region.kind == best.kind]
+    tags = PROSE | LISTING | {line.block.tag for line in dense if line.block.region is None}
+    loose = {line.block for line in lines if line.block.region is None}
+    return [block for block in loose if block.tag in tags]
+
+
 def _furniture(tag: str, attributes: list[tuple[str, str | None]]) -> str:
     """The word by which an element declares itself no part of an article, if any."""
     if tag in FURNITURE or tag in UNSEEN:
@@ -202,16 +224,23 @@ class _LineReader(HTMLParser):
     def _open(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         parent = self.open[-1]
         outer, inherited = parent.block, parent.furniture
-        headline = tag in HEADINGS and inherited == "header" and parent.article
+        in_article = self.open_tags["article"] > 0
+        headline = tag in HEADINGS and inherited == "header" and in_article
         if headline or tag == "main" or tag == "article" and inherited == "form":
             inherited = ""
         if tag == "h1":
             self.around_title = inherited
         declared = "" if outer.tag == "pre" else _furniture(tag, attributes)
-        element = _Element(tag, len(self.lines))
+        if tag == "article" and in_article:
+            declared = "comment"
+        element = _Element(tag, len(self.lines), kind=(parent, tag, dict(attributes).get("class")))
         element.block = element if tag in BLOCKS else outer
-        element.holder = outer.holder if outer.tag in LISTING or outer.tag in PAGE else outer
-        element.article = element if tag in CONTENT else parent.article
+        if in_article:
+            element.region = parent.region
+        elif tag == "article":
+            element.region = element
+        else:
+            element.region = outer.region if outer.tag in LISTING or outer.tag in PAGE else outer
         element.furniture = inherited or ("" if declared in self.ignored else declared)
         element.linked = tag == "a" or parent.linked
         self.open.append(element)

@@ -28,6 +28,12 @@ LAYOUTS = {
         <section id="comments"><article><p>{NOISE * 5}</p></article></section></body>""",
     "unnamed": f"""<div><div>{MENU}</div><div><b>Sale</b> <i>now</i></div><div>{MENU}</div>
         <div>{ARTICLE}</div><div>{MENU}</div><div><span>© Site</span></div></div>""",
+    "obscure": f"""<div class="a1">{MENU}</div><main><div class="b2">{ARTICLE}</div><div class="c3">
+        <div class="d4"><b>Someone</b><p>{NOISE * 3}</p></div></div></main>
+        <div class="e5"><p>{NOISE}</p></div>""",
+    "in parts": f"""{MENU}<div><h1>Title</h1><section><p>{FIRST}<p>Short.</section>
+        <div class="x"><p>{NOISE[:200]}</div><section><p>{SECOND}<p>End.</section></div>""",
+    "discussed": f"<article>{ARTICLE}<article><p>{NOISE}</p></article></article>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}</table>",
     "bare": ARTICLE,
     "wrapped": f'<form><div class="content-sidebar-wrap">{MENU}<div>{ARTICLE}</div></div>',
@@ -56,7 +62,8 @@ def test_the_pages_of_the_sample(spark, sample_dir):
 
 def test_references_inline_markup_and_white_space():
     page = """<article><p> A&amp;B &lt;i&gt; &#233;&#x1F600;\n\t<b>bo</b>ld<br>next
-        <a>link</a><ul><li>one<li>two</ul><pre>x  =\n1</pre><p><a>A linked paragraph</a></article>"""
+        <a>link</a><ul><li>one<li>two</ul><pre>x  =\n1</pre>
+        <p><a>A linked paragraph</a></article>"""
     assert main_text(page) == "A&B <i> é😀 bold next link\none\ntwo\nx = 1\nA linked paragraph"
 
 
