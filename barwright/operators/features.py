@@ -91,6 +91,11 @@ def newest_features(features: DataFrame) -> DataFrame:
     return _newest(features, 1).drop("_age")
 
 
+def snapshot_of_features(features: DataFrame) -> DataFrame:
+    """Each ticker's current signal, from stored feature rows."""
+    return newest_features(features).select(SNAPSHOT.names)
+
+
 def restatements(stored: DataFrame, batch: DataFrame, since: datetime) -> DataFrame:
     """Per stored ticker, how merging ``batch`` changes the signals that were already published.
 

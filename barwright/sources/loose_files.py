@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -53,11 +54,15 @@ class LooseFiles:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``path``, ``length`` and ``file_key`` (the path below ``root``) of all files."""
     require(spark, root, "folder of files")
-    return _keyed(spark.read.option("recursiveFileLookup", True).load(root, "binaryFile"), root)
+    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    # A scan passes over files of no bytes, although Spark has listed them.
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    return _keyed(paths.join(scan, "path", "left").fillna({"length": 0}), root)
 
 
 def watch_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """``list_files`` as a stream of the files that land, at most ``max_files`` per batch."""
+    """``list_files`` as a stream, of at most ``max_files`` per batch and none without bytes."""
     reader = spark.readStream.schema(_BINARY_FILE).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)

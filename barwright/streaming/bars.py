@@ -129,7 +129,7 @@ def _update_snapshot(
     """Publish again, given that the snapshot is right for all features before ``since``."""
     older = read_snapshot(spark, snapshot_path).where(F.col("timestamp") < instant(since))
     fresh = read_bars(spark, gold_path, since=since, schema=SNAPSHOT)
-    publish_snapshot(features.newest_features(older.union(fresh)), snapshot_path)
+    publish_snapshot(features.snapshot_of_features(older.union(fresh)), snapshot_path)
 
 
 def gold_stream(

@@ -220,3 +220,20 @@ def test_bad_ticks_are_rare_and_include_every_close_above_its_high(spark, sample
     flagged = set(values(models.detect_bad_ticks(spark, sample_dir), "ticker", "timestamp"))
     assert flagged >= {(b["ticker"], b["timestamp"]) for b in bars if b["close"] > b["high"]}
     assert 0 < len(flagged) < len(bars) / 100
+
+
+def test_the_second_feed_is_flagged_where_it_departs_from_the_first(spark, sample_dir):
+    def is_wrong(ours, theirs):
+        limits = dict.fromkeys(["open", "high", "low", "close"], 0.01) | {"volume": 2}
+        compared = (name for name in limits if ours[name] and theirs[name])
+        is_off = any(abs(math.log(theirs[name] / ours[name])) > limits[name] for name in compared)
+        return is_off or theirs["close"] > theirs["high"]
+
+    first, second = (
+        {(row["ticker"], row["timestamp"]): row for row in table_rows(sample_dir, name)}
+        for name in ("stored_bars", "unscreened_bars")
+    )
+    wrong = {key for key in first.keys() & second.keys() if is_wrong(first[key], second[key])}
+    flagged = set(values(models.screen_second_feed(spark, sample_dir), "ticker", "timestamp"))
+    assert len(flagged & wrong) >= 0.9 * len(flagged)
+    assert len(flagged & wrong) >= 0.7 * len(wrong) > 0

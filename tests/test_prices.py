@@ -180,11 +180,12 @@ def test_broken_files_are_reported_and_stop_no_other(spark, tmp_path, mixed_land
     assert cleaned == [(name, day(0), 2.5) for name in ("DATED", "NANOS[1]", "TEXT", "TYPED")]
 
 
-def test_large_files_are_checked_alike(spark, mixed_landing, monkeypatch):
+def test_large_files_and_files_of_no_bytes_are_checked_too(spark, mixed_landing, monkeypatch):
+    (mixed_landing / "raw/prices/NO BYTES_1.parquet").touch()
     monkeypatch.setattr(loose_files, "_LOADABLE_BYTES", 0)
     landed = loose_files.read_files(loose_files.list_files(spark, str(mixed_landing)))
     unread = {name: how for name, how in STATUS_OF.items() if how in ("empty", "unreadable")}
-    assert statuses(landed.rejected) == unread
+    assert statuses(landed.rejected) == unread | {"NO BYTES": "unreadable"}
 
 
 def test_cleaned_copies_keep_unknown_columns_and_are_replaced_whole(

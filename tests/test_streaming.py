@@ -5,9 +5,9 @@ from functools import partial
 
 import pytest
 
-from barwright.operators.features import all_features, newest_features
+from barwright.operators.features import all_features, snapshot_of_features
 from barwright.queries.dataset import NOW, TABLES
-from barwright.schemas import LIVE_QUOTES, QUOTE_AVERAGES, SNAPSHOT, STORED_BARS
+from barwright.schemas import LIVE_QUOTES, QUOTE_AVERAGES, STORED_BARS
 from barwright.sources.bars import gold_table, silver_table
 from barwright.sources.prices import cleaned_table, file_report_table
 from barwright.sources.snapshot import read_snapshot
@@ -103,7 +103,7 @@ def test_a_running_feature_stream_reads_only_the_ends_of_its_history(spark, tmp_
     fresh = everything.where(everything.timestamp >= now - timedelta(hours=48))
     assert_same_rows(gold_table(spark, places["gold_path"]).read(), fresh)
     published = read_snapshot(spark, places["snapshot_path"])
-    assert_same_rows(published, newest_features(fresh).select(SNAPSHOT.names))
+    assert_same_rows(published, snapshot_of_features(fresh))
 
 
 def test_a_vendor_file_is_stored_once_across_a_stop(spark, tmp_path, feeder):
