@@ -21,7 +21,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.components import find_roots
-from barwright.llm.frames import derive, lists, named, others, spare_name, stored, whole_text
+from barwright.llm.frames import (
+    derive,
+    lists,
+    named,
+    others,
+    slices,
+    spare_name,
+    stored,
+    whole_text,
+)
 from barwright.llm.superminhash import band_keys, shingle_sets, signatures
 from barwright.llm.words import owners
 
@@ -65,11 +74,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     )
     sketches = stored(sketches.drop("text"), "signatures")
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = stored(_copies(usable), "copies")
-    originals = usable.join(copies, ["doc_id", "digest"], "left_anti")
+    originals = usable.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("n_shingles", "buckets")),
+    )
+    originals = stored(originals, "originals")
+    copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
+    copies = usable.join(copied, "digest").select("doc_id", "original")
     circles = stored(_circles(originals), "circles")
-    sets = _full_sets(docs, circles, similarity)
-    links = _confirmed_links(circles, sets, similarity).union(copies.select("doc_id", "original"))
+    links = _confirmed_links(circles, _texts_in(circles, docs), similarity).union(copies)
     roots = find_roots(links).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id")
@@ -103,20 +117,6 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> tuple:
     return np.diff(bounds), digests, lists(np.arange(len(bounds)) * similarity.bands, keys)
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """The documents whose set a smaller id, the ``original``, has too."""
-    shared = (
-        sketches.groupBy("digest")
-        .agg(F.min("doc_id").alias("original"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    return (
-        sketches.join(stored(shared, "shared-sets"), "digest")
-        .where("doc_id <> original")
-        .select("doc_id", "digest", "original")
-    )
-
-
 def _circles(originals: DataFrame) -> DataFrame:
     """``leader``, ``doc_id`` and ``n_shingles`` for each member of a circle, leaders included.
 
@@ -137,22 +137,16 @@ def _circles(originals: DataFrame) -> DataFrame:
     )
 
 
-def _full_sets(docs: DataFrame, circles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of the documents in circles. Storing them for all would outweigh the corpus."""
-
-    def compute(texts: pa.Array) -> tuple:
-        shingles, bounds = shingle_sets(texts, similarity.shingle_words)
-        return np.diff(bounds), lists(bounds, shingles.view(np.int64))
-
+def _texts_in(circles: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of the documents in circles. A text is half the size of its shingle hashes."""
     wanted = stored(circles.select("doc_id").distinct(), "candidates")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").distinct()
-    sets = derive(texts, whole_text("text"), "n_shingles long, shingles array<long>", compute)
-    return stored(sets.drop("text"), "shingles")
+    texts = docs.select("doc_id", whole_text("text").alias("text"))
+    return stored(texts.join(wanted, "doc_id", "left_semi").distinct(), "candidate-texts")
 
 
-def _confirmed_links(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     leading = F.col("doc_id") == F.col("leader")
-    direct = stored(_compare(circles.withColumn("probe", leading), sets, similarity), "led-links")
+    direct = stored(_compare(circles.withColumn("probe", leading), texts, similarity), "led-links")
     settled = direct.select(
         "leader", F.explode(F.array("a", "b")).alias("doc_id"), F.lit(False).alias("probe")
     )
@@ -161,12 +155,17 @@ def _confirmed_links(circles: DataFrame, sets: DataFrame, similarity: Similarity
         .join(settled.distinct(), ["leader", "doc_id"], "left")
         .fillna({"probe": True})
     )
-    rest = _without_loners(stored(rest, "followers"), sets, similarity)
-    return direct.union(_compare(rest, sets, similarity)).select("a", "b")
+    rest = _without_loners(stored(rest, "followers"), texts, similarity)
+    return direct.union(_compare(rest, texts, similarity)).select("a", "b")
+
+
+def _sets_of(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
+    parts = (shingle_sets(part, similarity.shingle_words) for part in slices(texts))
+    return pa.concat_arrays([lists(bounds, hashes.view(np.int64)) for hashes, bounds in parts])
 
 
 def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each circle with something to compare: the blocks that its probes and its members fill."""
+    """For each circle with something to compare: the blocks that its probes and members fill."""
     weight = (F.col("n_shingles") + SET_WEIGHT) / similarity.block_weight
 
     def blocks(among: Column) -> Column:
@@ -180,7 +179,7 @@ def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(counts.where("probe_blocks > 0 AND size > 1").drop("size"), "blocks")
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Take out of large circles the members that provably have no link in them.
 
     A common passage crowds a circle with documents that are otherwise unrelated, and comparing
@@ -191,8 +190,14 @@ def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity)
     if large.isEmpty():
         return members
     crowd = members.join(large, "leader", "left_semi")
+    sets = derive(
+        texts.join(crowd, "doc_id", "left_semi"),
+        F.col("text"),
+        "shingles array<long>",
+        lambda part: [_sets_of(part, similarity)],
+    )
     unshared = (
-        sets.join(crowd, "doc_id", "left_semi")
+        sets.withColumn("n_shingles", F.size("shingles"))
         .select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles")))
@@ -206,7 +211,7 @@ def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity)
     return stored(members.join(loners, ["doc_id", "n_shingles", "leader"], "left_anti"), "rivals")
 
 
-def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a``, ``b`` that connect each probe with every similar member of its circle.
 
     A circle's probes and its members are dealt into blocks, and each pair of blocks is one tile.
@@ -225,7 +230,7 @@ def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         )
 
     def tile_links(tile: pa.Table) -> pa.Table:
-        rows, roots = _spanning_links(tile, similarity.percent)
+        rows, roots = _spanning_links(tile, similarity)
         ids = tile["doc_id"]
         return pa.table(
             {"leader": tile["leader"].take(rows), "a": ids.take(rows), "b": ids.take(roots)}
@@ -235,21 +240,21 @@ def _compare(members: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     all_seats = F.when(F.col("probe"), F.concat(seats(True), seats(False))).otherwise(seats(False))
     return (
         members.join(_block_counts(members, similarity), "leader")
-        .join(sets, ["doc_id", "n_shingles"])
-        .select("leader", "doc_id", "shingles", F.inline(all_seats))
+        .join(texts, "doc_id")
+        .select("leader", "doc_id", "text", F.inline(all_seats))
         .groupBy("leader", "probe_block", "member_block")
         .applyInArrow(tile_links, f"leader {kind}, a {kind}, b {kind}")
     )
 
 
-def _spanning_links(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_links(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a tile's rows that connect the same documents as all its similar pairs do."""
-    sets = tile["shingles"].combine_chunks()
+    sets = _sets_of(tile["text"].combine_chunks(), similarity)
     probing = tile["probing"].to_numpy()
     sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
     shared = _intersections(sets.filter(probing), sets.filter(~probing))
     united = sizes[probing, None] + sizes[~probing] - shared
-    probes, members = np.nonzero(100 * shared >= percent * united)
+    probes, members = np.nonzero(100 * shared >= similarity.percent * united)
     _, row_of, node = np.unique(tile["doc_id"].to_numpy(), return_index=True, return_inverse=True)
     a, b = node[probing][probes], node[~probing][members]
     roots = np.arange(len(row_of))
