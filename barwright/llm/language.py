@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.frames import derive, named, spare_name, whole_text
-from barwright.llm.words import bounds_of, owners, ranges, utf8
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -141,13 +140,11 @@ def suffix_automaton(sample: bytes) -> Automaton:
 
 def phrase_counts(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
     """How many phrases each automaton (row) needs for each text (column)."""
-    data, text_bounds = utf8(texts)
-    sizes = np.diff(text_bounds)
-    lane_bounds = bounds_of(-(-sizes // LANE_BYTES))
-    lanes = np.full(lane_bounds[-1] * LANE_BYTES, PADDING, np.uint8)
-    lanes[ranges(lane_bounds[:-1] * LANE_BYTES, sizes)] = np.frombuffer(data, np.uint8)
-    steps = np.ascontiguousarray(lanes.reshape(-1, LANE_BYTES).T)
-    text_of = owners(lane_bounds)
+    contents = texts.cast(pa.binary()).to_pylist()
+    padded = [content + bytes([PADDING]) * (-len(content) % LANE_BYTES) for content in contents]
+    lanes = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, LANE_BYTES)
+    steps = np.ascontiguousarray(lanes.T)
+    text_of = np.repeat(np.arange(len(texts)), [len(content) // LANE_BYTES for content in padded])
     return np.array([np.bincount(text_of, _parse(each, steps), len(texts)) for each in automata])
 
 

@@ -13,8 +13,8 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     A window is ``window_lines`` consecutive lines that are not blank, compared without their
     padding by a 96-bit hash. Its first occurrence, by ``doc_id`` (nulls last) and then position,
-    stays. Blank lines inside a removed window go with it. Adds ``n_lines`` and
-    ``n_removed_lines``; other columns pass through unless they bear these names.
+    stays, except where a later window overlaps it. Blank lines inside a removed window go with it.
+    Adds ``n_lines`` and ``n_removed_lines``; other columns pass through unless so named.
 
     Every row comes back, and no rows give no rows. A text with too few lines is unchanged, a null
     text stays null with no lines, and a text that loses all its lines is empty. Rows equal in id

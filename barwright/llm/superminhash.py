@@ -49,21 +49,24 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, slots: int) -> np.ndarr
     later ranks cannot win.
     """
     lowest = np.full((len(bounds) - 1, slots), UNFILLED)
-    orders = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(elements))
-    streams, sets, rows = elements, owners(bounds), np.arange(len(elements)) * slots
-    unfinished = np.diff(bounds) > 0
+    streams, sets, unfinished = elements, owners(bounds), np.diff(bounds) > 0
+    in_order = np.arange(slots, dtype=np.min_scalar_type(slots))
+    # Large sets finish in the first step, so only after it does an element get its own row.
+    orders, rows = in_order, np.zeros(len(elements), np.int64)
     for rank in range(slots):
         streams = streams + GOLDEN_GAMMA
         draws = scrambled(streams).view(np.int64)
-        picks = rows + rank + ((draws >> 32 & 0xFFFFFFFF) * (slots - rank) >> 32)
-        offered = orders[picks]
-        orders[picks] = orders[rows + rank]
-        np.minimum.at(lowest.ravel(), sets * slots + offered, rank << 32 | draws & 0xFFFFFFFF)
+        picks = rank + ((draws >> 32 & 0xFFFFFFFF) * (slots - rank) >> 32)
+        offers = rank << 32 | draws & 0xFFFFFFFF
+        np.minimum.at(lowest.ravel(), sets * slots + orders[rows + picks], offers)
         unfinished[unfinished] = (lowest[unfinished] == UNFILLED).any(axis=1)
         going = unfinished[sets]
-        streams, sets, rows = streams[going], sets[going], rows[going]
+        streams, sets, rows, picks = streams[going], sets[going], rows[going], picks[going]
         if not len(sets):
             break
+        if rank == 0:
+            orders, rows = np.tile(in_order, len(sets)), np.arange(len(sets)) * slots
+        orders[rows + picks] = orders[rows + rank]
     return lowest
 
 
