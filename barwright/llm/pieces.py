@@ -28,7 +28,9 @@ def encode(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     not round-trip. Each row stands alone, so repeated rows get equal ids and no rows give no rows.
     Other columns pass through unless they bear a result's name. Nothing is shuffled.
     """
-    codec = Codec(Path(model_path).read_bytes())
+    model = Path(model_path).read_bytes()
+    Codec(model).require_supported()
+    codec = Codec(model)
 
     def compute(texts: pa.Array) -> tuple:
         ids = codec.encode(texts)
@@ -58,6 +60,14 @@ class Codec:
     def __init__(self, model: bytes):
         self.model = model
 
+    def require_supported(self) -> None:
+        """Refuse a model whose user-defined pieces, which all score 0, would be cut apart."""
+        model = self._processor
+        unscored = (n for n in range(len(model)) if not model.get_score(n))
+        texts = [model.id_to_piece(n) for n in unscored if self._is_ordinary(n)]
+        if texts and self.encode(pa.array(texts)).to_pylist() != model.encode(texts):
+            raise ValueError("models with user-defined pieces are not supported")
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
@@ -108,10 +118,13 @@ class Codec:
 
     @cached_property
     def _piece_ids(self) -> dict[str, int]:
+        ordinary = filter(self._is_ordinary, range(len(self._processor)))
+        return {self._processor.id_to_piece(number): number for number in ordinary}
+
+    def _is_ordinary(self, number: int) -> bool:
         model = self._processor
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        ordinary = (n for n in range(len(model)) if not any(test(n) for test in special))
-        return {model.id_to_piece(number): number for number in ordinary}
+        return not any(test(number) for test in special)
 
     @cached_property
     def _byte_ids(self) -> list[int]:

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -140,3 +141,38 @@ def test_pieces_are_committed_before_the_text_ends(merging):
     endless = (character for character, _ in zip(itertools.cycle("abc"), read))
     assert list(itertools.islice(lattice.pieces(endless), 200)) == ["ab", "c"] * 100
     assert next(read) < 300 + 12
+
+
+def handmade_model(kind, scores, user_defined=()):
+    """A model file of kind 1 (unigram) or 2 (BPE) without byte pieces, as a protocol buffer."""
+
+    def message(field, content):
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    entries = [("<unk>", 0, 2), *((piece, 0, 4) for piece in user_defined)]
+    entries += [(piece, score, 1) for piece, score in scores.items()]
+    pieces = (
+        message(1, message(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, role))
+        for piece, score, role in entries
+    )
+    return b"".join(pieces) + message(2, bytes([0x18, kind])) + message(3, message(1, b"identity"))
+
+
+@pytest.mark.parametrize("kind", [1, 2])
+def test_other_models_give_their_library_ids_unknown_characters_included(kind):
+    rng = random.Random(kind)
+    pieces = "ab ▁a ca bc ▁ab abc c▁ cab a b c ▁".split()
+    scores = {p: -rank if kind == 2 else -rng.uniform(2, 6) for rank, p in enumerate(pieces)}
+    model = handmade_model(kind, scores)
+    texts = ["".join(rng.choices("aabbcc  ?", k=size)) for size in range(80)] + ["??", "?"]
+    codec, library = Codec(model), SentencePieceProcessor(model_proto=model)
+    codec.require_supported()
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
+
+
+def test_a_model_with_user_defined_pieces_is_refused():
+    model = handmade_model(2, {"▁": -1, "<": -2, "x": -3, ">": -4}, user_defined=["<x>"])
+    with pytest.raises(ValueError, match="user-defined"):
+        Codec(model).require_supported()
