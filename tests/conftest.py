@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from barwright.session import BROADCAST_ROWS, GROUP_ROWS, build_session
+from barwright.session import build_session
 from tests.odd_dataset import write_dataset
-from tests.support import settings
+from tests.support import STRAINED, settings
 
 
 @pytest.fixture(scope="session")
@@ -45,9 +45,7 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture
 def strained(spark):
-    """Limits so low that series are sliced and lookups salted, in an awkward time zone."""
-    changes = {GROUP_ROWS: 7, BROADCAST_ROWS: 0, "spark.sql.session.timeZone": "America/St_Johns"}
-    with settings(spark, changes):
+    with settings(spark, STRAINED):
         yield
 
 

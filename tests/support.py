@@ -19,9 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barwright.queries.dataset import NOW, TABLES, path_of
-from barwright.session import changed_settings
+from barwright.session import BROADCAST_ROWS, GROUP_ROWS, changed_settings
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
+# Limits so low that series are sliced and lookups salted, in an awkward time zone.
+STRAINED = {GROUP_ROWS: 7, BROADCAST_ROWS: 0, "spark.sql.session.timeZone": "America/St_Johns"}
 
 
 def hour(number):

@@ -1,11 +1,13 @@
 """Every query gives the rows of its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from barwright.queries import audits, bars, indicators
 from tests import odd_dataset
 from tests.sql_cases import ROUNDED, ROUNDED_IN, STATEMENTS
-from tests.support import ago, assert_same_rows, delivery, run_sql
+from tests.support import STRAINED, ago, assert_same_rows, delivery, run_sql, settings
 
 
 def each_of(queries):
@@ -18,14 +20,34 @@ def check(spark, query, data_dir):
     assert_same_rows(query(spark, data_dir), expected, ROUNDED_IN.get(query, ROUNDED))
 
 
-@each_of(STATEMENTS)
-def test_on_the_sample_dataset(spark, sample_dir, query):
-    check(spark, query, sample_dir)
+def started_checks(request, spark, data_dir):
+    """Run the checks of the selected tests side by side: on few rows, each keeps one core busy."""
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    queries = [item.callspec.params["query"] for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        yield {query: pool.submit(check, spark, query, data_dir) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleDataset:
+    @pytest.fixture(scope="class")
+    def sample_checks(self, request, spark, sample_dir):
+        yield from started_checks(request, spark, sample_dir)
+
+    @each_of(STATEMENTS)
+    def test_rows(self, sample_checks, query):
+        sample_checks[query].result()
+
 
+class TestOnOddRowsInAStrainedSession:
+    @pytest.fixture(scope="class")
+    def odd_checks(self, request, spark, odd_dir):
+        with settings(spark, STRAINED):
+            yield from started_checks(request, spark, odd_dir)
 
-@each_of(STATEMENTS)
-def test_on_odd_rows_in_a_strained_session(spark, odd_dir, strained, query):
-    check(spark, query, odd_dir)
+    @each_of(STATEMENTS)
+    def test_rows(self, odd_checks, query):
+        odd_checks[query].result()
 
 
 @each_of([bars.silver_refresh, audits.signal_restatements, indicators.bronze_to_signals])
