@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from barwright.functions.tickers import Tickers
 from barwright.functions.times import date_parts, instant, utc_date
 from barwright.operators import features
-from barwright.schemas import GOLD_FEATURES
+from barwright.schemas import GOLD_FEATURES, SNAPSHOT
+from barwright.sources import files
 from barwright.sources.bars import gold_table, read_bars
 from barwright.sources.frames import require_complete
-from barwright.sources.snapshot import publish_snapshot
+from barwright.sources.snapshot import publish_snapshot, read_snapshot
 from barwright.sources.tables import MERGE, check_mode
 from barwright.workspace import measured
 
@@ -51,22 +52,43 @@ def republish_snapshot(spark: SparkSession, gold_path: str, snapshot_path: str)
 
 
 def store_fresh_features(
-    recent: DataFrame, gold_path: str, since: datetime, run_time: datetime, mode: str = MERGE
+    recent: DataFrame,
+    gold_path: str,
+    snapshot_path: str,
+    since: datetime,
+    run_time: datetime,
+    mode: str = MERGE,
 ) -> GoldLoad:
-    """Write the features from ``since`` on, given the ``features.recent_bars``."""
+    """Write the features from ``since`` on, given the ``features.recent_bars``, and publish.
+
+    The last snapshot stands in for the table's older rows only if this job published it and
+    neither has changed since. After anything else, such as a stop or a backfill, all are read.
+    """
     check_mode(mode)
-    is_fresh = F.col("timestamp") >= instant(since)
+    spark, is_fresh = recent.sparkSession, F.col("timestamp") >= instant(since)
     recent, counts = measured(
         recent,
         rows_computed=F.coalesce(F.sum("bar_count"), F.lit(0)),
         rows_written=F.count_if(is_fresh),
     )
-    table = gold_table(recent.sparkSession, gold_path)
+    table = gold_table(spark, gold_path)
+    table.resume()
+    keeps_rows = mode == MERGE and table.exists()
+    was_in_step = table.is_marked(files.version(spark, snapshot_path))
     fresh = features.recent_features(recent, since, run_time)
-    if mode == MERGE:
+    if keeps_rows:
         table.upsert(fresh, outline=recent.where(is_fresh).withColumns(date_parts("timestamp")))
     else:
         table.overwrite(fresh)
+
+    if keeps_rows and not was_in_step:
+        republish_snapshot(spark, gold_path, snapshot_path)
+    else:
+        candidates = read_bars(spark, gold_path, since=since, schema=SNAPSHOT)
+        if keeps_rows:
+            candidates = candidates.union(read_snapshot(spark, snapshot_path).where(~is_fresh))
+        publish_snapshot(features.snapshot_of_features(candidates), snapshot_path)
+    table.mark(files.version(spark, snapshot_path))
     load = GoldLoad(**counts)
     log.info("refreshed %s: %s", gold_path, load)
     return load
@@ -94,9 +116,8 @@ def refresh_gold(
     if visible_before is not None:
         bars = bars.where(F.col("timestamp") < instant(visible_before))
     since = run_time - timedelta(hours=fresh_hours)
-    load = store_fresh_features(features.recent_bars(bars, since), gold_path, since, run_time, mode)
-    republish_snapshot(spark, gold_path, snapshot_path)
-    return load
+    recent = features.recent_bars(bars, since)
+    return store_fresh_features(recent, gold_path, snapshot_path, since, run_time, mode)
 
 
 def backfill_gold(

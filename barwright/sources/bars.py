@@ -8,6 +8,7 @@ The clean and feature tables come in two layouts, and every job works on the one
   ticker's files, but an hourly load rewrites every ticker's current month.
 """
 
+import re
 from collections.abc import Callable
 from datetime import date, datetime
 from urllib.parse import unquote
@@ -120,7 +121,7 @@ def _select_bars(
 def _matching_folders(
     spark: SparkSession, path: str, tickers: list[str], since: datetime | None
 ) -> list[str] | None:
-    """The top-level folders that can hold wanted rows, or None if their names do not tell."""
+    """The upper folders that can hold wanted rows, or None if their names do not tell."""
     column = _folder_column(spark, path)
     named = ((name, unquote(name).partition("=")[2]) for name in files.children(spark, path))
     if column == "date" and since is not None:
@@ -128,32 +129,38 @@ def _matching_folders(
         return [name for name, value in named if first <= value <= last]
     if column == "ticker" and tickers:
         return [name for name, value in named if value in tickers]
+    if column == "year" and since is not None:
+        first = as_utc(since).year, as_utc(since).month
+        years = [name for name, value in named if value.isdigit() and int(value) >= first[0]]
+        below = (f"{year}/{n}" for year in years for n in files.children(spark, f"{path}/{year}"))
+        months = ((name, re.fullmatch(r"year=(\d+)/month=(\d+)", name)) for name in below)
+        return [name for name, at in months if not at or (int(at[1]), int(at[2])) >= first]
     return None
 
 
+def _scan(
+    spark: SparkSession, path: str, schema: StructType, tickers: list[str], since: datetime | None
+) -> DataFrame:
+    """Bars with their folder columns. Upper folders that cannot match are not even listed."""
+    reader, folders = spark.read.schema(schema), _matching_folders(spark, path, tickers, since)
+    if folders is None:
+        return reader.parquet(path)
+    if not folders:
+        return empty(spark, schema)
+    return reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
+
+
 def read_raw_bars(
     spark: SparkSession, path: str, tickers: Tickers = None, since: datetime | None = None
 ) -> DataFrame:
     """Raw bars of the listed tickers from ``since`` on, always with the fixed eight columns.
 
     ``path`` holds flat files, the folders of ``land_raw_bars``, or one ``ticker=`` folder per
-    ticker. Top-level folders that cannot match are not even listed.
+    ticker.
     """
     require(spark, path, "raw bars")
     wanted = ticker_list(tickers)
-    reader, folders = spark.read.schema(RAW_BARS), _matching_folders(spark, path, wanted, since)
-    if folders is None:
-        scan = reader.parquet(path)
-    elif folders:
-        scan = reader.option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
-    else:
-        scan = empty(spark, RAW_BARS)
-    return _select_bars(scan, RAW_BARS, wanted, since)
-
-
-def _scan_bars(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    require(spark, path, "bar table")
-    return spark.read.schema(schema).parquet(path)
+    return _select_bars(_scan(spark, path, RAW_BARS, wanted, since), RAW_BARS, wanted, since)
 
 
 def read_bars(
@@ -168,17 +175,20 @@ def read_bars(
 
     ``on_days`` is a further condition on the bars' UTC date, which skips day folders too.
     """
-    scan = _scan_bars(spark, path, schema)
+    require(spark, path, "bar table")
+    wanted = ticker_list(tickers)
+    scan = _scan(spark, path, schema, wanted, since)
     if on_days is not None:
         in_folders = set(scan.columns).issuperset(_DAY_FOLDERS)
         day = F.make_date(*_DAY_FOLDERS) if in_folders else utc_date("timestamp")
         scan = scan.where(on_days(day))
-    return _select_bars(scan, schema, ticker_list(tickers), since)
+    return _select_bars(scan, schema, wanted, since)
 
 
 def read_histories(rows: DataFrame, path: str) -> DataFrame:
     """All clean bars of exactly the tickers that occur in ``rows``, however many they are."""
-    scan, tickers = _scan_bars(rows.sparkSession, path, STORED_BARS), rows.select("ticker")
+    require(rows.sparkSession, path, "bar table")
+    scan, tickers = _scan(rows.sparkSession, path, STORED_BARS, [], None), rows.select("ticker")
     if _SYMBOL in scan.columns:
         # One name for each ticker folder, which Spark has had to list in any case.
         folders = tickers.select(_symbol(F.col("ticker"))).distinct().collect()

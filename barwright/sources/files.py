@@ -50,10 +50,23 @@ def tail(spark: SparkSession, path: str, size: int) -> bytes:
         stream.close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def version(spark: SparkSession, path: str) -> str | None:
+    """A text that differs once the file has been replaced; None if there is no file."""
     system, location = _locate(spark, path)
-    system.create(location).close()
+    if not system.exists(location):
+        return None
+    status = system.getFileStatus(location)
+    return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
+
+def touch(spark: SparkSession, path: str, content: str = "") -> None:
+    """Create a marker file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location)
+    try:
+        stream.write(bytearray(content.encode()))
+    finally:
+        stream.close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

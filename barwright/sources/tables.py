@@ -27,6 +27,7 @@ MERGE, OVERWRITE = WRITE_MODES = ("merge", "overwrite")
 
 FILE_BYTES = 128 * 2**20
 _PARALLEL_WRITES = 8
+_MARK = "_MARK"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -83,6 +84,17 @@ class Table:
         """The stored rows of just the folders that ``rows`` belong in, for the table's writer."""
         return self.read_folders(self._folders_of(rows))
 
+    def mark(self, text: str) -> None:
+        """Leave a note, such as what was published from the table, that the next change wipes."""
+        files.touch(self.spark, f"{self.path}/{_MARK}", text)
+
+    def is_marked(self, text: str | None) -> bool:
+        """Whether the table is unchanged since it got this note."""
+        path = f"{self.path}/{_MARK}"
+        if not text or not files.exists(self.spark, path):
+            return False
+        return files.tail(self.spark, path, len(text.encode()) + 1) == text.encode()
+
     def resume(self) -> None:
         """Finish a write that was stopped. Every change starts with this."""
         self._staging.resume()
@@ -271,6 +283,8 @@ class Table:
         return self._placed(rows).hint("rebalance", *self.folders)
 
     def _save(self, rows: DataFrame, mode: str, scope: str = "static") -> None:
+        if files.exists(self.spark, f"{self.path}/{_MARK}"):
+            self.mark("")
         # Prices and indicators hardly repeat, and trying a dictionary on them slows writing down.
         plain = {
             f"parquet.enable.dictionary#{column.name}": False

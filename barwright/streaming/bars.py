@@ -3,7 +3,7 @@
 import logging
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,15 +17,9 @@ from barwright.operators.bars import (
     to_silver,
 )
 from barwright.operators.keyed import lookup
-from barwright.plans.gold import (
-    FRESH_HOURS,
-    LOOKBACK_DAYS,
-    republish_snapshot,
-    store_fresh_features,
-)
-from barwright.schemas import BAR_SUMS, DATE, SNAPSHOT, TEXT, record
+from barwright.plans.gold import FRESH_HOURS, LOOKBACK_DAYS, store_fresh_features
+from barwright.schemas import BAR_SUMS, DATE, TEXT, record
 from barwright.sources.bars import read_bars, silver_table
-from barwright.sources.snapshot import publish_snapshot, read_snapshot
 from barwright.sources.tables import Table
 from barwright.workspace import pinned
 
@@ -123,15 +117,6 @@ def _recent_bars(
     return features.recent_bars(bars, since, sums)
 
 
-def _update_snapshot(
-    spark: SparkSession, gold_path: str, snapshot_path: str, since: datetime
-) -> None:
-    """Publish again, given that the snapshot is right for all features before ``since``."""
-    older = read_snapshot(spark, snapshot_path).where(F.col("timestamp") < instant(since))
-    fresh = read_bars(spark, gold_path, since=since, schema=SNAPSHOT)
-    publish_snapshot(features.snapshot_of_features(older.union(fresh)), snapshot_path)
-
-
 def gold_stream(
     bars: DataFrame,
     history_path: str,
@@ -145,12 +130,10 @@ def gold_stream(
     Arrived bars are kept in the clean table ``history_path``, so a late one corrects all features
     after it. The stream must be that table's only writer, since it keeps daily sums beside it to
     spare reading the whole lookback. Lookbacks count from ``run_time``, or else from the time of
-    each batch. The first batch after a start publishes from the whole feature table.
+    each batch.
     """
-    has_published = False
 
     def refresh(batch: DataFrame, _: int) -> None:
-        nonlocal has_published
         if batch.isEmpty():
             return
         spark, now, batch = batch.sparkSession, run_time or datetime.now(UTC), to_silver(batch)
@@ -158,11 +141,6 @@ def gold_stream(
         _merge_newest(batch, history_path)
         daily = _update_daily_sums(batch, history_path)
         recent = _recent_bars(batch.select("ticker").distinct(), daily, history_path, start, since)
-        store_fresh_features(recent, gold_path, since, now)
-        if has_published:
-            _update_snapshot(spark, gold_path, snapshot_path, since)
-        else:
-            republish_snapshot(spark, gold_path, snapshot_path)
-        has_published = True
+        store_fresh_features(recent, gold_path, snapshot_path, since, now)
 
     return bars.writeStream.foreachBatch(refresh)

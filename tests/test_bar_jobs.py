@@ -191,6 +191,23 @@ def test_the_snapshot_follows_the_table_through_backfills_and_refreshes(spark, p
     assert published(spark, paths) == both
 
 
+def test_a_refresh_trusts_the_last_snapshot_only_while_nothing_else_has_changed(spark, paths):
+    def refresh(run_time):
+        places = paths.flat, paths.gold, paths.snapshot
+        gold.refresh_gold(spark, *places, run_time=run_time, visible_before=run_time)
+        return "".join(ticker for ticker, _ in published(spark, paths))
+
+    save(spark, STORED_BARS, [bar("A", ago(1)), bar("B", ago(500))], paths.flat)
+    assert refresh(ago(499)) == "B"
+    by_hand = features.all_features(frame(spark, STORED_BARS, [bar("C", ago(500))]), NOW)
+    gold_table(spark, paths.gold).upsert(by_hand)
+    assert refresh(NOW) == "ABC"
+    gold.publish_signals(spark, paths.flat, paths.snapshot)
+    assert refresh(NOW) == "ABC"
+    spoil(data_files(f"{paths.gold}/year=2025/month=3"))
+    assert refresh(NOW) == "ABC"
+
+
 def test_nothing_is_published_from_a_missing_or_half_written_table(spark, paths):
     with pytest.raises(MissingInputError, match="feature table"):
         gold.republish_snapshot(spark, paths.gold, paths.snapshot)
