@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwright.llm.frames import derive, lists, named, spare_name, stored, whole_text
+from barwright.llm.frames import derive, lists, named, once, spare_name, stored, whole_text
 from barwright.llm.words import (
     NOT_ALPHANUMERIC,
     Words,
@@ -23,6 +23,7 @@ from barwright.llm.words import (
     scrambled,
     split_words,
 )
+from barwright.operators.keyed import lookup
 
 # A bitmap of this fixed size marks the benchmark's fingerprints. Tasks emit only the corpus
 # fingerprints that it marks. A larger benchmark lets more through, and changes no result.
@@ -40,13 +41,13 @@ def find_contamination(
     gram_words: int = 7,
     keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """For each row of ``docs``: its ``keys``, ``n_words``, ``n_hit`` and ``item_ids``.
+    """For each row of ``docs``: its ``keys``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``.
 
     Words are runs of anything but ASCII punctuation, white space and controls, with A-Z folded.
     A window is ``window_words`` consecutive words of a benchmark item (``item_id``, ``text``), or
-    all words of a shorter item. ``n_hit`` counts the words inside any occurrence of a window, and
-    ``item_ids`` lists the items that occur, as sorted strings. ``gram_words`` only trades the
-    number of fingerprints against the number of chance hits.
+    all words of a shorter item. ``n_hit`` words lie inside some occurrence of a window; ``spans``
+    has their ranges, counted in words from 0 with exclusive ends. ``item_ids`` lists the items that
+    occur, as sorted strings. ``gram_words`` only trades fingerprints against chance hits.
 
     Null and empty texts have no words, on either side, and long texts are searched whole. An item
     without an id is found but not listed. Repeated rows each get their result, an empty benchmark
@@ -61,12 +62,12 @@ def find_contamination(
         partial(_item_fingerprints, window_words, gram_words),
     )
     items = stored(items.select("item_id", F.inline("fingerprints")), "benchmark-fingerprints")
-    spans = sorted(row.span for row in items.select("span").distinct().collect())
+    lengths = sorted(row.span for row in items.select("span").distinct().collect())
     scanned = derive(
         docs.select(F.struct(*map(named, keys)).alias("keys"), "text"),
         whole_text("text"),
         FINGERPRINTS,
-        partial(_corpus_fingerprints, spans or [window_words], gram_words, _sieve(items)),
+        partial(_corpus_fingerprints, lengths or [window_words], gram_words, _sieve(items)),
     )
     scanned = stored(
         scanned.drop("text").withColumn("row", F.monotonically_increasing_id()), "fingerprints"
@@ -75,14 +76,18 @@ def find_contamination(
         _extended_hits(scanned.select("row", F.inline("fingerprints")), items)
         .groupBy("row")
         .agg(
-            _covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
+            F.collect_set(F.struct("start", "end")).alias("hits"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    return scanned.join(found, "row", "left").select(
+    spans = _merged(F.coalesce("hits", F.array()))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+    located = scanned.join(found, "row", "left").withColumn("spans", spans)
+    return located.select(
         "keys.*",
         "n_words",
-        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        n_hit.alias("n_hit"),
+        "spans",
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
 
@@ -93,8 +98,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     identity = F.struct(named("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
     keyed = docs.withColumn(name, identity)
     found = find_contamination(keyed, benchmark, window_words, keys=[name])
-    leaked = stored(found.where(F.col("n_hit") > 0).select(name), "contaminated")
-    return docs.join(leaked, identity == leaked[name], "left_anti")
+    leaked = found.where(F.col("n_hit") > 0).select(name).distinct()
+    return lookup(keyed, leaked, [name], "left_anti").drop(name)
 
 
 def winnow(grams: np.ndarray, window_starts: np.ndarray, width: int) -> np.ndarray:
@@ -199,14 +204,23 @@ def _extended_hits(corpus: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _covered(hits: Column) -> Column:
-    """How many positions lie in at least one of the ranges."""
+def _merged(hits: Column) -> Column:
+    """Ranges joined where they overlap or touch.
 
-    def widened(seen: Column, hit: Column) -> Column:
-        end = F.greatest(seen["end"], hit["end"])
-        fresh = end - F.greatest(seen["end"], hit["start"])
-        return F.struct((seen["count"] + fresh).alias("count"), end.alias("end"))
+    With starts and ends each sorted, there is a gap exactly where a start lies past the end before.
+    """
+
+    def joined(edges: Column) -> Column:
+        starts, ends = edges["starts"], edges["ends"]
+
+        def is_gap(before: Column) -> Column:
+            return ~(F.get(starts, before + 1) <= F.get(ends, before)).eqNullSafe(True)
+
+        return F.zip_with(
+            F.filter(starts, lambda _, at: is_gap(at - 1)),
+            F.filter(ends, lambda _, at: is_gap(at)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
 
-    zero = F.lit(0).cast("long")
-    nothing = F.struct(zero.alias("count"), zero.alias("end"))
-    return F.aggregate(F.sort_array(hits), nothing, widened)["count"]
+    edges = (F.sort_array(hits[edge]).alias(f"{edge}s") for edge in ("start", "end"))
+    return once(F.struct(*edges), joined)

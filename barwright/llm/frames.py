@@ -1,17 +1,20 @@
 """How the text operators read a column, add their results and keep intermediate tables."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextvars import ContextVar
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from barwright.workspace import new_folder
+from barwright.sources.files import own_folder
+from barwright.workspace import new_folder, shared_root
 
 # Tasks work on about this much text at a time, whatever the size of Spark's batches.
 SLICE_BYTES = 2 << 20
@@ -19,6 +22,8 @@ ROW_BYTES = 256
 # Spark's default of 64 MB is held several times over, outside the heap, on its way to Python.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def named(name: str) -> Column:
     """The column of exactly that name, even if the name holds dots."""
@@ -130,6 +135,24 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table can be read by column, and Spark knows its size in bytes when
     it chooses between a broadcast and a shuffle.
     """
-    path = new_folder(rows.sparkSession, label)
+    path = _new_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_result(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and then remove the tables that it stored on the way."""
+    path = _new_path(spark, label)
+    with own_folder(spark, shared_root(spark).rstrip("/")) as scratch:
+        outer = _scratch.set(scratch)
+        try:
+            rows = compute()
+        finally:
+            _scratch.reset(outer)
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    scratch = _scratch.get()
+    return new_folder(spark, label) if scratch is None else f"{scratch}/{label}-{uuid.uuid4().hex}"

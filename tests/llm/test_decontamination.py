@@ -43,6 +43,13 @@ def test_every_window_is_found_and_nothing_shorter(spark):
     assert [result[key][1] for key in range(62)] == [10] * 31 + [0] * 31
 
 
+def test_hits_are_merged_into_spans_of_words(spark):
+    item, other = words(40, 1), words(5, 2, "or")
+    texts = [" ".join(other + item[:25] + item[30:] + other + item[3:15]), "nothing"]
+    found = find_contamination(documents(spark, texts), frame(spark, ITEMS, [(1, " ".join(item))]))
+    assert by_id(found, "spans") == {0: [{"start": 5, "end": 40}, {"start": 45, "end": 57}], 1: []}
+
+
 def test_odd_texts_and_odd_items(spark):
     quote = words(12, 1)
     items = [

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from barwright.llm import frames, queries
 from barwright.llm.__main__ import main
+from barwright.sources import files
 from tests.llm.samples import DOCUMENTS, by_id, documents, prose
 from tests.support import plan_of, records, save, values
 
@@ -115,6 +116,17 @@ def test_results_stay_with_their_rows_and_are_computed_once(spark, monkeypatch):
     assert by_id(sized, "n_chars") == {size: size for size in range(1, 300)}
 
 
+def test_a_stored_result_outlives_the_tables_that_it_was_made_from(spark):
+    made = []
+
+    def compute():
+        made.append(frames.stored(spark.range(3), "step"))
+        return made[0].where("id > 0")
+
+    assert values(frames.stored_result(spark, "result", compute), "id") == [(1,), (2,)]
+    assert not any(files.exists(spark, path) for path in made[0].inputFiles())
+
+
 def test_bytes_that_are_no_text_are_replaced(spark):
     # Deliberately invalid UTF-8, made up for the test.
     docs = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
