@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm.decontamination import drop_contaminated
-from barwright.llm.frames import others, stored
+from barwright.llm.frames import others, stored_result
 from barwright.llm.language import fit_languages, keep_identified
 from barwright.llm.line_dedup import dedup_lines
 from barwright.llm.near_duplicates import drop_near_duplicates
@@ -64,8 +64,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents, storing each result in the shared folder."""
-    docs = load(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the dataset's documents.
+
+    Each result is stored in the shared folder, and removed once the next one is complete.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return load(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return stored_result(spark, name, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
