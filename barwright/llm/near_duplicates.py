@@ -182,33 +182,46 @@ def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Take out of large circles the members that provably have no link in them.
 
-    A common passage crowds a circle with documents that are otherwise unrelated, and comparing
-    them would take quadratic time. Counting shingles shows in linear time that too many of
-    theirs are in no other member.
+    A common passage or template crowds a circle with documents that are not similar enough, and
+    comparing them would take quadratic time. Counting shingles shows this in linear time: at best,
+    a member's partner has all its shingles that anyone shares, and is the circle's smallest.
     """
-    large = _block_counts(members, similarity).where("probe_blocks > 1").select("leader")
+    large = _block_counts(members, similarity).where("member_blocks > 1").select("leader")
     if large.isEmpty():
         return members
     crowd = members.join(large, "leader", "left_semi")
+    counts = _unshared_counts(texts.join(crowd, "doc_id", "left_semi"), similarity)
+    shared = F.col("n_shingles") - F.col("unshared")
+
+    def could_match(partner_size: Column) -> Column:
+        return 100 * shared >= similarity.percent * (partner_size + F.col("unshared"))
+
+    counted = crowd.join(counts, ["doc_id", "n_shingles"], "left").fillna({"unshared": 0})
+    hopeful = stored(counted.where(could_match(shared)), "hopeful")
+    smallest = hopeful.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    rivals = hopeful.join(stored(smallest, "sizes"), "leader").where(could_match(F.col("smallest")))
+    uncrowded = members.join(large, "leader", "left_anti")
+    return stored(uncrowded.unionByName(rivals.select(members.columns)), "rivals")
+
+
+def _unshared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of a document's ``n_shingles`` no other of ``texts`` has, if it has one text."""
+    has_one_text = F.count("*").over(Window.partitionBy("doc_id")) == 1
     sets = derive(
-        texts.join(crowd, "doc_id", "left_semi"),
+        texts.withColumn("has_one_text", has_one_text),
         F.col("text"),
         "shingles array<long>",
         lambda part: [_sets_of(part, similarity)],
     )
-    unshared = (
-        sets.withColumn("n_shingles", F.size("shingles"))
+    return (
+        sets.withColumn("n_shingles", F.when(F.col("has_one_text"), F.size("shingles")))
         .select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles")))
         .where("holders = 1")
         .groupBy("doc_id", "n_shingles")
-        .count()
+        .agg(F.count("*").alias("unshared"))
     )
-    size = F.col("n_shingles")
-    hopeless = unshared.where(100 * (size - F.col("count")) < similarity.percent * size)
-    loners = crowd.join(hopeless, ["doc_id", "n_shingles"], "left_semi")
-    return stored(members.join(loners, ["doc_id", "n_shingles", "leader"], "left_anti"), "rivals")
 
 
 def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
