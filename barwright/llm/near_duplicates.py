@@ -29,10 +29,12 @@ from barwright.llm.frames import (
     slices,
     spare_name,
     stored,
+    stored_result,
     whole_text,
 )
 from barwright.llm.superminhash import band_keys, shingle_sets, signatures
 from barwright.llm.words import owners
+from barwright.operators.keyed import lookup
 
 # A set weighs this much more than its shingles, which also bounds the number of sets in a block.
 SET_WEIGHT = 512
@@ -66,6 +68,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     linked through any of their texts. A row without an id has no links and a null
     ``component_id``. No rows give no rows, and other columns are ignored.
     """
+    return stored_result(docs.sparkSession, "groups", lambda: _groups(docs, similarity))
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = derive(
         docs.select("doc_id", "text"),
         whole_text("text"),
@@ -96,7 +102,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows without an id belong to no group and all stay.
     """
     groups = group_near_duplicates(docs, similarity)
-    spare = stored(groups.where("doc_id <> component_id").select("doc_id"), "duplicates")
+    spare = groups.where("doc_id <> component_id").select("doc_id")
     turn = spare_name(docs, "turn")
     by_text = Window.partitionBy("doc_id").orderBy(named("text").asc_nulls_last())
     return (
@@ -139,9 +145,9 @@ def _circles(originals: DataFrame) -> DataFrame:
 
 def _texts_in(circles: DataFrame, docs: DataFrame) -> DataFrame:
     """The texts of the documents in circles. A text is half the size of its shingle hashes."""
-    wanted = stored(circles.select("doc_id").distinct(), "candidates")
+    wanted = circles.select("doc_id").distinct()
     texts = docs.select("doc_id", whole_text("text").alias("text"))
-    return stored(texts.join(wanted, "doc_id", "left_semi").distinct(), "candidate-texts")
+    return stored(lookup(texts, wanted, ["doc_id"], "left_semi").distinct(), "candidate-texts")
 
 
 def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
