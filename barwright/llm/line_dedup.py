@@ -39,7 +39,8 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans"))
     )
     document, spans = spare_name(docs, "document"), spare_name(docs, "spans")
-    cuts = stored(covered, "covered-lines").toDF(document, spans)
+    # The cuts grow with the corpus, so they are never broadcast. Hashing them spares sorting texts.
+    cuts = stored(covered, "covered-lines").toDF(document, spans).hint("shuffle_hash")
     return docs.join(cuts, _document() == F.col(document), "left").select(
         *others(docs, ["text", "n_lines", "n_removed_lines"]),
         fields(once(_lines(), lambda lines: _without(lines, F.col(spans)))),
