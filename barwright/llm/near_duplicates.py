@@ -6,6 +6,7 @@
    Together they form its *circle*, and every candidate pair lies within some circle.
 3. Each member is compared with its leader. This linear step settles nearly all of them.
 4. The members that fail are compared with the rest of their circle, so no candidate is lost.
+   In large circles, prefix filtering first narrows that rest down.
 5. The confirmed links are grouped.
 
 Comparisons use full sets, in tiles of bounded size that emit only a spanning forest of their links.
@@ -161,7 +162,7 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarit
         .join(settled.distinct(), ["leader", "doc_id"], "left")
         .fillna({"probe": True})
     )
-    rest = _without_loners(stored(rest, "followers"), texts, similarity)
+    rest = _thinned(stored(rest, "followers"), texts, similarity)
     return direct.union(_compare(rest, texts, similarity)).select("a", "b")
 
 
@@ -171,7 +172,7 @@ def _sets_of(texts: pa.Array, similarity: Similarity) -> pa.ListArray:
 
 
 def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each circle with something to compare: the blocks that its probes and members fill."""
+    """Each circle with something to compare: its size in members and blocks, and smallest set."""
     weight = (F.col("n_shingles") + SET_WEIGHT) / similarity.block_weight
 
     def blocks(among: Column) -> Column:
@@ -181,53 +182,71 @@ def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
         blocks(F.col("probe")).alias("probe_blocks"),
         blocks(F.lit(True)).alias("member_blocks"),
         F.count("*").alias("size"),
+        F.min("n_shingles").alias("smallest"),
     )
-    return stored(counts.where("probe_blocks > 0 AND size > 1").drop("size"), "blocks")
+    return stored(counts.where("probe_blocks > 0 AND size > 1"), "blocks")
 
 
-def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out of large circles the members that provably have no link in them.
+def _thinned(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Spare large circles their quadratic work, without losing a link.
 
-    A common passage or template crowds a circle with documents that are not similar enough, and
-    comparing them would take quadratic time. Counting shingles shows this in linear time: at best,
-    a member's partner has all its shingles that anyone shares, and is the circle's smallest.
+    A common passage or template crowds a circle with documents that are not similar enough. But two
+    similar sets always share one of their rarest shingles. A member that shares none leaves, and a
+    probe that shares them with few others meets just those, in a small circle for each shingle.
     """
-    large = _block_counts(members, similarity).where("member_blocks > 1").select("leader")
+    large = _block_counts(members, similarity).where("member_blocks > 1")
     if large.isEmpty():
         return members
-    crowd = members.join(large, "leader", "left_semi")
-    counts = _unshared_counts(texts.join(crowd, "doc_id", "left_semi"), similarity)
-    shared = F.col("n_shingles") - F.col("unshared")
-
-    def could_match(partner_size: Column) -> Column:
-        return 100 * shared >= similarity.percent * (partner_size + F.col("unshared"))
-
-    counted = crowd.join(counts, ["doc_id", "n_shingles"], "left").fillna({"unshared": 0})
-    hopeful = stored(counted.where(could_match(shared)), "hopeful")
-    smallest = hopeful.groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
-    rivals = hopeful.join(stored(smallest, "sizes"), "leader").where(could_match(F.col("smallest")))
-    uncrowded = members.join(large, "leader", "left_anti")
-    return stored(uncrowded.unionByName(rivals.select(members.columns)), "rivals")
-
-
-def _unshared_counts(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many of a document's ``n_shingles`` no other of ``texts`` has, if it has one text."""
-    has_one_text = F.count("*").over(Window.partitionBy("doc_id")) == 1
-    sets = derive(
-        texts.withColumn("has_one_text", has_one_text),
-        F.col("text"),
-        "shingles array<long>",
-        lambda part: [_sets_of(part, similarity)],
+    crowd = members.join(large, "leader")
+    limits = crowd.groupBy("doc_id").agg(
+        F.min("smallest").alias("smallest"),
+        F.sum(F.when(F.col("probe"), F.col("size")).otherwise(0)).alias("comparisons"),
     )
-    return (
-        sets.withColumn("n_shingles", F.when(F.col("has_one_text"), F.size("shingles")))
-        .select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("doc_id", "n_shingles")))
-        .where("holders = 1")
-        .groupBy("doc_id", "n_shingles")
-        .agg(F.count("*").alias("unshared"))
+    rarest = stored(_rarest_shingles(texts.join(limits, "doc_id"), similarity), "rarest")
+    # Named for its members, so that the shingles of one edited word make one circle.
+    shared = rarest.groupBy("shingle").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("leader"), F.count("*").alias("size")
+    )
+    is_cheaper = F.sum("size").over(Window.partitionBy("doc_id")) < F.col("comparisons")
+    small_circles = stored(
+        rarest.join(stored(shared.where("size > 1"), "shared-shingles"), "shingle")
+        .drop("shingle")
+        .distinct()
+        .withColumn("probe", is_cheaper)
+        .select(members.columns),
+        "small-circles",
+    )
+    sharing = small_circles.select("doc_id", F.col("probe").alias("moved")).distinct()
+    staying = crowd.join(sharing, "doc_id").withColumn("probe", F.col("probe") & ~F.col("moved"))
+    uncrowded = members.join(large, "leader", "left_anti")
+    former = uncrowded.unionByName(staying.select(members.columns))
+    renamed = former.withColumn("leader", F.xxhash64("leader"))
+    return stored(renamed.unionByName(small_circles), "rivals")
+
+
+def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Of each text, one shingle more than a partner of the ``smallest`` size or larger may lack."""
+    size, percent = F.col("n_shingles"), similarity.percent
+    with_smallest = percent * (size + F.col("smallest")) / (100 + percent)
+    overlap = F.ceil(F.greatest(percent * size / 100, with_smallest))
+
+    def compute(part: pa.Array) -> tuple:
+        hashes, bounds = shingle_sets(part, similarity.shingle_words)
+        return np.diff(bounds), lists(bounds, hashes.view(np.int64))
+
+    sets = derive(texts, F.col("text"), "n_shingles long, shingles array<long>", compute)
+    sets = stored(sets.drop("text").withColumn("set", F.monotonically_increasing_id()), "shingles")
+    held = sets.select("set", F.explode("shingles").alias("shingle"))
+    holders = stored(held.groupBy("shingle").count().where("count > 1"), "holders")
+    shared = (
+        held.join(holders, "shingle")
+        .groupBy("set")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
     )
+    # Shingles that nobody else has come first, and lead to no partner.
+    spare = F.greatest(F.size("shared") - overlap + 1, F.lit(0)).cast("int")
+    rarest = F.explode(F.slice("shared", 1, spare)).alias("shingle")
+    return sets.join(shared, "set").select("doc_id", "n_shingles", "comparisons", rarest)
 
 
 def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -255,14 +274,14 @@ def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
             {"leader": tile["leader"].take(rows), "a": ids.take(rows), "b": ids.take(roots)}
         )
 
-    kind = members.schema["doc_id"].dataType.simpleString()
+    circle, kind = (members.schema[name].dataType.simpleString() for name in ("leader", "doc_id"))
     all_seats = F.when(F.col("probe"), F.concat(seats(True), seats(False))).otherwise(seats(False))
     return (
         members.join(_block_counts(members, similarity), "leader")
         .join(texts, "doc_id")
         .select("leader", "doc_id", "text", F.inline(all_seats))
         .groupBy("leader", "probe_block", "member_block")
-        .applyInArrow(tile_links, f"leader {kind}, a {kind}, b {kind}")
+        .applyInArrow(tile_links, f"leader {circle}, a {kind}, b {kind}")
     )
 
 

@@ -56,9 +56,10 @@ def test_odd_texts_chains_and_the_exact_threshold(spark):
 def test_crowded_circles_lose_no_link_however_they_are_tiled(spark, block_weight):
     passage = words(100, 1)
     family = [edited(words(150, 2), 1 + seed % 4, seed) for seed in range(120)]
+    twins = [f"{text} more" for text in family[:40]]
     quoting = [" ".join(passage + words(10 + seed % 40, seed + 10)) for seed in range(100)]
     hidden_pairs = [f"{text} more" for text in quoting[30:40]]
-    texts = [*family, *quoting, *hidden_pairs, *[family[7]] * 50]
+    texts = [*family, *twins, *quoting, *hidden_pairs, *[family[7]] * 50]
     random.Random(3).shuffle(texts)
     texts = dict(enumerate(texts))
     found = groups(spark, texts, Similarity(block_weight=block_weight))
