@@ -29,23 +29,25 @@ def started_checks(request, spark, data_dir):
         pool.shutdown(cancel_futures=True)
 
 
-class TestOnTheSampleDataset:
-    @pytest.fixture(scope="class")
-    def sample_checks(self, request, spark, sample_dir):
-        yield from started_checks(request, spark, sample_dir)
+@pytest.fixture(scope="class")
+def sample_checks(request, spark, sample_dir):
+    yield from started_checks(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def odd_checks(request, spark, odd_dir):
+    with settings(spark, STRAINED):
+        yield from started_checks(request, spark, odd_dir)
 
-    @each_of(STATEMENTS)
+
+@each_of(STATEMENTS)
+class TestOnTheSampleDataset:
     def test_rows(self, sample_checks, query):
         sample_checks[query].result()
 
 
+@each_of(STATEMENTS)
 class TestOnOddRowsInAStrainedSession:
-    @pytest.fixture(scope="class")
-    def odd_checks(self, request, spark, odd_dir):
-        with settings(spark, STRAINED):
-            yield from started_checks(request, spark, odd_dir)
-
-    @each_of(STATEMENTS)
     def test_rows(self, odd_checks, query):
         odd_checks[query].result()
 
