@@ -79,7 +79,8 @@ def new_requests(
     """The tallies of the signals that accounts have not taken yet, with the state they start from.
 
     With ``of_newest_run``, only the signals of an account's newest run that meet this condition
-    are to be executed. If there are any, those of its older runs count as ``SUPERSEDED``.
+    are to be executed. If there are any, those of its older runs count as ``SUPERSEDED``. A run
+    that is superseded as a whole is one row, with a null ticker.
     """
     run, newest, last = F.col("run_at"), F.col("newest_run"), F.col("last_run_at")
     is_wanted = F.lit(True) if of_newest_run is None else of_newest_run
@@ -96,6 +97,8 @@ def new_requests(
     candidates = lookup(signals, standing, ["session_id"], "inner").where(
         (last.isNull() | (run >= last)) & (is_wanted | is_overtaken)
     )
+    is_untouched = is_overtaken & ~run.eqNullSafe(last)
+    candidates = candidates.withColumn("ticker", F.when(~is_untouched, F.col("ticker")))
     known = F.map_zip_with(
         _by_ticker("positions"),
         F.map_from_arrays("last_run_tickers", "last_run_tickers"),
@@ -247,11 +250,21 @@ def _outcomes_by(
     )
 
 
-def skipped_signals(requests: DataFrame, fills: DataFrame) -> DataFrame:
+def skipped_signals(feed: DataFrame, requests: DataFrame, fills: DataFrame) -> DataFrame:
     """How many ``signals`` were skipped, by account, run, ticker and ``reason``."""
     keys = [*_RUN_KEY, "ticker"]
-    reasons = _outcomes_by(keys, requests, fills).drop("signals", "trades_executed")
-    return reasons.unpivot(keys, None, "reason", "signals").where("signals > 0")
+    whole_runs = (
+        decisions.tally(decisions.normalize(feed))
+        .join(requests.where(F.isnull("ticker")), _RUN_KEY, "left_semi")
+        .select(*keys, F.lit(SUPERSEDED).alias("reason"), "signals")
+    )
+    return (
+        _outcomes_by(keys, requests.dropna(subset="ticker"), fills)
+        .drop("signals", "trades_executed")
+        .unpivot(keys, None, "reason", "signals")
+        .where("signals > 0")
+        .unionByName(whole_runs)
+    )
 
 
 def run_summaries(

@@ -83,7 +83,7 @@ class Book:
             )
         skipped = trading.outcomes(asked | filled)
         traded = skipped.pop("trades_executed")
-        run = TradingRun(feed, traded, skipped, trading.skipped_signals(requests, fills))
+        run = TradingRun(feed, traded, skipped, trading.skipped_signals(feed, requests, fills))
         log.info("%s", run)
         return run
 
