@@ -24,9 +24,9 @@ LETTER = r"\p{L}"
 NOISE = r" ?[^\pL\pM ][^\pL\pM]*"
 MAX_LANGUAGES = 256
 PASSAGE = r"(?s).{1,200}"
-# Texts are parsed in lanes of this many bytes, side by side. In every language alike, a lane's
-# end also ends a phrase.
-LANE_BYTES = 512
+# Texts are parsed in lanes of this many bytes, side by side. Two greedy parses soon fall into step,
+# so a short run-up nearly always tells the state in which a lane begins. Neither changes a count.
+LANE_BYTES, RUN_UP_BYTES = 512, 64
 # Two bytes that UTF-8 never uses: one fills a text's last lane, one parts a sample's passages.
 PADDING, PASSAGE_BREAK = 0xFF, b"\xfe"
 # Coding a phrase takes its place in the sample, and these bits for its length or its one new byte.
@@ -139,9 +139,11 @@ def suffix_automaton(sample: bytes) -> Automaton:
 
 
 def phrase_counts(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
-    """How many phrases each automaton (row) needs for each text (column)."""
-    contents = texts.cast(pa.binary()).to_pylist()
-    padded = [content + bytes([PADDING]) * (-len(content) % LANE_BYTES) for content in contents]
+    """How many phrases each automaton (row) needs for each whole text (column)."""
+    padded = [
+        content + bytes([PADDING]) * (LANE_BYTES - len(content) % LANE_BYTES)
+        for content in texts.cast(pa.binary()).to_pylist()
+    ]
     lanes = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, LANE_BYTES)
     steps = np.ascontiguousarray(lanes.T)
     text_of = np.repeat(np.arange(len(texts)), [len(content) // LANE_BYTES for content in padded])
@@ -149,10 +151,42 @@ def phrase_counts(automata: list[Automaton], texts: pa.Array) -> np.ndarray:
 
 
 def _parse(automaton: Automaton, steps: np.ndarray) -> np.ndarray:
-    """The phrases in each lane, where ``steps[i]`` holds the i-th byte of all lanes.
+    """The phrases that begin in each lane, where ``steps[i]`` holds the i-th byte of all lanes.
 
-    A table entry is twice the offset of the next state's row, plus 1 if the byte begins a phrase.
-    The table is laid out here so that a task holds only one, however many languages there are.
+    Each lane starts from a guess at how the lane before it ends, and is parsed again if that guess
+    proves wrong. Padding leads back to the first state, so no phrase runs into the next text.
+    """
+    table, column = _transitions(automaton)
+
+    def side_by_side(entries: np.ndarray, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begun = np.zeros_like(entries)
+        for step in stretch:
+            entries = table.take((entries >> 1) + column.take(step))
+            begun += entries & 1
+        return entries, begun
+
+    def alone(entry: int, lane: int) -> tuple[int, int]:
+        moves, begun = memoryview(table), 0
+        for offset in column.take(steps[:, lane]).tolist():
+            entry = moves[(entry >> 1) + offset]
+            begun += entry & 1
+        return entry, begun
+
+    guesses, _ = side_by_side(np.zeros(steps.shape[1], np.int32), steps[-RUN_UP_BYTES:])
+    ends, phrases = side_by_side(np.roll(guesses, 1), steps)
+    for lane in np.flatnonzero(ends != guesses).tolist():
+        while ends[lane] != guesses[lane]:
+            guesses[lane] = ends[lane]
+            ends[lane + 1], phrases[lane + 1] = alone(int(ends[lane]), lane + 1)
+            lane += 1
+    return phrases
+
+
+def _transitions(automaton: Automaton) -> tuple[np.ndarray, np.ndarray]:
+    """A table with a row for each state, end to end, and each byte's column in it.
+
+    An entry is twice the offset of the next state's row, plus 1 if the byte begins a phrase.
+    The table is laid out on use, so a task holds only one however many languages there are.
     """
     sources, symbols, targets = automaton.edges.T
     alphabet = symbols[sources == 0]
@@ -165,12 +199,7 @@ def _parse(automaton: Automaton, steps: np.ndarray) -> np.ndarray:
     restart[padding] = 0
     table = np.tile(restart, automaton.states)
     table[sources * width + column[symbols]] = 2 * width * targets + (sources == 0)
-    entries = np.zeros(steps.shape[1], np.int32)
-    phrases = np.zeros_like(entries)
-    for step in steps:
-        entries = table.take((entries >> 1) + column.take(step))
-        phrases += entries & 1
-    return phrases
+    return table, column
 
 
 def _letters(texts: pa.Array) -> pa.Array:

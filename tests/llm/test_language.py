@@ -21,13 +21,11 @@ def model(spark):
 
 def greedy_phrases(sample, text):
     phrases = 0
-    for start in range(0, len(text), language.LANE_BYTES):
-        rest = text[start : start + language.LANE_BYTES]
-        while rest:
-            size = 1
-            while size < len(rest) and rest[: size + 1] in sample:
-                size += 1
-            phrases, rest = phrases + 1, rest[size:]
+    while text:
+        size = 1
+        while size < len(text) and text[: size + 1] in sample:
+            size += 1
+        phrases, text = phrases + 1, text[size:]
     return phrases
 
 
@@ -39,6 +37,14 @@ def test_the_automaton_parses_like_a_search_for_the_longest_match(sample, text):
     assert counts[0].tolist() == [greedy_phrases(sample.encode(), t.encode()) for t in texts]
 
 
+@pytest.mark.parametrize("sample", ["a" * 7, "ab" * 400, prose(600, 1)], ids=len)
+def test_a_phrase_goes_on_across_lanes_but_never_into_the_next_text(sample):
+    sizes = [language.LANE_BYTES * lanes + extra for lanes in (1, 2, 9) for extra in (-1, 0, 1)]
+    texts = [(sample * 700)[:size] for size in sizes]
+    counts = language.phrase_counts([language.suffix_automaton(sample.encode())], pa.array(texts))
+    assert counts[0].tolist() == [greedy_phrases(sample.encode(), t.encode()) for t in texts]
+
+
 def test_held_out_documents_of_the_sample(spark, sample_dir, sample_docs):
     result = by_id(queries.language_id(spark, sample_dir), "held_out", "lang_pred", "score")
     held = [row for row in sample_docs if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1]
