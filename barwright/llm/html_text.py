@@ -5,50 +5,18 @@ for each tag. The ratios are smoothed, two clusters part dense lines from sparse
 elements that hold the dense lines are the content.
 """
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
-from typing import NamedTuple
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from barwright.llm.frames import derive, whole_text
-
-# HTML elements by the part that they play in a page.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | {"p", "pre", "blockquote"}
-LISTING = set("blockquote dd dl dt figure li ol table tbody tfoot thead tr ul".split())
-PAGE = {"", "html", "body"}
-FURNITURE = set("aside dialog footer form header menu nav".split())
-UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
-BLOCKS = (PROSE | LISTING | PAGE | FURNITURE) | set(
-    "address article caption center details div fieldset figcaption hr main section summary td"
-    " th".split()
-)
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies reply share sidebar"
-    " social sponsor sponsored subscribe widget".split()
-)
-# Some pages put everything, title included, into a form or a box named after its sidebar.
-WRAPPERS = frozenset({"form", "sidebar", "widget"})
-# A class such as "has-sidebar" or "tag-social" describes the element without being that thing.
-DESCRIBING = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from barwright.llm.html_lines import HEADINGS, LISTING, PROSE, Claim, Element, Line, read_page
 
 SIGMA_LINES, RADIUS_LINES = 1.0, 3
 KERNEL = np.exp(-0.5 * (np.arange(-RADIUS_LINES, RADIUS_LINES + 1) / SIGMA_LINES) ** 2)
-# A line that is no paragraph or heading is a menu entry if more of it than this is link text.
-MENU_LINK_SHARE = 0.8
 # How many times its prose a region counts if it is marked as an article, and if it has the title.
 MARKED_FAVOUR, TITLED_FAVOUR = 10, 5
 
@@ -59,8 +27,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Character references are decoded, and white space inside a block becomes one space. Menus, page
     headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out.
     A null page, or one without such text, gives an empty text. Broken markup is read as far as it
-    goes, and long pages are read whole. Each row stands alone, so repeated rows agree and no rows
-    give no rows. Other columns pass through, but for an earlier ``text``. Nothing is shuffled.
+    goes, long pages are read whole, and of two equally good regions the first wins. Each row stands
+    alone, so repeated rows agree and no rows give no rows. Other columns pass through, but for an
+    earlier ``text``. Nothing is shuffled.
     """
 
     def compute(sources: pa.Array) -> list:
@@ -70,23 +39,19 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    """The main text of one page."""
-    reader = _LineReader()
-    lines = reader.read(html)
-    if not _prose(lines) and reader.around_title in WRAPPERS:
-        lines = _LineReader(ignored=WRAPPERS).read(html)
-    ratios = np.array([line.prose_chars / max(line.tags, 1) for line in lines])
-    if not ratios.any():
-        return ""
-    dense = [line for line, chosen in zip(lines, dense_lines(ratios), strict=True) if chosen]
-    kept = np.zeros(len(lines), np.bool_)
-    for region in _content_regions(lines, dense):
-        kept[region.first_line : region.end_line] = True
-    blocks = [line for line, inside in zip(lines, kept, strict=True) if inside and line.text]
-    if not any(map(_is_title, blocks)):
-        first = kept.argmax()
-        blocks[:0] = list(filter(_is_title, lines[max(first - RADIUS_LINES, 0) : first]))[-1:]
-    return "\n".join(line.text for line in blocks)
+    """The main text of one page.
+
+    If no article shows, and a box that only sounds like furniture hides the title along with more
+    text than was found, the page is read again with that box taken as content.
+    """
+    lines, suspect = read_page(html)
+    content = _content(lines)
+    body = sum(line.prose_chars for line in content if _is_body(line))
+    is_article = body and any(_is_title(line) or _is_marked(line.block.region) for line in content)
+    if suspect and not is_article and suspect.prose_chars > body:
+        doubtful = (box.number for box in suspect.outwards() if box.claim is Claim.DOUBTFUL)
+        content = _content(read_page(html, frozenset(doubtful)).lines)
+    return "\n".join(line.text for line in content)
 
 
 def dense_lines(ratios: np.ndarray) -> np.ndarray:
@@ -101,169 +66,97 @@ def dense_lines(ratios: np.ndarray) -> np.ndarray:
     return (ratios > 0) & (smoothed >= min(threshold, smoothed[ratios > 0].max()))
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element, the lines that it spans, and what it inherits from those around it.
-
-    ``region`` is the article around it, or else the nearest box that is neither the page nor part
-    of a list. Elements of one ``kind`` have the same parent, tag and class.
-    """
-
-    tag: str
-    first_line: int
-    end_line: int = 0
-    block: "_Element | None" = None
-    region: "_Element | None" = None
-    kind: tuple = ()
-    furniture: str = ""
-    linked: bool = False
+def _is_title(line: Line) -> bool:
+    return line.block.tag == "h1" and line.prose_chars > 0
 
 
-class _Line(NamedTuple):
-    text: str
-    prose_chars: int
-    tags: int
-    block: _Element
+def _is_body(line: Line) -> bool:
+    return line.block.tag not in HEADINGS and line.prose_chars > 0
 
 
-def _prose(lines: list[_Line]) -> int:
-    return sum(line.prose_chars for line in lines)
+def _is_marked(region: Element | None) -> bool:
+    return region is not None and region.tag == "article"
 
 
-def _is_title(line: _Line) -> bool:
-    return line.block.tag == "h1" and line.prose_chars > 0
+def _content(lines: list[Line]) -> list[Line]:
+    """The lines of the chosen elements, after the title if that stands just before them."""
+    ratios = np.array([line.prose_chars / max(line.tags, 1) for line in lines])
+    if not ratios.any():
+        return []
+    dense = list(compress(lines, dense_lines(ratios)))
+    best = _best_region(lines, dense)
+    kept = np.zeros(len(lines), np.bool_)
+    for element in _article_parts(best, lines, dense) if best else _loose_blocks(lines, dense):
+        kept[element.first_line : element.end_line] = True
+    content = [line for line in compress(lines, kept) if line.text]
+    if not any(map(_is_title, content)):
+        first = kept.argmax()
+        content[:0] = list(filter(_is_title, lines[max(first - RADIUS_LINES, 0) : first]))[-1:]
+    return content
 
 
-def _content_regions(lines: list[_Line], dense: list[_Line]) -> list[_Element]:
-    """The element with the most prose among those that hold dense lines, and its like beside it.
+def _best_region(lines: list[Line], dense: list[Line]) -> Element | None:
+    """The region with the most prose among those that hold dense lines; None for the page itself.
 
-    Taking whole elements keeps the short lines at an article's edges, which smoothing thins out.
-    A marked article competes even if it is too short to be dense.
+    A marked article competes even if it is too short to be dense. But once a title leads into
+    dense text, the articles without one are teasers or comments, and get no favour.
     """
     holding = {line.block.region for line in dense}
-    titled = {line.block.region for line in lines if _is_title(line)}
+    led_into = _led_into(lines)
+    titled = led_into | {line.block.region for line in lines if _is_title(line)}
+    has_story = any(line.block.region in led_into for line in dense if _is_body(line))
     weights = Counter()
     for line in lines:
         region = line.block.region
-        is_marked = region is not None and region.tag == "article"
-        if region in holding or is_marked:
-            favour = MARKED_FAVOUR**is_marked * TITLED_FAVOUR ** (region in titled)
+        if region in holding or _is_marked(region):
+            is_main = _is_marked(region) and (region in titled or not has_story)
+            favour = MARKED_FAVOUR**is_main * TITLED_FAVOUR ** (region in titled)
             weights[region] += line.prose_chars * favour
-    best = max(weights, key=weights.get)
-    if best is not None:
-        return [region for region in holding | {best} if region and region.kind == best.kind]
+    return max(weights, key=weights.get)
+
+
+def _led_into(lines: list[Line]) -> set[Element]:
+    """The regions in which body text first follows a title, within the title's own box."""
+    spoken = [(at, line) for at, line in enumerate(lines) if _is_title(line) or _is_body(line)]
+    return {
+        line.block.region
+        for (_, title), (at, line) in pairwise(spoken)
+        if _is_title(title) and title.block.region and at < title.block.region.end_line
+    }
+
+
+def _article_parts(best: Element, lines: list[Line], dense: list[Line]) -> list[Element]:
+    """The best region, its like beside it, and what their parent says from the title to their end.
+
+    Taking whole elements keeps the short lines at an article's edges, which smoothing thins out.
+    """
+    has_title = any(map(_is_title, lines[best.first_line : best.end_line]))
+    rivals = {line.block.region for line in dense}
+    if best.classes and not has_title:
+        rivals |= {line.block.region for line in lines if line.text and line.block.tag in PROSE}
+    parts = [best, *(other for other in rivals if other and _continues(best, other, has_title))]
+    start, end = min(part.first_line for part in parts), max(part.end_line for part in parts)
+    beside = [(at, line) for at, line in enumerate(lines[:end]) if line.block.region is best.region]
+    if best.region and not has_title:
+        start = max((at for at, line in beside if at < start and _is_title(line)), default=start)
+    loose = (line.block for at, line in beside if at >= start)
+    return parts + [block for block in loose if block.tag in PROSE or block.tag in LISTING]
+
+
+def _continues(best: Element, other: Element, has_title: bool) -> bool:
+    """Whether a region is a further part of the same article.
+
+    A region with the title is whole, unless a shared class or the tag ``section`` says otherwise.
+    """
+    if other.parent is not best.parent or other.tag != best.tag:
+        return False
+    is_section = best.tag == "section"
+    if other.classes != best.classes:
+        return is_section and not has_title
+    return is_section or bool(best.classes) or not has_title
+
+
+def _loose_blocks(lines: list[Line], dense: list[Line]) -> list[Element]:
+    """The blocks of an article that stands directly in the page, in no box."""
     tags = PROSE | LISTING | {line.block.tag for line in dense if line.block.region is None}
-    loose = {line.block for line in lines if line.block.region is None}
-    return [block for block in loose if block.tag in tags]
-
-
-def _furniture(tag: str, attributes: list[tuple[str, str | None]]) -> str:
-    """The word by which an element declares itself no part of an article, if any."""
-    if tag in FURNITURE or tag in UNSEEN:
-        return tag
-    for name, value in () if tag in PAGE or tag == "main" else attributes:
-        if name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", ""):
-            return "hidden"
-        if value and (name in ("class", "role") or name == "id" and tag not in HEADINGS):
-            words = map(str.lower, NAME_WORD.findall(DESCRIBING.sub("", value)))
-            if found := FURNITURE_WORDS.intersection(words):
-                return min(found)
-    return ""
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines, holding only the open elements and building no tree."""
-
-    def __init__(self, ignored: frozenset[str] = frozenset()):
-        super().__init__(convert_charrefs=True)
-        self.ignored, self.around_title = ignored, ""
-        page = _Element("", 0)
-        page.block = page
-        self.open = [page]
-        self.open_tags = Counter()
-        self.lines: list[_Line] = []
-        self.parts: list[str] = []
-        self.tags = self.link_chars = 0
-        self.passed_over = False
-
-    def read(self, html: str) -> list[_Line]:
-        # Browsers read "<![" as the start of a comment; some versions of this parser raise on it.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
-        self._end_line()
-        for element in self.open:
-            element.end_line = len(self.lines)
-        return self.lines
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            if self.open[-1].block.tag == "p":
-                self._close("p")
-            if tag in ("li", "dd", "dt", "td", "th") and self.open[-1].block.tag == tag:
-                self._close(tag)
-        self.tags += 1
-        if tag == "br":
-            self.parts.append(" ")
-        elif tag not in VOID:
-            self._open(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
-        if self.open_tags[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self.open[-1]
-        if element.furniture:
-            self.passed_over = self.passed_over or not data.isspace()
-        else:
-            self.parts.append(data)
-            self.link_chars += len(data.strip()) if element.linked else 0
-
-    def _open(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        parent = self.open[-1]
-        outer, inherited = parent.block, parent.furniture
-        in_article = self.open_tags["article"] > 0
-        headline = tag in HEADINGS and inherited == "header" and in_article
-        if headline or tag == "main" or tag == "article" and inherited == "form":
-            inherited = ""
-        if tag == "h1":
-            self.around_title = inherited
-        declared = "" if outer.tag == "pre" else _furniture(tag, attributes)
-        if tag == "article" and in_article:
-            declared = "comment"
-        element = _Element(tag, len(self.lines), kind=(parent, tag, dict(attributes).get("class")))
-        element.block = element if tag in BLOCKS else outer
-        if in_article:
-            element.region = parent.region
-        elif tag == "article":
-            element.region = element
-        else:
-            element.region = outer.region if outer.tag in LISTING or outer.tag in PAGE else outer
-        element.furniture = inherited or ("" if declared in self.ignored else declared)
-        element.linked = tag == "a" or parent.linked
-        self.open.append(element)
-        self.open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        """Close the innermost open ``tag``, and whatever was left open inside it."""
-        while True:
-            if self.open[-1].tag in BLOCKS:
-                self._end_line()
-            element = self.open.pop()
-            element.end_line = len(self.lines)
-            self.open_tags[element.tag] -= 1
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        """Furniture and menu entries stay as lines without text, to thin out their surroundings."""
-        text = " ".join("".join(self.parts).split())
-        if text or self.passed_over:
-            block = self.open[-1].block
-            if block.tag not in PROSE and self.link_chars > MENU_LINK_SHARE * len(text):
-                text = ""
-            self.lines.append(_Line(text, max(len(text) - self.link_chars, 0), self.tags, block))
-            self.tags = 0
-        self.parts, self.link_chars, self.passed_over = [], 0, False
+    return [line.block for line in lines if line.block.region is None and line.block.tag in tags]

@@ -14,7 +14,8 @@ from tests.llm.samples import by_id, words
 from tests.support import table_rows
 
 FIRST, SECOND, NOISE = (" ".join(words(60, seed)) for seed in range(3))
-ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
+ARTICLE = f"<h1>Title</h1>{BODY}"
 EXPECTED = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 
@@ -40,6 +41,31 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>Title</h1><span>By someone</span></header>
         <p>{FIRST}<div class="ad">{NOISE}</div><p>Short.<form><label>Mail</label><input></form>
         <p hidden>{NOISE}</p><p>{SECOND}<!-- {NOISE} --><button>Share</button>{MENU}<p>End.""",
+    "boxed paragraphs": f"""{MENU}<div><h1>Title</h1><div class="t"><p>{FIRST}</div><h2>Short.</h2>
+        <div class="t"><p>{SECOND}</div><div class="t"><p>End.</div></div>{MENU}""",
+    "unlike sections": f"""{MENU}<main><h1>Title</h1><section class="a"><p>{FIRST}</section>
+        <section class="b"><h2>Short.</h2><p>{SECOND}<p>End.</section></main>{MENU}""",
+    "title apart": f"""<main><h1>Title</h1><div class="a">{BODY}</div>
+        <div class="b"><p>{NOISE * 4}</div></main>""",
+    "misleading class": f"""<div class="notice">{NOISE}</div>{MENU}
+        <div class="post comments-open">{ARTICLE}</div><div>All rights kept.</div>""",
+    "misleading article": f"""<article class="story social-enabled">{ARTICLE}</article>
+        <div class="comments"><p>{NOISE * 5}</div>""",
+    "misleading layout": f"""<div>Welcome to our site</div><div class="layout-sidebar">
+        <div class="post">{ARTICLE}</div><div class="sidebar"><p>{NOISE * 5}</div></div>""",
+    "titled comments": f"""<div>{ARTICLE}</div>
+        <div class="comments"><h1>Comments</h1><p>{NOISE * 30}</div>""",
+    "marked comments": f"""{MENU}<div class="x">{ARTICLE}</div>
+        <div class="y"><article><b>Someone</b><p>{NOISE * 4}</article></div>""",
+    "neighbours": f"<main><article>{ARTICLE}</article><article><p>{NOISE}</article></main>",
+    "plain neighbours": f"<div><p>{NOISE}</div><div>{ARTICLE}</div><div><p>{NOISE * 2}</div>",
+    "article in article": f'<article class="page">{MENU}<article>{ARTICLE}</article></article>',
+    "own header": f"""{MENU}<div class="post"><div class="entry-header"><h1>Title</h1>Today</div>
+        <div class="entry-content">{BODY}</div></div>""",
+    "two headers": f"<header><h1>Site</h1></header><main><header><h1>Title</h1></header>{BODY}",
+    "open anchor": f'<a name="top"><div>{ARTICLE}</div>',
+    "roles": f"""<article>{ARTICLE}<div aria-hidden="true">{NOISE}</div><p role="alert">{NOISE}
+        <p style="DISPLAY: none">{NOISE}<p style="visibility:hidden">{NOISE}</article>""",
 }
 
 
@@ -48,6 +74,20 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def test_a_lead_between_the_title_and_a_long_body_stays():
+    page = f'<div><h1>Title</h1><p>Lead.</p><div class="text">{BODY * 9}</div></div>'
+    assert main_text(page).startswith(f"Title\nLead.\n{FIRST}\n")
+
+
+def test_an_untitled_article_is_found_in_a_form_but_a_form_is_no_article():
+    assert main_text(f"<form>{MENU}<article><p>{FIRST}</article></form>") == FIRST
+    assert main_text(f"<form><p>{NOISE}</form><div class='header'><h1>Site</h1>{NOISE}</div>") == ""
+
+
+def test_of_two_equal_regions_the_first_wins():
+    assert main_text(f'<div class="a"><p>{FIRST}</p></div><td><p>{FIRST[::-1]}') == FIRST
+
+
 def test_the_pages_of_the_sample(spark, sample_dir):
     def article(source):
         inner = re.search("(?s)<article>(.*)</article>", source)[1]
