@@ -6,7 +6,7 @@
    Together they form its *circle*, and every candidate pair lies within some circle.
 3. Each member is compared with its leader. This linear step settles nearly all of them.
 4. The members that fail are compared with the rest of their circle, so no candidate is lost.
-   In large circles, prefix filtering first narrows that rest down.
+   In large circles, prefix filtering and the links found so far first narrow that rest down.
 5. The confirmed links are grouped.
 
 Comparisons use full sets, in tiles of bounded size that emit only a spanning forest of their links.
@@ -162,7 +162,7 @@ def _confirmed_links(circles: DataFrame, texts: DataFrame, similarity: Similarit
         .join(settled.distinct(), ["leader", "doc_id"], "left")
         .fillna({"probe": True})
     )
-    rest = _thinned(stored(rest, "followers"), texts, similarity)
+    rest = _thinned(stored(rest, "followers"), direct, texts, similarity)
     return direct.union(_compare(rest, texts, similarity)).select("a", "b")
 
 
@@ -187,41 +187,72 @@ def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
     return stored(counts.where("probe_blocks > 0 AND size > 1"), "blocks")
 
 
-def _thinned(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _thinned(
+    members: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Spare large circles their quadratic work, without losing a link.
 
     A common passage or template crowds a circle with documents that are not similar enough. But two
-    similar sets always share one of their rarest shingles. A member that shares none leaves, and a
-    probe that shares them with few others meets just those, in a small circle for each shingle.
+    similar sets always share one of their rarest shingles, and two of one *family*, which ``links``
+    already connect, need no comparison. A member without a contested shingle leaves. A probe that
+    contests shingles with few others meets just those, in a small circle for each shingle.
     """
     large = _block_counts(members, similarity).where("member_blocks > 1")
     if large.isEmpty():
         return members
     crowd = members.join(large, "leader")
-    limits = crowd.groupBy("doc_id").agg(
-        F.min("smallest").alias("smallest"),
-        F.sum(F.when(F.col("probe"), F.col("size")).otherwise(0)).alias("comparisons"),
-    )
-    rarest = stored(_rarest_shingles(texts.join(limits, "doc_id"), similarity), "rarest")
-    # Named for its members, so that the shingles of one edited word make one circle.
-    shared = rarest.groupBy("shingle").agg(
-        F.bit_xor(F.xxhash64("doc_id")).alias("leader"), F.count("*").alias("size")
+    standing = (
+        crowd.groupBy("doc_id")
+        .agg(
+            F.min("smallest").alias("smallest"),
+            F.sum("size").alias("comparisons"),
+            F.bool_or("probe").alias("probe"),
+        )
+        .join(find_roots(links).toDF("doc_id", "family"), "doc_id", "left")
+        .withColumn("family", F.coalesce("family", "doc_id"))
     )
-    is_cheaper = F.sum("size").over(Window.partitionBy("doc_id")) < F.col("comparisons")
+    rarest = stored(_rarest_shingles(texts.join(standing, "doc_id"), similarity), "rarest")
+    probe = F.col("probe")
+    cost = F.sum(F.when(probe, F.col("size")).otherwise(0)).over(Window.partitionBy("doc_id"))
     small_circles = stored(
-        rarest.join(stored(shared.where("size > 1"), "shared-shingles"), "shingle")
-        .drop("shingle")
+        rarest.join(_contested(rarest), "shingle")
+        .withColumn("probe", F.coalesce(F.col("family") != F.col("excused"), probe))
+        .select(*members.columns, "size", "comparisons")
         .distinct()
-        .withColumn("probe", is_cheaper)
-        .select(members.columns),
+        .withColumn("stays", cost >= F.col("comparisons"))
+        .withColumn("probe", probe & ~F.col("stays")),
         "small-circles",
     )
-    sharing = small_circles.select("doc_id", F.col("probe").alias("moved")).distinct()
-    staying = crowd.join(sharing, "doc_id").withColumn("probe", F.col("probe") & ~F.col("moved"))
+    contestants = small_circles.select("doc_id", "stays").distinct()
+    staying = crowd.join(contestants, "doc_id").withColumn("probe", F.col("stays"))
     uncrowded = members.join(large, "leader", "left_anti")
     former = uncrowded.unionByName(staying.select(members.columns))
     renamed = former.withColumn("leader", F.xxhash64("leader"))
-    return stored(renamed.unionByName(small_circles), "rivals")
+    return stored(renamed.unionByName(small_circles.select(members.columns)), "rivals")
+
+
+def _contested(rarest: DataFrame) -> DataFrame:
+    """The shingles that two families and some probe hold, each with its circle's name and size.
+
+    Every open pair has a probe in it, and also a member outside the shingle's largest family. Where
+    those outsiders are fewer, they do the probing, and that family is ``excused``.
+    """
+    # A circle is named for its members, so that the shingles of one edited word make one circle.
+    families = rarest.groupBy("shingle", "family").agg(
+        F.bit_xor(F.xxhash64("doc_id")).alias("name"),
+        F.count("*").alias("size"),
+        F.count_if("probe").alias("probes"),
+    )
+    shingles = families.groupBy("shingle").agg(
+        F.bit_xor("name").alias("leader"),
+        F.sum("size").alias("size"),
+        F.sum("probes").alias("probes"),
+        (F.sum("size") - F.max("size")).alias("outsiders"),
+        F.max_by("family", F.struct("size", "family")).alias("largest"),
+    )
+    excused = F.when(F.col("outsiders") < F.col("probes"), F.col("largest")).alias("excused")
+    contested = shingles.where("outsiders > 0 AND probes > 0")
+    return stored(contested.select("shingle", "leader", "size", excused), "contested")
 
 
 def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -246,7 +277,7 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Shingles that nobody else has come first, and lead to no partner.
     spare = F.greatest(F.size("shared") - overlap + 1, F.lit(0)).cast("int")
     rarest = F.explode(F.slice("shared", 1, spare)).alias("shingle")
-    return sets.join(shared, "set").select("doc_id", "n_shingles", "comparisons", rarest)
+    return sets.join(shared, "set").select(*others(texts, ["text"]), "n_shingles", rarest)
 
 
 def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

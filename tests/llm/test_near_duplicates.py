@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barwright.llm import queries
+from barwright.llm import near_duplicates, queries
 from barwright.llm.components import find_roots
 from barwright.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from barwright.llm.superminhash import signatures
@@ -66,6 +67,38 @@ def test_crowded_circles_lose_no_link_however_they_are_tiled(spark, block_weight
     assert found == plain.near_duplicate_groups(texts, 80)
 
 
+def two_families(size, seed, shared_words):
+    """Lightly edited copies of two texts of 400 words that begin alike, and those two texts."""
+    first = words(400, seed)
+    bodies = first, first[:shared_words] + words(400 - shared_words, seed + 1)
+    return [edited(bodies[n % 2], 1, n) for n in range(2 * size)], bodies
+
+
+def test_two_similar_families_are_not_compared_pair_by_pair(spark, monkeypatch):
+    pairs, compare = [], near_duplicates._compare
+
+    def counting(members, *rest):
+        circles = members.groupBy("leader").agg(F.count_if("probe") * F.count("*")).collect()
+        pairs.append(sum(count for _, count in circles))
+        return compare(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    texts, bodies = two_families(300, 1, 320)
+    strays = [edited(body, 14, 1000) for body in bodies]
+    found = groups(spark, [*texts, *strays], Similarity(block_weight=12_000))
+    assert [found[key][1] for key in sorted(found)] == [0, 1] * 300 + [600, 601]
+    assert sum(pairs) < 20 * len(texts)
+
+
+def test_one_link_between_two_followers_joins_their_families(spark):
+    texts, (first, second) = two_families(60, 3, 300)
+    bridge = [" ".join(second[:cut] + first[cut:]) for cut in (332, 368)]
+    texts = dict(enumerate([*texts, *bridge]))
+    found = groups(spark, texts, Similarity(block_weight=12_000))
+    assert found == plain.near_duplicate_groups(texts, 80)
+    assert {root for _, root in found.values()} == {0}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     first, second = (" ".join(words(50, seed)) for seed in (1, 2))
     rows = [(5, first), (5, first), (9, f"{first} more"), (9, second), (12, second), (None, first)]
