@@ -114,7 +114,10 @@ _OPTION_STYLES = {
 
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
-    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    # A streaming job may itself take one of the options that all streams have.
+    command = commands.add_parser(
+        name, help=description.splitlines()[0], description=description, conflict_handler="resolve"
+    )
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         style = _OPTION_STYLES.get(parameter.annotation)
@@ -163,9 +166,10 @@ def run(spark: SparkSession, command: str, options: dict) -> object:
         return JOBS[command](spark, **options)
     if command in STREAMS:
         job, source = STREAMS[command]
-        stream = source(spark, options.pop("landing_path"), max_files=options.pop("max_files"))
-        progress, every = options.pop("progress_path"), options.pop("every")
-        return start(job(stream, **options), progress, every).awaitTermination()
+        stream = source(spark, options["landing_path"], max_files=options["max_files"])
+        own = options.keys() & inspect.signature(job).parameters
+        writer = job(stream, **{name: options[name] for name in own})
+        return start(writer, options["progress_path"], options["every"]).awaitTermination()
     return options["query"](spark, options["data_dir"])
 
 

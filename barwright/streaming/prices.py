@@ -9,7 +9,7 @@ from barwright.operators.keyed import lookup, top_per_key
 from barwright.operators.prices import TREND_WINDOW, price_series, regime_alerts
 from barwright.plans.prices import clean_files
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, REGIME_ALERTS, TEXT, TIME, record
-from barwright.sources.loose_files import read_files
+from barwright.sources.loose_files import list_files, read_files
 from barwright.sources.tables import Table
 from barwright.sources.vendor_files import vendor_rows
 from barwright.workspace import pinned
@@ -17,11 +17,17 @@ from barwright.workspace import pinned
 _SERIES = record(ticker=TEXT, timestamp=TIME, price=DOUBLE)
 
 
-def vendor_file_stream(listing: DataFrame, cleaned_path: str, report_path: str) -> DataStreamWriter:
-    """Clean every vendor file that lands, whatever its column types, and report broken ones."""
+def vendor_file_stream(
+    listing: DataFrame, landing_path: str, cleaned_path: str, report_path: str
+) -> DataStreamWriter:
+    """Clean every vendor file that lands, whatever its column types, and report broken ones.
+
+    A file of no bytes starts a batch but is not in it, so each batch looks for those itself.
+    """
 
     def clean(batch: DataFrame, _: int) -> None:
-        landed = read_files(batch)
+        hollow = list_files(batch.sparkSession, landing_path).where("length = 0")
+        landed = read_files(batch.unionByName(hollow))
         clean_files(vendor_rows(landed), cleaned_path, report_path, landed.rejected)
 
     return listing.writeStream.foreachBatch(clean)

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from barwright import cli
 from barwright.errors import JobError, MissingInputError
 from barwright.operators import backtest, prices, quotes
 from barwright.operators.window_search import search_windows
@@ -169,17 +170,28 @@ def statuses(report):
 @pytest.mark.parametrize("as_stream", [False, True])
 def test_broken_files_are_reported_and_stop_no_other(spark, tmp_path, mixed_landing, as_stream):
     store = jobs.PriceStore(f"{tmp_path}/store")
+    (mixed_landing / "raw/prices/HOLLOW_1.parquet").touch()
     if as_stream:
         listing = loose_files.watch_files(spark, str(mixed_landing))
-        job = vendor_file_stream(listing, store.cleaned, store.file_report)
+        job = vendor_file_stream(listing, str(mixed_landing), store.cleaned, store.file_report)
         runner.start(job, f"{tmp_path}/progress").awaitTermination()
     else:
         jobs.load_vendor_files(spark, str(mixed_landing), store.root)
-    assert statuses(file_report_table(spark, store.file_report).read()) == STATUS_OF
+    report = file_report_table(spark, store.file_report).read()
+    assert statuses(report) == STATUS_OF | {"HOLLOW": "unreadable"}
     cleaned = values(cleaned_table(spark, store.cleaned).read(), "ticker", "timestamp", "price")
     assert cleaned == [(name, day(0), 2.5) for name in ("DATED", "NANOS[1]", "TEXT", "TYPED")]
 
 
+def test_the_stream_reports_a_file_of_no_bytes_that_lands_alone(spark, tmp_path):
+    (tmp_path / "landing/raw/prices").mkdir(parents=True)
+    (tmp_path / "landing/raw/prices/HOLLOW_1.parquet").touch()
+    folders = "landing", "progress", "cleaned", "report"
+    assert cli.main(["stream-vendor-files", *(f"--{f}-path={tmp_path}/{f}" for f in folders)]) == 0
+    report = file_report_table(spark, f"{tmp_path}/report").read()
+    assert statuses(report) == {"HOLLOW": "unreadable"}
+
+
 def test_large_files_and_files_of_no_bytes_are_checked_too(spark, mixed_landing, monkeypatch):
     (mixed_landing / "raw/prices/NO BYTES_1.parquet").touch()
     monkeypatch.setattr(loose_files, "_LOADABLE_BYTES", 0)
