@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from decimal import MAX_PREC, ROUND_HALF_UP, Decimal, localcontext
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.decisions import (
@@ -31,15 +31,19 @@ _ORDER = record(session_id=TEXT, run_at=LONG, ticker=TEXT, action=TEXT, price=DO
 _RESULT = record(outcome=TEXT, seq=TEXT, quantity=TEXT, notional=TEXT, pnl=TEXT, cash_after=TEXT)
 
 
-def live_orders(requests: DataFrame) -> DataFrame:
+def live_orders(requests: DataFrame, one_run: bool = False) -> DataFrame:
     """The purchases and sales among ``requests`` that can take effect, one row for each.
 
     A ticker held from the start cannot be bought before its first sale, and one that is not held
-    cannot be sold before its first purchase.
+    cannot be sold before its first purchase. If each account has orders in only ``one_run``, this
+    takes no shuffle.
     """
     holding, run, is_held = Window.partitionBy(*HOLDING_KEY), F.col("run_at"), F.isnotnull("qty")
-    first_buy = F.min(F.when(F.col("buys") > 0, run)).over(holding)
-    first_sell = F.min(F.when(F.col("sells") > 0, run)).over(holding)
+
+    def first(count: str) -> Column:
+        asked_at = F.when(F.col(count) > 0, run)
+        return asked_at if one_run else F.min(asked_at).over(holding)
+
     sides = [
         F.when(
             possible & (F.col(count) > 0),
@@ -57,21 +61,23 @@ def live_orders(requests: DataFrame) -> DataFrame:
     opening = "exact_cash", "last_seq", F.col("qty").cast(TEXT), "exact_cost"
     return (
         requests.where("buys + sells > 0")
-        .withColumns({"_first_buy": first_buy, "_first_sell": first_sell})
+        .withColumns({"_first_buy": first("buys"), "_first_sell": first("sells")})
         .select(*HOLDING_KEY, "run_at", *opening, F.inline(F.array(*sides)))
         .where(F.col("action").isNotNull())
     )
 
 
-def fill_orders(requests: DataFrame, policy: Policy = USUAL_POLICY) -> DataFrame:
+def fill_orders(
+    requests: DataFrame, policy: Policy = USUAL_POLICY, one_run: bool = False
+) -> DataFrame:
     """Take each account's runs and tickers in order: a row for each trade and each refusal.
 
     ``outcome`` is the action, or the reason for which all ``signals`` behind the order are refused:
     too little cash, or a figure too large for the log. A trade's ``seq`` goes on from the
-    account's ``last_seq``.
+    account's ``last_seq``. ``one_run`` is as for ``live_orders``.
     """
     return (
-        live_orders(requests)
+        live_orders(requests, one_run)
         .withColumn("run_at", F.unix_micros("run_at"))
         .repartition("session_id")
         .sortWithinPartitions("session_id", "run_at", "ticker", "action")

@@ -156,10 +156,12 @@ def settle(
     last_trades = best_per_key(trades, HOLDING_KEY, ("seq", "cash_after", "change"))
     taken = requests.where(F.col(SUPERSEDED) == 0).select(*HOLDING_KEY, "run_at", "newest_run")
     in_last_run = F.when(F.col("run_at") == F.col("newest_run"), F.col("ticker"))
-    news = (
+    gathered = (
         taken.unionByName(last_trades, allowMissingColumns=True)
+        .unionByName(accounts, allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in ACCOUNTS.names[1:]),
             F.min("run_at").alias("first_run"),
             F.max("run_at").alias("last_run"),
             F.collect_list(in_last_run).alias("tickers"),
@@ -173,26 +175,23 @@ def settle(
         _by_ticker("changes"),
         lambda _, held, changed: F.when(changed.isNull(), held).otherwise(changed["position"]),
     )
+    last_run = F.coalesce("last_run", "last_run_at")
     tickers = F.when(
-        F.col("last_run") == F.col("last_run_at"), F.concat("last_run_tickers", "tickers")
-    ).otherwise(F.coalesce("tickers", "last_run_tickers"))
+        last_run.eqNullSafe(F.col("last_run_at")), F.concat("last_run_tickers", "tickers")
+    ).otherwise(F.col("tickers"))
     cash = F.coalesce("cash_after", "exact_cash", F.lit(str(policy.starting_cash)))
     seq = F.coalesce("seq", "last_seq")
-    return (
-        accounts.join(news, "session_id", "full")
-        .fillna(0, ["total_trades", "last_seq"])
-        .select(
-            "session_id",
-            cash.cast(AMOUNT).alias("cash"),
-            F.sort_array(F.array_compact(F.map_values(positions))).alias("positions"),
-            (F.col("total_trades") + seq - F.col("last_seq")).alias("total_trades"),
-            F.coalesce("created_at", "first_run").alias("created_at"),
-            F.greatest("updated_at", "last_run").alias("updated_at"),
-            cash.alias("exact_cash"),
-            seq.alias("last_seq"),
-            F.coalesce("last_run", "last_run_at").alias("last_run_at"),
-            F.sort_array(tickers).alias("last_run_tickers"),
-        )
+    return gathered.fillna(0, ["total_trades", "last_seq"]).select(
+        "session_id",
+        cash.cast(AMOUNT).alias("cash"),
+        F.sort_array(F.array_compact(F.map_values(positions))).alias("positions"),
+        (F.col("total_trades") + seq - F.col("last_seq")).alias("total_trades"),
+        F.coalesce("created_at", "first_run").alias("created_at"),
+        F.greatest("updated_at", "last_run").alias("updated_at"),
+        cash.alias("exact_cash"),
+        seq.alias("last_seq"),
+        last_run.alias("last_run_at"),
+        F.sort_array(tickers).alias("last_run_tickers"),
     )
 
 

@@ -74,7 +74,8 @@ class Book:
             folders=F.collect_set(self.accounts.folder_name()),
             **trading.request_totals(),
         )
-        fills, filled = measured(fill_orders(requests, self.policy), **trading.fill_totals())
+        fills = fill_orders(requests, self.policy, one_run=of_newest_run is not None)
+        fills, filled = measured(fills, **trading.fill_totals())
         if asked["folders"]:
             neighbours = self.accounts.read_folders(asked["folders"])
             self._staging.commit(
