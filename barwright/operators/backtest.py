@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barwright.functions.times import utc_quarter
 from barwright.operators.prices import is_above, is_below, strict_mean
 from barwright.operators.signals import BUY, SELL, signal_timeline
-from barwright.operators.timeline import Timeline, highest, latest, product
+from barwright.operators.timeline import Timeline, earliest, highest, latest, product
 from barwright.schemas import BAR_KEY, VOTES
 
 SWEEP_WINDOWS = (7, 20, 50, 200)
@@ -45,16 +45,17 @@ def holding_results(series: DataFrame, terms: Terms = USUAL_TERMS) -> DataFrame:
     return series.groupBy("ticker").agg(buy_and_hold("price", terms).alias("buy_and_hold"))
 
 
-def _follow(line: Timeline, stance: Column, price_ratio: Column, terms: Terms) -> Timeline:
-    """Add ``position``, ``traded``, the held price ``move`` and the balance's ``growth``."""
-    was_long, traded = F.coalesce("_held", F.lit(0)), F.col("traded")
+def _follow(line: Timeline, held: Column, stance: Column, ratio: Column, terms: Terms) -> Timeline:
+    """Add ``position``, ``traded``, the held price ``move`` and the balance's ``growth``.
+
+    ``held`` is the last stance before a row, and ``ratio`` its price over the one before.
+    """
+    was_long, traded = F.coalesce(held, F.lit(0)), F.col("traded")
     return (
-        line.add(_stance=stance, _ratio=price_ratio)
-        .carry(_held=latest(F.col("_stance")).before())
-        .add(position=F.coalesce("_stance", was_long))
+        line.add(position=F.coalesce(stance, was_long))
         .add(
             traded=F.col("position") != was_long,
-            move=F.coalesce(F.when(was_long == 1, F.col("_ratio")), F.lit(1.0)),
+            move=F.coalesce(F.when(was_long == 1, ratio), F.lit(1.0)),
         )
         .add(growth=F.col("move") * F.when(traded, 1 - terms.fee_rate).otherwise(1.0))
     )
@@ -77,10 +78,18 @@ def _trend_rule(series: DataFrame, windows: Sequence[int], terms: Terms) -> Time
         for size in windows
     ]
     price, mean, previous = F.col("price"), F.col("sma"), F.col("_previous")
+    above, below, time = is_above(price, mean), is_below(price, mean), F.col("timestamp")
     tested_price = F.when(mean.isNotNull(), price)
-    line = line.fan_out("window_size", variants).carry(_previous=latest(tested_price).before())
-    stance = F.when(is_above(price, mean) & previous.isNotNull(), 1).when(is_below(price, mean), 0)
-    return _follow(line, stance, tested_price / previous, terms)
+    # None of these needs another, so a sliced series is summarised once for all four.
+    line = line.fan_out("window_size", variants).carry(
+        _previous=latest(tested_price).before(),
+        _first_at=earliest(F.when(mean.isNotNull(), time)).before(),
+        _above_at=latest(F.when(above, time)).before(),
+        _below_at=latest(F.when(below, time)).before(),
+    )
+    held = (F.col("_above_at") > F.greatest("_first_at", "_below_at")).cast("int")
+    stance = F.when(above & previous.isNotNull(), 1).when(below, 0)
+    return _follow(line, held, stance, tested_price / previous, terms)
 
 
 def _outcome(terms: Terms) -> list[Column]:
@@ -181,8 +190,9 @@ def signal_backtest(bars: DataFrame, terms: Terms = USUAL_TERMS) -> DataFrame:
     line = signal_timeline(bars).keep("close", "signal_composite")
     label = F.col("signal_composite")
     stance = F.when(label == BUY, 1).when(label == SELL, 0)
+    line = line.add(_ratio=F.col("close") / line.lag("close")).carry(_held=latest(stance).before())
     return (
-        _follow(line, stance, F.col("close") / line.lag("close"), terms)
+        _follow(line, F.col("_held"), stance, F.col("_ratio"), terms)
         .to_frame()
         .groupBy("ticker")
         .agg(
