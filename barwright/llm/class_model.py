@@ -2,24 +2,25 @@
 
 P(word | previous word) = P(class | previous class) * P(word | class). Tokens are the words between
 ASCII white space, with A-Z folded, and then one end token. Every word keeps its own count, however
-rare it is. Frequent words are clustered one by one. A rare word has too few neighbours to be
-placed alone, so the rare words that end alike are clustered together, as one unit.
+rare it is. Every word above a small fixed count is clustered on its own, however many there are. A
+rarer one has too few neighbours to be placed alone, so those that end alike form one unit.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.llm.exchange import exchange_classes
 from barwright.llm.frames import derive, lists, named, stored, summarize, whole_text
+from barwright.llm.packing import packed, unpacked
 from barwright.llm.words import bounds_of, scrambled, split_words, utf8
 
 END = ""
@@ -28,12 +29,15 @@ ENDING_BYTES, ENDING_UNITS = 3, 1024
 LEXICON_WORD_BYTES = 64
 # Taken from each word's count and given to its class's unknown word.
 DISCOUNT = 0.75
-# A task counts the bigrams of this many slices together before Spark takes over.
-SLICES_PER_COUNT = 16
+# Spark's increasing ids hold the partition above this many bits, and the row in it below.
+ROW_BITS = 33
 
 
 class Lexicon(NamedTuple):
-    """The end token and then the most frequent words. The first ``n_single`` are units."""
+    """The end token and then the most frequent words.
+
+    In that order the corpus's first ``n_single`` words are units, also those beyond the lexicon.
+    """
 
     words: pa.Array
     counts: np.ndarray
@@ -42,9 +46,13 @@ class Lexicon(NamedTuple):
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The counts of all words as a table, and the small parts that tasks hold."""
+    """The words beyond the lexicon as a table, and the small parts that tasks hold.
+
+    ``unlisted`` has ``word``, ``n`` and ``own_class``, which is null where the ending decides.
+    ``classes`` are those of the lexicon's words and then of the endings.
+    """
 
-    word_counts: DataFrame
+    unlisted: DataFrame
     lexicon: Lexicon
     classes: np.ndarray
     class_pairs: np.ndarray
@@ -54,22 +62,21 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     n_classes: int = 48,
-    single_words: int = 6_000,
+    rare_count: int = 4,
     sweeps: int = 8,
     lexicon_words: int = 200_000,
 ) -> ClassModel:
     """Count every token and bigram of every ``text``, and cluster the words into ``n_classes``.
 
-    Up to ``single_words`` words are units of their own. Up to ``lexicon_words`` travel to the tasks
-    so that no frequent word is ever a join key; this changes no score. A null text is an empty one,
-    which is just the end token. Repeated rows count each time, and no rows give a model that
-    knows nothing.
+    Every word seen more than ``rare_count`` times is a unit of its own. Up to ``lexicon_words``
+    travel to the tasks so that no frequent word is ever a join key; this changes no score. A null
+    text is an empty one, which is just the end token. Repeated rows count each time, and no rows
+    give a model that knows nothing.
     """
-    if n_classes < 2 or lexicon_words < single_words:
-        raise ValueError("give at least 2 classes, and a lexicon that holds the single words")
-    text = whole_text("text")
+    if n_classes < 2:
+        raise ValueError("give at least 2 classes")
     word_counts = stored(
-        summarize(docs, text, "word string, ending int, n long", _count_words)
+        summarize(docs, whole_text("text"), "word string, ending int, n long", _count_words)
         .groupBy("word", "ending")
         .agg(F.sum("n").alias("n")),
         "word-counts",
@@ -77,22 +84,35 @@ def fit_class_model(
     listable = F.octet_length("word").between(1, LEXICON_WORD_BYTES)
     histogram = word_counts.where(listable).groupBy("n").count()
     top_counts = histogram.orderBy(F.desc("n")).limit(lexicon_words + 1).toArrow()
-    listed, single = (
-        (F.col("word") == END) | (listable & (F.col("n") > _cut_off(top_counts, limit)))
-        for limit in (lexicon_words, single_words)
-    )
+    is_end = F.col("word") == END
+    listed = is_end | (listable & (F.col("n") > _cut_off(top_counts, lexicon_words)))
+    single = is_end | (F.col("n") > rare_count)
     lexicon = _lexicon(word_counts.where(listed).select("word", "n", single.alias("single")))
-    bigrams = (
-        summarize(docs, text, "left int, right int, n long", partial(_count_bigrams, lexicon))
-        .groupBy("left", "right")
-        .agg(F.sum("n").alias("n"))
+    further, n_single = _numbered(
+        word_counts.where(single & ~listed).orderBy(~listable, F.desc("n"), "word"),
+        lexicon.n_single,
     )
-    classes, pairs = exchange_classes(bigrams, lexicon.n_single + ENDING_UNITS, n_classes, sweeps)
-    types = np.zeros(len(classes))
-    types[: lexicon.n_single] = lexicon.counts[: lexicon.n_single] > 0
-    for ending, count in word_counts.where(~single).groupBy("ending").count().collect():
-        types[lexicon.n_single + ending] = count
-    return ClassModel(word_counts, lexicon, classes, pairs, np.bincount(classes, types, n_classes))
+    in_lexicon, lexicon = lexicon.n_single, lexicon._replace(n_single=n_single)
+    units = n_single + _endings(lexicon.words)
+    units[:in_lexicon] = np.arange(in_lexicon)
+    units = np.concatenate((units, n_single + np.arange(ENDING_UNITS)))
+
+    endings = word_counts.groupBy("ending").agg(F.count_if(~single), F.sum("n")).collect()
+    n_tokens = sum(tokens for _, _, tokens in endings)
+    bigrams = _bigrams(docs, lexicon, units, further)
+    classes, pairs = exchange_classes(bigrams, n_single + ENDING_UNITS, n_classes, sweeps, n_tokens)
+    types = np.bincount(classes[: n_single if n_tokens else 0], minlength=n_classes)
+    for ending, count, _ in endings:
+        types[classes[n_single + ending]] += count
+
+    @F.arrow_udf("int")
+    def class_of(numbers: pa.Array) -> pa.Array:
+        return pa.array(classes[numbers.to_numpy()], pa.int32())
+
+    placed = stored(further.select("word", "n", class_of("unit").alias("own_class")), "classes")
+    rare = word_counts.where(~single & ~listed).select("word", "n")
+    unlisted = placed.unionByName(rare, allowMissingColumns=True)
+    return ClassModel(unlisted, lexicon, classes[units], pairs, types)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -103,25 +123,39 @@ def score_texts(docs: DataFrame, model: ClassModel, keys: Sequence[str] = ("doc_
     the end token alone, and long texts are scored whole. Repeated rows each get their result, and
     no rows give no rows. Columns beyond ``keys`` and ``text`` are ignored.
 
-    Tasks score transitions and frequent words. Only the rare words are joined with their counts.
+    Tasks score the lexicon's words. Only the others are joined with their counts and classes.
     """
     partly = derive(
         docs.select(F.struct(*map(named, keys)).alias("keys"), "text"),
         whole_text("text"),
         """n_tokens long, n_known long, base double, score double,
-           rare array<struct<word: string, if_unknown: double>>""",
+           rare array<struct<word: string, by_ending: int, before: int, after: int>>""",
         partial(_score_listed, model.lexicon, model.classes, model.class_pairs, model.class_types),
     )
     numbered = partly.drop("text").withColumn("row", F.monotonically_increasing_id())
     partly = stored(numbered, "scores")
+    steps, unknown = (
+        F.from_json(F.lit(json.dumps(table.ravel().tolist())), "array<double>")
+        for table in (_steps(model.class_pairs), np.log10(DISCOUNT * model.class_types + 1))
+    )
+    own, n_classes = F.col("own_class"), len(model.class_pairs)
+    previous = F.lag(own).over(Window.partitionBy("row").orderBy("pos"))
+    terms = (
+        steps[F.col("before") * n_classes + own]
+        + F.coalesce(F.log10(F.col("n") - DISCOUNT), unknown[own])
+        + F.coalesce(steps[own * n_classes + F.col("after")], F.lit(0))
+    )
     rare = (
-        partly.select("row", F.inline("rare"))
-        .join(model.word_counts, "word", "left")
+        partly.select("row", F.posexplode("rare"))
+        .select("row", "pos", "col.*")
+        .join(model.unlisted, "word", "left")
+        .withColumn("own_class", F.coalesce(own, "by_ending"))
+        .withColumn("before", F.coalesce("before", previous))
         .groupBy("row")
         .agg(
             F.count("n").alias("n_known"),
             F.sum(F.log10(F.col("n") + 1)).alias("base"),
-            F.sum(F.coalesce(F.log10(F.col("n") - DISCOUNT), "if_unknown")).alias("score"),
+            F.sum(terms).alias("score"),
         )
     )
     n_known, base, score = (
@@ -156,6 +190,18 @@ def _lexicon(listed: DataFrame) -> Lexicon:
     return Lexicon(words, table["n"].to_numpy(), pc.sum(table["single"]).as_py())
 
 
+def _numbered(ordered: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Sorted rows with a ``unit`` that counts on from ``first``, and the next free number."""
+    rows = stored(ordered.withColumn("id", F.monotonically_increasing_id()), "units")
+    part, shifts = F.shiftright("id", ROW_BITS), []
+    sizes = dict(rows.groupBy(part).count().collect())
+    for number in range(max(sizes, default=0) + 1):
+        shifts.append(first - (number << ROW_BITS))
+        first += sizes.get(number, 0)
+    unit = F.col("id") + F.lit(shifts)[part]
+    return rows.withColumn("unit", unit.cast("int")).drop("id"), first
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, each token's index among them, and each text's bounds."""
     words = split_words(texts)
@@ -175,10 +221,9 @@ def _endings(vocabulary: pa.Array) -> np.ndarray:
 
 
 def look_up(lexicon: Lexicon, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place in the lexicon, or -1, and the unit that it is clustered in."""
+    """Each word's place in the lexicon, or -1, and its slot: that place, or else its ending's."""
     places = pc.index_in(vocabulary, value_set=lexicon.words).fill_null(-1).to_numpy()
-    single = (places >= 0) & (places < lexicon.n_single)
-    return places, np.where(single, places, lexicon.n_single + _endings(vocabulary))
+    return places, np.where(places >= 0, places, len(lexicon.words) + _endings(vocabulary))
 
 
 def _count_words(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
@@ -188,41 +233,99 @@ def _count_words(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", "ending", "n"])
 
 
-def _count_bigrams(lexicon: Lexicon, slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring units. A text's first token follows an end token."""
-    n_units = lexicon.n_single + ENDING_UNITS
+def _bigrams(docs: DataFrame, lexicon: Lexicon, units: np.ndarray, further: DataFrame) -> DataFrame:
+    """The counts of neighbouring units in each slice of the texts.
 
-    def pairs_in(texts: pa.Array) -> np.ndarray:
+    Tasks know the ``units`` of their slots. A slice asks ``further`` once for each other word.
+    """
+    coded = summarize(
+        docs,
+        whole_text("text"),
+        "codes binary, units binary, unlisted array<string>",
+        partial(_code_slices, lexicon, units),
+    )
+    coded = stored(coded.withColumn("slice", F.monotonically_increasing_id()), "tokens")
+    found = (
+        coded.select("slice", F.posexplode("unlisted").alias("place", "word"))
+        .join(further, "word")
+        .repartition("slice")
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
+    )
+    return (
+        coded.select("slice", "codes", "units")
+        .join(found, "slice", "left")
+        .mapInArrow(
+            partial(_count_bigrams, lexicon.n_single + ENDING_UNITS), "left int, right int, n long"
+        )
+    )
+
+
+def _code_slices(
+    lexicon: Lexicon, units: np.ndarray, slices: Iterator[pa.Array]
+) -> Iterator[pa.RecordBatch]:
+    """Each slice's tokens as indices into its distinct words, of which the unlisted come first."""
+    for texts in slices:
         vocabulary, codes, _ = _tokens(texts)
-        units = look_up(lexicon, vocabulary)[1].astype(np.min_scalar_type(n_units**2))[codes]
-        return np.roll(units, 1) * n_units + units
+        places, slots = look_up(lexicon, vocabulary)
+        order = np.argsort(places >= 0, kind="stable")
+        unlisted = vocabulary.filter(places < 0).cast(texts.type)
+        yield pa.record_batch(
+            {
+                "codes": [packed(np.argsort(order)[codes])],
+                "units": [packed(units[slots[order]])],
+                "unlisted": lists(np.array([0, len(unlisted)]), unlisted),
+            }
+        )
 
-    for parts in batched(map(pairs_in, slices), SLICES_PER_COUNT):
-        pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-        left, right = (side.astype(np.int32) for side in np.divmod(pairs, n_units))
-        yield pa.record_batch({"left": left, "right": right, "n": counts})
+
+def _count_bigrams(n_units: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of neighbouring units. A text's first token follows an end token."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            units = unpacked(row["units"].as_py())
+            if row["found"].is_valid:
+                places, found = row["found"].values.flatten()
+                units[places.to_numpy()] = found.to_numpy()
+            path = units[unpacked(row["codes"].as_py())]
+            pairs, counts = np.unique(np.roll(path, 1) * n_units + path, return_counts=True)
+            left, right = (side.astype(np.int32) for side in np.divmod(pairs, n_units))
+            yield pa.record_batch({"left": left, "right": right, "n": counts})
+
+
+def _steps(pairs: np.ndarray) -> np.ndarray:
+    """The log10 of each smoothed transition, divided by the N + 1 of the class that it enters."""
+    sizes = pairs.sum(axis=0)
+    smoothed = pairs + len(pairs) * (sizes + 1) / (sizes + 1).sum()
+    return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / (sizes + 1))
 
 
 def _score_listed(
     lexicon: Lexicon, classes: np.ndarray, pairs: np.ndarray, types: np.ndarray, texts: pa.Array
 ) -> tuple:
-    """Each text's sums, but for the terms that need the count of a word outside the lexicon.
+    """Each text's sums, but for the terms that involve a word outside the lexicon.
 
     Transitions are smoothed towards the class frequencies. In a class of N tokens and T words, a
     word has (count - DISCOUNT) / (N + 1) and the unknown word (DISCOUNT * T + 1) / (N + 1).
     """
-    sizes = pairs.sum(axis=0)
-    smoothed = pairs + len(pairs) * (sizes + 1) / (sizes + 1).sum()
-    steps = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / (sizes + 1))
     vocabulary, codes, bounds = _tokens(texts)
-    places, units = look_up(lexicon, vocabulary)
-    listed, word_class = places >= 0, classes[units]
+    places, slots = look_up(lexicon, vocabulary)
+    listed, word_class = places >= 0, classes[slots].astype(np.int32)
     counts = np.where(listed, lexicon.counts[places], 0)
     weights = np.log10(np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types[word_class] + 1))
     path = word_class[codes]
     unlisted = ~listed[codes]
-    rare = codes[unlisted]
-    entries = pa.record_batch({"word": vocabulary.take(rare), "if_unknown": weights[rare]})
+    steps = _steps(pairs)[np.roll(path, 1), path] * ~(unlisted | np.roll(unlisted, 1))
+    # Every text ends in a listed token, so both neighbours exist. An unlisted one's class is null.
+    rare = np.flatnonzero(unlisted)
+    entries = pa.record_batch(
+        {
+            "word": vocabulary.take(codes[rare]),
+            "by_ending": path[rare],
+            "before": pa.array(path[rare - 1], mask=unlisted[rare - 1]),
+            "after": pa.array(path[rare + 1], mask=unlisted[rare + 1]),
+        }
+    )
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds[:-1])
@@ -231,6 +334,6 @@ def _score_listed(
         np.diff(bounds),
         per_text((counts > 0).astype(np.int64)[codes]),
         per_text(np.log10(counts + 1)[codes]),
-        per_text(steps[np.roll(path, 1), path] + (weights * listed)[codes]),
+        per_text(steps + (weights * listed)[codes]),
         lists(bounds_of(unlisted)[bounds], entries.to_struct_array()),
     )

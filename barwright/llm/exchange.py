@@ -1,10 +1,12 @@
 """Exchange clustering (Kneser and Ney, 1993) on a table of bigram counts.
 
-Units are numbered from 0. Unit 0, the end of a text, keeps class 0 to itself.
+Units are numbered from 0. Unit 0, the end of a text, keeps class 0 to itself. They are dealt in
+turn into blocks, and each block's neighbours are one row of a stored table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,42 +14,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.frames import stored
-from barwright.llm.words import owners
+from barwright.llm.packing import packed, unpacked
 
 # A move must gain more log likelihood than rounding can explain.
 MIN_GAIN = 1e-6
+# A block has at most this many units, and on average at most this many tokens.
+BLOCK_UNITS, BLOCK_TOKENS = 4096, 1 << 20
+# A task gathers this many counts before it adds up those of equal pairs.
+GATHERED_COUNTS = 1 << 20
+
+Counts = tuple[np.ndarray, np.ndarray]
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int
+    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int, n_tokens: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the counts of class pairs, from rows of ``left``, ``right``, ``n``.
 
     In a sweep, tasks find for every unit the class that would raise the likelihood of the class
     bigram model most, all other units staying where they are. Moves made together can work against
     each other, so a sweep is kept only if the likelihood does rise; else a smaller part of its
-    moves is tried. What is collected is bounded by the numbers of units and classes.
+    moves is tried.
+
+    Rows of one pair add up. ``n_tokens``, the sum of ``n``, only sizes the blocks. The counts stay
+    in a table; what is collected and sent out is a class number for each unit, usually one byte.
     """
-    sides = F.expr("stack(2, left, right, 0, right, left, 1) AS (unit, other, side)")
-    # However frequent a unit is, it has at most two entries for each unit.
-    neighbours = stored(
-        bigrams.select(sides, "n")
-        .repartition("unit")
-        .groupBy("unit")
-        .agg(F.collect_list(F.struct("other", "side", "n")).alias("entries")),
-        "neighbours",
+    n_blocks = min(n_units, 1 + max(n_units // BLOCK_UNITS, n_tokens // BLOCK_TOKENS))
+    pieces = bigrams.mapInArrow(
+        partial(_deal, n_units, n_blocks), "block long, keys binary, n binary"
     )
-    classes = np.concatenate(([0], 1 + np.arange(n_units - 1) % (n_classes - 1)))
+    neighbours = stored(_blocks(pieces, n_units, n_blocks), "neighbours")
+    classes = np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes)), n_units - 1)
+    classes = np.insert(classes, 0, 0)
     pairs = _class_pairs(neighbours, classes, n_classes)
     stride = 1
     for sweep in range(sweeps):
-        wishes = neighbours.mapInArrow(partial(_best_moves, classes, pairs), "unit int, to int")
-        moves = wishes.toArrow().sort_by("unit")
-        units, targets = moves["unit"].to_numpy(), moves["to"].to_numpy()
+        wished = _best_classes(neighbours, n_blocks, classes, pairs)
+        units = np.flatnonzero(wished != classes)
         while stride < 2 * len(units):
-            chosen = slice(sweep % min(stride, len(units)), None, stride)
+            chosen = units[sweep % min(stride, len(units)) :: stride]
             trial = classes.copy()
-            trial[units[chosen]] = targets[chosen]
+            trial[chosen] = wished[chosen]
             trial_pairs = _class_pairs(neighbours, trial, n_classes)
             if likelihood(trial_pairs) > likelihood(pairs):
                 classes, pairs = trial, trial_pairs
@@ -67,62 +74,167 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _contexts(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple:
-    """The units; their counts by side (after, before) and other unit's class; their self pairs."""
-    units, entries = batch["unit"].to_numpy(), batch["entries"]
-    row = owners(entries.offsets.to_numpy())
-    other, side, n = (column.to_numpy() for column in entries.flatten().flatten())
-    itself = other == units[row]
-    cells = (2 * row + side) * n_classes + classes[other]
-    around = np.bincount(cells, n * ~itself, len(units) * 2 * n_classes)
-    loops = np.bincount(row[itself], n[itself], len(units)) / 2
-    return units, around.reshape(len(units), 2, n_classes), loops
+def _summed(parts: Iterable[Counts]) -> Counts:
+    """The distinct keys in order, and the sum of each one's counts."""
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
+def _gathered(parts: Iterable[Counts]) -> Iterator[list[Counts]]:
+    group, size = [], 0
+    for part in parts:
+        group.append(part)
+        size += len(part[0])
+        if size >= GATHERED_COUNTS:
+            yield group
+            group, size = [], 0
+    if size:
+        yield group
+
+
+def _deal(
+    n_units: int, n_blocks: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each pair for the blocks of both its units, keyed by place in the block, side and other."""
+    span = 2 * BLOCK_UNITS * n_units
+
+    def sides() -> Iterator[Counts]:
+        for batch in batches:
+            left, right = (batch[name].to_numpy().astype(np.int64) for name in ("left", "right"))
+            for side, (unit, other) in enumerate([(left, right), (right, left)]):
+                place, block = np.divmod(unit, n_blocks)
+                yield block * span + (2 * place + side) * n_units + other, batch["n"].to_numpy()
+
+    for keys, counts in map(_summed, _gathered(sides())):
+        bounds = np.searchsorted(keys, span * np.arange(n_blocks + 1))
+        yield pa.RecordBatch.from_pylist(
+            [
+                {
+                    "block": block,
+                    "keys": packed(np.diff(keys[start:end], prepend=block * span)),
+                    "n": packed(counts[start:end]),
+                }
+                for block, (start, end) in enumerate(pairwise(bounds))
+                if end > start
+            ]
+        )
+
+
+def _blocks(pieces: DataFrame, n_units: int, n_blocks: int) -> DataFrame:
+    """Each block's units, their self pairs, and their other neighbours by side, end to end."""
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        block, rows = first["block"][0].as_py(), _rows(chain([first], batches))
+        parts = ((unpacked(row["keys"]).cumsum(), unpacked(row["n"])) for row in rows)
+        keys = counts = np.zeros(0, np.int64)
+        for group in _gathered(parts):
+            keys, counts = _summed([(keys, counts), *group])
+        units = np.arange(block, n_units, n_blocks)
+        sides, others = np.divmod(keys, n_units)
+        itself = others == units[sides // 2]
+        loops = np.zeros_like(units)
+        loops[sides[itself] // 2] = counts[itself]
+        arrays = {
+            "units": units,
+            "loops": loops,
+            "sizes": np.bincount(sides[~itself], minlength=2 * len(units)),
+            "others": others[~itself],
+            "n": counts[~itself],
+        }
+        row = {"block": block} | {name: packed(values) for name, values in arrays.items()}
+        yield pa.RecordBatch.from_pylist([row])
+
+    return pieces.groupBy("block").applyInArrow(
+        merged, "block long, units binary, loops binary, sizes binary, others binary, n binary"
+    )
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        yield from batch.to_pylist()
+
+
+def _contexts(block: dict, classes: np.ndarray, n_classes: int) -> tuple:
+    """The units' classes; their counts by side (after, before) and class; their self pairs."""
+    units, loops, sizes, others, n = (
+        unpacked(block[name]) for name in ("units", "loops", "sizes", "others", "n")
+    )
+    cells = np.repeat(np.arange(len(sizes)) * n_classes, sizes) + classes[others]
+    around = np.bincount(cells, n, len(sizes) * n_classes)
+    return classes[units], around.reshape(len(units), 2, n_classes), loops
 
 
 def _class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_classes, n_classes))
-        for batch in batches:
-            units, around, loops = _contexts(batch, classes, n_classes)
-            np.add.at(counts, classes[units], around[:, 0])
-            np.add.at(counts, (classes[units], classes[units]), loops)
+        for block in _rows(batches):
+            homes, around, loops = _contexts(block, classes, n_classes)
+            np.add.at(counts, homes, around[:, 0])
+            np.add.at(counts, (homes, homes), loops)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
     partials = neighbours.mapInArrow(partial_counts, "cell long, n double")
-    totals = partials.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    totals = partials.groupBy("cell").agg(F.sum("n").alias("n")).coalesce(1).toArrow()
     pairs = np.zeros(n_classes * n_classes)
     pairs[totals["cell"].to_numpy()] = totals["n"].to_numpy()
     return pairs.reshape(n_classes, n_classes)
 
 
-def _best_moves(
-    classes: np.ndarray, pairs: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        units, around, loops = _contexts(batch, classes, len(pairs))
-        targets = classes[units].astype(np.int32)
-        for row, home in enumerate(classes[units]):
-            gains = _gains(pairs, home, *around[row], loops[row])
-            best = 1 + gains[1:].argmax()
-            if home and gains[best] > gains[home] + MIN_GAIN:
-                targets[row] = best
-        moving = targets != classes[units]
-        yield pa.record_batch({"unit": units[moving], "to": targets[moving]})
-
-
-def _gains(
-    pairs: np.ndarray, home: int, after: np.ndarray, before: np.ndarray, loops: float
+def _best_classes(
+    neighbours: DataFrame, n_blocks: int, classes: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """The class that each unit would choose if it alone could move."""
+
+    def choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            homes, around, loops = _contexts(block, classes, len(pairs))
+            gains = move_gains(pairs, homes, around, loops)[:, 1:]
+            best = gains.max(axis=1)
+            moving = (homes > 0) & (best > MIN_GAIN)
+            targets = packed(np.where(moving, 1 + gains.argmax(axis=1), homes))
+            yield pa.record_batch({"block": [block["block"]], "targets": [targets]})
+
+    wished = classes.copy()
+    for row in neighbours.mapInArrow(choices, "block long, targets binary").collect():
+        wished[row.block :: n_blocks] = unpacked(row.targets)
+    return wished
+
+
+def move_gains(
+    pairs: np.ndarray, homes: np.ndarray, around: np.ndarray, loops: np.ndarray
 ) -> np.ndarray:
-    """What a unit, once taken out of class ``home``, adds to the likelihood in each class."""
-    rest = pairs.copy()
-    rest[home] -= after
-    rest[:, home] -= before
-    rest[home, home] -= loops
-    count = after.sum() + loops
-    sizes = pairs.sum(axis=0)
-    sizes[home] -= count
-    terms = _n_log_n(rest)
-    across = _n_log_n(rest + after) - terms + _n_log_n(rest.T + before) - terms.T
-    np.fill_diagonal(across, _n_log_n(rest.diagonal() + after + before + loops) - terms.diagonal())
-    return across.sum(axis=1) - 2 * (_n_log_n(sizes + count) - _n_log_n(sizes))
+    """What the likelihood gains if one unit (row) leaves its home for a class (column)."""
+    rows, after, before = np.arange(len(homes)), around[:, 0], around[:, 1]
+    at_home, gains = (rows, homes), np.zeros(after.shape)
+    leaving = np.zeros(len(homes))
+    for table, near, far in ((pairs, before, after), (pairs.T, after, before)):
+        # Pairs of the new class and a third one. Most units share a few small counts.
+        for third, counts in enumerate(np.ascontiguousarray(near.T)):
+            members = np.flatnonzero((counts > 0) & (homes != third))
+            distinct, which = np.unique(counts[members], return_inverse=True)
+            terms = _growth(table[third], distinct[:, None])
+            terms[:, third] = 0
+            gains[members] += terms[which]
+        # Pairs of the home class and another lose the unit, and those with the new class regain it.
+        rest = table[homes] - far
+        terms = _n_log_n(rest)
+        gains += _n_log_n(rest + near[at_home][:, None]) - terms
+        terms -= _n_log_n(table)[homes]
+        leaving += terms.sum(axis=1) - terms[at_home]
+    inside, count = after + before + loops[:, None], after.sum(axis=1) + loops
+    within, sizes = pairs.diagonal(), pairs.sum(axis=0)
+    distinct, which = np.unique(count, return_inverse=True)
+    gains += _growth(within, inside) - 2 * _growth(sizes, distinct[:, None])[which]
+    leaving += _growth(within[homes], -inside[at_home]) - 2 * _growth(sizes[homes], -count)
+    gains += leaving[:, None]
+    gains[at_home] = 0
+    return gains
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)

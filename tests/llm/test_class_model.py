@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 
 from barwright.llm import queries
 from barwright.llm.class_model import DISCOUNT, fit_class_model, look_up, score_texts
-from barwright.llm.exchange import exchange_classes, likelihood
+from barwright.llm.exchange import exchange_classes, likelihood, move_gains
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, documents
 from tests.support import frame
@@ -26,9 +27,14 @@ def sentences(count, seed):
     return " ".join(rng.choice(part) for _ in range(count) for part in GRAMMAR)
 
 
+@cache
+def own_classes(unlisted):
+    return dict(unlisted.dropna().select("word", "own_class").collect())
+
+
 def classes_of(model, tokens):
-    _, units = look_up(model.lexicon, pa.array(tokens, pa.large_string()))
-    return model.classes[units].tolist()
+    _, slots = look_up(model.lexicon, pa.array(tokens, pa.large_string()))
+    return list(map(own_classes(model.unlisted).get, tokens, model.classes[slots].tolist()))
 
 
 def plain_scores(model, training, texts, n_classes):
@@ -84,6 +90,25 @@ def test_clustering_finds_the_parts_of_speech(spark):
     assert result[0][1] < 5 < 100 < result[1][1]
 
 
+def test_thousands_of_words_that_end_alike_are_placed_by_their_own_neighbours(spark):
+    nouns, verbs = ([f"{stem}{number}ing" for number in range(3300)] for stem in "nv")
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs)] * 5
+    model = fit_class_model(documents(spark, texts), 8, lexicon_words=6000)
+    assert set(classes_of(model, nouns)).isdisjoint(classes_of(model, verbs))
+
+
+def test_the_gain_of_each_move_is_the_change_in_likelihood():
+    rng = np.random.default_rng(2)
+    path, counts, homes = rng.integers(0, 12, 200), np.zeros((12, 12)), rng.integers(0, 4, 12)
+    np.add.at(counts, (np.roll(path, 1), path), 1)
+    members, loops = np.eye(5)[homes], counts.diagonal()
+    pairs, apart = members.T @ counts @ members, counts - np.diag(loops)
+    gains = move_gains(pairs, homes, np.stack([apart @ members, apart.T @ members], 1), loops)
+    for (unit, target), gain in np.ndenumerate(gains):
+        moved = np.eye(5)[np.where(np.arange(12) == unit, target, homes)]
+        assert gain == pytest.approx(likelihood(moved.T @ counts @ moved) - likelihood(pairs))
+
+
 def test_exchanging_ends_where_no_single_move_helps(spark):
     halves = np.random.default_rng(1).integers(0, 9, (9, 9)) ** 3
     counts = halves + halves.T
