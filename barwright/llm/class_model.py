@@ -63,7 +63,7 @@ def fit_class_model(
     docs: DataFrame,
     n_classes: int = 48,
     rare_count: int = 4,
-    sweeps: int = 8,
+    sweeps: int | None = None,
     lexicon_words: int = 200_000,
 ) -> ClassModel:
     """Count every token and bigram of every ``text``, and cluster the words into ``n_classes``.
@@ -71,7 +71,7 @@ def fit_class_model(
     Every word seen more than ``rare_count`` times is a unit of its own. Up to ``lexicon_words``
     travel to the tasks so that no frequent word is ever a join key; this changes no score. A null
     text is an empty one, which is just the end token. Repeated rows count each time, and no rows
-    give a model that knows nothing.
+    give a model that knows nothing. Clustering goes on until it settles, unless ``sweeps`` is set.
     """
     if n_classes < 2:
         raise ValueError("give at least 2 classes")

@@ -4,6 +4,8 @@ Units are numbered from 0. Unit 0, the end of a text, keeps class 0 to itself. T
 turn into blocks, and each block's neighbours are one row of a stored table.
 """
 
+import logging
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
@@ -16,8 +18,12 @@ from pyspark.sql import functions as F
 from barwright.llm.frames import stored
 from barwright.llm.packing import packed, unpacked
 
+log = logging.getLogger(__name__)
+
 # A move must gain more log likelihood than rounding can explain.
 MIN_GAIN = 1e-6
+# Sweeps end when all open moves together promise at most this share of what has been gained.
+TOLERANCE = 1e-3
 # A block has at most this many units, and on average at most this many tokens.
 BLOCK_UNITS, BLOCK_TOKENS = 4096, 1 << 20
 # A task gathers this many counts before it adds up those of equal pairs.
@@ -27,14 +33,15 @@ Counts = tuple[np.ndarray, np.ndarray]
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int, n_tokens: int = 0
+    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int | None = None, n_tokens: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the counts of class pairs, from rows of ``left``, ``right``, ``n``.
 
     In a sweep, tasks find for every unit the class that would raise the likelihood of the class
     bigram model most, all other units staying where they are. Moves made together can work against
     each other, so a sweep is kept only if the likelihood does rise; else a smaller part of its
-    moves is tried.
+    moves is tried, and after a success a larger part again. Sweeps go on until little is left to
+    gain. If a number of ``sweeps`` ends them sooner, a warning says how many moves remain.
 
     Rows of one pair add up. ``n_tokens``, the sum of ``n``, only sizes the blocks. The counts stay
     in a table; what is collected and sent out is a class number for each unit, usually one byte.
@@ -47,21 +54,27 @@ def exchange_classes(
     classes = np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes)), n_units - 1)
     classes = np.insert(classes, 0, 0)
     pairs = _class_pairs(neighbours, classes, n_classes)
-    stride = 1
-    for sweep in range(sweeps):
-        wished = _best_classes(neighbours, n_blocks, classes, pairs)
+    start, sweep, stride = likelihood(pairs), 0, 1
+    while True:
+        wished, promised = _best_classes(neighbours, n_blocks, classes, pairs)
         units = np.flatnonzero(wished != classes)
+        settled = promised <= TOLERANCE * (likelihood(pairs) - start)
+        if settled or sweep == sweeps:
+            break
+        stride = min(max(stride // 2, 1), len(units))
         while stride < 2 * len(units):
             chosen = units[sweep % min(stride, len(units)) :: stride]
             trial = classes.copy()
             trial[chosen] = wished[chosen]
             trial_pairs = _class_pairs(neighbours, trial, n_classes)
             if likelihood(trial_pairs) > likelihood(pairs):
-                classes, pairs = trial, trial_pairs
+                classes, pairs, sweep = trial, trial_pairs, sweep + 1
                 break
             stride *= 2
         else:
             break
+    level = logging.INFO if settled else logging.WARNING
+    log.log(level, "%d of %d units would still move after %d sweeps", len(units), n_units, sweep)
     return classes, pairs
 
 
@@ -187,8 +200,8 @@ def _class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) ->
 
 def _best_classes(
     neighbours: DataFrame, n_blocks: int, classes: np.ndarray, pairs: np.ndarray
-) -> np.ndarray:
-    """The class that each unit would choose if it alone could move."""
+) -> tuple[np.ndarray, float]:
+    """The class that each unit would choose if it alone could move, and the sum of those gains."""
 
     def choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
@@ -197,12 +210,14 @@ def _best_classes(
             best = gains.max(axis=1)
             moving = (homes > 0) & (best > MIN_GAIN)
             targets = packed(np.where(moving, 1 + gains.argmax(axis=1), homes))
-            yield pa.record_batch({"block": [block["block"]], "targets": [targets]})
+            row = {"block": block["block"], "targets": targets, "gain": best[moving].sum()}
+            yield pa.RecordBatch.from_pylist([row])
 
+    blocks = neighbours.mapInArrow(choices, "block long, targets binary, gain double").collect()
     wished = classes.copy()
-    for row in neighbours.mapInArrow(choices, "block long, targets binary").collect():
+    for row in blocks:
         wished[row.block :: n_blocks] = unpacked(row.targets)
-    return wished
+    return wished, math.fsum(row.gain for row in blocks)
 
 
 def move_gains(

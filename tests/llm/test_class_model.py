@@ -109,8 +109,10 @@ def test_the_gain_of_each_move_is_the_change_in_likelihood():
         assert gain == pytest.approx(likelihood(moved.T @ counts @ moved) - likelihood(pairs))
 
 
-def test_exchanging_ends_where_no_single_move_helps(spark):
-    halves = np.random.default_rng(1).integers(0, 9, (9, 9)) ** 3
+# With seeds 6 and 8, moves made together are rejected early and the last ones come one by one.
+@pytest.mark.parametrize("seed", [1, 6, 8])
+def test_exchanging_ends_where_no_single_move_helps(spark, seed):
+    halves = np.random.default_rng(seed).integers(0, 9, (9, 9)) ** 3
     counts = halves + halves.T
     rows = [(*map(int, pair), int(n)) for pair, n in np.ndenumerate(counts) if n]
     classes, pairs = exchange_classes(frame(spark, "left int, right int, n long", rows), 9, 4, 40)
@@ -125,6 +127,12 @@ def test_exchanging_ends_where_no_single_move_helps(spark):
         assert likelihood(pairs_under(moved)) <= likelihood(pairs) + 1e-6
 
 
+def test_clustering_that_is_ended_early_says_so(spark, caplog):
+    rows = [(0, 1, 9), (0, 2, 9), (1, 3, 9), (2, 3, 9), (3, 0, 18)]
+    exchange_classes(frame(spark, "left int, right int, n long", rows), 4, 3, sweeps=0)
+    assert "would still move after 0 sweeps" in caplog.text
+
+
 def test_a_model_of_nothing_still_scores(spark):
     scored = score_texts(documents(spark, ["a b"]), fit_class_model(documents(spark, []), 10))
     assert by_id(scored, *COUNTS, "score") == {0: (3, 0, 0, 0, pytest.approx(-3))}
