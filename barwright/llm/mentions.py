@@ -1,6 +1,7 @@
 """The tokens of a text that might be personal data, with their features and their links.
 
-Plain lower-case words and cue words are fixed to the label "other", so they need no nodes.
+A token of no listed shape, such as a lower-case word, is *plain*. It has a node if a cue reaches it
+or a token alike in its text. Other plain tokens, cues and links are fixed to the label "other".
 """
 
 from typing import NamedTuple
@@ -35,7 +36,7 @@ SHAPES = {
     "long_mix": r"^(?:[^0-9]{0,15}[0-9]){3}.{14,}$",
     "mix": r"[0-9]|\w_\w",
 }
-PLAIN, INITIAL = -1, 0
+INITIAL, PLAIN = 0, len(SHAPES)
 
 # What stands before a token, from the weakest break to the strongest.
 SPACE, PAUSE, ASSIGNMENT, NEW_LINE, FULL_STOP = GAPS = range(5)
@@ -48,11 +49,14 @@ TRIMMED = STOPS + ORNAMENTS
 CUE_REACH = 3
 
 # A token's context is 0, the kind of cue that reaches it, or ECHO: it is alike a token so reached.
+# The echo is faint if that token is plain and not assigned, as most such tokens are mere prose.
 TITLE = 1
 LINK = ECHO = len(CUES) + 1
+FAINT_ECHO = ECHO + 1
 # Features pair a shape with a context and a gap, either of which may be left open.
-ANY_CONTEXT, IN_RUN, ANY_GAP = ECHO + 1, len(GAPS), len(GAPS) + 1
-N_FEATURES = len(SHAPES) * (ANY_CONTEXT + 1) * (ANY_GAP + 1)
+ANY_CONTEXT = FAINT_ECHO + 1
+IN_RUN, AFTER_VALUE, AFTER_PLAIN, ANY_GAP = range(len(GAPS), len(GAPS) + 4)
+N_FEATURES = (PLAIN + 1) * (ANY_CONTEXT + 1) * (ANY_GAP + 1)
 
 
 class Mentions(NamedTuple):
@@ -70,7 +74,7 @@ def find_mentions(texts: pa.Array) -> Mentions:
 
     Chain edges join neighbouring tokens. Tokens are *alike* if they differ only in case,
     punctuation or a possessive. Skip edges join each token to the previous one alike, and to the
-    first one alike that a cue announces, so there are at most three edges for each node.
+    first one alike that a cue announces most clearly, so a node adds at most three edges.
     """
     words = split_words(texts, SEPARATORS, lower=False)
     opened = pc.utf8_ltrim(words.vocabulary, TRIMMED)
@@ -82,17 +86,33 @@ def find_mentions(texts: pa.Array) -> Mentions:
     abbreviated = (word_shapes == INITIAL) | (word_cues == TITLE) | _flags(pc.equal(folded, "no"))
     all_gaps = _gaps(texts, words, abbreviated)
 
-    at = np.flatnonzero(((word_shapes != PLAIN) & (word_cues == 0))[words.codes])
+    eligible = ((word_cues == 0) & (_sizes(cores) > 0))[words.codes]
+    plain = (word_shapes == PLAIN)[words.codes]
+    likeness = pc.replace_substring(folded, "-", "").dictionary_encode().indices.to_numpy()
+    likeness = likeness[words.codes]
+
+    def groups(at: np.ndarray) -> np.ndarray:
+        return np.searchsorted(words.bounds, at, "right") * len(folded) + likeness[at]
+
+    cue_places = np.flatnonzero((word_cues % LINK > 0)[words.codes])
+    near = np.unique(cue_places[:, None] + np.arange(1, MAX_LINKS + CUE_REACH + 1))
+    near = near[near < len(eligible)]
+    near = near[eligible[near]]
+    reached = near[_reaching(word_cues, words.codes, all_gaps, plain, near)[0] > 0]
+    alike = np.flatnonzero(np.isin(likeness, likeness[reached]))
+    has_node = ~plain
+    has_node[alike[np.isin(groups(alike), groups(reached))]] = True
+
+    at = np.flatnonzero(eligible & has_node)
     codes, gaps = words.codes[at], all_gaps[at]
-    cues = _announcing(word_cues, words.codes, all_gaps, at)
+    cues, continues = _reaching(word_cues, words.codes, all_gaps, plain, at)
     text_of = np.searchsorted(words.bounds, at, "right") - 1
-    continues = (np.diff(at, prepend=-2) == 1) & (gaps == SPACE)
     chained = np.flatnonzero(continues)
-    for _ in range(CUE_REACH - 1):
-        cues[chained] = np.where(cues[chained] > 0, cues[chained], cues[chained - 1])
-    likeness = pc.replace_substring(folded.take(codes), "-", "").dictionary_encode().indices
-    repeats, (anchors, echoes) = _skip_edges(text_of * len(at) + likeness.to_numpy(), at, cues > 0)
-    cues[echoes], gaps[chained] = ECHO, IN_RUN
+    shaped, assigned = ~plain[at], gaps == ASSIGNMENT
+    clarity = (cues > 0) * (1 + (shaped | assigned))
+    repeats, (anchors, echoes) = _skip_edges(groups(at), at, clarity)
+    cues[echoes] = np.where(clarity[anchors] > 1, ECHO, FAINT_ECHO)
+    gaps[chained] = np.select([shaped, assigned], [IN_RUN, AFTER_VALUE], AFTER_PLAIN)[chained - 1]
     features = [
         (word_shapes[codes] * (ANY_CONTEXT + 1) + context) * (ANY_GAP + 1) + gap
         for context in (cues, ANY_CONTEXT)
@@ -158,12 +178,27 @@ def _announcing(
     return found
 
 
-def _skip_edges(groups: np.ndarray, at: np.ndarray, announced: np.ndarray) -> list[tuple]:
+def _reaching(
+    word_cues: np.ndarray, codes: np.ndarray, gaps: np.ndarray, plain: np.ndarray, at: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The kind of cue that reaches each position, and whether it goes on from the one before.
+
+    Only plain tokens go on from a plain one, so the title in "Dr. Vale in Paris" misses the town.
+    """
+    cues = _announcing(word_cues, codes, gaps, at)
+    continues = (np.diff(at, prepend=-2) == 1) & (gaps[at] == SPACE) & (plain[at] | ~plain[at - 1])
+    chained = np.flatnonzero(continues)
+    for _ in range(CUE_REACH - 1):
+        cues[chained] = np.where(cues[chained] > 0, cues[chained], cues[chained - 1])
+    return cues, continues
+
+
+def _skip_edges(groups: np.ndarray, at: np.ndarray, clarity: np.ndarray) -> list[tuple]:
     order = np.argsort(groups, kind="stable")
     earlier, later = order[:-1], order[1:]
     distant = (groups[earlier] == groups[later]) & (at[later] - at[earlier] > 1)
-    cued = np.flatnonzero(announced)
-    cued_groups, first = np.unique(groups[cued], return_index=True)
-    echoes = np.flatnonzero(np.isin(groups, cued_groups) & ~announced)
-    anchors = cued[first][np.searchsorted(cued_groups, groups[echoes])]
-    return [(earlier[distant], later[distant]), (anchors, echoes)]
+    clearest = np.argsort(-clarity, kind="stable")
+    distinct, first = np.unique(groups[clearest], return_index=True)
+    anchors = clearest[first][np.searchsorted(distinct, groups)]
+    echoes = np.flatnonzero(clarity < clarity[anchors])
+    return [(earlier[distant], later[distant]), (anchors[echoes], echoes)]

@@ -40,7 +40,12 @@ HARMLESS = (
     "signed {year}",
     "the name. {Word}",
     "a secret. {Word}",
+    "{cue} {word}",
+    "{cue} is {word}",
+    "{cue}, {word}",
 )
+# Only these mark an ordinary word as a value: "password: tulip", but "the password is wrong".
+ASSIGNMENTS = (": ", "=", ' = "')
 
 
 def invent_examples(passages: Sequence[str], count: int) -> list[tuple[str, list[Span]]]:
@@ -94,6 +99,7 @@ def _harmless(chance: random.Random) -> str:
         "word": lambda: _word(chance),
         "Word": lambda: _word(chance).title(),
         "WORD": lambda: _word(chance).upper(),
+        "cue": lambda: chance.choice(chance.choice(list(CUES.values()))),
         "Letter": lambda: chance.choice(string.ascii_uppercase),
         "year": lambda: str(chance.randint(1900, 2030)),
         "digit": lambda: str(chance.randint(0, 9)),
@@ -110,18 +116,22 @@ def _person(chance: random.Random) -> list[Fragment]:
     kind, joints = chance.choice(
         (("title", (". ", " ")), ("greeting", (" ", ", ", ",\n")), ("naming", (": ", " is ")))
     )
+    joint = chance.choice(joints)
+    if joint in ASSIGNMENTS and chance.random() < 0.4:
+        names = [name.lower() for name in names if not name.endswith(".")]
     full = " ".join(names)
-    forms = (full, full, names[0], names[-1], names[-1], names[-1].upper())
+    forms = (full, full, names[0], names[-1], names[-1], names[-1].upper(), names[-1].lower())
     leads = ("", "", f"{_word(chance)}. ", "\n")
     repeats = [
         [(chance.choice(leads), None), (chance.choice(forms), "name")]
         for _ in range(chance.choice((0, 1, 2, 5)))
     ]
-    return [[(chance.choice(CUES[kind]) + chance.choice(joints), None), (full, "name")], *repeats]
+    return [[(chance.choice(CUES[kind]) + joint, None), (full, "name")], *repeats]
 
 
 def _announced(chance: random.Random, kind: str, value: str) -> list[Fragment]:
-    cue = chance.choice(CUES[kind]) + chance.choice((": ", "=", ' = "', " is ", " "))
+    joints = ASSIGNMENTS if value.isalpha() else (*ASSIGNMENTS, " is ", " ")
+    cue = chance.choice(CUES[kind]) + chance.choice(joints)
     return [[(cue, None), (value, kind)], *[[(value, kind)]] * chance.choice((0, 0, 1, 3))]
 
 
@@ -131,6 +141,7 @@ def _secret(chance: random.Random) -> list[Fragment]:
         _characters(chance, string.ascii_letters + string.digits * 2, 24, 48) + "7",
         _characters(chance, string.ascii_uppercase + string.digits, 15, 39) + "7",
         _word(chance) + _characters(chance, string.digits, 1, 4),
+        _word(chance) + _word(chance),
     )
     return _announced(chance, "secret", chance.choice(values))
 
@@ -142,5 +153,6 @@ def _account(chance: random.Random) -> list[Fragment]:
         f"{digits[:3]}-{digits[3:5]}-{digits[5:]}",
         _characters(chance, string.ascii_uppercase, 1, 2) + digits,
         f"{_word(chance)}_{_word(chance)}",
+        _word(chance) + _word(chance),
     )
     return _announced(chance, "account", chance.choice(values))

@@ -88,6 +88,26 @@ def test_the_skip_edges_carry_the_label(tagger):
     assert found_in(chain_only, text) != [consistent]
 
 
+def test_lower_case_values_and_repeats_are_tagged_but_not_the_prose_around_them(tagger):
+    # The credentials and names are made up for this test.
+    cases = {
+        "password: swordfish": [("secret", "swordfish")],
+        "username: jsmith and then jsmith left": [("account", "jsmith")] * 2,
+        "We met Dr. Vale in Paris, and later vale agreed.": [("name", "Vale"), ("name", "vale")],
+        "a swordfish in the vale": [],
+        "The password is wrong, dear friend, and the key point stands.": [],
+    }
+    assert found_in(tagger, *cases) == list(cases.values())
+    assert ("name", "Will") in found_in(tagger, "Dr. Will came." + " It will do." * 9)[0]
+
+
+def test_annotations_can_teach_lower_case_values_after_any_cue():
+    # The passwords are made up for this test.
+    taught = [(f"password is {word}", [("secret", 12, 17)]) for word in ("tulip", "otter")] * 5
+    tagger = personal_data.fit_tagger(taught)
+    assert found_in(tagger, "password is heron") == [[("secret", "heron")]]
+
+
 def test_held_out_examples_are_tagged_well(tagger, examples):
     texts, spans = zip(*examples[800:])
     tagged = personal_data.all_spans(tagger, pa.array(texts))
