@@ -33,14 +33,25 @@ PADDING, PASSAGE_BREAK = 0xFF, b"\xfe"
 LENGTH_BITS = 8
 # What a text is taken to need in an unknown language. This wins only if hardly two bytes match.
 UNKNOWN_PHRASES, UNKNOWN_PHRASES_PER_BYTE = 3, 0.8
+# A language's limit is this multiple of the phrases a byte that nine tenths of its passages stay
+# under. A text may take a few phrases more in all, for a name, an address or a quoted line.
+LIMIT_MARGIN, LIMIT_QUANTILE, SPARE_PHRASES = 1.5, 0.9, 20
+# Fewer labelled passages than this tell too little to set a limit.
+MIN_PASSAGES = 12
+# A text that mixes languages is in one of them over about this stretch.
+STRETCH_CHARS = 100
 
 
 class Automaton(NamedTuple):
-    """The suffix automaton of one language's sample, as rows of (state, byte, next state)."""
+    """The suffix automaton of one language's sample, as rows of (state, byte, next state).
+
+    Text of that language needs fewer than ``phrase_limit`` phrases a byte.
+    """
 
     edges: np.ndarray
     states: int
     sample_bytes: int
+    phrase_limit: float = UNKNOWN_PHRASES_PER_BYTE
 
 
 def fit_languages(
@@ -50,7 +61,8 @@ def fit_languages(
 
     About ``sample_docs`` documents of each language are drawn by hash, and from them distinct
     passages of at most ``sample_bytes`` in all. These two bound the model. Rows without a label
-    or without a letter teach nothing, so the model of an empty table is empty.
+    or without a letter teach nothing, so the model of an empty table is empty. Half as much text
+    again, from outside the sample, sets each language's phrase limit.
     """
     rows = labelled.select(
         named("lang").cast("string").alias("lang"),
@@ -70,13 +82,18 @@ def fit_languages(
         .select("lang", F.explode(F.regexp_extract_all("text", F.lit(PASSAGE), 0)).alias("passage"))
         .distinct()
         .withColumn("filled", F.sum(F.octet_length("passage") + 1).over(in_turn))
-        .where(F.col("filled") <= sample_bytes)
+        .where(F.col("filled") <= sample_bytes * 3 // 2)
     )
-    samples = defaultdict(list)
+    samples, known = defaultdict(list), defaultdict(list)
     drawn = passages.toArrow().sort_by([("lang", "ascending"), ("filled", "ascending")])
-    for lang, passage in zip(drawn["lang"], _letters(drawn["passage"]), strict=True):
-        samples[lang.as_py()].append(passage.as_py().encode())
-    return {lang: suffix_automaton(PASSAGE_BREAK.join(parts)) for lang, parts in samples.items()}
+    for row, passage in zip(drawn.to_pylist(), _letters(drawn["passage"]).to_pylist(), strict=True):
+        known[row["lang"]].append(passage.encode())
+        if row["filled"] <= sample_bytes:
+            samples[row["lang"]].append(passage.encode())
+    return {
+        lang: suffix_automaton(PASSAGE_BREAK.join(parts))._replace(phrase_limit=_limit(known[lang]))
+        for lang, parts in samples.items()
+    }
 
 
 def identify_languages(
@@ -100,10 +117,14 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: Mapping[str, Automaton], min_score: float = 0.5
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with at least ``min_score``."""
+    """The rows, unchanged, whose text is in a learned language with at least ``min_score``.
+
+    The score says which language is nearest, not that it is near. So a text also goes if it needs
+    more phrases than the learned languages' limits allow.
+    """
 
     def identified(texts: pa.Array) -> list:
-        languages, scores = _predict(model, texts)
+        languages, scores = _predict(model, texts, within_limits=True)
         return [(languages != UNDETERMINED) & (scores >= min_score)]
 
     flag = spare_name(docs, "identified")
@@ -206,18 +227,55 @@ def _letters(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), NOISE, " ")
 
 
-def _predict(model: Mapping[str, Automaton], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _limit(passages: list[bytes]) -> float:
+    """The phrase limit, from parsing the last third of a language's passages against the rest."""
+    if len(passages) < MIN_PASSAGES:
+        return UNKNOWN_PHRASES_PER_BYTE
+    split = 2 * len(passages) // 3
+    unseen = pa.array(passages[split:])
+    phrases = phrase_counts([suffix_automaton(PASSAGE_BREAK.join(passages[:split]))], unseen)
+    rates = phrases[0] / pc.binary_length(unseen).to_numpy()
+    return LIMIT_MARGIN * float(np.quantile(rates, LIMIT_QUANTILE))
+
+
+def _excess(automata: list[Automaton], letters: pa.Array, phrases: np.ndarray) -> np.ndarray:
+    """Each text's phrases beyond the limit of the language that suits it best."""
+    limits = [each.phrase_limit for each in automata]
+    return (phrases - np.outer(limits, pc.binary_length(letters).to_numpy())).min(axis=0)
+
+
+def _unlearned(automata: list[Automaton], letters: pa.Array, phrases: np.ndarray) -> np.ndarray:
+    """Which texts are beyond the limits, both whole and when each stretch picks its language."""
+    beyond = _excess(automata, letters, phrases) > SPARE_PHRASES
+    if beyond.any():
+        parts = [
+            (row, text[at : at + STRETCH_CHARS])
+            for row, text in zip(np.flatnonzero(beyond), letters.filter(beyond).to_pylist())
+            for at in range(0, len(text), STRETCH_CHARS)
+        ]
+        stretches = pa.array([stretch for _, stretch in parts])
+        excess = _excess(automata, stretches, phrase_counts(automata, stretches))
+        beyond &= np.bincount([row for row, _ in parts], excess, len(letters)) > SPARE_PHRASES
+    return beyond
+
+
+def _predict(
+    model: Mapping[str, Automaton], texts: pa.Array, within_limits: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     if not model:
         return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
     labels = sorted(model)
     automata = [model[label] for label in labels]
     costs = np.array([math.log2(each.sample_bytes) + LENGTH_BITS for each in automata])
     letters = _letters(texts)
-    known = phrase_counts(automata, letters) * (costs / costs.mean())[:, None]
+    counts = phrase_counts(automata, letters)
+    known = counts * (costs / costs.mean())[:, None]
     unknown = UNKNOWN_PHRASES + UNKNOWN_PHRASES_PER_BYTE * pc.binary_length(letters).to_numpy()
     phrases = np.vstack([known, unknown])
     odds = np.exp2(phrases.min(axis=0) - phrases)
     scores = odds[:-1].max(axis=0) / odds.sum(axis=0)
+    if within_limits:
+        scores[_unlearned(automata, letters, counts)] = 0
     lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
     winners = np.array(labels)[known.argmin(axis=0)]
     return np.where(lettered, winners, UNDETERMINED), np.where(lettered, scores, 0.0)

@@ -20,8 +20,8 @@ from barwright.llm.queries import PIECE_MODEL, load, tokenizer_file
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that ``lang`` names.
 
-    Texts that are null, have no letter or fit no language best go. So does everything if no row
-    has a label, since no language is known then.
+    Texts that are null, have no letter, fit no language best or are far from all of them go. So
+    does everything if no row has a label, since no language is known then.
     """
     return keep_identified(docs, fit_languages(docs))
 

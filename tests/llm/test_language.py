@@ -92,3 +92,12 @@ def test_text_in_no_known_language_is_rejected(spark, model, known):
     kept = language.keep_identified(docs, {lang: model[lang] for lang in known})
     assert kept.columns == docs.columns
     assert values(kept, "doc_id") == [(0,)]
+
+
+@pytest.mark.parametrize("size", [60, 5000])
+def test_an_unlearned_language_in_a_known_script_is_rejected(spark, model, size):
+    # Read backwards, a made-up language is another one with the same letters.
+    unlearned = prose(size, 95, "or")[::-1]
+    mixed = f"{prose(size, 96, 'or')} {prose(size, 97, 'ka')}"
+    docs = documents(spark, [unlearned, mixed, *(prose(size, 98, lang) for lang in SYLLABLES)])
+    assert by_id(language.keep_identified(docs, model), "text").keys() == {1, 2, 3, 4}
