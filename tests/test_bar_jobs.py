@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from barwright.errors import MissingInputError, QualityGateError, UnfinishedWriteError
+from barwright.errors import JobError, MissingInputError, QualityGateError, UnfinishedWriteError
 from barwright.operators import features, quality
 from barwright.plans import gold, hourly, maintenance, reports, restatement, silver
 from barwright.queries.dataset import NOW
@@ -252,6 +252,32 @@ def test_a_restatement_opens_only_its_tickers_and_survives_a_stop(spark, paths,
     assert values(rejected, "timestamp") == [(ago(64),)]
 
 
+@pytest.mark.parametrize(("layout", "files_each"), [("ticker", 1), ("ticker-month", 3)])
+def test_a_restatement_keeps_the_layout_and_its_number_of_files(spark, paths, layout, files_each):
+    history = [bar(name, ago(age)) for name in "AB" for age in (100, 1000, 1700)]
+    save(spark, STORED_BARS, history, paths.flat)
+    silver.import_bars(spark, paths.flat, paths.silver, layout=layout)
+    # This bar has features, but has left the clean table.
+    save(spark, STORED_BARS, [bar("A", ago(1701))], paths.flat)
+    gold.backfill_gold(spark, paths.flat, paths.gold, run_time=ago(1), layout=layout)
+    save(spark, RAW_BARS, [delivery("A", ago(1000), 50.0)], paths.raw)
+    places = paths.raw, paths.silver, paths.gold, paths.snapshot, paths.quarantine
+    restatement.restate_history(spark, *places, run_time=NOW)
+    assert len(data_files(paths.silver)) == len(data_files(paths.gold)) == 2 * files_each
+    closes = values(read_bars(spark, paths.gold, "a"), "timestamp", "close")
+    assert closes == [(ago(1701), 10), (ago(1700), 10), (ago(1000), 50), (ago(100), 10)]
+
+
+def test_the_two_layouts_by_ticker_are_never_mixed(spark, paths):
+    save(spark, STORED_BARS, [bar("A", ago(100)), bar("A", ago(1000))], paths.flat)
+    for layout in ("ticker-month", "ticker"):
+        silver.import_bars(spark, paths.flat, paths.silver, layout=layout)
+    assert {file.parent.name for file in data_files(paths.silver)} == {"month=2", "month=3"}
+    silver.import_bars(spark, paths.flat, f"{paths.silver}2", layout="ticker")
+    with pytest.raises(JobError, match="not in folders by symbol, year, month"):
+        silver.import_bars(spark, paths.flat, f"{paths.silver}2", layout="ticker-month")
+
+
 def test_a_history_comes_with_its_size_and_its_first_rows(spark, paths):
     save(spark, STORED_BARS, bars_of("A", random_walk(30, 1), ago(70)), paths.flat)
     history = reports.bar_history(spark, paths.flat, run_time=NOW)
