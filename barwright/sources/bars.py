@@ -61,7 +61,8 @@ def raw_table(spark: SparkSession, path: str, grouped: bool = False) -> Table:
     if first_day:
         grouped = _folder_column(spark, f"{path}/{first_day}") == _GROUP
     folders = record(date=DATE, **{_GROUP if grouped else _SYMBOL: TEXT})
-    return Table(spark, path, record(RAW_BARS, folders), BAR_KEY, tuple(folders.names))
+    schema = record(RAW_BARS, folders)
+    return Table(spark, path, schema, BAR_KEY, tuple(folders.names), small_folders=not grouped)
 
 
 def _stored_layout(spark: SparkSession, path: str) -> str:
@@ -81,7 +82,8 @@ def _bar_table(spark: SparkSession, path: str, schema: StructType, layout: str |
     if layout == BY_DAY:
         return Table(spark, path, schema, BAR_KEY, _DAY_FOLDERS)
     folders = (_SYMBOL,) if layout == BY_TICKER else (_SYMBOL, "year", "month")
-    return Table(spark, path, schema, BAR_KEY, folders, {_SYMBOL: _symbol(F.col("ticker"))})
+    derived = {_SYMBOL: _symbol(F.col("ticker"))}
+    return Table(spark, path, schema, BAR_KEY, folders, derived, small_folders=True)
 
 
 def silver_table(spark: SparkSession, path: str, layout: str | None = None) -> Table:

@@ -30,6 +30,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it; None if it lies in any other store."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def children(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, or a file's own name, without those that Spark's readers hide."""
     system, location = _locate(spark, path)

@@ -1,4 +1,4 @@
-"""Keyed Parquet tables: overwrite, upsert, append, compact and expire with Spark's own writer.
+"""Keyed Parquet tables: overwrite, upsert, append, compact and expire.
 
 A table is plain partitioned Parquet that any reader can open. A change lists and rewrites only the
 folders it touches, through a staging folder next to the table, so a stopped job loses and doubles
@@ -21,6 +21,7 @@ from barwright.schemas import DOUBLE, LONG, TEXT, record
 from barwright.session import many_files, table_buckets
 from barwright.sources import files
 from barwright.sources.frames import empty
+from barwright.sources.small_files import write_files
 from barwright.sources.staging import Staging, require_finished, stage_of
 
 MERGE, OVERWRITE = WRITE_MODES = ("merge", "overwrite")
@@ -48,6 +49,7 @@ class Table:
 
     A row's folder must follow from its key, and folder values must be safe in a path. A folder
     column that is not in ``schema`` is text, ``derived`` on writing and hidden from readers.
+    ``small_folders`` says that they are very many, and that most of them hold few rows.
     """
 
     spark: SparkSession
@@ -56,6 +58,7 @@ class Table:
     keys: tuple[str, ...]
     folders: tuple[str, ...] = ()
     derived: Mapping[str, Column] = field(default_factory=dict, compare=False)
+    small_folders: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -223,9 +226,20 @@ class Table:
             files.touch(self.spark, f"{self.path}/_SUCCESS")
             return
         with files.own_folder(self.spark, stage_of(self.path)) as stage:
-            replace(self, path=f"{stage}/rows")._save(self._balanced(rows), "append")
+            replace(self, path=f"{stage}/rows")._fill(self._balanced(rows))
             files.rename(self.spark, f"{stage}/rows", self.path)
 
+    def _fill(self, rows: DataFrame) -> None:
+        """Write to a new path that no reader knows yet."""
+        root = files.local_path(self.spark, self.path) if self.small_folders else None
+        if root is None:
+            self._save(rows, "append")
+            return
+        name = F.format_string("%s/part-%05d.parquet", self._folder(), F.spark_partition_id())
+        columns = [column for column in rows.columns if column not in self.folders]
+        write_files(rows.sortWithinPartitions(*self.folders, *self.keys), name, columns, root)
+        files.touch(self.spark, f"{self.path}/_SUCCESS")
+
     def _rewrite(self, stored: list[str], **frames: DataFrame) -> None:
         """Write folders anew, unless reading them with our schema has dropped columns."""
         found = self.spark.read.parquet(f"{self.path}/{stored[0]}").columns if stored else ()

@@ -202,6 +202,17 @@ def test_each_ticker_has_raw_folders_of_its_own_and_keeps_its_spelling(spark, tm
         land_raw_bars(rows, path, groups=2)
 
 
+def test_a_first_landing_leaves_one_whole_file_in_each_folder(spark, tmp_path, any_session):
+    times = [None, *map(ago, range(1, 49))]
+    rows = frame(spark, RAW_BARS, [delivery(ticker, time) for ticker in "AB" for time in times])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        land_raw_bars(rows, f"file://{tmp_path}/raw bars")
+    assert len(list(tmp_path.glob("raw bars/date=*/symbol=*/*"))) == 6
+    assert_same_rows(read_raw_bars(spark, f"{tmp_path}/raw bars"), rows)
+    land_raw_bars(rows, f"{tmp_path}/raw bars")
+    assert_same_rows(read_raw_bars(spark, f"{tmp_path}/raw bars"), rows.union(rows))
+
+
 def test_raw_folders_outside_the_request_are_never_opened(spark, tmp_path):
     rows = [delivery(ticker, ago(age)) for ticker in "ABCDEFGH" for age in (1, 100)]
     for groups in (4, 3):
