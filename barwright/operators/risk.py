@@ -1,42 +1,67 @@
 """Historical value at risk: what today's positions would have lost on each past day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.times import utc_date
 from barwright.operators.decisions import HOLDING_KEY
 from barwright.operators.keyed import lookup
+from barwright.session import task_count
+from barwright.workspace import measured
 
 # The tail is the worst day in every twenty.
 TAIL_ONE_IN = 20
+# An account with more positions than this is spread over several tasks.
+MANY_POSITIONS = 200
 
 
 def value_at_risk(accounts: DataFrame, positions: DataFrame, returns: DataFrame) -> DataFrame:
     """Each account's exposure, and the loss that only one past day in twenty reaches.
 
     ``positions`` have a ``market_value`` and ``returns`` a ``daily_return``. An account's scenarios
-    are the dates on which any of its tickers has a return. Losses are summed where positions meet
-    their returns, so only one row for each account and date is shuffled. The calendar bounds both
-    a ticker's list of returns and an account's window.
+    are the dates on which any of its tickers has a return. Positions travel with their returns as
+    lists, and unfold only in their account's task; there are as many tasks as that takes. Accounts
+    with many positions are summed in parts. The calendar bounds a list and an account's window.
     """
-    histories = (
+    histories, longest = measured(
         returns.dropna(subset="daily_return")
         .groupBy("ticker", utc_date("timestamp").alias("date"))
         .agg((F.product(1 + F.col("daily_return")) - 1).alias("change"))
         .groupBy("ticker")
         .agg(F.collect_list(F.struct("date", "change")).alias("days"))
+        .select("ticker", "days.date", "days.change"),
+        days=F.coalesce(F.max(F.size("date")), F.lit(0)),
+    )
+    positions, held = measured(positions.select(*HOLDING_KEY, "market_value"), count=F.count("*"))
+    large, in_large = measured(
+        positions.groupBy("session_id").count().where(F.col("count") > MANY_POSITIONS),
+        count=F.coalesce(F.sum("count"), F.lit(0)),
     )
+
+    def risks_of(how: str, count: int, keys: Sequence[str]) -> DataFrame:
+        tasks = task_count(positions.sparkSession, count * (longest["days"] + 1))
+        chosen = lookup(positions, large, ["session_id"], how).repartition(tasks, *keys)
+        # Spark drops the second shuffle where the histories are broadcast.
+        return _risks(lookup(chosen, histories, ["ticker"]).repartition(tasks, *keys))
+
+    risks = risks_of("left_anti", held["count"] - in_large["count"], ["session_id"])
+    if in_large["count"]:
+        risks = risks.union(risks_of("left_semi", in_large["count"], HOLDING_KEY))
+    every_account = accounts.select("session_id").join(risks, "session_id", "left")
+    return every_account.fillna(0, ["exposure", "uncovered_positions", "scenarios"])
+
+
+def _risks(positions: DataFrame) -> DataFrame:
+    """Each account's figures, from positions with the lists ``date`` and ``change``."""
     # Each position also gets one entry without a date, which carries its value and its coverage.
-    undated = F.expr("array(CAST(NULL AS struct<date: date, change: double>))")
-    tasks = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    undated = F.expr("array(CAST(NULL AS date))")
+    dates = F.posexplode(F.coalesce(F.concat("date", undated), undated)).alias("place", "date")
+    uncovered = F.isnull("change").alias("uncovered")
     losses = (
-        lookup(positions.repartition(tasks, *HOLDING_KEY), histories, ["ticker"])
-        .select(
-            "session_id",
-            "market_value",
-            F.isnull("days").alias("uncovered"),
-            F.inline(F.coalesce(F.concat("days", undated), undated)),
-        )
+        positions.select("session_id", "market_value", "change", uncovered, dates)
+        .withColumn("change", F.get("change", "place"))
         .groupBy("session_id", "date")
         .agg(
             (0.0 - F.sum(F.col("market_value") * F.col("change"))).alias("loss"),
@@ -47,7 +72,7 @@ def value_at_risk(accounts: DataFrame, positions: DataFrame, returns: DataFrame)
     account, is_undated = Window.partitionBy("session_id"), F.isnull("date")
     rank = F.row_number().over(account.orderBy(F.desc_nulls_last("loss")))
     in_tail = rank <= F.ceil(F.count("date").over(account) / TAIL_ONE_IN)
-    risks = (
+    return (
         losses.withColumn("tail", F.when(in_tail, F.col("loss")))
         .groupBy("session_id")
         .agg(
@@ -59,5 +84,3 @@ def value_at_risk(accounts: DataFrame, positions: DataFrame, returns: DataFrame)
             F.max("tail").alias("worst_loss"),
         )
     )
-    every_account = accounts.select("session_id").join(risks, "session_id", "left")
-    return every_account.fillna(0, ["exposure", "uncovered_positions", "scenarios"])

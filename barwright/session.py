@@ -1,11 +1,13 @@
 """Session defaults, and the session settings that the library itself reads."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 GROUP_ROWS = "spark.barwright.groupRows"
+TASK_ROWS = "spark.barwright.taskRows"
 BROADCAST_ROWS = "spark.barwright.broadcastRows"
 BROADCAST_BYTES = "spark.barwright.broadcastBytes"
 TABLE_BUCKETS = "spark.barwright.tableBuckets"
@@ -72,6 +74,15 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "20000"))
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks a step needs that unfolds a small input into ``rows`` rows.
+
+    Spark goes by the bytes that it has shuffled, which tell nothing of that.
+    """
+    needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS, "2000000")))
+    return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that a narrow lookup table may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "1000000"))

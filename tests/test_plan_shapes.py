@@ -8,9 +8,10 @@ from barwright.operators.features import all_features
 from barwright.plans.silver import import_bars
 from barwright.queries import audits, bars, indicators, ledger, prices, snapshots, strategies
 from barwright.queries.dataset import NOW, load, path_of
-from barwright.session import GROUP_ROWS
+from barwright.session import GROUP_ROWS, TASK_ROWS
 from barwright.sources.bars import read_bars
-from tests.support import ago, plan_of, settings
+from tests.odd_dataset import write_dataset
+from tests.support import ago, plan_of, portfolio, prices_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -64,3 +65,13 @@ def test_deliveries_are_read_once_and_combined_before_the_shuffle(spark, odd_dir
     assert plan.count("FileScan") == 1
     assert "partial_max" in plan
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("accounts", [20, 60])
+def test_scenarios_unfold_in_tasks_of_bounded_size_and_are_not_shuffled(spark, tmp_path, accounts):
+    books = [portfolio(f"a{number}", 5, [("X", 1, 1)]) for number in range(accounts)]
+    data_dir = write_dataset(tmp_path, portfolios=books, daily_prices=prices_of("X", [1.0] * 50))
+    with settings(spark, {TASK_ROWS: 100}):
+        found = shuffles(plan_of(ledger.portfolio_value_at_risk(spark, data_dir)))
+    assert any(re.search(rf"\(session_id#\d+, {accounts // 2}\)", shuffle) for shuffle in found)
+    assert not any("date#" in shuffle for shuffle in found)

@@ -4,10 +4,21 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from barwright.queries import audits, bars, indicators
+from barwright.operators.risk import MANY_POSITIONS
+from barwright.queries import audits, bars, indicators, ledger
 from tests import odd_dataset
 from tests.sql_cases import ROUNDED, ROUNDED_IN, STATEMENTS
-from tests.support import STRAINED, ago, assert_same_rows, delivery, run_sql, settings
+from tests.support import (
+    STRAINED,
+    ago,
+    assert_same_rows,
+    delivery,
+    portfolio,
+    prices_of,
+    random_walk,
+    run_sql,
+    settings,
+)
 
 
 def each_of(queries):
@@ -56,3 +67,11 @@ class TestOnOddRowsInAStrainedSession:
 def test_when_the_hourly_batch_fails_the_gate(spark, tmp_path, query):
     raw = [*odd_dataset.bronze_bars(), delivery("QORVUX", ago(1), close=0.0)]
     check(spark, query, odd_dataset.write_dataset(tmp_path, bronze_bars=raw))
+
+
+def test_the_risk_of_an_account_that_is_summed_in_parts(spark, tmp_path, any_session):
+    held = [(f"T{number}", number + 1, 3) for number in range(MANY_POSITIONS + 5)]
+    books = [portfolio("large", 5, held), portfolio("small", 5, held[:3]), portfolio("none", 5)]
+    walks = (prices_of(f"T{n}", random_walk(30, n), n % 20) for n in range(2, len(held)))
+    tables = {"portfolios": books, "daily_prices": [row for walk in walks for row in walk]}
+    check(spark, ledger.portfolio_value_at_risk, odd_dataset.write_dataset(tmp_path, **tables))
