@@ -1,26 +1,47 @@
 """The signal that each ticker had hour by hour, from only the deliveries made by then.
 
-Copying a ticker's history for each of its hours would be quadratic. Instead each version of a bar
-is alive over a range of hours, and the range is cut into a few aligned blocks whose lengths are
-powers of two. A block needs to keep only its newest bars, and an hour lies in one block of each
-length. So no group holds more than a few hundred bars, however large a ticker or a delivery is.
+Copying a ticker's history for each of its hours would be quadratic. Instead time is cut into eras
+of 256 hours, and a task replays one ticker's era from the versions that come or go in it and the
+newest of those that outlast it. Hours that only add newer bars share one series, a *run*, so the
+indicators see most bars once rather than once for every frame that holds them.
+
+The eras that a version outlasts are cut into a few aligned blocks whose lengths are powers of two,
+and an era lies in one block of each length. A block, like any set of versions that come and go
+together, keeps only its newest bars. So no group grows with the size of a ticker or a delivery.
 """
 
+from bisect import bisect_left, bisect_right, insort
+from collections import defaultdict
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
 from barwright.functions.times import micros
 from barwright.operators import quality
 from barwright.operators.keyed import top_per_key
 from barwright.operators.signals import SIGNAL_LOOKBACK, with_signals
 from barwright.operators.timeline import Timeline, total
+from barwright.schemas import DOUBLE, INT, LONG, TEXT, record
+from barwright.session import task_count
 from barwright.workspace import measured, pinned
 
 _HOUR = micros(timedelta(hours=1))
 _FRAME = SIGNAL_LOOKBACK + 1
 _BLOCK = ["ticker", "level", "block"]
+_ERA_BITS = 8
+# The bar at place i of ``closes`` is the newest one in ``hours[bounds[i]:bounds[i + 1]]``.
+_RUN = record(
+    ticker=TEXT,
+    run=LONG,
+    closes=ArrayType(DOUBLE),
+    bounds=ArrayType(INT),
+    hours=ArrayType(record(hour=LONG, bars=LONG, moment=LONG)),
+)
 
 
 def point_in_time_signals(versions: DataFrame) -> DataFrame:
@@ -38,32 +59,36 @@ def point_in_time_signals(versions: DataFrame) -> DataFrame:
             _hour_number("valid_from").alias("start"),
             _hour_number("valid_to").alias("end"),
         ),
-        first=F.min("start"),
-        last=F.max("start"),
+        first=F.min(_era("start")),
+        last=F.max(_era("start")),
+        count=F.count("*"),
     )
-    last = span["last"] or 0
-    levels = (last - (span["first"] or 0) + 1).bit_length()
-    # Hours count back from the last one, so that a version that still holds begins at 0.
-    ranges = lives.where("sound = 1").withColumns(
-        {"low": F.coalesce(last + 1 - F.col("end"), F.lit(0)), "high": last + 1 - F.col("start")}
+    known = lives.where("sound = 1 AND NOT (start <=> end)").select(
+        "ticker", F.unix_micros("timestamp").alias("moment"), "close", "start", "end"
     )
-    back = last - F.col("hour")
-    own_blocks = [_block(level, F.shiftright(back, level)) for level in range(levels)]
-    newest = F.slice(F.sort_array(F.flatten(F.collect_list("newest")), asc=False), 1, _FRAME)
-    frames = (
-        _history_sizes(lives)
-        .select("*", F.inline(F.array(*own_blocks)))
-        .join(_newest_by_block(ranges, levels), _BLOCK)
-        .groupBy("ticker", "hour")
-        .agg(F.max("bars").alias("bars"), newest.alias("newest"))
-        .select("ticker", "hour", "bars", F.posexplode("newest").alias("age", "bar"))
-        .select("*", "bar.*")
+    eras = lives.select("ticker", _era("start").alias("era")).distinct()
+    hours = _history_sizes(lives).select(
+        "ticker", _era("hour").alias("era"), F.col("hour").alias("start"), "bars"
+    )
+    runs = (
+        _coming_or_going(known)
+        .unionByName(_outlasting(known, eras, span["first"] or 0, span["last"] or 0))
+        .unionByName(hours, allowMissingColumns=True)
+        .groupBy("ticker", "era")
+        .applyInArrow(_runs, _RUN)
+        .repartition(task_count(versions.sparkSession, span["count"] * _FRAME), "ticker", "run")
+    )
+    first, end = (F.get("bounds", F.col("place") + step) for step in (0, 1))
+    series = runs.select("*", F.posexplode("closes").alias("place", "close")).select(
+        "ticker", "run", "place", "close", F.slice("hours", first + 1, end - first).alias("hours")
     )
-    signals = with_signals(Timeline(frames, ("ticker", "hour"))).to_frame()
-    return signals.where("age = 0").select(
+    signals = with_signals(Timeline(series, ("ticker", "run"), "place")).to_frame()
+    return signals.select("*", F.inline("hours")).select(
         "ticker",
         F.timestamp_micros(F.col("hour") * _HOUR).alias("run_at"),
-        *"bars timestamp close rsi_14 vote_sum signal_composite".split(),
+        "bars",
+        F.timestamp_micros("moment").alias("timestamp"),
+        *"close rsi_14 vote_sum signal_composite".split(),
     )
 
 
@@ -73,6 +98,15 @@ def _hour_number(time: str) -> Column:
     return F.call_function("div", moment + F.pmod(-moment, F.lit(_HOUR)), F.lit(_HOUR))
 
 
+def _era(hour: str) -> Column:
+    return F.shiftright(hour, _ERA_BITS)
+
+
+def _era_hours() -> tuple[Column, Column]:
+    """The first hour of a row's ``era``, and that of the next."""
+    return F.shiftleft("era", _ERA_BITS), F.shiftleft(F.col("era") + 1, _ERA_BITS)
+
+
 def _block(level: int, number: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), number.alias("block"))
 
@@ -85,6 +119,33 @@ def _history_sizes(lives: DataFrame) -> DataFrame:
     return line.carry(bars=total(F.col("step"))).to_frame().where("bars > 0").drop("step")
 
 
+def _coming_or_going(known: DataFrame) -> DataFrame:
+    """The versions in the eras where they start or end, with their lives cut to the era."""
+    own_eras = F.array_distinct(F.array(_era("start"), F.coalesce(_era("end"), _era("start"))))
+    start, end = _era_hours()
+    pieces = known.withColumn("era", F.explode(own_eras)).withColumns(
+        {"start": F.greatest("start", start), "end": F.least("end", end)}
+    )
+    life = ["ticker", "era", "start", "end"]
+    return top_per_key(pieces.where("start < end"), life, ["moment"], _FRAME, "_age").drop("_age")
+
+
+def _outlasting(known: DataFrame, eras: DataFrame, first: int, last: int) -> DataFrame:
+    """For each of the ``eras``, the newest versions that start before it and end after it."""
+    levels = (last - first + 1).bit_length()
+    # Eras count back from the last one, so that a version that still holds begins at 0.
+    ranges = known.withColumns(
+        {"low": F.coalesce(last + 1 - _era("end"), F.lit(0)), "high": last - _era("start")}
+    )
+    back, (start, end) = last - F.col("era"), _era_hours()
+    own_blocks = [_block(level, F.shiftright(back, level)) for level in range(levels)]
+    return (
+        eras.select("*", F.inline(F.array(*own_blocks)))
+        .join(_newest_by_block(ranges.where("low < high"), levels), _BLOCK)
+        .select("ticker", "era", "moment", "close", start.alias("start"), end.alias("end"))
+    )
+
+
 def _newest_by_block(ranges: DataFrame, levels: int) -> DataFrame:
     """Cover each range from ``low`` to before ``high`` with blocks, and keep their newest bars."""
     covering = []
@@ -94,10 +155,45 @@ def _newest_by_block(ranges: DataFrame, levels: int) -> DataFrame:
         # A block is needed where the block of twice its length would reach outside the range.
         covering.append(F.when((first < end) & (first % 2 == 1), _block(level, first)))
         covering.append(F.when((first < end) & (end % 2 == 1), _block(level, end - 1)))
-    rivals = top_per_key(ranges, ["ticker", "low", "high"], ["timestamp"], _FRAME, "_age")
-    placed = rivals.select("ticker", "timestamp", "close", F.inline(F.array(*covering)))
-    return (
-        top_per_key(placed.dropna(subset="level"), _BLOCK, ["timestamp"], _FRAME, "_age")
-        .groupBy(_BLOCK)
-        .agg(F.collect_list(F.struct("timestamp", "close")).alias("newest"))
-    )
+    rivals = top_per_key(ranges, ["ticker", "low", "high"], ["moment"], _FRAME, "_age")
+    placed = rivals.select("ticker", "moment", "close", F.inline(F.array(*covering)))
+    return top_per_key(placed.dropna(subset="level"), _BLOCK, ["moment"], _FRAME, "_age")
+
+
+def _frames(era: pa.Table) -> Iterator[tuple[int, int, list[tuple[int, float]]]]:
+    """Each hour with news, the size of its history, and the time and close of its newest bars.
+
+    The rows that have ``bars`` are those hours, and the others are versions.
+    """
+    names = "start", "end", "moment", "close", "bars"
+    columns = (era[name].fill_null(0).to_numpy().tolist() for name in names)
+    coming, going, sizes, history = defaultdict(list), defaultdict(list), {}, []
+    for start, end, moment, close, bars in zip(*columns):
+        if bars:
+            sizes[start] = bars
+        else:
+            coming[start].append((moment, close))
+            going[end].append((moment,))
+    for hour in sorted({*coming, *going, *sizes}):
+        for time in going.get(hour, ()):
+            del history[bisect_left(history, time)]
+        for bar in coming.get(hour, ()):
+            insort(history, bar)
+        if hour in sizes:
+            yield hour, sizes[hour], history[-_FRAME:]
+
+
+def _runs(era: pa.Table) -> pa.Table:
+    """One ticker's era as runs. A new run starts where a frame does not continue the last one."""
+    ticker, runs, last = era["ticker"][0].as_py(), [], []
+    for hour, bars, frame in _frames(era):
+        added = frame[bisect_right(frame, last[-1]) :] if last else []
+        if (last + added)[-_FRAME:] != frame:
+            runs.append({"ticker": ticker, "run": hour, "closes": [], "bounds": [0], "hours": []})
+            added = frame
+        run, last = runs[-1], frame
+        run["closes"] += [close for _, close in added]
+        run["bounds"] += [len(run["hours"])] * len(added)
+        run["hours"].append((hour, bars, frame[-1][0]))
+        run["bounds"][-1] += 1
+    return pa.Table.from_pylist(runs, to_arrow_schema(_RUN))

@@ -1,5 +1,6 @@
 """Every query gives the rows of its SQL statement."""
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -75,3 +76,19 @@ def test_the_risk_of_an_account_that_is_summed_in_parts(spark, tmp_path, any_ses
     walks = (prices_of(f"T{n}", random_walk(30, n), n % 20) for n in range(2, len(held)))
     tables = {"portfolios": books, "daily_prices": [row for walk in walks for row in walk]}
     check(spark, ledger.portfolio_value_at_risk, odd_dataset.write_dataset(tmp_path, **tables))
+
+
+def test_past_signals_with_corrections_that_come_weeks_late(spark, tmp_path):
+    rng, raw = random.Random(3), []
+    for place, close in enumerate(random_walk(300, 3)):
+        age = 1500 - 4 * place
+        raw.append(delivery("A", ago(age), close, ago(min(age - 1, 1300)).isoformat()))
+        for _ in range(rng.choice([0, 0, 0, 1, 2])):
+            arrival = ago(age - rng.choice([1, 2, 30, 300, 900])).isoformat()
+            raw.append(delivery("A", ago(age), rng.choice([close + 1, -1.0]), arrival))
+    # One bar is corrected in every hour, so also in the first hour of an era.
+    raw += [delivery("B", ago(400), 1.0 + age, ago(age).isoformat()) for age in range(300)]
+    # Withdrawing the newest bars brings back a frame that was delivered long before.
+    raw += [delivery("A", ago(age), -1.0, ago(-900).isoformat()) for age in range(304, 900, 4)]
+    data_dir = odd_dataset.write_dataset(tmp_path, bronze_bars=raw)
+    check(spark, indicators.point_in_time_signals, data_dir)

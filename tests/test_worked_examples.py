@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pytest import approx
 
+from barwright.operators import point_in_time, signals
 from barwright.queries import audits, bars, indicators, ledger, prices, strategies, trading
 from barwright.queries.dataset import NOW, TABLES
 from tests.odd_dataset import write_dataset
@@ -174,6 +175,20 @@ def test_point_in_time_signals(ask):
     ]
 
 
+def test_hours_that_only_add_bars_share_one_series(ask, monkeypatch):
+    sizes = []
+
+    def counted(line):
+        sizes.append(line.rows.count())
+        return signals.with_signals(line)
+
+    monkeypatch.setattr(point_in_time, "with_signals", counted)
+    raw = [delivered(number, 10.0 + number, 60 * number + 60) for number in range(200)]
+    found = ask(indicators.point_in_time_signals, "bars close", bronze_bars=raw)
+    assert found == [(number + 1, 10 + number) for number in range(200)]
+    assert sizes[0] <= 200 + signals.SIGNAL_LOOKBACK
+
+
 RELOAD = {
     "stored_bars": [bar("A", ago(9 - n), close) for n, close in enumerate([10.0, 11.0, 12.0])]
     + [bar("OLD", ago(8))],
