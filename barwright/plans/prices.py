@@ -18,7 +18,12 @@ from barwright.sources.prices import (
     read_prices,
 )
 from barwright.sources.tables import Table
-from barwright.sources.vendor_files import vendor_rows, with_vendor_columns, write_cleaned_copies
+from barwright.sources.vendor_files import (
+    stored_copies,
+    vendor_rows,
+    with_vendor_columns,
+    write_cleaned_copies,
+)
 from barwright.workspace import pinned
 
 log = logging.getLogger(__name__)
@@ -60,9 +65,10 @@ def ingest_vendor_files(
     """
     landed = read_files(list_files(spark, landing_path))
     report = pinned(vendor.file_report(vendor_rows(landed), landed.rejected))
+    stored = stored_copies(spark, cleaned_path)
     for group in landed.groups:
         cleaned = vendor.cleaned_rows(with_vendor_columns(group), report, ["row"])
-        write_cleaned_copies(cleaned, cleaned_path)
+        write_cleaned_copies(cleaned, cleaned_path, stored)
     _store_report(report, report_path)
     return report
 

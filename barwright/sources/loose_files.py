@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from barwright.schemas import LONG, TEXT, record
-from barwright.session import changed_settings
+from barwright.session import changed_settings, many_files
 from barwright.sources import files
 from barwright.sources.frames import require
 from barwright.workspace import pinned
@@ -54,7 +54,8 @@ class LooseFiles:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """The ``path``, ``length`` and ``file_key`` (the path below ``root``) of all files."""
     require(spark, root, "folder of files")
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
+    with many_files(spark):
+        scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
     # A scan passes over files of no bytes, although Spark has listed them.
     listed = [unquote(uri).replace(":///", ":/", 1) for uri in scan.inputFiles()]
     paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
@@ -71,6 +72,11 @@ def watch_files(spark: SparkSession, root: str, max_files: int | None = None) ->
 
 def read_files(listing: DataFrame) -> LooseFiles:
     """Read the listed files, once, so that a file replaced meanwhile cannot show in two forms."""
+    with many_files(listing.sparkSession):
+        return _read_files(listing)
+
+
+def _read_files(listing: DataFrame) -> LooseFiles:
     spark, listed = listing.sparkSession, listing.collect()
     key_of = {file.path: file.file_key for file in listed}
     promised, by_layout = dict.fromkeys(key_of.values()), defaultdict(list)

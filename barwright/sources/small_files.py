@@ -16,23 +16,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _BATCHES_PER_ROW_GROUP = 32
 
 
-def write_files(rows: DataFrame, name: Column, columns: Sequence[Column | str], root: str) -> None:
+def write_files(rows: DataFrame, name: Column, columns: Sequence[str], root: str) -> None:
     """Write each row's ``columns`` to the new file ``name`` below ``root``, which all tasks mount.
 
     A file's rows must follow each other in one partition. Each file appears whole, and a repeated
     task writes the same files again.
     """
-    named = rows.select(name.alias(uuid.uuid4().hex), *columns)
+    row = F.struct(*("`" + column.replace("`", "``") + "`" for column in columns))
+    named = rows.select(name.alias("name"), row.alias("row"))
     named.mapInArrow(partial(_write, root), "files long").collect()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
-        names, rows = pc.run_end_encode(batch[0]), batch.remove_column(0)
+        names, rows = pc.run_end_encode(batch[0]), pa.RecordBatch.from_struct_array(batch[1])
         bounds = pairwise([0, *names.run_ends.to_pylist()])
         for name, (start, end) in zip(names.values.to_pylist(), bounds):
             yield name, rows.slice(start, end - start)

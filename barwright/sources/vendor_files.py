@@ -2,13 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.functions.times import assume_utc
 from barwright.schemas import TEXT, TIME, VENDOR_QUOTES, record
+from barwright.sources import files
 from barwright.sources.frames import empty
 from barwright.sources.loose_files import LooseFiles
+from barwright.sources.small_files import write_files
 
 # Our columns, and the names under which a file may have them; the first that it has counts.
 VENDOR_COLUMNS = {
@@ -23,6 +25,8 @@ VENDOR_COLUMNS = {
 CLEANED_COLUMNS = "file_key cleaned_key ticker fetched_at timestamp price volume".split()
 
 _FOLDER = "file"
+# The types that read back the same whether Arrow or Spark has written them.
+_PLAIN_TYPES = set("boolean tinyint smallint int bigint float double string date timestamp".split())
 _VENDOR_ROWS = record(VENDOR_QUOTES, day=TIME)
 
 
@@ -61,11 +65,16 @@ def vendor_rows(landed: LooseFiles) -> DataFrame:
     return reduce(DataFrame.union, parts, empty(landed.rejected.sparkSession, _VENDOR_ROWS))
 
 
-def write_cleaned_copies(cleaned: DataFrame, path: str) -> None:
+def stored_copies(spark: SparkSession, path: str) -> set[str]:
+    """The names of the cleaned copies at ``path``."""
+    return {name.partition("=")[2] for name in files.children(spark, path)}
+
+
+def write_cleaned_copies(cleaned: DataFrame, path: str, stored: set[str]) -> None:
     """Write the cleaned rows of files with one schema, each file over a folder of its own.
 
     The rest of ``row`` keeps its names and types. A name that is one of ours gets ``vendor_``
-    before it.
+    before it. ``stored`` are the ``stored_copies`` of earlier runs.
     """
     sources = _source_names(cleaned)
     used = [sources[name] for name in ("timestamp", "c4_close", "c5_volume")]
@@ -80,11 +89,17 @@ def write_cleaned_copies(cleaned: DataFrame, path: str) -> None:
     legible = F.regexp_replace(F.right("cleaned_key", F.lit(80)), r"[^\w-]", "_")
     folder = F.concat_ws("-", legible, F.substring(F.sha2("file_key", 256), 1, 16))
     passed = [F.col("row")[name].alias(free(name)) for name in rest]
-    (
-        cleaned.select(*CLEANED_COLUMNS, *passed, folder.alias(_FOLDER))
-        .hint("rebalance", _FOLDER)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_FOLDER)
-        .parquet(path)
-    )
+    copies = cleaned.select(*CLEANED_COLUMNS, *passed, folder.alias(_FOLDER))
+    dealt, root = copies.hint("rebalance", _FOLDER), files.local_path(cleaned.sparkSession, path)
+    if root and {kind for _, kind in copies.dtypes} <= _PLAIN_TYPES and _all_new(copies, stored):
+        file = F.format_string(f"{_FOLDER}=%s/part-%05d.parquet", _FOLDER, F.spark_partition_id())
+        write_files(dealt.sortWithinPartitions(_FOLDER), file, copies.columns[:-1], root)
+        files.touch(cleaned.sparkSession, f"{path}/_SUCCESS")
+    else:
+        writer = dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(_FOLDER).parquet(path)
+
+
+def _all_new(copies: DataFrame, stored: set[str]) -> bool:
+    folders = copies.select(_FOLDER).distinct()
+    return not stored or stored.isdisjoint(folders.toArrow()[_FOLDER].to_pylist())

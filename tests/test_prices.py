@@ -222,6 +222,26 @@ def test_cleaned_copies_keep_unknown_columns_and_are_replaced_whole(
     assert ingest(tmp_path / "later") == ({"TEXT": "saved"}, extras | {"TEXT": {"tags": ["a"]}})
 
 
+def test_many_small_files_share_tasks_and_keep_their_types(spark, tmp_path):
+    extras = {"a.`b": pa.array([1], pa.int8()), "seen": [day(1)], "on": [day(1).date()]}
+    for number in range(300):
+        columns = {"timestamp": ["2025-01-01"], "price": [str(number)], **extras}
+        write_file(tmp_path / f"landing/raw/prices/T{number}_1.parquet", columns)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small-files")
+    try:
+        jobs.ingest_vendor_files(spark, *(f"{tmp_path}/{f}" for f in ("landing", "out", "report")))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small-files"))
+    stages = [tracker.getStageInfo(stage) for job in started for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 300
+    copies = spark.read.parquet(f"{tmp_path}/out")
+    assert copies.dtypes[7:10] == [("a.`b", "tinyint"), ("seen", "timestamp"), ("on", "date")]
+    expected = [(number, 1, day(1), day(1).date()) for number in range(300)]
+    assert values(copies, "price", *extras) == expected
+
+
 def test_a_quote_must_be_one_whole_document(spark):
     endings = ["", " \n", ',{"x":1}', "] junk", "]", ",1]", " junk", "}"]
     answers = [("A", day(n), '{"data":{"amount":5}}' + end) for n, end in enumerate(endings)]
