@@ -234,7 +234,7 @@ def _count_words(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
 
 
 def _bigrams(docs: DataFrame, lexicon: Lexicon, units: np.ndarray, further: DataFrame) -> DataFrame:
-    """The counts of neighbouring units in each slice of the texts.
+    """The counts of neighbouring units, as one packed row for each slice of the texts.
 
     Tasks know the ``units`` of their slots. A slice asks ``further`` once for each other word.
     """
@@ -256,7 +256,8 @@ def _bigrams(docs: DataFrame, lexicon: Lexicon, units: np.ndarray, further: Data
         coded.select("slice", "codes", "units")
         .join(found, "slice", "left")
         .mapInArrow(
-            partial(_count_bigrams, lexicon.n_single + ENDING_UNITS), "left int, right int, n long"
+            partial(_count_bigrams, lexicon.n_single + ENDING_UNITS),
+            "left binary, right binary, n binary",
         )
     )
 
@@ -289,8 +290,8 @@ def _count_bigrams(n_units: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 units[places.to_numpy()] = found.to_numpy()
             path = units[unpacked(row["codes"].as_py())]
             pairs, counts = np.unique(np.roll(path, 1) * n_units + path, return_counts=True)
-            left, right = (side.astype(np.int32) for side in np.divmod(pairs, n_units))
-            yield pa.record_batch({"left": left, "right": right, "n": counts})
+            columns = [[packed(values)] for values in (*np.divmod(pairs, n_units), counts)]
+            yield pa.record_batch(columns, ["left", "right", "n"])
 
 
 def _steps(pairs: np.ndarray) -> np.ndarray:

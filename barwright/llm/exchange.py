@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barwright.llm.frames import stored
 from barwright.llm.packing import packed, unpacked
+from barwright.llm.words import bounds_of, ranges
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,7 @@ def exchange_classes(
 
     Rows of one pair add up. ``n_tokens``, the sum of ``n``, only sizes the blocks. The counts stay
     in a table; what is collected and sent out is a class number for each unit, usually one byte.
+    A row may also hold many pairs, as three ``packed`` arrays.
     """
     n_blocks = min(n_units, 1 + max(n_units // BLOCK_UNITS, n_tokens // BLOCK_TOKENS))
     pieces = bigrams.mapInArrow(
@@ -66,7 +68,7 @@ def exchange_classes(
             chosen = units[sweep % min(stride, len(units)) :: stride]
             trial = classes.copy()
             trial[chosen] = wished[chosen]
-            trial_pairs = _class_pairs(neighbours, trial, n_classes)
+            trial_pairs = pairs + _pair_changes(neighbours, classes, trial, n_classes)
             if likelihood(trial_pairs) > likelihood(pairs):
                 classes, pairs, sweep = trial, trial_pairs, sweep + 1
                 break
@@ -84,7 +86,8 @@ def likelihood(pairs: np.ndarray) -> float:
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    terms = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(terms, out=terms), out=terms)
 
 
 def _summed(parts: Iterable[Counts]) -> Counts:
@@ -108,6 +111,15 @@ def _gathered(parts: Iterable[Counts]) -> Iterator[list[Counts]]:
         yield group
 
 
+def _bigram_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    names = "left", "right", "n"
+    for batch in batches:
+        if pa.types.is_binary(kind := batch["n"].type) or pa.types.is_large_binary(kind):
+            yield from ([unpacked(row[name]) for name in names] for row in batch.to_pylist())
+        else:
+            yield [batch[name].to_numpy().astype(np.int64) for name in names]
+
+
 def _deal(
     n_units: int, n_blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -115,11 +127,10 @@ def _deal(
     span = 2 * BLOCK_UNITS * n_units
 
     def sides() -> Iterator[Counts]:
-        for batch in batches:
-            left, right = (batch[name].to_numpy().astype(np.int64) for name in ("left", "right"))
+        for left, right, n in _bigram_arrays(batches):
             for side, (unit, other) in enumerate([(left, right), (right, left)]):
                 place, block = np.divmod(unit, n_blocks)
-                yield block * span + (2 * place + side) * n_units + other, batch["n"].to_numpy()
+                yield block * span + (2 * place + side) * n_units + other, n
 
     for keys, counts in map(_summed, _gathered(sides())):
         bounds = np.searchsorted(keys, span * np.arange(n_blocks + 1))
@@ -176,18 +187,41 @@ def _contexts(block: dict, classes: np.ndarray, n_classes: int) -> tuple:
     units, loops, sizes, others, n = (
         unpacked(block[name]) for name in ("units", "loops", "sizes", "others", "n")
     )
-    cells = np.repeat(np.arange(len(sizes)) * n_classes, sizes) + classes[others]
+    cells = np.repeat(np.arange(len(sizes)) * n_classes, sizes)
+    cells += classes.take(others)
     around = np.bincount(cells, n, len(sizes) * n_classes)
     return classes[units], around.reshape(len(units), 2, n_classes), loops
 
 
 def _class_pairs(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """The counts of class pairs, as if every unit had moved in from one further class."""
+    outside = np.full_like(classes, n_classes)
+    return _pair_changes(neighbours, outside, classes, n_classes + 1)[:-1, :-1].copy()
+
+
+def _pair_changes(
+    neighbours: DataFrame, old: np.ndarray, new: np.ndarray, n_classes: int
+) -> np.ndarray:
+    """How the counts of class pairs change, from the neighbours of only the units that move."""
+
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_classes, n_classes))
+        counts, moves = np.zeros((n_classes, n_classes)), old != new
         for block in _rows(batches):
-            homes, around, loops = _contexts(block, classes, n_classes)
-            np.add.at(counts, homes, around[:, 0])
-            np.add.at(counts, (homes, homes), loops)
+            units, loops, sizes = (unpacked(block[name]) for name in ("units", "loops", "sizes"))
+            moving, starts = np.flatnonzero(moves[units]), bounds_of(sizes)
+            sides = np.concatenate((2 * moving, 2 * moving + 1))
+            places = ranges(starts[sides], sizes[sides])
+            others, n = (unpacked(block[name], places) for name in ("others", "n"))
+            # A pair of two moving units counts only with the first of them.
+            n_after = sizes[2 * moving].sum()
+            n[n_after:] *= ~moves[others[n_after:]]
+            for sign, classes in ((-1, old), (1, new)):
+                own = classes[units[moving]].astype(np.int64)
+                lines = np.concatenate((own, own + n_classes)) * n_classes
+                cells = np.repeat(lines, sizes[sides]) + classes[others]
+                after, before = np.bincount(cells, n, 2 * counts.size).reshape(2, *counts.shape)
+                itself = np.diag(np.bincount(own, loops[moving], n_classes))
+                counts += sign * (after + before.T + itself)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
 
@@ -228,18 +262,13 @@ def move_gains(
     at_home, gains = (rows, homes), np.zeros(after.shape)
     leaving = np.zeros(len(homes))
     for table, near, far in ((pairs, before, after), (pairs.T, after, before)):
-        # Pairs of the new class and a third one. Most units share a few small counts.
-        for third, counts in enumerate(np.ascontiguousarray(near.T)):
-            members = np.flatnonzero((counts > 0) & (homes != third))
-            distinct, which = np.unique(counts[members], return_inverse=True)
-            terms = _growth(table[third], distinct[:, None])
-            terms[:, third] = 0
-            gains[members] += terms[which]
+        _add_third_classes(gains, table, homes, near)
         # Pairs of the home class and another lose the unit, and those with the new class regain it.
-        rest = table[homes] - far
-        terms = _n_log_n(rest)
-        gains += _n_log_n(rest + near[at_home][:, None]) - terms
-        terms -= _n_log_n(table)[homes]
+        some = np.flatnonzero(near[at_home])
+        gains[some] += _growth(table[homes[some]] - far[some], near[some, homes[some], None])
+        units, others = np.divmod(np.flatnonzero(far > 0), len(pairs))
+        terms = np.zeros(far.shape)
+        terms[units, others] = _growth(table[homes[units], others], -far[units, others])
         leaving += terms.sum(axis=1) - terms[at_home]
     inside, count = after + before + loops[:, None], after.sum(axis=1) + loops
     within, sizes = pairs.diagonal(), pairs.sum(axis=0)
@@ -251,5 +280,26 @@ def move_gains(
     return gains
 
 
+def _add_third_classes(
+    gains: np.ndarray, table: np.ndarray, homes: np.ndarray, near: np.ndarray
+) -> None:
+    """Add the pairs of the new class and a third one. Most units share a few small counts."""
+    present = near > 0
+    present[np.arange(len(homes)), homes] = False
+    units, thirds = np.divmod(np.flatnonzero(present), len(table))
+    keys = near[units, thirds].astype(np.int64) * len(table) + thirds
+    distinct, which = np.unique(keys, return_inverse=True)
+    counts, thirds = np.divmod(distinct, len(table))
+    terms = _n_log_n(table[thirds] + counts[:, None]) - _n_log_n(table)[thirds]
+    terms[np.arange(len(thirds)), thirds] = 0
+    # With the units of most terms first, each step adds to one unbroken stretch of rows.
+    sizes = np.bincount(units, minlength=len(homes))
+    order = np.argsort(-sizes)
+    starts, sums = bounds_of(sizes)[order], gains[order]
+    for step, end in enumerate(len(homes) - np.bincount(sizes).cumsum()[:-1]):
+        sums[:end] += terms.take(which[starts[:end] + step], axis=0)
+    gains[order] = sums
+
+
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + added) - _n_log_n(counts)

@@ -11,8 +11,9 @@ def packed(values: np.ndarray) -> bytes:
     return np.array(planes.shape, "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", True)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The inverse of ``packed``."""
+def unpacked(data: bytes, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """The inverse of ``packed``, or just its values at some ``places``."""
     width, size = np.frombuffer(data, "<i8", 2).tolist()
     planes = np.frombuffer(pa.decompress(data[16:], width * size, "zstd", True), np.uint8)
-    return np.stack(planes.reshape(width, size), 1).view(f"<u{width}").ravel().astype(np.int64)
+    wanted = [plane[places] for plane in planes.reshape(width, size)]
+    return np.stack(wanted, 1).view(f"<u{width}").ravel().astype(np.int64)

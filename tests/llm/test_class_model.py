@@ -14,6 +14,7 @@ import pytest
 from barwright.llm import queries
 from barwright.llm.class_model import DISCOUNT, fit_class_model, look_up, score_texts
 from barwright.llm.exchange import exchange_classes, likelihood, move_gains
+from barwright.llm.packing import packed
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, by_id, documents
 from tests.support import frame
@@ -127,6 +128,18 @@ def test_exchanging_ends_where_no_single_move_helps(spark, seed):
         assert likelihood(pairs_under(moved)) <= likelihood(pairs) + 1e-6
 
 
+def test_packed_pairs_cluster_like_single_ones_and_keep_exact_counts(spark):
+    path = np.random.default_rng(4).zipf(1.5, 2000) % 40
+    columns = np.roll(path, 1), path, np.ones_like(path)
+    single = frame(spark, "left int, right int, n long", np.transpose(columns).tolist())
+    halves = [[packed(column[start::2]) for column in columns] for start in (0, 1)]
+    together = frame(spark, "left binary, right binary, n binary", halves)
+    classes, pairs = exchange_classes(together, 40, 5, 3)
+    assert classes.tolist() == exchange_classes(single, 40, 5, 3)[0].tolist()
+    members = np.eye(5)[classes[path]]
+    assert pairs.tolist() == (np.roll(members, 1, axis=0).T @ members).tolist()
+
+
 def test_clustering_that_is_ended_early_says_so(spark, caplog):
     rows = [(0, 1, 9), (0, 2, 9), (1, 3, 9), (2, 3, 9), (3, 0, 18)]
     exchange_classes(frame(spark, "left int, right int, n long", rows), 4, 3, sweeps=0)
