@@ -6,7 +6,6 @@ rare it is. Every word above a small fixed count is clustered on its own, howeve
 rarer one has too few neighbours to be placed alone, so those that end alike form one unit.
 """
 
-import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,13 +14,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.exchange import exchange_classes
 from barwright.llm.frames import derive, lists, named, stored, summarize, whole_text
 from barwright.llm.packing import packed, unpacked
-from barwright.llm.words import bounds_of, scrambled, split_words, utf8
+from barwright.llm.shards import ASKED, answers, ask, shard_count
+from barwright.llm.words import scrambled, split_words, utf8
 
 END = ""
 ENDING_BYTES, ENDING_UNITS = 3, 1024
@@ -31,6 +31,8 @@ LEXICON_WORD_BYTES = 64
 DISCOUNT = 0.75
 # Spark's increasing ids hold the partition above this many bits, and the row in it below.
 ROW_BITS = 33
+# What a word takes in a shard besides its own bytes.
+ENTRY_BYTES = 8
 
 
 class Lexicon(NamedTuple):
@@ -49,7 +51,8 @@ class ClassModel:
     """The words beyond the lexicon as a table, and the small parts that tasks hold.
 
     ``unlisted`` has ``word``, ``n`` and ``own_class``, which is null where the ending decides.
-    ``classes`` are those of the lexicon's words and then of the endings.
+    It is searched in ``n_shards`` parts. ``classes`` are those of the lexicon's words and then of
+    the endings.
     """
 
     unlisted: DataFrame
@@ -57,6 +60,7 @@ class ClassModel:
     classes: np.ndarray
     class_pairs: np.ndarray
     class_types: np.ndarray
+    n_shards: int = 1
 
 
 def fit_class_model(
@@ -97,12 +101,18 @@ def fit_class_model(
     units[:in_lexicon] = np.arange(in_lexicon)
     units = np.concatenate((units, n_single + np.arange(ENDING_UNITS)))
 
-    endings = word_counts.groupBy("ending").agg(F.count_if(~single), F.sum("n")).collect()
-    n_tokens = sum(tokens for _, _, tokens in endings)
-    bigrams = _bigrams(docs, lexicon, units, further)
-    classes, pairs = exchange_classes(bigrams, n_single + ENDING_UNITS, n_classes, sweeps, n_tokens)
+    asked = F.when(listed, 0).otherwise(F.col("n") * (F.octet_length("word") + ENTRY_BYTES))
+    totals = F.count_if(~single), F.sum("n"), F.sum(asked)
+    endings = word_counts.groupBy("ending").agg(*totals).collect()
+    n_tokens = sum(tokens for _, _, tokens, _ in endings)
+    n_shards = shard_count(sum(size for *_, size in endings))
+    n_units = n_single + ENDING_UNITS
+    coded = _with_units(docs, lexicon, units, further, n_shards)
+    classes, pairs = exchange_classes(
+        coded, n_units, n_classes, sweeps, n_tokens, partial(_count_bigrams, n_units)
+    )
     types = np.bincount(classes[: n_single if n_tokens else 0], minlength=n_classes)
-    for ending, count, _ in endings:
+    for ending, count, *_ in endings:
         types[classes[n_single + ending]] += count
 
     @F.arrow_udf("int")
@@ -112,7 +122,7 @@ def fit_class_model(
     placed = stored(further.select("word", "n", class_of("unit").alias("own_class")), "classes")
     rare = word_counts.where(~single & ~listed).select("word", "n")
     unlisted = placed.unionByName(rare, allowMissingColumns=True)
-    return ClassModel(unlisted, lexicon, classes[units], pairs, types)
+    return ClassModel(unlisted, lexicon, classes[units], pairs, types, n_shards)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -123,39 +133,26 @@ def score_texts(docs: DataFrame, model: ClassModel, keys: Sequence[str] = ("doc_
     the end token alone, and long texts are scored whole. Repeated rows each get their result, and
     no rows give no rows. Columns beyond ``keys`` and ``text`` are ignored.
 
-    Tasks score the lexicon's words. Only the others are joined with their counts and classes.
+    Tasks score the lexicon's words. Only the others' counts and classes are looked up in shards.
     """
+    class_counts = model.class_pairs, model.class_types
     partly = derive(
         docs.select(F.struct(*map(named, keys)).alias("keys"), "text"),
         whole_text("text"),
-        """n_tokens long, n_known long, base double, score double,
-           rare array<struct<word: string, by_ending: int, before: int, after: int>>""",
-        partial(_score_listed, model.lexicon, model.classes, model.class_pairs, model.class_types),
+        f"n_tokens long, n_known long, base double, score double, rare array<binary>, {ASKED}",
+        partial(_score_listed, model.lexicon, model.classes, *class_counts, model.n_shards),
     )
     numbered = partly.drop("text").withColumn("row", F.monotonically_increasing_id())
     partly = stored(numbered, "scores")
-    steps, unknown = (
-        F.from_json(F.lit(json.dumps(table.ravel().tolist())), "array<double>")
-        for table in (_steps(model.class_pairs), np.log10(DISCOUNT * model.class_types + 1))
-    )
-    own, n_classes = F.col("own_class"), len(model.class_pairs)
-    previous = F.lag(own).over(Window.partitionBy("row").orderBy("pos"))
-    terms = (
-        steps[F.col("before") * n_classes + own]
-        + F.coalesce(F.log10(F.col("n") - DISCOUNT), unknown[own])
-        + F.coalesce(steps[own * n_classes + F.col("after")], F.lit(0))
-    )
+    slices = partly.where(F.size("rare") > 0).withColumnRenamed("row", "slice")
+    # Only the end token is in class 0, which here says that the ending decides.
+    value = F.col("n") * len(model.class_pairs) + F.coalesce("own_class", F.lit(0))
     rare = (
-        partly.select("row", F.posexplode("rare"))
-        .select("row", "pos", "col.*")
-        .join(model.unlisted, "word", "left")
-        .withColumn("own_class", F.coalesce(own, "by_ending"))
-        .withColumn("before", F.coalesce("before", previous))
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("n_known"),
-            F.sum(F.log10(F.col("n") + 1)).alias("base"),
-            F.sum(terms).alias("score"),
+        slices.select("slice", "rare")
+        .join(answers(slices, model.unlisted.withColumn("value", value), model.n_shards), "slice")
+        .mapInArrow(
+            partial(_score_unlisted, *class_counts),
+            "row long, n_known long, base double, score double",
         )
     )
     n_known, base, score = (
@@ -206,7 +203,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, each token's index among them, and each text's bounds."""
     words = split_words(texts)
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], pa.large_string())])
-    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary))
+    codes = np.insert(words.codes, words.bounds[1:], len(words.vocabulary)).astype(np.intp)
     return vocabulary, codes, words.bounds + np.arange(len(words.bounds))
 
 
@@ -222,7 +219,17 @@ def _endings(vocabulary: pa.Array) -> np.ndarray:
 
 def look_up(lexicon: Lexicon, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's place in the lexicon, or -1, and its slot: that place, or else its ending's."""
-    places = pc.index_in(vocabulary, value_set=lexicon.words).fill_null(-1).to_numpy()
+    words = vocabulary.dictionary_encode()
+    places, slots = _look_up_distinct(lexicon, words.dictionary)
+    codes = words.indices.to_numpy()
+    return places[codes], slots[codes]
+
+
+def _look_up_distinct(lexicon: Lexicon, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # Arrow hashes the set that it searches anew each time, and a slice's words are the smaller one.
+    found = pc.index_in(lexicon.words, value_set=vocabulary).fill_null(-1).to_numpy()
+    listed, places = np.flatnonzero(found >= 0), np.full(len(vocabulary), -1)
+    places[found[listed]] = listed
     return places, np.where(places >= 0, places, len(lexicon.words) + _endings(vocabulary))
 
 
@@ -233,65 +240,60 @@ def _count_words(slices: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, ["word", "ending", "n"])
 
 
-def _bigrams(docs: DataFrame, lexicon: Lexicon, units: np.ndarray, further: DataFrame) -> DataFrame:
-    """The counts of neighbouring units, as one packed row for each slice of the texts.
+def _with_units(
+    docs: DataFrame, lexicon: Lexicon, units: np.ndarray, further: DataFrame, n_shards: int
+) -> DataFrame:
+    """One row for each slice of the texts: its tokens, and the units of its distinct words.
 
     Tasks know the ``units`` of their slots. A slice asks ``further`` once for each other word.
     """
     coded = summarize(
         docs,
         whole_text("text"),
-        "codes binary, units binary, unlisted array<string>",
-        partial(_code_slices, lexicon, units),
+        f"codes binary, units binary, {ASKED}",
+        partial(_code_slices, lexicon, units, n_shards),
     )
     coded = stored(coded.withColumn("slice", F.monotonically_increasing_id()), "tokens")
-    found = (
-        coded.select("slice", F.posexplode("unlisted").alias("place", "word"))
-        .join(further, "word")
-        .repartition("slice")
-        .groupBy("slice")
-        .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
-    )
-    return (
-        coded.select("slice", "codes", "units")
-        .join(found, "slice", "left")
-        .mapInArrow(
-            partial(_count_bigrams, lexicon.n_single + ENDING_UNITS),
-            "left binary, right binary, n binary",
-        )
-    )
+    found = answers(coded, further.withColumnRenamed("unit", "value"), n_shards)
+    return coded.select("slice", "codes", "units").join(found, "slice", "left")
 
 
 def _code_slices(
-    lexicon: Lexicon, units: np.ndarray, slices: Iterator[pa.Array]
+    lexicon: Lexicon, units: np.ndarray, n_shards: int, slices: Iterator[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
     """Each slice's tokens as indices into its distinct words, of which the unlisted come first."""
     for texts in slices:
         vocabulary, codes, _ = _tokens(texts)
-        places, slots = look_up(lexicon, vocabulary)
-        order = np.argsort(places >= 0, kind="stable")
-        unlisted = vocabulary.filter(places < 0).cast(texts.type)
+        places, slots = _look_up_distinct(lexicon, vocabulary)
+        unlisted, asked = ask(vocabulary, np.flatnonzero(places < 0), n_shards)
+        order = np.concatenate((unlisted, np.flatnonzero(places >= 0)))
         yield pa.record_batch(
             {
-                "codes": [packed(np.argsort(order)[codes])],
+                "codes": [packed(_ranks(order, len(vocabulary))[codes])],
                 "units": [packed(units[slots[order]])],
-                "unlisted": lists(np.array([0, len(unlisted)]), unlisted),
+                "asked": lists(np.array([0, len(asked)]), asked),
             }
         )
 
 
-def _count_bigrams(n_units: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbouring units. A text's first token follows an end token."""
+def _ranks(order: np.ndarray, size: int) -> np.ndarray:
+    """Where each number below ``size`` stands in ``order``, or -1."""
+    ranks = np.full(size, -1)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
+def _count_bigrams(n_units: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Pairs of neighbouring units, and their counts. A text's first token follows an end token."""
     for batch in batches:
         for row in batch.to_struct_array():
             units = unpacked(row["units"].as_py())
             if row["found"].is_valid:
-                places, found = row["found"].values.flatten()
-                units[places.to_numpy()] = found.to_numpy()
+                found = row["found"].values.to_numpy()
+                np.copyto(units[: len(found)], found, where=found > 0)
             path = units[unpacked(row["codes"].as_py())]
             pairs, counts = np.unique(np.roll(path, 1) * n_units + path, return_counts=True)
-            columns = [[packed(values)] for values in (*np.divmod(pairs, n_units), counts)]
-            yield pa.record_batch(columns, ["left", "right", "n"])
+            yield [*np.divmod(pairs, n_units), counts]
 
 
 def _steps(pairs: np.ndarray) -> np.ndarray:
@@ -301,40 +303,73 @@ def _steps(pairs: np.ndarray) -> np.ndarray:
     return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / (sizes + 1))
 
 
+def _weights(counts: np.ndarray, types: np.ndarray) -> np.ndarray:
+    """The log10 of each word's share of its class, times that class's N + 1."""
+    return np.log10(np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types + 1))
+
+
 def _score_listed(
-    lexicon: Lexicon, classes: np.ndarray, pairs: np.ndarray, types: np.ndarray, texts: pa.Array
+    lexicon: Lexicon,
+    classes: np.ndarray,
+    pairs: np.ndarray,
+    types: np.ndarray,
+    n_shards: int,
+    texts: pa.Array,
 ) -> tuple:
     """Each text's sums, but for the terms that involve a word outside the lexicon.
 
     Transitions are smoothed towards the class frequencies. In a class of N tokens and T words, a
-    word has (count - DISCOUNT) / (N + 1) and the unknown word (DISCOUNT * T + 1) / (N + 1).
+    word has (count - DISCOUNT) / (N + 1) and the unknown word (DISCOUNT * T + 1) / (N + 1). What
+    the other terms need is kept for the whole slice in the row of its first text.
     """
     vocabulary, codes, bounds = _tokens(texts)
-    places, slots = look_up(lexicon, vocabulary)
+    places, slots = _look_up_distinct(lexicon, vocabulary)
     listed, word_class = places >= 0, classes[slots].astype(np.int32)
     counts = np.where(listed, lexicon.counts[places], 0)
-    weights = np.log10(np.where(counts > 0, counts - DISCOUNT, DISCOUNT * types[word_class] + 1))
-    path = word_class[codes]
-    unlisted = ~listed[codes]
-    steps = _steps(pairs)[np.roll(path, 1), path] * ~(unlisted | np.roll(unlisted, 1))
-    # Every text ends in a listed token, so both neighbours exist. An unlisted one's class is null.
-    rare = np.flatnonzero(unlisted)
-    entries = pa.record_batch(
-        {
-            "word": vocabulary.take(codes[rare]),
-            "by_ending": path[rare],
-            "before": pa.array(path[rare - 1], mask=unlisted[rare - 1]),
-            "after": pa.array(path[rare + 1], mask=unlisted[rare + 1]),
-        }
-    )
+    weights = _weights(counts, types[word_class])
+    # Until they are looked up, unlisted words are in one further class, where steps cost nothing.
+    path = np.where(listed, word_class, len(pairs))[codes]
+    steps = np.pad(_steps(pairs), (0, 1))[np.roll(path, 1), path]
+    # Every text ends in a listed token, so both neighbours exist.
+    rare = np.flatnonzero(path == len(pairs))
+    unlisted, asked = ask(vocabulary, np.flatnonzero(~listed), n_shards)
+    owners = np.searchsorted(bounds[1:], rare, "right")
+    which = _ranks(unlisted, len(vocabulary))[codes[rare]]
+    entries = owners, which, word_class[codes[rare]], path[rare - 1], path[rare + 1]
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, bounds[:-1])
 
+    def in_first_row(values: pa.Array) -> pa.ListArray:
+        return lists(np.repeat([0, len(values)], [1, len(texts)]), values)
+
     return (
         np.diff(bounds),
         per_text((counts > 0).astype(np.int64)[codes]),
         per_text(np.log10(counts + 1)[codes]),
         per_text(steps + (weights * listed)[codes]),
-        lists(bounds_of(unlisted)[bounds], entries.to_struct_array()),
+        in_first_row(pa.array(map(packed, entries))),
+        in_first_row(asked),
     )
+
+
+def _score_unlisted(
+    pairs: np.ndarray, types: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The sums that ``_score_listed`` left out. A slice's rows are numbered on from its first."""
+    steps = np.pad(_steps(pairs), (0, 1))
+    for batch in batches:
+        for row in batch.to_struct_array():
+            owners, which, by_ending, before, after = map(unpacked, row["rare"].as_py())
+            counts, own = np.divmod(row["found"].values.to_numpy()[which], len(pairs))
+            own = np.where(own > 0, own, by_ending)
+            before = np.where(before < len(pairs), before, np.roll(own, 1))
+            terms = steps[before, own] + _weights(counts, types[own]) + steps[own, after]
+            yield pa.record_batch(
+                {
+                    "row": row["slice"].as_py() + np.arange(owners[-1] + 1),
+                    "n_known": np.bincount(owners, counts > 0).astype(np.int64),
+                    "base": np.bincount(owners, np.log10(counts + 1)),
+                    "score": np.bincount(owners, terms),
+                }
+            )

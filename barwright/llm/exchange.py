@@ -6,7 +6,7 @@ turn into blocks, and each block's neighbours are one row of a stored table.
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, pairwise
 
@@ -29,12 +29,20 @@ TOLERANCE = 1e-3
 BLOCK_UNITS, BLOCK_TOKENS = 4096, 1 << 20
 # A task gathers this many counts before it adds up those of equal pairs.
 GATHERED_COUNTS = 1 << 20
+# A task of a sweep takes about this many blocks, unless that would leave cores idle.
+TASK_BLOCKS = 32
 
 Counts = tuple[np.ndarray, np.ndarray]
+BigramReader = Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence[np.ndarray]]]
 
 
 def exchange_classes(
-    bigrams: DataFrame, n_units: int, n_classes: int, sweeps: int | None = None, n_tokens: int = 0
+    bigrams: DataFrame,
+    n_units: int,
+    n_classes: int,
+    sweeps: int | None = None,
+    n_tokens: int = 0,
+    read: BigramReader | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the counts of class pairs, from rows of ``left``, ``right``, ``n``.
 
@@ -46,13 +54,17 @@ def exchange_classes(
 
     Rows of one pair add up. ``n_tokens``, the sum of ``n``, only sizes the blocks. The counts stay
     in a table; what is collected and sent out is a class number for each unit, usually one byte.
-    A row may also hold many pairs, as three ``packed`` arrays.
+    A row may also hold many pairs, as three ``packed`` arrays. For rows of any other form, ``read``
+    turns a task's batches into such triples of arrays. Doing that in a Python step beforehand would
+    start a second worker for every task, and double the memory that they hold outside the heap.
     """
     n_blocks = min(n_units, 1 + max(n_units // BLOCK_UNITS, n_tokens // BLOCK_TOKENS))
     pieces = bigrams.mapInArrow(
-        partial(_deal, n_units, n_blocks), "block long, keys binary, n binary"
+        partial(_deal, read or _bigram_arrays, n_units, n_blocks),
+        "block long, keys binary, n binary",
     )
-    neighbours = stored(_blocks(pieces, n_units, n_blocks), "neighbours")
+    n_tasks = max(bigrams.sparkSession.sparkContext.defaultParallelism, n_blocks // TASK_BLOCKS)
+    neighbours = stored(_blocks(pieces, n_units, n_blocks), "neighbours").coalesce(n_tasks)
     classes = np.resize(np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes)), n_units - 1)
     classes = np.insert(classes, 0, 0)
     pairs = _class_pairs(neighbours, classes, n_classes)
@@ -93,10 +105,19 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 def _summed(parts: Iterable[Counts]) -> Counts:
     """The distinct keys in order, and the sum of each one's counts."""
     keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[starts], np.add.reduceat(counts[order], starts)
+    count_bits = int(counts.max()).bit_length()
+    if int(keys.max()).bit_length() + count_bits < 64:
+        # Sorting keys with their counts in the low bits is several times faster, and in place.
+        keys <<= count_bits
+        keys |= counts
+        keys.sort()
+        np.bitwise_and(keys, (1 << count_bits) - 1, out=counts)
+        keys >>= count_bits
+    else:
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+    last = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    return keys[last], np.diff(counts.cumsum(out=counts)[last], prepend=0)
 
 
 def _gathered(parts: Iterable[Counts]) -> Iterator[list[Counts]]:
@@ -121,13 +142,13 @@ def _bigram_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarra
 
 
 def _deal(
-    n_units: int, n_blocks: int, batches: Iterator[pa.RecordBatch]
+    read: BigramReader, n_units: int, n_blocks: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each pair for the blocks of both its units, keyed by place in the block, side and other."""
     span = 2 * BLOCK_UNITS * n_units
 
     def sides() -> Iterator[Counts]:
-        for left, right, n in _bigram_arrays(batches):
+        for left, right, n in read(batches):
             for side, (unit, other) in enumerate([(left, right), (right, left)]):
                 place, block = np.divmod(unit, n_blocks)
                 yield block * span + (2 * place + side) * n_units + other, n
@@ -240,11 +261,14 @@ def _best_classes(
     def choices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _rows(batches):
             homes, around, loops = _contexts(block, classes, len(pairs))
-            gains = move_gains(pairs, homes, around, loops)[:, 1:]
+            ceilings = gain_ceilings(pairs, homes, around, loops)[:, 1:]
+            hopeful = np.flatnonzero((homes > 0) & (ceilings > 0).any(axis=1))
+            gains = move_gains(pairs, homes[hopeful], around[hopeful], loops[hopeful])[:, 1:]
             best = gains.max(axis=1)
-            moving = (homes > 0) & (best > MIN_GAIN)
-            targets = packed(np.where(moving, 1 + gains.argmax(axis=1), homes))
-            row = {"block": block["block"], "targets": targets, "gain": best[moving].sum()}
+            moving = best > MIN_GAIN
+            targets = homes.copy()
+            targets[hopeful[moving]] = 1 + gains.argmax(axis=1)[moving]
+            row = {"block": block["block"], "targets": packed(targets), "gain": best[moving].sum()}
             yield pa.RecordBatch.from_pylist([row])
 
     blocks = neighbours.mapInArrow(choices, "block long, targets binary, gain double").collect()
@@ -254,6 +278,27 @@ def _best_classes(
     return wished, math.fsum(row.gain for row in blocks)
 
 
+def gain_ceilings(
+    pairs: np.ndarray, homes: np.ndarray, around: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """An upper bound on ``move_gains`` from two matrix products. It shows that most units stay.
+
+    When a count n changes by d, n log n grows by at least d (log n + 1), and by at most d * d / n
+    more. Three counts meet in a class's pair with itself, so their squares are taken three times.
+    """
+    cells, sizes = np.maximum(pairs, 1), pairs.sum(axis=0)
+    slopes, bends = np.log(cells) + 1, (1 + 2 * np.eye(len(pairs))) / cells
+    with_sizes = slopes.T - 2 * (np.log(np.maximum(sizes, 1)) + (sizes > 0))
+    counts = np.column_stack((around.reshape(len(homes), -1), loops))
+    linear = counts @ np.vstack((with_sizes, slopes, with_sizes.diagonal()))
+    ceilings = np.square(counts, out=counts) @ np.vstack((bends.T, bends, bends.diagonal()))
+    at_home = np.arange(len(homes)), homes
+    ceilings += (ceilings[at_home] - linear[at_home])[:, None]
+    ceilings += linear
+    ceilings[at_home] = 0
+    return ceilings
+
+
 def move_gains(
     pairs: np.ndarray, homes: np.ndarray, around: np.ndarray, loops: np.ndarray
 ) -> np.ndarray:

@@ -6,14 +6,20 @@ import pyarrow as pa
 
 def packed(values: np.ndarray) -> bytes:
     """Integers from 0 up. Bytes of equal weight are put together, where they compress better."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
-    planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T
-    return np.array(planes.shape, "<i8").tobytes() + pa.compress(planes.tobytes(), "zstd", True)
+    largest = int(values.max(initial=1))
+    narrow = values.astype(np.min_scalar_type(largest))
+    planes = [(narrow >> bits).astype(np.uint8) for bits in range(0, largest.bit_length(), 8)]
+    shape = np.array([len(planes), len(values)], "<i8")
+    return shape.tobytes() + pa.compress(b"".join(planes), "zstd", True)
 
 
 def unpacked(data: bytes, places: np.ndarray | slice = slice(None)) -> np.ndarray:
     """The inverse of ``packed``, or just its values at some ``places``."""
     width, size = np.frombuffer(data, "<i8", 2).tolist()
     planes = np.frombuffer(pa.decompress(data[16:], width * size, "zstd", True), np.uint8)
-    wanted = [plane[places] for plane in planes.reshape(width, size)]
-    return np.stack(wanted, 1).view(f"<u{width}").ravel().astype(np.int64)
+    *lower, highest = planes.reshape(width, size)
+    values = highest[places].astype(np.min_scalar_type(256**width - 1))
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane[places]
+    return values.astype(np.int64)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 from functools import cache
@@ -11,13 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barwright.llm import queries
+from barwright.llm import class_model, exchange, frames, queries, shards
 from barwright.llm.class_model import DISCOUNT, fit_class_model, look_up, score_texts
-from barwright.llm.exchange import exchange_classes, likelihood, move_gains
-from barwright.llm.packing import packed
+from barwright.llm.exchange import exchange_classes, gain_ceilings, likelihood, move_gains
+from barwright.llm.packing import packed, unpacked
 from tests.llm import plain
-from tests.llm.samples import ODD_TEXTS, by_id, documents
-from tests.support import frame
+from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
+from tests.support import frame, plan_of
 
 COUNTS = ("n_tokens", "n_known", "train_tokens", "base_score")
 GRAMMAR = ["the a this".split(), "cat dog bird fox".split(), "sleeps runs sings".split()]
@@ -98,6 +99,78 @@ def test_thousands_of_words_that_end_alike_are_placed_by_their_own_neighbours(sp
     assert set(classes_of(model, nouns)).isdisjoint(classes_of(model, verbs))
 
 
+@pytest.fixture(scope="module")
+def model_plans(spark):
+    plans = []
+
+    def stored(rows, label):
+        plans.append(plan_of(rows))
+        return frames.stored(rows, label)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(class_model, "stored", stored)
+        patch.setattr(exchange, "stored", stored)
+        docs = documents(spark, [sentences(50, 1)])
+        scored = score_texts(docs, fit_class_model(docs, 4, sweeps=0, lexicon_words=2))
+    return "".join([*plans, plan_of(scored)])
+
+
+def test_no_task_needs_a_second_python_worker(model_plans):
+    stages = re.split("Exchange|Physical Plan", model_plans)
+    assert max(len(re.findall("InArrow|EvalPython", stage)) for stage in stages) == 1
+
+
+def test_joins_are_on_slices_and_texts_and_never_on_their_single_words(model_plans):
+    assert re.findall(r"Join \[(\w+)", model_plans) == ["slice", "row", "slice"]
+
+
+def test_words_that_are_looked_up_in_shards_get_the_classes_of_listed_ones(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 2000)
+    texts = [*ODD_TEXTS, *ODD_TEXTS[::2], *(sentences(20, seed) for seed in range(10))]
+    tokens = sorted({token for text in texts for token in plain.tokens(text)})
+    sharded, listed = (fit_class_model(documents(spark, texts), 5, 1, 2, n) for n in (0, 1000))
+    assert len(sharded.lexicon.words) == 1
+    assert classes_of(sharded, tokens) == classes_of(listed, tokens)
+    assert sharded.class_pairs.tolist() == listed.class_pairs.tolist()
+
+
+def test_a_corpus_far_larger_than_the_training_texts_is_scored_in_lanes(spark, monkeypatch):
+    monkeypatch.setattr(shards, "SHARD_BYTES", 500)
+    training = [sentences(20, seed) for seed in range(5)]
+    texts = [f"{sentences(2, seed)} {prose(30, seed)} {sentences(2, -seed)}" for seed in range(60)]
+    model = fit_class_model(documents(spark, training), 5, 4, 2, lexicon_words=2)
+    assert 1 < model.n_shards < sum(map(len, texts)) // (2 * shards.SHARD_BYTES)
+    result = by_id(score_texts(documents(spark, texts), model), "score")
+    expected = dict(enumerate(plain_scores(model, training, texts, 5)))
+    assert result == pytest.approx(expected, rel=1e-10)
+
+
+@pytest.mark.parametrize("bits", [0, 1, 8, 9, 17, 25, 33, 57, 63])
+def test_packing_keeps_integers_of_any_width(bits):
+    values = np.append(np.random.default_rng(bits).integers(0, 2**bits, 50), 2**bits - 1)
+    assert unpacked(packed(values)).tolist() == values.tolist()
+    assert unpacked(packed(values), np.array([50, 3])).tolist() == values[[50, 3]].tolist()
+    assert unpacked(packed(values[:0])).tolist() == []
+
+
+@pytest.mark.parametrize("key", [9, 2**60 - 1, 2**60, 2**63 - 1])
+def test_counts_add_up_however_large_their_keys(key):
+    parts = [(np.array([key, 2]), np.array([7, 1])), (np.array([0, key]), np.array([3, 5]))]
+    assert [column.tolist() for column in exchange._summed(parts)] == [[0, 2, key], [3, 1, 12]]
+
+
+@pytest.mark.parametrize("n_tokens", [3, 30, 300, 30_000])
+def test_no_move_gains_more_than_its_ceiling(n_tokens):
+    for rng in map(np.random.default_rng, range(50)):
+        path, counts = rng.zipf(1.3, n_tokens) % 40, np.zeros((40, 40))
+        np.add.at(counts, (np.roll(path, 1), path), 1)
+        homes, loops = rng.integers(0, 5, 40), counts.diagonal()
+        members, apart = np.eye(6)[homes], counts - np.diag(loops)
+        around = np.stack([apart @ members, apart.T @ members], 1)
+        state = members.T @ counts @ members, homes, around, loops
+        assert (move_gains(*state) <= gain_ceilings(*state) + 1e-9).all()
+
+
 def test_the_gain_of_each_move_is_the_change_in_likelihood():
     rng = np.random.default_rng(2)
     path, counts, homes = rng.integers(0, 12, 200), np.zeros((12, 12)), rng.integers(0, 4, 12)
